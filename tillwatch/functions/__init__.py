@@ -1 +1 @@
-"""Column expressions that the batch jobs and the streams share."""
+"""Spark SQL expressions that the batch jobs and the streams share."""

@@ -2,11 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-STEPS_PER_DAY = 24
-
+MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
@@ -16,29 +12,22 @@ DAY = timedelta(days=1)
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def day_no() -> Column:
-    """The day that a ledger ``step`` (an hour count) falls into."""
-    return F.floor(F.col("step") / STEPS_PER_DAY).cast("int")
-
+def utc_date(instant: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {DAY // SECOND})))"
 
-def utc_date(instant: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / _micros(DAY)).cast("int"))
 
-
-def elapsed(start: str | Column, end: str | Column, unit: timedelta) -> Column:
+def elapsed(start: str, end: str, unit: timedelta) -> str:
     """The time from ``start`` to ``end`` in the given unit, with fraction and sign."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / _micros(unit)
+    return f"((unix_micros({end}) - unix_micros({start})) / {unit // MICROSECOND})"
 
 
-def shifted(instant: str | Column, offset: timedelta) -> Column:
+def shifted(instant: str, offset: timedelta) -> str:
     """The instant exactly ``offset`` later. Adding an interval would follow daylight saving."""
-    return F.timestamp_micros(F.unix_micros(instant) + _micros(offset))
-
+    return f"timestamp_micros(unix_micros({instant}) + {offset // MICROSECOND})"
 
-def latency_ms() -> Column:
-    """Milliseconds from sending a transaction to scoring it."""
-    return elapsed("event_timestamp", "scored_at", MILLISECOND)
 
+# The day that a ledger step, which counts hours, falls into.
+DAY_NO = f"int(floor(step / {DAY // HOUR}))"
 
-def _micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+# Milliseconds from sending a transaction to scoring it.
+LATENCY_MS = elapsed("event_timestamp", "scored_at", MILLISECOND)

@@ -1,14 +1,10 @@
 """Per-transaction features and keys, defined once for the stream and the batch layer."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillwatch.functions.sql import as_flag, literal
 
 # The types that get a score, the probability from which a transaction is flagged, the places a
 # stream score keeps, and the destination-balance error beyond which a transaction is unusual.
-SCORED_TYPES = ("TRANSFER", "CASH_OUT")
+IS_SCORED_TYPE = "txn_type IN ('TRANSFER', 'CASH_OUT')"
 FLAG_THRESHOLD = 0.5
 SCORE_PLACES = 6
 DEST_ERROR_THRESHOLD = 788640.33
@@ -17,79 +13,39 @@ DEST_ERROR_THRESHOLD = 788640.33
 MODEL_FEATURES = ("is_transfer_type", "amount_to_balance_ratio", "dest_txn_count_so_far", "amount")
 LEAKY_FEATURES = ("orig_balance_error", "dest_balance_error", "dest_error_flag")
 
+# Close to 1 when a transaction drains its sender; null for a balance of -1.
+AMOUNT_TO_BALANCE_RATIO = "try_divide(amount, oldbalanceorg + 1)"
 
-def as_flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it fails or is unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
-def all_present(*columns: str) -> Column:
-    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(column).isNotNull() for column in columns))
-
-
-def is_scored_type() -> Column:
-    return F.col("txn_type").isin(*SCORED_TYPES)
-
-
-def is_fraud() -> Column:
-    return F.col("isfraud") == 1
-
-
-def is_legitimate() -> Column:
-    return F.col("isfraud") == 0
-
-
-def risk_flag(probability: str) -> Column:
-    return as_flag(F.col(probability) >= FLAG_THRESHOLD)
-
-
-def amount_to_balance_ratio() -> Column:
-    """Close to 1 when a transaction drains its sender; null for a balance of -1."""
-    return F.try_divide("amount", F.col("oldbalanceorg") + 1)
-
-
-def orig_balance_error() -> Column:
-    return F.col("oldbalanceorg") - F.col("amount") - F.col("newbalanceorig")
-
-
-def dest_balance_error() -> Column:
-    return F.col("oldbalancedest") + F.col("amount") - F.col("newbalancedest")
-
-
-def dest_error_flag(threshold: float | None = DEST_ERROR_THRESHOLD) -> Column:
-    return as_flag(F.abs(dest_balance_error()) > F.lit(threshold))
-
+# How far the booked balances are from what the amount implies.
+ORIG_BALANCE_ERROR = "(oldbalanceorg - amount - newbalanceorig)"
+DEST_BALANCE_ERROR = "(oldbalancedest + amount - newbalancedest)"
 
-def row_features() -> dict[str, Column]:
-    """The model inputs that follow from the transaction alone."""
-    return {
-        "is_transfer_type": as_flag(is_scored_type()),
-        "amount_to_balance_ratio": amount_to_balance_ratio(),
-    }
+# A double turns into 1.25E7 from ten million on; a decimal never has an exponent.
+_AMOUNT_TEXT = "string(try_cast(amount AS decimal(38, 2)))"
 
+# The natural key that both layers can derive, and a stored key with its amount respelled so.
+TXN_KEY = f"concat_ws('|', nameorig, namedest, string(step), {_AMOUNT_TEXT})"
+REPAIRED_TXN_KEY = f"""coalesce(
+    left(txn_key, length(txn_key) - length(substring_index(txn_key, '|', -1))) || {_AMOUNT_TEXT},
+    txn_key)"""
 
-def balance_features() -> dict[str, Column]:
-    """How far the booked balances are from what the amount implies."""
-    return {
-        "orig_balance_error": orig_balance_error(),
-        "dest_balance_error": dest_balance_error(),
-        "dest_error_flag": dest_error_flag(),
-    }
 
+def risk_flag(probability: str) -> str:
+    return as_flag(f"{probability} >= {FLAG_THRESHOLD}")
 
-def txn_key() -> Column:
-    """The natural key that both layers can derive: sender|receiver|step|amount."""
-    return F.concat_ws("|", "nameorig", "namedest", F.col("step").cast("string"), _amount_text())
 
+def dest_error_flag(threshold: float | None) -> str:
+    return as_flag(f"abs({DEST_BALANCE_ERROR}) > {literal(threshold)}")
 
-def repaired_txn_key() -> Column:
-    """A stored ``txn_key`` with its last part respelled the way ``txn_key()`` writes it."""
-    stored = F.col("txn_key")
-    stem = F.left(stored, F.length(stored) - F.length(F.substring_index(stored, "|", -1)))
-    return F.coalesce(F.concat(stem, _amount_text()), stored)
 
+# The model inputs that follow from the transaction alone.
+ROW_FEATURES = {
+    "is_transfer_type": as_flag(IS_SCORED_TYPE),
+    "amount_to_balance_ratio": AMOUNT_TO_BALANCE_RATIO,
+}
 
-def _amount_text() -> Column:
-    # A double turns into 1.25E7 from ten million on; a decimal never has an exponent.
-    return F.col("amount").try_cast("decimal(38,2)").cast("string")
+BALANCE_FEATURES = {
+    "orig_balance_error": ORIG_BALANCE_ERROR,
+    "dest_balance_error": DEST_BALANCE_ERROR,
+    "dest_error_flag": dest_error_flag(DEST_ERROR_THRESHOLD),
+}

@@ -4,13 +4,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.features import MODEL_FEATURES, all_present, is_fraud
-from tillwatch.models.scoring import assess, with_batch_score
+from tillwatch.functions.features import MODEL_FEATURES
+from tillwatch.models.scoring import assess, compare_scores, with_batch_score
 from tillwatch.models.store import load_model, save_model
 from tillwatch.models.training import LIGHT, PRODUCTION, Boosting, fit_boosted_trees, prepare
-from tillwatch.operators.reshape import fan_out
 from tillwatch.plans.features import batch_features, combined_features, study_features
 from tillwatch.plans.splits import split_at, split_step, time_split
 from tillwatch.sources import topic as topics
@@ -113,8 +111,8 @@ def retrain_with_verdicts(
     """
     live = topics.scorable_transactions(topics.read(spark, topic))
     rows = combined_features(read_table(spark, ledger), live, read_table(spark, verdicts))
-    labelled = materialize(rows.where(all_present("isfraud")))
-    labelled_live = labelled.where(all_present("transaction_id"))
+    labelled = materialize(rows.where("isfraud IS NOT NULL"))
+    labelled_live = labelled.where("transaction_id IS NOT NULL")
     step = split_step(labelled_live)
     split = split_at(step)
     training_rows = labelled if step is None else labelled.where(split.train)
@@ -125,18 +123,14 @@ def retrain_with_verdicts(
 
     probabilities = {"old_probability": old.probability(), "new_probability": new.probability()}
     holdout = materialize(labelled_live.where(split.test).withColumns(probabilities))
-    cases = {
-        old_model_no: {"score": F.col("old_probability")},
-        model_no: {"score": F.col("new_probability")},
-    }
-    both = holdout.select("isfraud", fan_out("model_no", cases))
-    log_quality("the old and the new model", assess(both, "score", model_no=cases))
+    columns = {old_model_no: "old_probability", model_no: "new_probability"}
+    log_quality("the old and the new model", compare_scores(holdout, columns))
     return Training(model_no, holdout)
 
 
 def table_summary(scores: DataFrame) -> DataFrame:
     """One row: ``n_rows`` and ``n_fraud``, by which a published table is verified."""
-    return scores.agg(F.count("*").alias("n_rows"), F.count_if(is_fraud()).alias("n_fraud"))
+    return scores.selectExpr("count(*) AS n_rows", "count_if(isfraud = 1) AS n_fraud")
 
 
 def log_quality(subject: str, quality: DataFrame) -> None:

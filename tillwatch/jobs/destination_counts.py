@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_date
+from tillwatch.functions.sql import named, parsed
 from tillwatch.operators.joins import without_keys_in
 from tillwatch.operators.reshape import first_per_key
 from tillwatch.plans.features import model_rows
@@ -40,7 +41,7 @@ def refresh_counts(spark: SparkSession, ledger: str, topic: str, location: str)
         # The last run may have died between remembering transactions and counting them.
         _merge_last_load(counted, counts)
         new = without_keys_in(new, counted.read(), "transaction_id")
-    counted.append(new.withColumn("day", utc_date("received_at")).sortWithinPartitions("day"))
+    counted.append(new.withColumns(parsed(day=utc_date("received_at"))).sortWithinPartitions("day"))
     _merge_last_load(counted, counts)
     return counts.read()
 
@@ -53,11 +54,9 @@ def _merge_last_load(counted: Table, counts: UpsertTable) -> None:
 
 
 def _one_each(transactions: DataFrame) -> DataFrame:
-    one = F.lit(1).cast("bigint")
-    return transactions.select("namedest", one.alias("txn_count"), F.col("step").alias("last_step"))
+    return transactions.selectExpr("namedest", "1L AS txn_count", "step AS last_step")
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("namedest").agg(
-        F.sum("txn_count").alias("txn_count"), F.max("last_step").alias("last_step")
-    )
+    totals = named(txn_count="sum(txn_count)", last_step="max(last_step)")
+    return rows.groupBy("namedest").agg(*totals)

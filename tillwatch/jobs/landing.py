@@ -60,14 +60,14 @@ def repair(spark: SparkSession, source: str, table: str) -> Load:
 
     Both may be the same table; its earlier versions stay readable.
     """
-    rows, copies = read_table(spark, source).drop("copies"), F.count("*").alias("copies")
-    repaired = first_per_key(rows, ["transaction_id"], _REPAIR_PREFERENCE, copies)
+    rows = read_table(spark, source).drop("copies")
+    repaired = first_per_key(rows, ["transaction_id"], _REPAIR_PREFERENCE, copies="count(*)")
     return Table(spark, table).replace(repaired)
 
 
 def _candidates(records: DataFrame, *within: str) -> DataFrame:
-    copies = F.count("*").alias("copies")
-    firsts = first_per_key(records, [*within, "transaction_id"], _STAGED_PREFERENCE, copies)
+    keys = [*within, "transaction_id"]
+    firsts = first_per_key(records, keys, _STAGED_PREFERENCE, copies="count(*)")
     return firsts.drop("folder", "line_text")
 
 

@@ -4,10 +4,10 @@ import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import SECOND, elapsed, latency_ms
-from tillwatch.functions.features import all_present, is_scored_type
+from tillwatch.functions.clock import LATENCY_MS, SECOND, elapsed
+from tillwatch.functions.features import IS_SCORED_TYPE
+from tillwatch.functions.sql import all_present, named
 from tillwatch.jobs.landing import land
 from tillwatch.jobs.reconcile import reconcile
 from tillwatch.jobs.replay import HOLDOUT_START_STEP, send_rows
@@ -50,10 +50,10 @@ def rehearse(
     """
     area = _unused(spark, workspace)
     topic, staging, speed_table = map(area.path, ("topic", "staging", "speed"))
-    complete = is_scored_type() & all_present(*columns_of(TRANSACTION_FIELDS))
-    rows = read_table(spark, ledger).where(complete)
+    is_complete = all_present(*columns_of(TRANSACTION_FIELDS))
+    rows = read_table(spark, ledger).where(IS_SCORED_TYPE).where(is_complete)
 
-    send_rows(rows.where(F.col("step") >= start_step), topic)
+    send_rows(rows.where(f"step >= {start_step}"), topic)
     drain(scorer(spark, topic, models, speed_model_no, area.path("checkpoint"), staging=staging))
     land(spark, staging, speed_table)
 
@@ -95,7 +95,7 @@ def soak(
     try:
         started, n_waves = time.monotonic(), len(cuts.points) + 1
         for wave in range(n_waves):
-            send_rows(numbered.where(F.col("wave") == wave), topic)
+            send_rows(numbered.where(f"wave = {wave}"), topic)
             due = started + duration.total_seconds() * (wave + 1) / n_waves
             time.sleep(max(0.0, due - time.monotonic()))
             if not all(stream.isActive for stream in streams):
@@ -116,30 +116,31 @@ def wave_report(messages: DataFrame, landed: DataFrame, alerts: DataFrame) -> Da
     """
 
     def count_at(rows: DataFrame, instant: str, name: str) -> DataFrame:
-        return rows.groupBy(F.col(instant).alias("sent_at")).agg(F.count("*").alias(name))
+        return rows.groupBy(instant).count().toDF("sent_at", name)
 
-    landed = landed.withColumn("sent_at", F.col("event_timestamp"))
+    landed = landed.selectExpr("*", "event_timestamp AS sent_at")
     # One row per wave and per micro-batch, however many transactions they hold.
-    changes = stack([count_at(landed, "sent_at", "n_landed"), count_at(landed, "scored_at", "done")])
-    change = F.coalesce("n_landed", -F.col("done"))
-    backlog = accumulate(changes, Groups([], ["sent_at", "n_landed"]), sums={"backlog": change})
-    figures = stack(
-        [
-            count_at(messages, "received_at", "n_sent"),
-            count_at(topics.scorable_transactions(messages), "event_timestamp", "n_scorable"),
-            count_at(alerts, "event_timestamp", "n_alerts"),
-            backlog.where(all_present("n_landed")),
-            landed.groupBy("sent_at").agg(F.max("scored_at").alias("finished_at")),
-            quantiles(landed, ["sent_at"], latency_ms(), LATENCY_LEVELS),
-        ]
+    backlog = accumulate(
+        stack([count_at(landed, "sent_at", "n_landed"), count_at(landed, "scored_at", "done")]),
+        Groups([], ["sent_at", "n_landed"]),
+        sums={"backlog": "coalesce(n_landed, -done)"},
     )
+    parts = [
+        count_at(messages, "received_at", "n_sent"),
+        count_at(topics.scorable_transactions(messages), "event_timestamp", "n_scorable"),
+        count_at(alerts, "event_timestamp", "n_alerts"),
+        backlog.where("n_landed IS NOT NULL"),
+        landed.groupBy("sent_at").agg(*named(finished_at="max(scored_at)")),
+        quantiles(landed, ["sent_at"], LATENCY_MS, LATENCY_LEVELS),
+    ]
     counts = ["n_sent", "n_scorable", "n_landed", "n_alerts", "backlog"]
-    seconds = elapsed("sent_at", F.max("finished_at"), SECOND)
-    return figures.groupBy("sent_at").agg(
-        *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts),
-        F.try_divide(F.max("n_sent"), seconds).alias("messages_per_second"),
-        *(F.max(name).alias(name) for name in LATENCY_LEVELS),
+    seconds = elapsed("sent_at", "max(finished_at)", SECOND)
+    figures = named(
+        **{name: f"coalesce(max({name}), 0)" for name in counts},
+        messages_per_second=f"try_divide(max(n_sent), {seconds})",
+        **{name: f"max({name})" for name in LATENCY_LEVELS},
     )
+    return stack(parts).groupBy("sent_at").agg(*figures)
 
 
 def _unused(spark: SparkSession, workspace: str) -> Folder:

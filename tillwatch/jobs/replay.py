@@ -5,10 +5,10 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.features import all_present
+from tillwatch.functions.sql import all_present
 from tillwatch.operators.windows import count_earlier_rows
 from tillwatch.schemas import MESSAGE_FIELDS, TRANSACTION_FIELDS
 from tillwatch.sources import json_records
@@ -47,19 +47,24 @@ def send_rows(rows: DataFrame, topic: str, limit: int | None = None) -> ReplayRe
     A message's ``msg_id`` is its ``row_id``, which keeps the ledger's order as arrival order.
     """
     is_sendable = all_present(*(f.column for f in TRANSACTION_FIELDS if f.type == "double"))
-    sendable, unsendable = rows.agg(F.count_if(is_sendable), F.count_if(~is_sendable)).first()
+    counts = rows.selectExpr(f"count_if({is_sendable})", f"count_if(NOT {is_sendable})")
+    sendable, unsendable = counts.first()
     rows = rows.where(is_sendable)
     if limit is not None and limit < sendable:
-        rows = count_earlier_rows(rows, [], ["row_id"], "place").where(F.col("place") < limit)
+        rows = count_earlier_rows(rows, [], ["row_id"], "place").where(f"place < {limit}")
         sendable = limit
 
     delivery = uuid.uuid4().hex
-    stamps = {"transaction_id": _fresh_id(delivery), "event_timestamp": F.lit(datetime.now(UTC))}
-    messages = rows.withColumns(stamps).select(
-        F.col("row_id").alias("msg_id"),
-        F.col("event_timestamp").alias("received_at"),
-        F.nullif("namedest", F.lit("")).alias("msg_key"),
-        json_records.encode(MESSAGE_FIELDS).alias("payload"),
+    messages = (
+        rows.withColumn("transaction_id", F.expr(_fresh_id(delivery)))
+        .withColumn("event_timestamp", F.current_timestamp())
+        .withColumn("payload", json_records.encode(MESSAGE_FIELDS))
+        .selectExpr(
+            "row_id AS msg_id",
+            "event_timestamp AS received_at",
+            "nullif(namedest, '') AS msg_key",
+            "payload",
+        )
     )
     topics.publish(messages, topic, delivery)
     report = ReplayReport(sent=sendable, unsendable=unsendable)
@@ -67,7 +72,8 @@ def send_rows(rows: DataFrame, topic: str, limit: int | None = None) -> ReplayRe
     return report
 
 
-def _fresh_id(delivery: str) -> Column:
+def _fresh_id(delivery: str) -> str:
     """A name-based UUID: new with every delivery, but the same when a task is retried."""
-    digest = F.md5(F.concat(F.lit(delivery), F.col("row_id").cast("string")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    digest = f"md5(concat('{delivery}', string(row_id)))"
+    parts = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return f"regexp_replace({digest}, '{parts}', '$1-$2-3$3-8$4-$5')"

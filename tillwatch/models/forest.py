@@ -41,7 +41,7 @@ class Forest:
     features: tuple[str, ...]
     nodes: tuple[Node, ...]
 
-    def probability(self, **inputs: Column) -> Column:
+    def probability(self, **inputs: str) -> Column:
         """The fraud probability. Features are read by name unless ``inputs`` overrides them.
 
         No tree is walked per row. Each feature's value selects a bitmap of the leaves that admit
@@ -66,7 +66,7 @@ class Forest:
             with np.errstate(over="ignore"):
                 return pa.array(1 / (1 + np.exp(-log_odds)))
 
-        columns = (inputs.get(name, F.col(name)).cast("double") for name in self.features)
+        columns = (F.expr(f"double({inputs.get(name, name)})") for name in self.features)
         return fraud_probability(*columns)
 
     def _boxes(self) -> Iterator[_Box]:

@@ -2,18 +2,17 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import (
+    IS_SCORED_TYPE,
+    ROW_FEATURES,
     SCORE_PLACES,
-    all_present,
-    as_flag,
-    is_scored_type,
+    TXN_KEY,
     risk_flag,
-    row_features,
-    txn_key,
 )
+from tillwatch.functions.sql import all_present, as_flag, named, parsed
 from tillwatch.models.forest import Forest
 from tillwatch.operators.ranking import labelled_scores, ranking_quality
 from tillwatch.operators.reshape import all_combinations, fan_out
@@ -23,23 +22,22 @@ from tillwatch.plans.features import LEDGER_ORDER
 from tillwatch.sources.scratch import materialize
 
 
-def with_stream_score(transactions: DataFrame, model: Forest, model_no: int) -> DataFrame:
+def with_stream_score(transactions: DataFrame, probability: Column, model_no: int) -> DataFrame:
     """Turn counted transactions into scored records. The flag is set before rounding."""
-    scored = transactions.withColumns(row_features()).withColumn("exact", model.probability())
-    return scored.withColumns(
-        {
-            "txn_key": txn_key(),
-            "fraud_probability": F.round("exact", SCORE_PLACES),
-            "is_flagged": risk_flag("exact"),
-            "scored_at": F.current_timestamp(),
-            "model_version": F.lit(str(model_no)),
-        }
-    ).drop("exact")
+    scored = transactions.withColumns(parsed(**ROW_FEATURES)).withColumn("exact", probability)
+    record = parsed(
+        txn_key=TXN_KEY,
+        fraud_probability=f"round(exact, {SCORE_PLACES})",
+        is_flagged=risk_flag("exact"),
+        scored_at="current_timestamp()",
+        model_version=f"'{model_no}'",
+    )
+    return scored.withColumns(record).drop("exact")
 
 
 def with_batch_score(features: DataFrame, model: Forest) -> DataFrame:
     scored = features.withColumn("batch_fraud_probability", model.probability())
-    return scored.withColumn("batch_is_flagged", risk_flag("batch_fraud_probability"))
+    return scored.withColumns(parsed(batch_is_flagged=risk_flag("batch_fraud_probability")))
 
 
 def assess(scored: DataFrame, score: str, **trials: Iterable) -> DataFrame:
@@ -48,25 +46,31 @@ def assess(scored: DataFrame, score: str, **trials: Iterable) -> DataFrame:
     ``trials`` names the columns that tell trials apart, with their values; every combination
     gets a row. ``scored`` is read more than once, so it should be a written table.
     """
-    flagged, positives = risk_flag("score"), F.col("positives")
-    flag_counts = {
-        "n_flagged": F.sum(flagged * (positives + F.col("negatives"))),
-        "true_positives": F.sum(flagged * positives),
+    counts = {
+        "n_rows": "sum(positives + negatives)",
+        "n_fraud": "sum(positives)",
+        "n_flagged": f"sum({risk_flag('score')} * (positives + negatives))",
+        "true_positives": f"sum({risk_flag('score')} * positives)",
     }
-    quality = ranking_quality(labelled_scores(scored, score), list(trials), also=flag_counts)
+    quality = ranking_quality(labelled_scores(scored, score), list(trials), **counts)
     if trials:
         every_trial = all_combinations(scored.sparkSession, **trials)
         quality = every_trial.join(F.broadcast(quality), list(trials), "left")
-    counts = ["n_rows", "n_fraud", *flag_counts]
-    named = quality.withColumnsRenamed({"n_values": "n_rows", "n_positives": "n_fraud"})
-    return named.fillna(0, counts).select(*trials, *counts, "auc", "pr_auc")
+    filled = (f"coalesce({name}, 0) AS {name}" for name in counts)
+    return quality.selectExpr(*trials, *filled, "auc", "pr_auc")
 
 
 def compare_models(holdout: DataFrame, models: Mapping[int, Forest]) -> DataFrame:
     """``assess`` per ``model_no``, with all models scoring the same rows."""
-    cases = {model_no: {"score": model.probability()} for model_no, model in models.items()}
-    scored = materialize(holdout.select("isfraud", fan_out("model_no", cases)))
-    return assess(scored, "score", model_no=models)
+    scores = {f"score_{model_no}": model.probability() for model_no, model in models.items()}
+    scored = materialize(holdout.withColumns(scores).select("isfraud", *scores))
+    return compare_scores(scored, dict(zip(models, scores)))
+
+
+def compare_scores(scored: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    """``assess`` per ``model_no``, given the column that holds each model's scores."""
+    cases = {model_no: {"score": column} for model_no, column in columns.items()}
+    return assess(scored.select("isfraud", fan_out("model_no", cases)), "score", model_no=columns)
 
 
 def train_serve_skew(ledger: DataFrame, model: Forest) -> DataFrame:
@@ -75,21 +79,26 @@ def train_serve_skew(ledger: DataFrame, model: Forest) -> DataFrame:
     One row per combination of the flag under either count.
     """
     rows = ledger.where(all_present("step", "namedest"))
-    is_served = is_scored_type() & all_present("amount")
+    is_served = f"{IS_SCORED_TYPE} AND amount IS NOT NULL"
     counted = accumulate(
         rows,
         find_hot_groups(rows, ["namedest"], LEDGER_ORDER),
-        sums={"training_count": F.lit(1), "serving_count": as_flag(is_served)},
+        sums={"training_count": "1", "serving_count": as_flag(is_served)},
     )
     probabilities = {
-        use: model.probability(dest_txn_count_so_far=F.col(f"{use}_count"))
-        for use in ("training", "serving")
+        "training": model.probability(dest_txn_count_so_far="training_count"),
+        "serving": model.probability(dest_txn_count_so_far="serving_count"),
     }
-    scored = counted.where(is_served).withColumns(row_features()).withColumns(probabilities)
-    gap = F.col("training_count") - F.col("serving_count")
-    return scored.groupBy(*(risk_flag(use).alias(f"{use}_flag") for use in probabilities)).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(gap != 0).alias("n_count_differs"),
-        F.avg(gap).alias("mean_count_gap"),
-        F.avg(F.abs(F.col("training") - F.col("serving"))).alias("mean_probability_shift"),
+    figures = named(
+        n_rows="count(*)",
+        n_count_differs="count_if(training_count != serving_count)",
+        mean_count_gap="avg(training_count - serving_count)",
+        mean_probability_shift="avg(abs(training - serving))",
+    )
+    return (
+        counted.where(is_served)
+        .withColumns(parsed(**ROW_FEATURES))
+        .withColumns(probabilities)
+        .groupBy(*named(training_flag=risk_flag("training"), serving_flag=risk_flag("serving")))
+        .agg(*figures)
     )

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.features import MODEL_FEATURES, is_fraud, is_legitimate
+from tillwatch.functions.features import MODEL_FEATURES
+from tillwatch.functions.sql import listed, literal, named
 from tillwatch.models.forest import Forest, Node
 from tillwatch.operators.binning import to_bins
 from tillwatch.sources.scratch import materialize
@@ -68,13 +69,13 @@ class TrainingSet:
         """The value below which a feature is in this bin or a lower one. Nulls are lowest."""
         return -sys.float_info.max if bin_no == _NULL_BIN else self.edges[feature][bin_no]
 
-    def examples(self, inputs: Column) -> DataFrame:
+    def examples(self, inputs: str) -> DataFrame:
         """The cells as Spark ML wants them, in a fixed layout so that fits are repeatable."""
         cell = [*self.features, "isfraud"]
         tasks = math.ceil(self.cells.count() / _CELLS_PER_TASK)
         laid_out = self.cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
-        vector = array_to_vector(inputs.cast("array<double>"))
-        return laid_out.select(vector.alias("features"), F.col("isfraud").alias("label"), "weight")
+        vector = array_to_vector(F.expr(f"cast({inputs} AS array<double>)"))
+        return laid_out.select(vector.alias("features"), *named(label="isfraud"), "weight")
 
 
 @dataclass(frozen=True)
@@ -87,30 +88,31 @@ class BoostedTrees:
 
 def prepare(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TrainingSet:
     """Bin and merge the labelled ``rows``. Frauds are weighted to balance the classes."""
-    rows = rows.where(F.col("isfraud").isNotNull()).select("isfraud", *features)
-    n_frauds, n_legitimate = rows.agg(F.count_if(is_fraud()), F.count_if(is_legitimate())).first()
-    edges = _bin_edges(rows, features, F.when(is_fraud(), n_frauds).otherwise(n_legitimate))
-    weight = F.count("*") * F.when(is_fraud(), n_legitimate / max(n_frauds, 1)).otherwise(1.0)
+    rows = rows.where("isfraud IS NOT NULL").selectExpr("isfraud", *features)
+    class_sizes = rows.selectExpr("count_if(isfraud = 1)", "count_if(isfraud = 0)")
+    n_frauds, n_legitimate = class_sizes.first()
+    edges = _bin_edges(rows, features, f"if(isfraud = 1, {n_frauds}, {n_legitimate})")
+    weight = f"count(*) * if(isfraud = 1, {literal(n_legitimate / max(n_frauds, 1))}, 1)"
     binned = to_bins(rows, edges).fillna(_NULL_BIN)
-    cells = binned.groupBy("isfraud", *features).agg(weight.alias("weight"))
+    cells = binned.groupBy("isfraud", *features).agg(*named(weight=weight))
     return TrainingSet(edges, materialize(cells), n_frauds, n_legitimate)
 
 
-def _bin_edges(rows: DataFrame, features: Sequence[str], class_size: Column) -> dict[str, list]:
+def _bin_edges(rows: DataFrame, features: Sequence[str], class_size: str) -> dict[str, list]:
     """Both classes' quantiles, so that narrow ranges in which frauds gather get their own bins.
 
     The edges come from a sample of each class, drawn by hash so that it is the same on every run.
     """
-    draw = F.xxhash64(*features) / 2.0**64 + 0.5
-    levels = [i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)]
+    draw = f"(xxhash64({listed(features)}) / pow(2, 64) + 0.5)"
+    levels = literal([i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)])
     two_classes = (
-        rows.where(draw * class_size <= _EDGE_SAMPLE_ROWS)
+        rows.where(f"{draw} * {class_size} <= {_EDGE_SAMPLE_ROWS}")
         .groupBy("isfraud")
-        .agg(*(F.percentile(name, levels).alias(name) for name in features))
+        .agg(*named(**{name: f"percentile({name}, {levels})" for name in features}))
         .collect()
     )
     return {
-        name: sorted({edge + 0.0 for row in two_classes for edge in row[name] or []} or [0.0])
+        name: sorted({edge for row in two_classes for edge in row[name] or []} or [0.0])
         for name in features
     }
 
@@ -127,7 +129,7 @@ def fit_boosted_trees(training: TrainingSet, settings: Boosting = PRODUCTION) ->
         minWeightFractionPerNode=settings.min_leaf_share,
         minInfoGain=settings.min_gain,
         maxBins=2 * BINS_PER_CLASS + 1,
-    ).fit(training.examples(F.array(*training.features)).checkpoint())
+    ).fit(training.examples(f"array({listed(training.features)})").checkpoint())
     model = Forest(training.features, tuple(sorted(_boosted_nodes(fitted, training))))
     importances = fitted.featureImportances.toArray().tolist()
     return BoostedTrees(model, dict(zip(training.features, importances)))
@@ -165,17 +167,12 @@ def fit_logistic(training: TrainingSet, penalty: float = 0.01) -> Forest:
     """
     if not training.has_both_classes:
         return _base_rate_model(training)
-
-    def exceeds_each(feature: str, bins: range) -> Column:
-        bin_numbers = F.sequence(F.lit(bins[0]), F.lit(bins[-1]))
-        return F.transform(bin_numbers, lambda bin_no: F.col(feature) > bin_no)
-
     bins = {feature: range(_NULL_BIN, len(edges)) for feature, edges in training.edges.items()}
-    indicators = F.concat(*(exceeds_each(feature, bins[feature]) for feature in bins))
+    indicators = listed(f"transform({literal(bins[name])}, i -> {name} > i)" for name in bins)
     regression = LogisticRegression(
         weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
     )
-    fitted = regression.fit(training.examples(indicators))
+    fitted = regression.fit(training.examples(f"concat({indicators})"))
 
     nodes = [Node(0, 0, is_leaf=True, leaf_value=fitted.intercept)]
     steps = [(feature, bin_no) for feature in bins for bin_no in bins[feature]]

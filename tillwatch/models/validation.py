@@ -6,8 +6,8 @@ from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import literal, named
 from tillwatch.models.forest import Forest
 from tillwatch.models.scoring import assess
 from tillwatch.models.training import (
@@ -45,7 +45,7 @@ def walk_forward(
     have null metrics.
     """
     folds = materialize(walk_forward_folds(rows))
-    splits = _splits(folds.where(~F.col("skipped")))
+    splits = _splits(folds.where("NOT skipped"))
 
     def fit(feature_set: str, fold: int) -> Forest:
         training = prepare(rows.where(splits[fold].train), feature_sets[feature_set])
@@ -59,20 +59,17 @@ def walk_forward(
 
 def summarize_folds(results: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per feature set: mean and sample deviation of both metrics of ``walk_forward``."""
-    cases = {name: {"n_features": F.lit(len(names))} for name, names in feature_sets.items()}
+    cases = {name: {"n_features": literal(len(names))} for name, names in feature_sets.items()}
     sizes = results.sparkSession.range(1).select(fan_out("feature_set", cases))
-    return (
-        stack([sizes, results])
-        .groupBy("feature_set")
-        .agg(
-            F.max("n_features").alias("n_features"),
-            F.count_if(~F.col("skipped")).cast("int").alias("folds_used"),
-            F.avg("auc").alias("auc_mean"),
-            F.stddev_samp("auc").alias("auc_std"),
-            F.avg("pr_auc").alias("pr_auc_mean"),
-            F.stddev_samp("pr_auc").alias("pr_auc_std"),
-        )
+    figures = named(
+        n_features="max(n_features)",
+        folds_used="int(count_if(NOT skipped))",
+        auc_mean="avg(auc)",
+        auc_std="stddev_samp(auc)",
+        pr_auc_mean="avg(pr_auc)",
+        pr_auc_std="stddev_samp(pr_auc)",
     )
+    return stack([sizes, results]).groupBy("feature_set").agg(*figures)
 
 
 def frozen_vs_retrained(rows: DataFrame, settings: Boosting = LIGHT) -> DataFrame:
@@ -87,15 +84,15 @@ def frozen_vs_retrained(rows: DataFrame, settings: Boosting = LIGHT) -> DataFram
     for fold, split in splits.items():
         tests["frozen", fold] = split, models[(FOLDS[0],)]
         tests["retrained", fold] = split, models[(fold,)]
-    return _assess_tests(rows, tests, policy=["frozen", "retrained"], fold=FOLDS).select(
+    return _assess_tests(rows, tests, policy=["frozen", "retrained"], fold=FOLDS).selectExpr(
         "policy",
         "fold",
         "test_size",
         "test_frauds",
         "n_flagged",
         "true_positives",
-        F.try_divide("true_positives", "n_flagged").alias("flag_precision"),
-        F.try_divide("true_positives", "test_frauds").alias("flag_recall"),
+        "try_divide(true_positives, n_flagged) AS flag_precision",
+        "try_divide(true_positives, test_frauds) AS flag_recall",
         "auc",
     )
 
@@ -105,8 +102,8 @@ def cross_validate(rows: DataFrame, settings: Boosting = LIGHT) -> DataFrame:
     dealt = materialize(with_stratified_fold(rows))
 
     def split(repeat_no: int, fold: int) -> Split:
-        in_repeat, in_fold = F.col("repeat_no") == repeat_no, F.col("fold") == fold
-        return Split(train=in_repeat & ~in_fold, test=in_repeat & in_fold)
+        repeat = f"repeat_no = {repeat_no}"
+        return Split(train=f"{repeat} AND fold != {fold}", test=f"{repeat} AND fold = {fold}")
 
     def fit(repeat_no: int, fold: int) -> dict[str, Forest]:
         training = prepare(dealt.where(split(repeat_no, fold).train))
@@ -126,7 +123,8 @@ def cross_validate(rows: DataFrame, settings: Boosting = LIGHT) -> DataFrame:
 
 
 def _splits(folds: DataFrame) -> dict[int, Split]:
-    return {row.fold: fold_split(row.train_end, row.test_end) for row in folds.collect()}
+    bounds = folds.select("fold", "train_end", "test_end").collect()
+    return {fold: fold_split(*map(literal, ends)) for fold, *ends in bounds}
 
 
 def _in_parallel(spark: SparkSession, fit: Callable, trials: Iterable[tuple]) -> dict:
@@ -142,9 +140,9 @@ def _assess_tests(
     """Score each trial's test rows with its model. A trial without a model has no rows."""
 
     def scored(trial: tuple) -> DataFrame:
-        labels = [F.lit(value).alias(name) for name, value in zip(trials, trial)]
+        labels = named(**dict(zip(trials, map(literal, trial))))
         if trial not in tests:
-            return rows.where(F.lit(False)).select(*labels, "isfraud", F.lit(0.0).alias("score"))
+            return rows.where("false").select(*labels, "isfraud", *named(score="0D"))
         split, model = tests[trial]
         return rows.where(split.test).select(*labels, "isfraud", model.probability().alias("score"))
 

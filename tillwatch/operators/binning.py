@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tillwatch.functions.sql import parsed
 
 
 def to_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -13,13 +14,13 @@ def to_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
 
     Nulls stay null. Every column needs at least one edge.
     """
+    # Adding zero turns -0.0, which the bucketizer would rank below 0.0, into 0.0.
     bucketizer = Bucketizer(
         inputCols=list(edges),
         outputCols=[f"_bin_{name}" for name in edges],
-        splitsArray=[[-math.inf, *column_edges, math.inf] for column_edges in edges.values()],
+        splitsArray=[[-math.inf, *(e + 0.0 for e in edges[name]), math.inf] for name in edges],
         handleInvalid="keep",
     )
-    # Adding zero turns -0.0, which the bucketizer would rank below 0.0, into 0.0.
-    binned = bucketizer.transform(rows.withColumns({name: F.col(name) + 0.0 for name in edges}))
-    numbers = {name: F.floor(f"_bin_{name}").cast("int") for name in edges}
-    return binned.withColumns(numbers).drop(*bucketizer.getOutputCols())
+    doubles = rows.withColumns(parsed(**{name: f"{name} + 0D" for name in edges}))
+    numbers = parsed(**{name: f"int(floor(_bin_{name}))" for name in edges})
+    return bucketizer.transform(doubles).withColumns(numbers).drop(*bucketizer.getOutputCols())

@@ -3,8 +3,8 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import named
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.reshape import stack
 from tillwatch.operators.skew import find_hot_groups
@@ -18,33 +18,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself and its neighbours draws the lowest hash. The graph shrinks by a constant factor
     per pass, so even a long chain takes only a logarithmic number of them.
     """
-    source, target = F.col("source"), F.col("target")
-    both_ways = F.array(
-        F.struct(source.alias("node"), target.alias("other")),
-        F.struct(target.alias("node"), source.alias("other")),
-    )
-    links = materialize(edges.select(F.inline(both_ways)))
+    both_ways = "inline(array((source AS node, target AS other), (target AS node, source AS other)))"
+    links = materialize(edges.selectExpr(both_ways))
     merges = []
     for pass_no in count():
-        draws = (
-            F.struct(F.xxhash64(end, F.lit(pass_no)).alias("draw"), F.col(end).alias("node"))
-            for end in ("node", "other")
-        )
-        merge = materialize(links.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("into")))
+        own, other = (f"(xxhash64({end}, {pass_no}) AS draw, {end} AS node)" for end in links.columns)
+        merge = materialize(links.groupBy("node").agg(*named(heir=f"min(least({own}, {other})).node")))
         merges.append(merge)
         # Links run both ways, so both ends have the same hubs.
         hubs = find_hot_groups(links, ["node"])
         for _ in range(2):
             moved = lookup(links, merge, ["node"], "inner", hubs)
-            links = moved.select(F.col("other").alias("node"), F.col("into").alias("other"))
-        links = materialize(links.where(F.col("node") != F.col("other")).distinct())
+            links = moved.selectExpr("other AS node", "heir AS other")
+        links = materialize(links.where("node != other").distinct())
         if links.isEmpty():
             break
 
-    components = merges.pop().withColumnRenamed("into", "component")
+    components = merges.pop().withColumnRenamed("heir", "component")
     for merge in reversed(merges):
-        later = lookup(merge, components.withColumnRenamed("node", "into"), ["into"])
-        components = later.select("node", F.coalesce("component", "into").alias("component"))
+        later = lookup(merge, components.withColumnRenamed("node", "heir"), ["heir"])
+        components = later.selectExpr("node", "coalesce(component, heir) AS component")
     return components
 
 
@@ -55,24 +48,18 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     path may use edges at the same or a later time, and may be of any length. Each pass follows
     only the edges of nodes that have just been reached earlier than before.
     """
-    departures = materialize(
-        edges.select(F.col("source").alias("node"), "target", F.col("time").alias("departure"))
-    )
+    departures = materialize(edges.selectExpr("source AS node", "target", "time AS departure"))
     hubs = find_hot_groups(departures, ["node"])
-    time, improved = F.col("time"), F.col("improved")
-    reached = materialize(
-        starts.groupBy("node").agg(F.min(time).alias("time"), F.lit(True).alias("improved"))
-    )
-    while not reached.where(improved).isEmpty():
+    reached = materialize(starts.groupBy("node").agg(*named(time="min(time)", improved="true")))
+    while not reached.where("improved").isEmpty():
         onward = (
-            lookup(departures, reached.where(improved), ["node"], "inner", hubs)
-            .where(F.col("departure") >= time)
-            .select(F.col("target").alias("node"), F.col("departure").alias("time"))
+            lookup(departures, reached.where("improved"), ["node"], "inner", hubs)
+            .where("departure >= time")
+            .selectExpr("target AS node", "departure")
         )
-        earliest, known = F.min(time), F.min(F.when(improved.isNotNull(), time))
-        reached = materialize(
-            stack([reached, onward])
-            .groupBy("node")
-            .agg(earliest.alias("time"), (~earliest.eqNullSafe(known)).alias("improved"))
+        earliest = named(
+            improved="min(time) IS NULL OR min(departure) < min(time)",
+            time="least(min(time), min(departure))",
         )
+        reached = materialize(stack([reached, onward]).groupBy("node").agg(*earliest))
     return reached.drop("improved")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.skew import Groups, find_hot_groups
 from tillwatch.sources.scratch import materialize
 
-_LOWEST_HASH, _HIGHEST_HASH = -(2**63), 2**63 - 1
+_LOWEST_HASH, _HIGHEST_HASH = str(-(2**63)), str(2**63 - 1)
 
 
 def lookup(
@@ -31,10 +31,9 @@ def lookup(
     groups = groups or find_hot_groups(rows, keys)
     if not groups.any_hot:
         return rows.join(table, keys, how)
-    is_hot = groups.is_hot()
-    hot_entries = F.broadcast(materialize(table.where(is_hot)))
-    hot = rows.where(is_hot).join(hot_entries, keys, how)
-    return rows.where(~is_hot).join(table, keys, how).unionByName(hot)
+    hot_entries = F.broadcast(materialize(table.where(groups.is_hot)))
+    hot = rows.where(groups.is_hot).join(hot_entries, keys, how)
+    return rows.where(f"NOT {groups.is_hot}").join(table, keys, how).unionByName(hot)
 
 
 def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,14 +42,14 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     Each side's hot keys are dealt over as many salts as their size calls for, and the other
     side's rows of such a key are copied to every one of its salts.
     """
-    sides = [side.withColumn("_hash", F.xxhash64(*side.columns)) for side in (left, right)]
+    sides = [side.selectExpr("*", "xxhash64(*) AS _hash") for side in (left, right)]
     salts = []
     for own, groups in enumerate([find_hot_groups(side, keys, ["_hash"]) for side in sides]):
         if not groups.any_hot:
             continue
         first, dealt, last = (
             F.coalesce(groups.slice_no(position), F.lit(0))
-            for position in (F.lit(_LOWEST_HASH), F.col("_hash"), F.lit(_HIGHEST_HASH))
+            for position in (_LOWEST_HASH, "_hash", _HIGHEST_HASH)
         )
         salt, other = f"_salt_{own}", 1 - own
         sides[own] = sides[own].withColumn(salt, dealt)

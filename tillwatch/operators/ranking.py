@@ -7,10 +7,15 @@ can stand for one labelled transaction or for many.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import named, parsed
 from tillwatch.operators.skew import Groups, find_hot_groups
-from tillwatch.operators.windows import Measures, accumulate
+from tillwatch.operators.windows import accumulate
+
+
+def labelled_scores(rows: DataFrame, score: str, label: str = "isfraud") -> DataFrame:
+    """Prepare rows with a score and a 0/1 label for ranking. Unlabelled rows will not count."""
+    return rows.withColumns(parsed(score=score, positives=label, negatives=f"1 - {label}"))
 
 
 def threshold_counts(rows: DataFrame, keys: Sequence[str], few_scores: bool = False) -> DataFrame:
@@ -20,58 +25,34 @@ def threshold_counts(rows: DataFrame, keys: Sequence[str], few_scores: bool = Fa
     ``all_positives`` and ``all_negatives``. ``few_scores`` promises that no group has many
     distinct scores, which saves looking for hot groups.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    rows = rows.where(F.col("score").isNotNull() & (positives + negatives > 0))
+    rows = rows.where("score IS NOT NULL AND positives + negatives > 0")
     groups = Groups(keys, ["score"]) if few_scores else find_hot_groups(rows, keys, ["score"])
-    per_score = rows.groupBy(*keys, "score").agg(
-        F.sum(positives).alias("positives"), F.sum(negatives).alias("negatives")
-    )
+    classes = named(positives="sum(positives)", negatives="sum(negatives)")
     ranked = accumulate(
-        per_score,
+        rows.groupBy(*keys, "score").agg(*classes),
         groups,
-        sums={"positives_below": positives, "negatives_below": negatives},
-        totals={"all_positives": positives, "all_negatives": negatives},
+        sums={"fn": "positives", "tn": "negatives"},
+        totals={"all_positives": "positives", "all_negatives": "negatives"},
     )
-    return ranked.withColumns(
-        {
-            "tp": F.col("all_positives") - F.col("positives_below"),
-            "fp": F.col("all_negatives") - F.col("negatives_below"),
-        }
-    ).drop("positives_below", "negatives_below")
+    return ranked.withColumns(parsed(tp="all_positives - fn", fp="all_negatives - tn"))
 
 
 def ranking_quality(
-    rows: DataFrame, keys: Sequence[str], few_scores: bool = False, also: Measures | None = None
+    rows: DataFrame, keys: Sequence[str], few_scores: bool = False, **extra: str
 ) -> DataFrame:
-    """Per group: ``n_values``, ``n_positives``, ``auc`` and ``pr_auc``.
+    """Per group: ``n_values``, ``auc``, ``pr_auc`` and ``extra`` aggregates of the scores.
 
     ``auc`` counts ties half. ``pr_auc`` is the average precision: recall gained times precision,
     summed over distinct scores, without interpolation. Both are null unless both classes occur.
-    ``also`` adds further aggregates over the rows of ``threshold_counts``.
     """
-    tp, fp = F.col("tp"), F.col("fp")
     # Doubles, because the number of (positive, negative) pairs outgrows a bigint.
-    positives = F.col("positives").cast("double")
-    beaten = F.col("all_negatives") - fp + F.col("negatives") / 2
-    n_positives, n_negatives = F.sum("positives"), F.sum("negatives")
-    both_classes = (n_positives > 0) & (n_negatives > 0)
-    auc = F.sum(positives * beaten) / n_positives / n_negatives
-    pr_auc = F.sum(positives * (tp / (tp + fp))) / n_positives
-    return (
-        threshold_counts(rows, keys, few_scores)
-        .groupBy(*keys)
-        .agg(
-            (n_positives + n_negatives).alias("n_values"),
-            n_positives.alias("n_positives"),
-            F.when(both_classes, auc).alias("auc"),
-            F.when(both_classes, pr_auc).alias("pr_auc"),
-            *(value.alias(name) for name, value in (also or {}).items()),
-        )
-    )
-
-
-def labelled_scores(rows: DataFrame, score: str, label: str = "isfraud") -> DataFrame:
-    """Prepare rows with a score and a 0/1 label for ranking. Unlabelled rows will not count."""
-    return rows.withColumns(
-        {"score": F.col(score), "positives": F.col(label), "negatives": 1 - F.col(label)}
+    auc = "sum(double(positives) * (tn + negatives / 2)) / sum(positives) / sum(negatives)"
+    pr_auc = "sum(positives * (tp / (tp + fp))) / sum(positives)"
+    both_classes = "sum(positives) > 0 AND sum(negatives) > 0"
+    figures = named(
+        n_values="sum(positives) + sum(negatives)",
+        auc=f"if({both_classes}, {auc}, NULL)",
+        pr_auc=f"if({both_classes}, {pr_auc}, NULL)",
+        **extra,
     )
+    return threshold_counts(rows, keys, few_scores).groupBy(*keys).agg(*figures)

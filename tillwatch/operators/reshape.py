@@ -1,39 +1,36 @@
 """Choosing one row per key, and stacking or lining up rows."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import listed, literal, named
+
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: str
 ) -> DataFrame:
     """Each key's least row by ``order``, with any ``extra`` aggregates over all its rows.
 
     The other columns break ties, so a retried task picks the same row. Being an aggregate, it
     thins out a hot key before the shuffle.
     """
-    return _pick(F.min, rows, keys, order, extra)
+    return _pick("min", rows, keys, order, extra)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``; see ``first_per_key``."""
-    return _pick(F.max, rows, keys, order, ())
+    return _pick("max", rows, keys, order, {})
 
 
 def _pick(
-    extreme: Callable[[Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    extra: Sequence[Column],
+    extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], extra: dict[str, str]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"), *extra)
-    restored = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return picked.select(*restored, *picked.columns[len(keys) + 1 :])
+    ranking = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    picked = rows.groupBy(*keys).agg(*named(_row=f"{extreme}(struct({listed(ranking)}))", **extra))
+    return picked.selectExpr(*(n if n in keys else f"_row.{n}" for n in rows.columns), *extra)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,28 +41,27 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """One row with the columns of several frames of at most one row each."""
     stacked = stack(frames)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.agg(*named(**{name: f"max({name})" for name in stacked.columns}))
 
 
 def melt(rows: DataFrame, keep: Sequence[str], measures: Sequence[str], name: str) -> DataFrame:
     """One row per non-null measure: its name in the column ``name``, and its ``value``."""
-    values = [F.col(measure).cast("double") for measure in measures]
-    long = rows.select(*keep, *values).unpivot(list(keep), list(measures), name, "value")
-    return long.where(F.col("value").isNotNull())
+    cases = {measure: {"value": f"double({measure})"} for measure in measures}
+    return rows.select(*keep, fan_out(name, cases)).where("value IS NOT NULL")
 
 
-def fan_out(name: str, cases: Mapping[object, Mapping[str, Column]]) -> Column:
+def fan_out(name: str, cases: Mapping[object, Mapping[str, str]]) -> Column:
     """Select this to get one row per case: its key in the column ``name``, and its columns."""
     rows = (
-        F.struct(F.lit(key).alias(name), *(value.alias(column) for column, value in case.items()))
+        listed(f"{value} AS {column}" for column, value in {name: literal(key), **case}.items())
         for key, case in cases.items()
     )
-    return F.inline(F.array(*rows))
+    return F.expr(f"inline(array({listed(f'struct({row})' for row in rows)}))")
 
 
 def all_combinations(spark: SparkSession, **values: Iterable) -> DataFrame:
     """The rows that a report must have even without data: every combination of the values."""
     rows = spark.range(1, numPartitions=1).drop("id")
     for name, choices in values.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(choices))))
+        rows = rows.selectExpr("*", f"explode({literal(choices)}) AS {name}")
     return rows

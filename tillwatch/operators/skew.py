@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from tillwatch import settings
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
+from tillwatch.functions.sql import listed, literal, named
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
@@ -29,21 +30,16 @@ class Cuts:
     points: Sequence[str]
     point_type: DataType
 
-    def range_of(self, *values: str | Column) -> Column:
+    def range_of(self, *values: str) -> Column:
         """How many points lie at or below the values: a number that never falls as they rise."""
-        text = F.lit(f"[{','.join(self.points)}]")
+        text = F.lit(f"[{listed(self.points)}]")
         points = F.from_json(text, ArrayType(self.point_type), JSON_TIME_OPTIONS)
-        strides = [1 << bit for bit in range(max(len(self.points), 1).bit_length())]
-
-        def binary_search(value: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                reached = F.get(points, passed + stride - 1) <= value
-                return F.when(reached, passed + stride).otherwise(passed)
-
-            return F.aggregate(F.lit(strides[::-1]), F.lit(0), advance)
-
+        strides = [1 << bit for bit in reversed(range(max(len(self.points), 1).bit_length()))]
+        binary_search = f"""given -> aggregate({literal(strides)}, 0, (passed, stride) ->
+            if(get(given.col1, passed + stride - 1) <= given.col2, passed + stride, passed))"""
         # The one-element array binds the value, so it is built once and not at every stride.
-        return F.transform(F.array(_point(values)), binary_search)[0]
+        given = F.array(F.struct(points, F.expr(_point(values))))
+        return F.get(F.call_function("transform", given, F.expr(binary_search)), 0)
 
 
 @dataclass(frozen=True)
@@ -63,17 +59,19 @@ class Groups:
     def any_hot(self) -> bool:
         return bool(self.hot_hashes)
 
-    def is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(*self.hot_hashes)
+    @property
+    def is_hot(self) -> str:
+        """The condition that a row is in a hot group."""
+        return f"({_key_hash(self.keys)} IN ({listed(map(literal, self.hot_hashes))}))"
 
-    def slice_no(self, *order: Column) -> Column:
+    def slice_no(self, *order: str) -> Column:
         """A row's slice of its hot group, rising with the order; null in other groups.
 
         Rows that tie in the order share a slice. Pass ``order`` values to ask about another
         position in the row's group.
         """
         position = self.cuts.range_of(_key_hash(self.keys), *(order or self.order))
-        return F.when(self.is_hot(), position)
+        return F.when(F.expr(self.is_hot), position)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Groups:
@@ -103,23 +101,19 @@ def even_cuts(rows: DataFrame, order: Sequence[str], n_rows: int, ranges: int) -
     return Cuts([sample.points[place] for place in sorted(places)], sample.point_type)
 
 
-def _sorted_sample(
-    rows: DataFrame, values: Sequence[str | Column], fraction: float, size: int
-) -> Cuts:
+def _sorted_sample(rows: DataFrame, values: Sequence[str], fraction: float, size: int) -> Cuts:
     """A uniform sample of at most ``size`` points: drawn rows compete for that many seats."""
-    drawn = rows.sample(fraction, seed=0).select(
-        _point(values).alias("point"), (F.rand(seed=1) * size).alias("ticket")
-    )
-    seated = drawn.groupBy(F.floor("ticket")).agg(F.min_by("point", "ticket").alias("point"))
-    points = seated.orderBy("point").limit(size).select(F.to_json("point", JSON_TIME_OPTIONS))
-    return Cuts([point for (point,) in points.collect()], drawn.schema["point"].dataType)
+    drawn = rows.sample(fraction, seed=0).select(*named(point=_point(values), ticket="rand(1)"))
+    seats = drawn.groupBy(*named(seat=f"floor(ticket * {size})"))
+    sample = seats.agg(*named(point="min_by(point, ticket)")).orderBy("point").limit(size)
+    points = sample.select(F.to_json("point", JSON_TIME_OPTIONS)).collect()
+    return Cuts([point for (point,) in points], drawn.schema["point"].dataType)
 
 
-def _point(values: Sequence[str | Column]) -> Column:
-    columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    return F.struct(*(column.alias(f"c{i}") for i, column in enumerate(columns)))
+def _point(values: Sequence[str]) -> str:
+    return f"struct({listed(f'{value} AS c{i}' for i, value in enumerate(values))})"
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str]) -> str:
     # A collision only makes a small group be treated as hot, which is harmless.
-    return F.xxhash64(*keys) if keys else F.lit(0)
+    return f"xxhash64({listed(keys)})" if keys else "0"

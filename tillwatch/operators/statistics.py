@@ -6,13 +6,11 @@ hold a wanted rank.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.features import all_present
+from tillwatch.functions.sql import literal, named, parsed
 from tillwatch.operators.skew import Groups, find_hot_groups
 from tillwatch.operators.windows import SLICE, accumulate, slice_id
 from tillwatch.sources.scratch import materialize
@@ -21,7 +19,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def quantiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, levels: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
 ) -> DataFrame:
     """Per group: ``n_values`` and a linearly interpolated quantile for each of ``levels``."""
     return describe(rows, keys, value, levels).select(*keys, "n_values", *levels)
@@ -30,7 +28,7 @@ def quantiles(
 def describe(
     rows: DataFrame,
     keys: Sequence[str],
-    value: Column,
+    value: str,
     levels: Mapping[str, float] = QUARTILES,
     few_values: bool = False,
 ) -> DataFrame:
@@ -39,98 +37,83 @@ def describe(
     Null values are ignored. Without keys the result is always one row. ``few_values`` promises
     that no group has many distinct values, which saves looking for hot groups.
     """
-    values = rows.select(*keys, value.cast("double").alias("low")).where(all_present("low"))
+    values = rows.selectExpr(*keys, f"double({value}) AS low").where("low IS NOT NULL")
     groups = Groups(keys, ["low"]) if few_values else find_hot_groups(values, keys, ["low"])
     runs = _runs_near_ranks(values, groups, levels) if groups.any_hot else _runs(values, keys)
-
-    n, total = F.col("n"), F.col("total")
-    ranked = accumulate(
-        runs, groups, sums={"below": n}, totals={"total": n, "value_sum": n * F.col("mean")}
-    )
-    offset = F.col("mean") - F.col("value_sum") / total
-    is_constant = F.min("low") == F.max("high")
-    squares = F.when(is_constant, 0.0).otherwise(F.sum(F.col("squares") + n * offset * offset))
-    mean = F.when(is_constant, F.min("low")).otherwise(F.max("value_sum") / F.sum(n))
-    return ranked.groupBy(*keys).agg(
-        F.coalesce(F.sum(n), F.lit(0)).alias("n_values"),
-        mean.alias("mean_value"),
-        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std_value"),
-        F.min("low").alias("min_value"),
-        *(_quantile(level).alias(name) for name, level in levels.items()),
-        F.max("high").alias("max_value"),
+    ranked = accumulate(runs, groups, sums={"below": "n"}, totals={"total": "n", "sum": "n * mean"})
+
+    is_constant = "min(low) = max(high)"
+    squares = f"if({is_constant}, 0, sum(squares + n * pow(mean - sum / total, 2)))"
+    figures = named(
+        n_values="coalesce(sum(n), 0)",
+        mean_value=f"if({is_constant}, min(low), max(sum) / sum(n))",
+        std_value=f"sqrt(try_divide({squares}, sum(n) - 1))",
+        min_value="min(low)",
+        **{name: _quantile(level) for name, level in levels.items()},
+        max_value="max(high)",
     )
+    return ranked.groupBy(*keys).agg(*figures)
 
 
 def _runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One run per distinct value.
 
     A run stands for ``n`` values that are neighbours in sorted order, from ``low`` to ``high``,
-    with their ``mean`` and their sum of squared deviations from it.
+    with their ``mean`` and their sum of ``squares`` of deviations from it.
     """
-    counted = values.groupBy(*keys, "low").agg(F.count("*").alias("n"))
-    return counted.withColumns({"high": F.col("low"), "mean": F.col("low"), "squares": F.lit(0.0)})
+    counted = values.groupBy(*keys, "low").agg(*named(n="count(*)"))
+    return counted.withColumns(parsed(high="low", mean="low", squares="0D"))
 
 
 def _runs_near_ranks(values: DataFrame, groups: Groups, levels: Mapping[str, float]) -> DataFrame:
     """Like ``_runs``, but a slice without a wanted rank is a single run and is not shuffled."""
-    low, n = F.col("low"), F.col("n")
     sliced = values.withColumn(SLICE, groups.slice_no())
-    slices = (
-        sliced.where(groups.is_hot())
-        .groupBy(*groups.keys, SLICE)
-        .agg(
-            F.min(low).alias("low"),
-            F.count(low).alias("n"),
-            F.max(low).alias("high"),
-            F.avg(low).alias("mean"),
-            (F.var_pop(low) * F.count(low)).alias("squares"),
-        )
+    as_run = named(
+        n="count(*)",
+        high="max(low)",
+        mean="avg(low)",
+        squares="var_pop(low) * count(*)",
+        low="min(low)",
+    )
+    slices = sliced.where(groups.is_hot).groupBy(*groups.keys, SLICE).agg(*as_run)
+    ranked = accumulate(
+        slices, Groups(groups.keys, [SLICE]), sums={"below": "n"}, totals={"total": "n"}
     )
-    group = Window.partitionBy(*groups.keys)
-    ranked = slices.withColumns(
-        {"below": F.sum(n).over(group.orderBy(SLICE)) - n, "total": F.sum(n).over(group)}
+    is_settled = " AND ".join(
+        f"(ceil({position}) < below OR floor({position}) >= below + n)"
+        for position in map(_position, levels.values())
     )
-    wanted = [_holds(rank) for level in levels.values() for rank in _ranks_around(level)]
-    settled = materialize(ranked.where(~reduce(or_, wanted)).drop("below", "total"))
-    settled_ids = F.broadcast(settled.select(slice_id(groups).alias("_id")))
-    open_values = sliced.join(settled_ids, slice_id(groups) == F.col("_id"), "left_anti")
+    settled = materialize(ranked.where(is_settled).drop("below", "total"))
+    settled_ids = F.broadcast(settled.select(*named(_id=slice_id(groups))))
+    open_values = sliced.join(settled_ids, F.expr(f"{slice_id(groups)} = _id"), "left_anti")
     return materialize(_runs(open_values, groups.keys).unionByName(settled.drop(SLICE)))
 
 
-def _position(level: float) -> Column:
-    return (F.col("total") - 1) * level
+def _position(level: float) -> str:
+    """Where a quantile lies among the group's sorted values, counting from 0."""
+    return f"((total - 1) * {literal(level)})"
 
 
-def _ranks_around(level: float) -> tuple[Column, Column]:
-    return F.floor(_position(level)), F.ceil(_position(level))
-
-
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("below")).between(0, F.col("n") - 1)
-
-
-def _quantile(level: float) -> Column:
-    lower_rank, upper_rank = _ranks_around(level)
-    lower = F.max(F.when(F.col("below") <= lower_rank, F.col("low")))
-    upper = F.max(F.when(F.col("below") <= upper_rank, F.col("low")))
-    return lower + F.max(_position(level) - lower_rank) * (upper - lower)
+def _quantile(level: float) -> str:
+    position = _position(level)
+    lower = f"max(if(below <= floor({position}), low, NULL))"
+    upper = f"max(if(below <= ceil({position}), low, NULL))"
+    return f"{lower} + max({position} - floor({position})) * ({upper} - {lower})"
 
 
 def bin_counts(
-    rows: DataFrame, keys: Sequence[str], position: Column, bins: int, weight: Column
+    rows: DataFrame, keys: Sequence[str], position: str, bins: int, weight: str = "1"
 ) -> DataFrame:
     """Per group: ``counts``, an array with the weight in each of ``bins`` bins, and its ``total``.
 
     A row falls into bin ``floor(position)``; the last bin includes its upper edge.
     """
-    bin_no = F.least(F.floor(position), F.lit(bins - 1)).cast("int")
-    filled = rows.groupBy(*keys, bin_no.alias("bin_no")).agg(F.sum(weight).alias("n"))
-    sparse = filled.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("filled"),
-        F.sum("n").alias("total"),
-    )
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(bins - 1)),
-        lambda i: F.coalesce(F.try_element_at("filled", i), F.lit(0)),
+    bin_no = named(bin_no=f"int(least(floor({position}), {bins - 1}))")
+    counts = f"transform(sequence(0, {bins - 1}), i -> coalesce(try_element_at(filled, i), 0))"
+    return (
+        rows.groupBy(*keys, *bin_no)
+        .agg(*named(n=f"sum({weight})"))
+        .groupBy(*keys)
+        .agg(*named(filled="map_from_entries(collect_list(struct(bin_no, n)))", total="sum(n)"))
+        .select(*keys, *named(counts=counts), "total")
     )
-    return sparse.select(*keys, counts.alias("counts"), "total")

@@ -3,18 +3,30 @@
 Without hot groups each of them is a plain Spark window with a single shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import listed, named, parsed
 from tillwatch.operators.skew import Groups, find_hot_groups
 from tillwatch.sources.scratch import materialize
 
-Measures = Mapping[str, Column]
+# Names of new columns, and the SQL expressions they are computed from.
+Measures = Mapping[str, str]
 
 SLICE = "_slice"
 
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """A window clause."""
+    partition_by = f"PARTITION BY {listed(keys)}" if keys else ""
+    order_by = f"ORDER BY {listed(order)}" if order else ""
+    return f"OVER ({partition_by} {order_by} {frame})"
+
 
 def accumulate(
     rows: DataFrame,
@@ -35,56 +47,50 @@ def accumulate(
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     inputs = {**sums, **maxima, **totals}
 
-    def aggregate(name: str, value: Column) -> Column:
-        return F.max(value) if name in maxima else F.sum(value)
-
-    def running(name: str, value: Column, window: WindowSpec) -> Column:
-        end = Window.unboundedFollowing if name in totals else -1
-        result = aggregate(name, value).over(window.rowsBetween(Window.unboundedPreceding, end))
-        return F.coalesce(result, F.lit(0)) if name in sums else result
-
-    def with_carry(name: str) -> Column:
-        carried = F.col(f"_carried_{name}")
-        if name in sums:
-            return F.col(name) + F.coalesce(carried, F.lit(0))
-        return F.greatest(carried, name) if name in maxima else F.coalesce(carried, name)
-
-    def windowed(frame: DataFrame, *keys: str) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*groups.order)
-        return frame.withColumns({name: running(name, inputs[name], window) for name in inputs})
+    def running(values: Measures, keys: Sequence[str], order: Sequence[str]) -> dict[str, str]:
+        before, whole = over(keys, order, _BEFORE), over(keys, order, _WHOLE)
+        return {
+            **{name: f"coalesce(sum({values[name]}) {before}, 0)" for name in sums},
+            **{name: f"max({values[name]}) {before}" for name in maxima},
+            **{name: f"sum({values[name]}) {whole}" for name in totals},
+        }
 
     if not groups.any_hot:
-        return windowed(rows, *groups.keys)
+        return rows.withColumns(parsed(**running(inputs, groups.keys, groups.order)))
 
     sliced = rows.withColumn(SLICE, groups.slice_no())
-    across_slices = Window.partitionBy("_id.key").orderBy("_id.slice")
+    carried = {name: f"_carried_{name}" for name in inputs}
+    per_slice = {carried[n]: f"{'max' if n in maxima else 'sum'}({inputs[n]})" for n in inputs}
+    across_slices = running(carried, ["_id.key"], ["_id.slice"])
     carry = (
-        sliced.groupBy(slice_id(groups).alias("_id"))
-        .agg(*(aggregate(name, value).alias(name) for name, value in inputs.items()))
-        .select(
-            "_id",
-            *(running(name, F.col(name), across_slices).alias(f"_carried_{name}") for name in inputs),
-        )
+        sliced.groupBy(*named(_id=slice_id(groups)))
+        .agg(*named(**per_slice))
+        .withColumns(parsed(**{carried[name]: across_slices[name] for name in inputs}))
     )
+    combined = {
+        **{name: f"{name} + coalesce({carried[name]}, 0)" for name in sums},
+        **{name: f"greatest({carried[name]}, {name})" for name in maxima},
+        **{name: f"coalesce({carried[name]}, {name})" for name in totals},
+    }
     return (
-        windowed(sliced, *groups.keys, SLICE)
-        .join(F.broadcast(carry), slice_id(groups) == F.col("_id"), "left")
-        .withColumns({name: with_carry(name) for name in inputs})
-        .drop(SLICE, *carry.columns)
+        sliced.withColumns(parsed(**running(inputs, [*groups.keys, SLICE], groups.order)))
+        .join(F.broadcast(carry), F.expr(f"{slice_id(groups)} = _id"), "left")
+        .withColumns(parsed(**combined))
+        .drop(SLICE, "_id", *carried.values())
     )
 
 
-def slice_id(groups: Groups) -> Column:
+def slice_id(groups: Groups) -> str:
     """Identifies the slice of a row that has the ``SLICE`` column; null outside hot groups."""
-    key = F.struct(*groups.keys) if groups.keys else F.lit(0)
-    return F.when(F.col(SLICE).isNotNull(), F.struct(key.alias("key"), F.col(SLICE).alias("slice")))
+    key = f"struct({listed(groups.keys)})" if groups.keys else "0"
+    return f"if({SLICE} IS NULL, NULL, struct({key} AS key, {SLICE} AS slice))"
 
 
 def count_earlier_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number each group's rows from 0. ``order`` must tell all rows of a group apart."""
-    return accumulate(rows, find_hot_groups(rows, keys, order), sums={name: F.lit(1)})
+    return accumulate(rows, find_hot_groups(rows, keys, order), sums={name: "1"})
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -94,8 +100,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
         # Copies would all fall into one slice; a written serial number tells them apart.
         rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
         groups = find_hot_groups(rows, keys, [*order, "_serial"])
-    counted = accumulate(rows, groups, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop("_serial")
+    counted = accumulate(rows, groups, sums={name: "1"})
+    return counted.withColumn(name, F.expr(f"{name} + 1")).drop("_serial")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Measures) -> DataFrame:
@@ -103,17 +109,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Measures) ->
 
     Rows of hot groups are not shuffled at all: their sums, one row per hot group, come to them.
     """
-    window = Window.partitionBy(*keys)
-    windowed = {name: F.sum(value).over(window) for name, value in totals.items()}
+    sums = {name: f"sum({value})" for name, value in totals.items()}
+    windowed = parsed(**{name: f"{total} {over(keys)}" for name, total in sums.items()})
     groups = find_hot_groups(rows, keys)
     if not groups.any_hot:
         return rows.withColumns(windowed)
 
-    is_hot = groups.is_hot()
-    hot = rows.where(is_hot).withColumn("_key", F.struct(*keys))
-    sums = hot.groupBy("_key").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    hot = hot.join(F.broadcast(sums), "_key").drop("_key")
-    return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
+    hot = rows.where(groups.is_hot).withColumn("_key", F.struct(*keys))
+    hot = hot.join(F.broadcast(hot.groupBy("_key").agg(*named(**sums))), "_key").drop("_key")
+    return rows.where(f"NOT {groups.is_hot}").withColumns(windowed).unionByName(hot)
 
 
 def sum_earlier_steps(
@@ -125,23 +129,21 @@ def sum_earlier_steps(
     window runs. That table is written out, so Spark broadcasts it if its size allows and
     otherwise splits the skewed join.
     """
-    start = Window.unboundedPreceding if span is None else -span
-    window = Window.partitionBy(key).orderBy(F.col("step").cast("bigint")).rangeBetween(start, -1)
+    start = "UNBOUNDED" if span is None else span
+    earlier = over([key], ["bigint(step)"], f"RANGE BETWEEN {start} PRECEDING AND 1 PRECEDING")
 
     def windowed(frame: DataFrame, values: Measures) -> DataFrame:
-        return frame.withColumns(
-            {name: F.coalesce(F.sum(values[name]).over(window), F.lit(0)) for name in values}
-        )
+        running = {name: f"coalesce(sum({values[name]}) {earlier}, 0)" for name in values}
+        return frame.withColumns(parsed(**running))
 
     groups = find_hot_groups(rows, [key])
     if not groups.any_hot:
         return windowed(rows, sums)
 
-    is_hot = groups.is_hot()
-    hot = rows.where(is_hot)
-    per_step = hot.groupBy(key, "step").agg(*(F.sum(sums[name]).alias(name) for name in sums))
-    earlier = materialize(windowed(per_step, {name: F.col(name) for name in sums}))
-    return windowed(rows.where(~is_hot), sums).unionByName(hot.join(earlier, [key, "step"]))
+    hot, others = rows.where(groups.is_hot), rows.where(f"NOT {groups.is_hot}")
+    per_step = hot.groupBy(key, "step").agg(*named(**{n: f"sum({sums[n]})" for n in sums}))
+    per_step = materialize(windowed(per_step, {name: name for name in sums}))
+    return windowed(others, sums).unionByName(hot.join(per_step, [key, "step"]))
 
 
 def over_preceding_rows(
@@ -152,29 +154,28 @@ def over_preceding_rows(
     ``order`` must tell all rows of a group apart. Each slice of a hot group borrows the
     ``depth`` rows that precede it and drops them afterwards.
     """
+    frame = f"ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
 
-    def windowed(frame: DataFrame, *by: str) -> DataFrame:
-        window = Window.partitionBy(*by).orderBy(*order).rowsBetween(-depth, -1)
-        return frame.withColumns({name: value.over(window) for name, value in aggregates.items()})
+    def windowed(padded: DataFrame, *by: str) -> DataFrame:
+        window = over(by, order, frame)
+        return padded.withColumns(parsed(**{n: f"{aggregates[n]} {window}" for n in aggregates}))
 
     groups = find_hot_groups(rows, keys, order)
     if not groups.any_hot:
         return windowed(rows, *keys)
 
     sliced = rows.withColumn(SLICE, groups.slice_no())
-    backwards = Window.partitionBy(*keys, SLICE).orderBy(*map(F.desc, order))
+    backwards = over([*keys, SLICE], [f"{column} DESC" for column in order])
     tails = (
-        sliced.where(groups.is_hot())
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(F.col("_from_end") <= depth)
-    )
-    along_tails = Window.partitionBy(*keys).orderBy(*order)
-    opens_slice = F.lag(SLICE).over(along_tails) != F.col(SLICE)
-    preceding = F.collect_list(F.struct(*rows.columns)).over(along_tails.rowsBetween(-depth, -1))
-    borrowed = tails.select(SLICE, F.when(opens_slice, preceding).alias("_rows")).select(
-        SLICE, F.inline("_rows"), F.lit(True).alias("_borrowed")
+        sliced.where(groups.is_hot)
+        .withColumn("_from_end", F.expr(f"row_number() {backwards}"))
+        .where(f"_from_end <= {depth}")
     )
+    before_the_slice = f"""if(
+        lag({SLICE}) {over(keys, order)} != {SLICE},
+        collect_list(struct({listed(rows.columns)})) {over(keys, order, frame)},
+        NULL)"""
+    loans = tails.select(SLICE, *named(_rows=before_the_slice))
+    borrowed = loans.selectExpr(SLICE, "inline(_rows)", "true AS _borrowed")
     padded = sliced.unionByName(borrowed, allowMissingColumns=True)
-    return (
-        windowed(padded, *keys, SLICE).where(F.col("_borrowed").isNull()).drop(SLICE, "_borrowed")
-    )
+    return windowed(padded, *keys, SLICE).where("_borrowed IS NULL").drop(SLICE, "_borrowed")

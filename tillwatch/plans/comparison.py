@@ -5,13 +5,11 @@ multiply per-key tallies, and score statistics weigh each row by the pairs it is
 work stays linear in the tables however often a key repeats.
 """
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import day_no
-from tillwatch.functions.features import as_flag, is_fraud, is_legitimate
+from tillwatch.functions.clock import DAY_NO
+from tillwatch.functions.sql import as_flag, listed, named, parsed
 from tillwatch.operators.ranking import ranking_quality, threshold_counts
 from tillwatch.operators.reshape import fan_out, side_by_side, stack
 from tillwatch.operators.statistics import bin_counts
@@ -21,166 +19,156 @@ from tillwatch.sources.scratch import materialize
 LAYERS = ("speed", "batch")
 SCORE_BINS = 50
 
+# What is counted per key. Only batch rows have a label.
+_TALLIES = {
+    "speed_rows": as_flag("layer = 'speed'"),
+    "speed_flags": as_flag("layer = 'speed' AND flagged = 1"),
+    "batch_rows": as_flag("layer = 'batch'"),
+    "batch_flags": as_flag("layer = 'batch' AND flagged = 1"),
+    "frauds": as_flag("isfraud = 1"),
+    "flagged_frauds": as_flag("isfraud = 1 AND flagged = 1"),
+    "legits": as_flag("isfraud = 0"),
+    "flagged_legits": as_flag("isfraud = 0 AND flagged = 1"),
+}
+
+# A key's speed rows, batch rows and batch frauds with flag 0 and with flag 1.
+_SPEED = ("(speed_rows - speed_flags)", "speed_flags")
+_BATCH = ("(batch_rows - batch_flags)", "batch_flags")
+_FRAUDS = ("(frauds - flagged_frauds)", "flagged_frauds")
+
+_PRECISION_RECALL = {
+    "flag_precision": "try_divide(tp, tp + fp)",
+    "flag_recall": "try_divide(tp, tp + fn)",
+}
+
 
 def key_tallies(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Per key: each layer's rows and flags, and the batch rows by label and flag."""
-    flagged = F.col("flagged") == 1
-    tallies = {
-        "speed_rows": _is_speed(),
-        "speed_flags": _is_speed() & flagged,
-        "batch_rows": ~_is_speed(),
-        "batch_flags": ~_is_speed() & flagged,
-        "frauds": is_fraud(),
-        "flagged_frauds": is_fraud() & flagged,
-        "legits": is_legitimate(),
-        "flagged_legits": is_legitimate() & flagged,
-    }
-    counts = (F.count_if(condition).alias(name) for name, condition in tallies.items())
-    return _both_layers(speed, batch).groupBy("txn_key").agg(*counts)
+    return _both_layers(speed, batch).groupBy("txn_key").agg(*_totals(**_TALLIES))
 
 
 def agreement(tallies: DataFrame) -> DataFrame:
     """One row: table sizes, pairs, how often the flags agree, and the frauds each layer missed."""
-    speed_rows, batch_rows, frauds = F.col("speed_rows"), F.col("batch_rows"), F.col("frauds")
-    agreeing = sum(_with_flag("speed", flag) * _with_flag("batch", flag) for flag in (0, 1))
+    agreeing = f"sum({_SPEED[0]} * {_BATCH[0]} + {_SPEED[1]} * {_BATCH[1]})"
     return tallies.agg(
-        _total(speed_rows).alias("speed_rows"),
-        _total(batch_rows).alias("batch_rows"),
-        _total(speed_rows * batch_rows).alias("matched_rows"),
-        _total(speed_rows * frauds).alias("fraud_rows"),
-        F.try_divide(F.sum(agreeing), F.sum(speed_rows * batch_rows)).alias("agreement_rate"),
-        _total(_with_flag("speed", 0) * frauds).alias("speed_missed"),
-        _total(speed_rows * (frauds - F.col("flagged_frauds"))).alias("batch_missed"),
+        *_totals(
+            speed_rows="speed_rows",
+            batch_rows="batch_rows",
+            matched_rows="speed_rows * batch_rows",
+            fraud_rows="speed_rows * frauds",
+        ),
+        *named(agreement_rate=f"try_divide({agreeing}, sum(speed_rows * batch_rows))"),
+        *_totals(speed_missed=f"{_SPEED[0]} * frauds", batch_missed=f"speed_rows * {_FRAUDS[0]}"),
     )
 
 
 def coverage(tallies: DataFrame) -> DataFrame:
     """Keys, rows and repeats, split by which layers have the key."""
-    speed_rows, batch_rows = F.col("speed_rows"), F.col("batch_rows")
-    kind = F.when(batch_rows == 0, "speed_only").when(speed_rows == 0, "batch_only")
-    return tallies.groupBy(kind.otherwise("both").alias("coverage")).agg(
-        F.count("*").alias("n_keys"),
-        F.sum(speed_rows).alias("speed_rows"),
-        F.sum(batch_rows).alias("batch_rows"),
-        F.count_if(speed_rows > 1).alias("speed_repeated_keys"),
-        F.count_if(batch_rows > 1).alias("batch_repeated_keys"),
-        F.sum(speed_rows * batch_rows).alias("joined_rows"),
+    kind = """CASE WHEN batch_rows = 0 THEN 'speed_only'
+        WHEN speed_rows = 0 THEN 'batch_only' ELSE 'both' END"""
+    figures = named(
+        n_keys="count(*)",
+        speed_rows="sum(speed_rows)",
+        batch_rows="sum(batch_rows)",
+        speed_repeated_keys="count_if(speed_rows > 1)",
+        batch_repeated_keys="count_if(batch_rows > 1)",
+        joined_rows="sum(speed_rows * batch_rows)",
     )
+    return tallies.groupBy(*named(coverage=kind)).agg(*figures)
 
 
 def one_to_one_leftovers(tallies: DataFrame) -> DataFrame:
     """One row: how many rows match one to one, and each layer's repeated keys and surplus."""
-    matched = F.least("speed_rows", "batch_rows")
-    figures = [_total(matched).alias("matched_rows")]
-    for layer in LAYERS:
-        rows = F.col(f"{layer}_rows")
-        figures.append(F.count_if(rows > 1).alias(f"{layer}_repeated_keys"))
-        figures.append(_total(rows - matched).alias(f"{layer}_unmatched_rows"))
+    figures = _totals(
+        matched_rows="least(speed_rows, batch_rows)",
+        speed_repeated_keys=as_flag("speed_rows > 1"),
+        batch_repeated_keys=as_flag("batch_rows > 1"),
+        speed_unmatched_rows="greatest(speed_rows - batch_rows, 0)",
+        batch_unmatched_rows="greatest(batch_rows - speed_rows, 0)",
+    )
     return tallies.agg(*figures)
 
 
 def flag_crosstab(tallies: DataFrame) -> DataFrame:
     """Pairs and fraud pairs for each combination of the layers' flags that occurs."""
-    frauds = {0: F.col("frauds") - F.col("flagged_frauds"), 1: F.col("flagged_frauds")}
-    cells = (
-        F.struct(
-            F.lit(speed).alias("speed_flagged"),
-            F.lit(batch).alias("batch_flagged"),
-            F.sum(_with_flag("speed", speed) * _with_flag("batch", batch)).alias("n_pairs"),
-            F.sum(_with_flag("speed", speed) * frauds[batch]).alias("n_fraud"),
-        )
-        for speed, batch in product((0, 1), repeat=2)
+    cells = listed(
+        f"""struct({speed} AS speed_flagged, {batch} AS batch_flagged,
+            sum({_SPEED[speed]} * {_BATCH[batch]}) AS n_pairs,
+            sum({_SPEED[speed]} * {_FRAUDS[batch]}) AS n_fraud)"""
+        for speed in (0, 1)
+        for batch in (0, 1)
     )
-    table = tallies.agg(F.array(*cells).alias("cells"))
-    return table.select(F.inline("cells")).where(F.col("n_pairs") > 0)
+    table = tallies.agg(*named(cells=f"array({cells})"))
+    return table.selectExpr("inline(cells)").where("n_pairs > 0")
 
 
 def confusion(tallies: DataFrame) -> DataFrame:
     """Per layer, over the labelled pairs: confusion counts, precision, recall and F1."""
-    speed_rows, speed_flags = F.col("speed_rows"), F.col("speed_flags")
-    totals = tallies.agg(
-        _total(speed_rows * F.col("frauds")).alias("fraud_pairs"),
-        _total(speed_rows * F.col("legits")).alias("legit_pairs"),
-        _total(speed_flags * F.col("frauds")).alias("speed_tp"),
-        _total(speed_flags * F.col("legits")).alias("speed_fp"),
-        _total(speed_rows * F.col("flagged_frauds")).alias("batch_tp"),
-        _total(speed_rows * F.col("flagged_legits")).alias("batch_fp"),
-    )
-    cases = {}
-    for layer in LAYERS:
-        tp, fp = F.col(f"{layer}_tp"), F.col(f"{layer}_fp")
-        fn, tn = F.col("fraud_pairs") - tp, F.col("legit_pairs") - fp
-        cases[layer] = {"tp": tp, "fp": fp, "fn": fn, "tn": tn}
-    f1 = F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
-    return totals.select(fan_out("layer", cases)).withColumns(_precision_recall() | {"f1": f1})
+    totals = _totals(
+        fraud_pairs="speed_rows * frauds",
+        legit_pairs="speed_rows * legits",
+        speed_tp="speed_flags * frauds",
+        speed_fp="speed_flags * legits",
+        batch_tp="speed_rows * flagged_frauds",
+        batch_fp="speed_rows * flagged_legits",
+    )
+    cases = {
+        layer: {
+            "tp": f"{layer}_tp",
+            "fp": f"{layer}_fp",
+            "fn": f"fraud_pairs - {layer}_tp",
+            "tn": f"legit_pairs - {layer}_fp",
+        }
+        for layer in LAYERS
+    }
+    rates = parsed(**_PRECISION_RECALL, f1="try_divide(2 * tp, 2 * tp + fp + fn)")
+    return tallies.agg(*totals).select(fan_out("layer", cases)).withColumns(rates)
 
 
 def daily_confusion(speed: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per layer and day of the batch row: precision, recall and their change since the day before."""
-    speed_totals = {
-        "speed_rows": as_flag(_is_speed()),
-        "speed_flags": as_flag(_is_speed()) * F.col("flagged"),
-    }
-    speed_rows, label = F.col("speed_rows"), F.col("isfraud")
-    matched = with_group_totals(_both_layers(speed, batch), ["txn_key"], speed_totals).where(
-        label.isNotNull() & (speed_rows > 0)
-    )
-    flagged_pairs = {
-        "speed": {"flags": F.col("speed_flags")},
-        "batch": {"flags": speed_rows * F.col("flagged")},
-    }
-    flags = F.col("flags")
-    days = (
-        matched.select("day_no", label, speed_rows, fan_out("layer", flagged_pairs))
+    """Per layer and day of the batch row: precision, recall and their change from day to day."""
+    rows = _with_tallies(speed, batch, "speed_rows", "speed_flags")
+    flagged_pairs = {"speed": {"flags": "speed_flags"}, "batch": {"flags": "speed_rows * flagged"}}
+    counts = named(
+        n_pairs="sum(speed_rows)",
+        tp="sum(flags * isfraud)",
+        fp="sum(flags * (1 - isfraud))",
+        fn="sum((speed_rows - flags) * isfraud)",
+    )
+    by_day = "OVER (PARTITION BY layer ORDER BY day_no)"
+    changes = parsed(
+        precision_change=f"flag_precision - lag(flag_precision) {by_day}",
+        recall_change=f"flag_recall - lag(flag_recall) {by_day}",
+    )
+    return (
+        rows.where("isfraud IS NOT NULL AND speed_rows > 0")
+        .select("day_no", "isfraud", "speed_rows", fan_out("layer", flagged_pairs))
         .groupBy("layer", "day_no")
-        .agg(
-            F.sum(speed_rows).alias("n_pairs"),
-            F.sum(flags * label).alias("tp"),
-            F.sum(flags * (1 - label)).alias("fp"),
-            F.sum((speed_rows - flags) * label).alias("fn"),
-        )
-        .withColumns(_precision_recall())
-    )
-    by_day = Window.partitionBy("layer").orderBy("day_no")
-    return days.withColumns(
-        {
-            f"{name}_change": F.col(f"flag_{name}") - F.lag(f"flag_{name}").over(by_day)
-            for name in ("precision", "recall")
-        }
+        .agg(*counts)
+        .withColumns(parsed(**_PRECISION_RECALL))
+        .withColumns(changes)
     )
 
 
 def weighted_scores(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Every matched row's ``layer`` and ``score`` with its pairs: all, fraud and legitimate."""
-    key_totals = {
-        "speed_rows": as_flag(_is_speed()),
-        "batch_rows": as_flag(~_is_speed()),
-        "frauds": as_flag(is_fraud()),
-        "legits": as_flag(is_legitimate()),
+    partners = {"n_pairs": "batch_rows", "positives": "frauds", "negatives": "legits"}
+    weights = {
+        name: f"if(layer = 'speed', {tally}, speed_rows * {_TALLIES[tally]})"
+        for name, tally in partners.items()
     }
-
-    def pairs_with(batch_tally: str) -> Column:
-        own = key_totals[batch_tally] * F.col("speed_rows")
-        return F.when(_is_speed(), F.col(batch_tally)).otherwise(own)
-
-    weighted = with_group_totals(_both_layers(speed, batch), ["txn_key"], key_totals).select(
-        "layer",
-        "score",
-        pairs_with("batch_rows").alias("n_pairs"),
-        pairs_with("frauds").alias("positives"),
-        pairs_with("legits").alias("negatives"),
-    )
-    return materialize(weighted.where(F.col("n_pairs") > 0))
+    rows = _with_tallies(speed, batch, "speed_rows", *partners.values())
+    return materialize(rows.select("layer", "score", *named(**weights)).where("n_pairs > 0"))
 
 
 def layer_quality(weighted: DataFrame) -> DataFrame:
     """One row: each layer's ROC AUC and average precision over the labelled pairs."""
-    figures = (
-        F.max(F.when(F.col("layer") == layer, F.col(metric))).alias(f"{layer}_{name}")
+    figures = {
+        f"{layer}_{name}": f"max({metric}) FILTER (WHERE layer = '{layer}')"
         for layer in LAYERS
         for name, metric in (("auc", "auc"), ("ap", "pr_auc"))
-    )
-    return ranking_quality(weighted, ["layer"]).agg(*figures)
+    }
+    return ranking_quality(weighted, ["layer"]).agg(*named(**figures))
 
 
 def summary(speed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -192,72 +180,48 @@ def summary(speed: DataFrame, batch: DataFrame) -> DataFrame:
 
 def precision_recall_curves(weighted: DataFrame) -> DataFrame:
     """Per layer and distinct score: precision and recall when flagging from that score."""
-    return threshold_counts(weighted, ["layer"]).select(
-        "layer",
-        F.col("score").alias("threshold"),
-        "tp",
-        "fp",
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("flag_precision"),
-        F.try_divide("tp", "all_positives").alias("flag_recall"),
-    )
+    curves = threshold_counts(weighted, ["layer"]).withColumnRenamed("score", "threshold")
+    return curves.select("layer", "threshold", "tp", "fp", *named(**_PRECISION_RECALL))
 
 
 def score_histograms(weighted: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Per layer: pairs in equal bins from its least to its greatest score."""
-    least, greatest = F.min("score"), F.max("score")
-    margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    two_ranges = weighted.groupBy("layer").agg(
-        (least - margin).alias("low"), (greatest + margin).alias("high")
-    )
-    low, span = F.col("low"), F.col("high") - F.col("low")
+    margin = "if(min(score) = max(score), 0.5D, 0D)"
+    edges = named(low=f"min(score) - {margin}", high=f"max(score) + {margin}")
+    two_ranges = weighted.groupBy("layer").agg(*edges)
     histograms = bin_counts(
         weighted.join(F.broadcast(two_ranges), "layer"),
         two_ranges.columns,
-        position=(F.col("score") - low) / span * bins,
+        position=f"(score - low) / (high - low) * {bins}",
         bins=bins,
-        weight=F.col("n_pairs"),
+        weight="n_pairs",
     )
-    return histograms.select("*", F.posexplode("counts").alias("bin_no", "n_pairs")).select(
-        "layer", "bin_no", (low + F.col("bin_no") * span / bins).alias("bin_start"), "n_pairs"
+    return histograms.selectExpr("*", "posexplode(counts) AS (bin_no, n_pairs)").selectExpr(
+        "layer", "bin_no", f"low + bin_no * (high - low) / {bins} AS bin_start", "n_pairs"
     )
 
 
 def _both_layers(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Both tables in one layout, so that a single shuffle brings a key's rows together."""
-    speed_rows = speed.select(
-        "txn_key",
-        F.lit("speed").alias("layer"),
-        F.col("fraud_probability").alias("score"),
-        F.col("is_flagged").alias("flagged"),
+    speed_rows = speed.selectExpr(
+        "txn_key", "'speed' AS layer", "fraud_probability AS score", "is_flagged AS flagged"
     )
-    batch_rows = batch.select(
+    batch_rows = batch.selectExpr(
         "txn_key",
-        F.lit("batch").alias("layer"),
-        F.col("batch_fraud_probability").alias("score"),
-        F.col("batch_is_flagged").alias("flagged"),
+        "'batch' AS layer",
+        "batch_fraud_probability AS score",
+        "batch_is_flagged AS flagged",
         "isfraud",
-        day_no().alias("day_no"),
+        f"{DAY_NO} AS day_no",
     )
     return stack([speed_rows, batch_rows])
 
 
-def _is_speed() -> Column:
-    return F.col("layer") == "speed"
-
-
-def _with_flag(layer: str, flag: int) -> Column:
-    """How many of a key's rows in that layer carry that flag."""
-    flags = F.col(f"{layer}_flags")
-    return flags if flag else F.col(f"{layer}_rows") - flags
+def _with_tallies(speed: DataFrame, batch: DataFrame, *tallies: str) -> DataFrame:
+    wanted = {name: _TALLIES[name] for name in tallies}
+    return with_group_totals(_both_layers(speed, batch), ["txn_key"], wanted)
 
 
-def _total(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def _precision_recall() -> dict[str, Column]:
-    tp = F.col("tp")
-    return {
-        "flag_precision": F.try_divide(tp, tp + F.col("fp")),
-        "flag_recall": F.try_divide(tp, tp + F.col("fn")),
-    }
+def _totals(**values: str) -> list[Column]:
+    """Sums that are 0 without rows."""
+    return named(**{name: f"coalesce(sum({value}), 0)" for name, value in values.items()})

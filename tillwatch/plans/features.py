@@ -5,19 +5,16 @@ the stream does. The feature study counts all of a destination's transactions.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.features import (
+    BALANCE_FEATURES,
+    IS_SCORED_TYPE,
     LEAKY_FEATURES,
     MODEL_FEATURES,
-    all_present,
-    as_flag,
-    balance_features,
-    is_fraud,
-    is_scored_type,
-    row_features,
-    txn_key,
+    ROW_FEATURES,
+    TXN_KEY,
 )
+from tillwatch.functions.sql import all_present, as_flag, parsed
 from tillwatch.operators.reshape import first_per_key, stack
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import (
@@ -36,28 +33,32 @@ BATCH_ORDER = ("step", "nameorig", "row_id")
 
 def model_rows(ledger: DataFrame) -> DataFrame:
     """The transactions that the batch layer scores: those with every part of the natural key."""
-    return ledger.where(is_scored_type() & all_present("step", "amount", "nameorig", "namedest"))
+    return ledger.where(IS_SCORED_TYPE).where(all_present("step", "amount", "nameorig", "namedest"))
 
 
 def study_rows(ledger: DataFrame) -> DataFrame:
     """The labelled transactions of the scored types, on which features and models are judged."""
-    return ledger.where(is_scored_type() & all_present("step", "amount", "namedest", "isfraud"))
+    return ledger.where(IS_SCORED_TYPE).where(all_present("step", "amount", "namedest", "isfraud"))
+
+
+def with_own_features(transactions: DataFrame) -> DataFrame:
+    """Add every feature that follows from a transaction alone, the leaky ones included."""
+    return transactions.withColumns(parsed(**ROW_FEATURES, **BALANCE_FEATURES))
 
 
 def batch_features(ledger: DataFrame) -> DataFrame:
     """The model rows with their natural key and the production model's inputs."""
-    keyed = model_rows(ledger).withColumns(row_features())
-    counted = count_earlier_rows(keyed, ["namedest"], BATCH_ORDER, "dest_txn_count_so_far")
-    return counted.select(
-        "row_id", txn_key().alias("txn_key"), "step", "namedest", *MODEL_FEATURES, "isfraud"
+    rows = model_rows(ledger).withColumns(parsed(**ROW_FEATURES))
+    counted = count_earlier_rows(rows, ["namedest"], BATCH_ORDER, "dest_txn_count_so_far")
+    return counted.selectExpr(
+        "row_id", f"{TXN_KEY} AS txn_key", "step", "namedest", *MODEL_FEATURES, "isfraud"
     )
 
 
 def study_features(ledger: DataFrame) -> DataFrame:
     """The study rows with the model's inputs and the balance features suspected of leaking."""
-    placed = ledger.where(all_present("step", "namedest"))
-    placed = placed.withColumns(row_features() | balance_features())
-    counted = count_earlier_rows(placed, ["namedest"], LEDGER_ORDER, "dest_txn_count_so_far")
+    rows = with_own_features(ledger.where(all_present("step", "namedest")))
+    counted = count_earlier_rows(rows, ["namedest"], LEDGER_ORDER, "dest_txn_count_so_far")
     return study_rows(counted).select("row_id", "step", "isfraud", *LEAKY_FEATURES, *MODEL_FEATURES)
 
 
@@ -68,63 +69,61 @@ def combined_features(ledger: DataFrame, live: DataFrame, verdicts: DataFrame) -
     verdict. The sources have no common order within a step, so only earlier steps are counted.
     """
     columns = ["step", "txn_type", "amount", "oldbalanceorg", "namedest"]
-    past = ledger.where(is_scored_type() & all_present("step", "amount", "namedest"))
+    past = ledger.where(IS_SCORED_TYPE).where(all_present("step", "amount", "namedest"))
     arrivals = live.select("transaction_id", *ARRIVAL_ORDER, *columns)
     recent = first_per_key(arrivals, ["transaction_id"], ARRIVAL_ORDER).join(
         latest_verdicts(verdicts), "transaction_id", "left"
     )
     recent = materialize(recent.select("transaction_id", "isfraud", *columns))
-    rows = stack([recent, past.select("isfraud", *columns)]).withColumns(row_features())
-    counted = sum_earlier_steps(rows, "namedest", {"dest_txn_count_so_far": F.lit(1)})
+    rows = stack([recent, past.select("isfraud", *columns)]).withColumns(parsed(**ROW_FEATURES))
+    counted = sum_earlier_steps(rows, "namedest", {"dest_txn_count_so_far": "1"})
     return counted.select("transaction_id", "step", "isfraud", *MODEL_FEATURES)
 
 
 def with_dest_counts(ledger: DataFrame) -> DataFrame:
     """Add a destination's total count, which sees the future, and its count so far."""
-    rows = ledger.where(all_present("namedest"))
-    has_step = F.col("step").isNotNull()
+    rows = ledger.where("namedest IS NOT NULL")
     counted = accumulate(
         rows,
         find_hot_groups(rows, ["namedest"], LEDGER_ORDER),
-        sums={"earlier": as_flag(has_step)},
-        totals={"dest_txn_count": F.lit(1)},
+        sums={"earlier": as_flag("step IS NOT NULL")},
+        totals={"dest_txn_count": "1"},
     )
-    so_far = F.when(has_step, F.col("earlier"))
-    return counted.withColumn("dest_txn_count_so_far", so_far).drop("earlier")
+    so_far = parsed(dest_txn_count_so_far="if(step IS NULL, NULL, earlier)")
+    return counted.withColumns(so_far).drop("earlier")
 
 
 def with_recent_count(ledger: DataFrame, steps: int = 24) -> DataFrame:
     """Add ``recent_count``: the sender's transactions in the ``steps`` steps before this one."""
     rows = ledger.where(all_present("nameorig", "step"))
-    return sum_earlier_steps(rows, "nameorig", {"recent_count": F.lit(1)}, span=steps)
+    return sum_earlier_steps(rows, "nameorig", {"recent_count": "1"}, span=steps)
 
 
 def with_amount_deviation(ledger: DataFrame, depth: int = 10) -> DataFrame:
     """Add how the amount compares with the sender's previous ``depth`` transactions."""
     rows = ledger.where(all_present("nameorig", "step", "amount"))
     prior = {
-        "prior_count": F.count("amount"),
-        "prior_mean": F.avg("amount"),
-        "prior_std": F.stddev_samp("amount"),
+        "prior_count": "count(amount)",
+        "prior_mean": "avg(amount)",
+        "prior_std": "stddev_samp(amount)",
     }
     compared = over_preceding_rows(rows, ["nameorig"], LEDGER_ORDER, depth, prior)
-    return compared.withColumn("amount_deviation", F.col("amount") - F.col("prior_mean"))
+    return compared.withColumns(parsed(amount_deviation="amount - prior_mean"))
 
 
 def with_time_since_last(ledger: DataFrame) -> DataFrame:
     """Add the step of the sender's previous transaction and the steps since then."""
     rows = ledger.where(all_present("nameorig", "step"))
     senders = find_hot_groups(rows, ["nameorig"], LEDGER_ORDER)
-    seen = accumulate(rows, senders, maxima={"previous_step": F.col("step")})
-    gap = F.col("step").cast("bigint") - F.col("previous_step")
-    return seen.withColumn("steps_since_last", gap)
+    seen = accumulate(rows, senders, maxima={"previous_step": "step"})
+    return seen.withColumns(parsed(steps_since_last="bigint(step) - previous_step"))
 
 
 def with_risk_encoding(ledger: DataFrame, key: str, name: str) -> DataFrame:
     """Add the key's fraud rate over strictly earlier steps, so that no row sees its own label."""
     labels = {
-        "prior_labelled": as_flag(F.col("isfraud").isNotNull()),
-        "prior_frauds": as_flag(is_fraud()),
+        "prior_labelled": as_flag("isfraud IS NOT NULL"),
+        "prior_frauds": as_flag("isfraud = 1"),
     }
     prior = sum_earlier_steps(ledger.where(all_present(key, "step")), key, labels)
-    return prior.withColumn(name, F.try_divide("prior_frauds", "prior_labelled"))
+    return prior.selectExpr("*", f"try_divide(prior_frauds, prior_labelled) AS {name}")

@@ -1,15 +1,15 @@
 """Following the account-takeover pattern: drain an account, pass the money on, cash it out."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwatch.functions.features import all_present, amount_to_balance_ratio, is_fraud
+from tillwatch.functions.features import AMOUNT_TO_BALANCE_RATIO
+from tillwatch.functions.sql import all_present, named
 from tillwatch.operators.graph import connected_components, earliest_arrivals
 from tillwatch.operators.joins import join_salted, lookup
 from tillwatch.sources.scratch import materialize
 
-# The share of its balance that a sender loses in a drain, and how many steps a cash-out may lag.
-DRAIN_RATIOS = (0.9999, 1.0)
+# A transfer of all but a sliver of the sender's balance, and how many steps a cash-out may lag.
+IS_DRAIN = f"txn_type = 'TRANSFER' AND {AMOUNT_TO_BALANCE_RATIO} BETWEEN 0.9999 AND 1"
 CASH_OUT_STEPS = 24
 
 
@@ -19,68 +19,52 @@ def drains_with_cash_out(ledger: DataFrame, within_steps: int = CASH_OUT_STEPS)
     Time is part of the join key: a drain only meets the cash-outs of the one or two periods
     that its wait touches.
     """
-    step, txn_type = F.col("step").cast("bigint"), F.col("txn_type")
     period = within_steps + 1
-    timed = ledger.where(step.isNotNull() & (F.col("amount") > 0))
-    drains = timed.where(
-        (txn_type == "TRANSFER") & amount_to_balance_ratio().between(*DRAIN_RATIOS)
-    ).select(
-        F.col("row_id").alias("drain_row_id"),
-        F.col("nameorig").alias("victim"),
-        F.col("namedest").alias("mule"),
+    timed = ledger.where("step IS NOT NULL AND amount > 0")
+    last_period = f"floor((bigint(step) + {within_steps}) / {period})"
+    drains = timed.where(IS_DRAIN).selectExpr(
+        "row_id AS drain_row_id",
+        "nameorig AS victim",
+        "namedest AS mule",
         "amount",
-        step.alias("drain_step"),
-        F.explode(
-            F.sequence(F.floor(step / period), F.floor((step + within_steps) / period))
-        ).alias("period"),
+        "bigint(step) AS drain_step",
+        f"explode(sequence(floor(step / {period}), {last_period})) AS period",
     )
-    cash_outs = timed.where(txn_type == "CASH_OUT").select(
-        F.col("row_id").alias("cash_out_row_id"),
-        F.col("nameorig").alias("mule"),
+    cash_outs = timed.where("txn_type = 'CASH_OUT'").selectExpr(
+        "row_id AS cash_out_row_id",
+        "nameorig AS mule",
         "amount",
         "step",
-        F.floor(step / period).alias("period"),
+        f"floor(step / {period}) AS period",
     )
-    wait = step - F.col("drain_step")
+    wait = named(steps_between="int(step - drain_step)")
     return (
         join_salted(drains, cash_outs, ["mule", "amount", "period"])
-        .where(wait.between(0, within_steps))
-        .withColumn("steps_between", wait.cast("int"))
-        .select("drain_row_id", "cash_out_row_id", "victim", "mule", "amount", "steps_between")
+        .select("drain_row_id", "cash_out_row_id", "victim", "mule", "amount", *wait)
+        .where(f"steps_between BETWEEN 0 AND {within_steps}")
     )
 
 
 def tainted_accounts(ledger: DataFrame) -> DataFrame:
     """Every account that stolen money can have reached, and the first step at which it can."""
-    transfers = _transfers(ledger).where(all_present("time"))
-    thefts = transfers.where(is_fraud()).select(F.col("target").alias("node"), "time")
-    direct = thefts.select("node", F.lit(True).alias("direct")).distinct()
+    transfers = _transfers(ledger).where("time IS NOT NULL")
+    thefts = transfers.where("isfraud = 1").selectExpr("target AS node", "time")
+    direct = thefts.selectExpr("node", "true AS direct").distinct()
     return (
         earliest_arrivals(thefts, transfers)
         .join(direct, "node", "left")
-        .select(
-            F.col("node").alias("account"),
-            F.col("time").alias("first_step"),
-            F.col("direct").isNotNull().alias("is_direct"),
-        )
+        .selectExpr("node AS account", "time AS first_step", "direct IS NOT NULL AS is_direct")
     )
 
 
 def fraud_cases(ledger: DataFrame) -> DataFrame:
     """Accounts linked by fraudulent transfers, grouped and named after their least account."""
-    members = materialize(connected_components(_transfers(ledger).where(is_fraud())))
-    cases = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    named = lookup(members, cases, ["component"], "inner")
-    return named.select(F.col("node").alias("account"), "group_id", "group_size")
+    members = materialize(connected_components(_transfers(ledger).where("isfraud = 1")))
+    cases = members.groupBy("component").agg(*named(group_id="min(node)", group_size="count(*)"))
+    grouped = lookup(members, cases, ["component"], "inner")
+    return grouped.selectExpr("node AS account", "group_id", "group_size")
 
 
 def _transfers(ledger: DataFrame) -> DataFrame:
-    transfers = ledger.where(F.col("txn_type") == "TRANSFER")
-    return transfers.where(all_present("nameorig", "namedest")).select(
-        F.col("nameorig").alias("source"),
-        F.col("namedest").alias("target"),
-        F.col("step").alias("time"),
-        "isfraud",
-    )
+    transfers = ledger.where("txn_type = 'TRANSFER'").where(all_present("nameorig", "namedest"))
+    return transfers.selectExpr("nameorig AS source", "namedest AS target", "step AS time", "isfraud")

@@ -1,10 +1,9 @@
 """Verdicts, the labels that arrive days after a transaction and may be revised."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOUR, elapsed
-from tillwatch.functions.features import all_present, is_fraud, is_legitimate
+from tillwatch.functions.sql import listed, named, parsed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.reshape import last_per_key, stack
 from tillwatch.schemas import VERDICT_ORDER
@@ -12,38 +11,36 @@ from tillwatch.schemas import VERDICT_ORDER
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each transaction's verdict in force. It may leave the label open."""
-    return last_per_key(verdicts.where(all_present("transaction_id")), ["transaction_id"], VERDICT_ORDER)
+    addressed = verdicts.where("transaction_id IS NOT NULL")
+    return last_per_key(addressed, ["transaction_id"], VERDICT_ORDER)
 
 
 def with_current_label(scores: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add each row's latest verdict, its delay and a ``label_status``. No row is multiplied."""
-    status = (
-        F.when(F.col("verdict_id").isNull(), "pending")
-        .when(F.col("isfraud").isNull(), "open")
-        .otherwise("labelled")
+    label = parsed(
+        label_delay_hours=elapsed("event_timestamp", "decided_at", HOUR),
+        label_status="""CASE WHEN verdict_id IS NULL THEN 'pending'
+            WHEN isfraud IS NULL THEN 'open' ELSE 'labelled' END""",
     )
-    delay = elapsed("event_timestamp", "decided_at", HOUR)
-    labelled = lookup(scores, latest_verdicts(verdicts), ["transaction_id"])
-    return labelled.withColumns({"label_delay_hours": delay, "label_status": status})
+    return lookup(scores, latest_verdicts(verdicts), ["transaction_id"]).withColumns(label)
 
 
 def alert_timeline(speed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per step: the alerts fired, what became of them, and the frauds that raised none."""
-    transactions = speed.groupBy("transaction_id").agg(
-        F.min("step").alias("step"), (F.max("is_flagged") == 1).alias("alert")
+    outcomes = named(
+        n_transactions="count(*)",
+        n_alerts="count_if(alert)",
+        alerts_confirmed="count_if(alert AND isfraud = 1)",
+        alerts_cleared="count_if(alert AND isfraud = 0)",
+        alerts_pending="count_if(alert AND isfraud IS NULL)",
+        frauds_missed="count_if(NOT alert AND isfraud = 1)",
     )
-    alert = F.col("alert")
     return (
-        transactions.join(latest_verdicts(verdicts), "transaction_id", "left")
+        speed.groupBy("transaction_id")
+        .agg(*named(step="min(step)", alert="max(is_flagged) = 1"))
+        .join(latest_verdicts(verdicts), "transaction_id", "left")
         .groupBy("step")
-        .agg(
-            F.count("*").alias("n_transactions"),
-            F.count_if(alert).alias("n_alerts"),
-            F.count_if(alert & is_fraud()).alias("alerts_confirmed"),
-            F.count_if(alert & is_legitimate()).alias("alerts_cleared"),
-            F.count_if(alert & F.col("isfraud").isNull()).alias("alerts_pending"),
-            F.count_if(~alert & is_fraud()).alias("frauds_missed"),
-        )
+        .agg(*outcomes)
     )
 
 
@@ -52,24 +49,19 @@ def three_way_comparison(speed: DataFrame, batch: DataFrame, verdicts: DataFrame
 
     The latest verdict on any of the key's transactions outranks the ledger's label.
     """
-    judged = lookup(speed, latest_verdicts(verdicts), ["transaction_id"]).select(
-        "txn_key",
-        "fraud_probability",
-        "is_flagged",
-        F.struct(*VERDICT_ORDER, "isfraud").alias("verdict"),
-    )
-    retrospective = batch.select("txn_key", "batch_fraud_probability", "batch_is_flagged", "isfraud")
-    from_verdict, from_batch = F.max("verdict")["isfraud"], F.max("isfraud")
-    source = F.when(from_verdict.isNotNull(), "verdict").when(from_batch.isNotNull(), "batch")
-    return (
-        stack([judged, retrospective])
-        .groupBy("txn_key")
-        .agg(
-            F.max("fraud_probability").alias("speed_probability"),
-            F.max("is_flagged").alias("speed_flagged"),
-            F.max("batch_fraud_probability").alias("batch_probability"),
-            F.max("batch_is_flagged").alias("batch_flagged"),
-            F.coalesce(from_verdict, from_batch).alias("true_label"),
-            source.alias("label_source"),
-        )
+    verdict = f"struct({listed(VERDICT_ORDER)}, isfraud) AS verdict"
+    judged = lookup(speed, latest_verdicts(verdicts), ["transaction_id"])
+    layers = [
+        judged.selectExpr("txn_key", "fraud_probability", "is_flagged", verdict),
+        batch.select("txn_key", "batch_fraud_probability", "batch_is_flagged", "isfraud"),
+    ]
+    figures = named(
+        speed_probability="max(fraud_probability)",
+        speed_flagged="max(is_flagged)",
+        batch_probability="max(batch_fraud_probability)",
+        batch_flagged="max(batch_is_flagged)",
+        true_label="coalesce(max(verdict).isfraud, max(isfraud))",
+        label_source="""CASE WHEN max(verdict).isfraud IS NOT NULL THEN 'verdict'
+            WHEN max(isfraud) IS NOT NULL THEN 'batch' END""",
     )
+    return stack(layers).groupBy("txn_key").agg(*figures)

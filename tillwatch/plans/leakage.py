@@ -6,20 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.features import (
-    all_present,
-    balance_features,
-    dest_balance_error,
-    dest_error_flag,
-    is_fraud,
-    is_legitimate,
-    orig_balance_error,
-    row_features,
-)
+from tillwatch.functions.features import DEST_BALANCE_ERROR, ORIG_BALANCE_ERROR, dest_error_flag
+from tillwatch.functions.sql import literal, named, parsed
 from tillwatch.operators.binning import to_bins
 from tillwatch.operators.ranking import labelled_scores, ranking_quality
 from tillwatch.operators.reshape import all_combinations, fan_out, melt, stack
 from tillwatch.operators.statistics import bin_counts, describe, quantiles
+from tillwatch.plans.features import with_own_features
 from tillwatch.sources.scratch import materialize
 
 # The tails worth looking at, the one that sets the flag threshold, and the histograms' ranges.
@@ -28,6 +21,14 @@ THRESHOLD_LEVEL = 0.99
 HISTOGRAM_BINS = 100
 HISTOGRAM_RANGES = {"dest_balance_error": (-1e6, 1e7), "orig_balance_error": (-1e6, 1e6)}
 
+# Bookkeeping patterns that could betray the label.
+ARTIFACTS = {
+    "dest_unchanged": "newbalancedest = oldbalancedest",
+    "orig_both_zero": "oldbalanceorg = 0 AND newbalanceorig = 0",
+    "orig_reconciles": f"abs({ORIG_BALANCE_ERROR}) < 0.01",
+    "dest_error_over_1m": f"{DEST_BALANCE_ERROR} > 1000000",
+}
+
 # A rank is off by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
 _SCREENING_BINS = 250
@@ -36,20 +37,17 @@ _SCREENING_BINS = 250
 def error_tails(ledger: DataFrame) -> DataFrame:
     """Exact tail quantiles of the destination-balance error of legitimate transactions."""
     levels = {f"q{per_mille}": per_mille / 1000 for per_mille in TAIL_PER_MILLE}
-    tails = quantiles(ledger.where(is_legitimate()), [], dest_balance_error(), levels)
-    cases = {per_mille: {"error_value": F.col(f"q{per_mille}")} for per_mille in TAIL_PER_MILLE}
+    tails = quantiles(ledger.where("isfraud = 0"), [], DEST_BALANCE_ERROR, levels)
+    cases = {per_mille: {"error_value": f"q{per_mille}"} for per_mille in TAIL_PER_MILLE}
     return tails.select(fan_out("per_mille", cases))
 
 
 def estimated_error_tails(ledger: DataFrame) -> DataFrame:
     """Like ``error_tails``, from a single scan, with ranks right to 0.01 percent."""
-    levels = [per_mille / 1000 for per_mille in TAIL_PER_MILLE]
-    sketched = ledger.where(is_legitimate()).agg(
-        F.count(dest_balance_error()).alias("n_values"),
-        F.percentile_approx(dest_balance_error(), levels, _SKETCH_ACCURACY).alias("tails"),
-    )
+    tails = _sketched(DEST_BALANCE_ERROR, [per_mille / 1000 for per_mille in TAIL_PER_MILLE])
+    sketched = ledger.where("isfraud = 0").agg(*named(n=f"count({DEST_BALANCE_ERROR})", tails=tails))
     cases = {
-        per_mille: {"n_values": F.col("n_values"), "error_value": F.col("tails")[i]}
+        per_mille: {"n_values": "n", "error_value": f"tails[{i}]"}
         for i, per_mille in enumerate(TAIL_PER_MILLE)
     }
     return sketched.select(fan_out("per_mille", cases))
@@ -57,81 +55,75 @@ def estimated_error_tails(ledger: DataFrame) -> DataFrame:
 
 def fit_error_threshold(ledger: DataFrame, level: float = THRESHOLD_LEVEL) -> float | None:
     """The destination-balance error that ``level`` of legitimate transactions stay within."""
-    legitimate = ledger.where(is_legitimate())
-    return quantiles(legitimate, [], dest_balance_error(), {"threshold": level}).first().threshold
+    legitimate = ledger.where("isfraud = 0")
+    return quantiles(legitimate, [], DEST_BALANCE_ERROR, {"threshold": level}).first().threshold
 
 
 def with_error_flag(ledger: DataFrame, threshold: float | None) -> DataFrame:
     """Add the row features, both balance errors, the threshold and whether it is exceeded."""
-    fitted = {
-        "threshold": F.lit(threshold).cast("double"),
-        "dest_error_flag": dest_error_flag(threshold),
-    }
-    return ledger.withColumns(row_features() | balance_features() | fitted)
+    fitted = parsed(
+        threshold=f"double({literal(threshold)})", dest_error_flag=dest_error_flag(threshold)
+    )
+    return with_own_features(ledger).withColumns(fitted)
 
 
 def flag_rates(flagged: DataFrame) -> DataFrame:
     """Per label: how often the error flag fires, also relative to legitimate traffic."""
-    rates = (
-        flagged.where(all_present("isfraud"))
-        .groupBy("isfraud", "threshold")
-        .agg(
-            F.sum("dest_error_flag").alias("flagged_count"),
-            F.count("*").alias("total_count"),
-            F.avg("dest_error_flag").alias("flag_rate"),
-        )
+    figures = named(
+        flagged_count="sum(dest_error_flag)",
+        total_count="count(*)",
+        flag_rate="avg(dest_error_flag)",
+    )
+    both_labels = named(
+        rates="collect_list(struct(*))", base_rate="max(flag_rate) FILTER (WHERE isfraud = 0)"
     )
-    both_labels = rates.agg(
-        F.collect_list(F.struct(*rates.columns)).alias("rates"),
-        F.max(F.when(is_legitimate(), F.col("flag_rate"))).alias("base_rate"),
+    return (
+        flagged.where("isfraud IS NOT NULL")
+        .groupBy("isfraud", "threshold")
+        .agg(*figures)
+        .agg(*both_labels)
+        .selectExpr("inline(rates)", "base_rate")
+        .withColumns(parsed(flag_rate_ratio="try_divide(flag_rate, base_rate)"))
+        .drop("base_rate")
     )
-    listed = both_labels.select(F.inline("rates"), "base_rate")
-    ratio = F.try_divide("flag_rate", "base_rate")
-    return listed.select(*rates.columns, ratio.alias("flag_rate_ratio"))
 
 
 def error_histograms(ledger: DataFrame) -> DataFrame:
     """Density histograms of both balance errors per label, empty bins included."""
-    ranges = HISTOGRAM_RANGES.items()
-    low = F.coalesce(*(F.when(F.col("measure_name") == name, edges[0]) for name, edges in ranges))
-    high = F.coalesce(*(F.when(F.col("measure_name") == name, edges[1]) for name, edges in ranges))
-    width = (high - low) / HISTOGRAM_BINS
-    errors = ledger.where(all_present("isfraud")).withColumns(balance_features())
-    values = melt(errors, ["isfraud"], list(HISTOGRAM_RANGES), "measure_name")
-    placeholders = all_combinations(
-        ledger.sparkSession, measure_name=HISTOGRAM_RANGES, isfraud=[0, 1], value=[0.0], n=[0]
-    )
+    cases = {
+        measure: {
+            "value": measure,
+            "low": literal(low),
+            "high": literal(high),
+            "width": literal((high - low) / HISTOGRAM_BINS),
+        }
+        for measure, (low, high) in HISTOGRAM_RANGES.items()
+    }
+    labelled = with_own_features(ledger.where("isfraud IS NOT NULL"))
+    rows = stack([labelled, all_combinations(ledger.sparkSession, isfraud=[0, 1])])
+    in_range = "value BETWEEN low AND high"
     histograms = bin_counts(
-        stack([values.where(F.col("value").between(low, high)), placeholders]),
-        ["measure_name", "isfraud"],
-        position=(F.col("value") - low) / width,
+        rows.select("isfraud", fan_out("measure_name", cases)),
+        ["measure_name", "isfraud", "low", "width"],
+        position=f"if({in_range}, (value - low) / width, 0)",
         bins=HISTOGRAM_BINS,
-        weight=F.coalesce("n", F.lit(1)),
+        weight=f"if({in_range}, 1, 0)",
     )
-    return histograms.select("*", F.posexplode("counts").alias("bin_no", "n_values")).select(
+    return histograms.selectExpr("*", "posexplode(counts) AS (bin_no, n_values)").selectExpr(
         "measure_name",
         "isfraud",
         "bin_no",
-        (low + F.col("bin_no") * width).alias("bin_start"),
+        "low + bin_no * width AS bin_start",
         "n_values",
-        F.try_divide("n_values", width * F.col("total")).alias("density"),
+        "try_divide(n_values, width * total) AS density",
     )
 
 
 def artifact_checks(ledger: DataFrame) -> DataFrame:
-    """Per label: how often each bookkeeping pattern occurs that could betray it."""
-    checks = {
-        "dest_unchanged": F.col("newbalancedest") == F.col("oldbalancedest"),
-        "orig_both_zero": (F.col("oldbalanceorg") == 0) & (F.col("newbalanceorig") == 0),
-        "orig_reconciles": F.abs(orig_balance_error()) < 0.01,
-        "dest_error_over_1m": dest_balance_error() > 1e6,
-    }
-    hits = (F.count_if(check).alias(name) for name, check in checks.items())
-    counts = ledger.where(all_present("isfraud")).groupBy("isfraud").agg(F.count("*").alias("n"), *hits)
-    cases = {
-        name: {"n_hits": F.col(name), "n_rows": F.col("n"), "hit_share": F.col(name) / F.col("n")}
-        for name in checks
-    }
+    """Per label: how often each of the ``ARTIFACTS`` occurs."""
+    hits = named(n="count(*)", **{name: f"count_if({check})" for name, check in ARTIFACTS.items()})
+    counts = ledger.where("isfraud IS NOT NULL").groupBy("isfraud").agg(*hits)
+    cases = {name: {"n_hits": name, "n_rows": "n", "hit_share": f"{name} / n"} for name in ARTIFACTS}
     return counts.select("isfraud", fan_out("check_name", cases))
 
 
@@ -142,14 +134,13 @@ def class_overlap(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     keys = ["feature_name", "isfraud"]
     values = melt(rows, ["isfraud"], features, "feature_name")
-    described = materialize(describe(values, keys, F.col("value")))
-    covered = F.col("value").between(F.col("min_value"), F.col("max_value"))
+    described = materialize(describe(values, keys, "value"))
     # Both broadcasts hold at most two rows per feature.
     shares = (
-        values.withColumn("isfraud", 1 - F.col("isfraud"))
+        values.withColumns(parsed(isfraud="1 - isfraud"))
         .join(F.broadcast(described), keys)
         .groupBy(*keys)
-        .agg(F.avg(covered.cast("int")).alias("other_class_share"))
+        .agg(*named(other_class_share="avg(int(value BETWEEN min_value AND max_value))"))
     )
     return described.join(F.broadcast(shares), keys, "left")
 
@@ -169,18 +160,21 @@ def estimated_feature_auc(rows: DataFrame, features: Sequence[str]) -> DataFrame
     most a half each, and such a bin holds about 1 in 250 frauds.
     """
     levels = [i / _SCREENING_BINS for i in range(_SCREENING_BINS + 1)]
-    sketches = (F.percentile_approx(f, levels, _SKETCH_ACCURACY).alias(f) for f in features)
-    cuts = rows.where(is_fraud()).agg(*sketches).first()
-    edges = {
-        f: sorted({e for cut in cuts[f] or [0] for e in (cut + 0.0, math.nextafter(cut, math.inf))})
-        for f in features
-    }
+    sketches = named(**{feature: _sketched(feature, levels) for feature in features})
+    edges = {}
+    for feature, cuts in rows.where("isfraud = 1").agg(*sketches).first().asDict().items():
+        cuts = cuts or [0.0]
+        edges[feature] = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
     values = melt(to_bins(rows, edges), ["isfraud"], features, "feature_name")
     quality = ranking_quality(labelled_scores(values, "value"), ["feature_name"], few_scores=True)
     return _for_every_feature(quality, features)
 
 
+def _sketched(value: str, levels: Sequence[float]) -> str:
+    return f"percentile_approx({value}, {literal(levels)}, {_SKETCH_ACCURACY})"
+
+
 def _for_every_feature(quality: DataFrame, features: Sequence[str]) -> DataFrame:
     wanted = all_combinations(quality.sparkSession, feature_name=features)
     listed = wanted.join(F.broadcast(quality), "feature_name", "left")
-    return listed.select("feature_name", "n_values", "auc").fillna({"n_values": 0})
+    return listed.selectExpr("feature_name", "coalesce(n_values, 0) AS n_values", "auc")

@@ -5,10 +5,10 @@ with equal keys. Pairs are formed only where they are the result; see ``comparis
 figures that are computed without them.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwatch.functions.features import as_flag, repaired_txn_key
+from tillwatch.functions.features import REPAIRED_TXN_KEY
+from tillwatch.functions.sql import named, parsed
 from tillwatch.operators.joins import join_salted
 from tillwatch.operators.windows import number_rows
 
@@ -23,82 +23,77 @@ PAIR_COLUMNS = (
     "batch_dest_count",
 )
 
+_COUNT_GAP = "batch_dest_count - speed_dest_count"
+
 
 def pairs(speed: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every pair, with both layers' verdicts and the ledger's label."""
+    """Every pair, with both layers' scores and the ledger's label."""
     return join_salted(_speed_side(speed), _batch_side(batch), ["txn_key"]).select(*PAIR_COLUMNS)
 
 
 def with_agreement(matched: DataFrame) -> DataFrame:
     """Add whether the flags agree, how far the counts differ, and an ``outcome`` to chart by."""
-    outcome = (
-        F.when(F.col("true_label") == 1, "fraud").when(_agree(), "agree").otherwise("disagree")
-    )
-    return matched.withColumns(
-        {"agree": as_flag(_agree()), "dest_count_gap": _count_gap(), "outcome": outcome}
+    agreement = parsed(
+        agree="int(speed_flagged = batch_flagged)",
+        dest_count_gap=_COUNT_GAP,
+        outcome="""CASE WHEN true_label = 1 THEN 'fraud'
+            WHEN speed_flagged = batch_flagged THEN 'agree' ELSE 'disagree' END""",
     )
+    return matched.withColumns(agreement)
 
 
 def disagreements(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """The pairs that only one layer flagged. The flag is a join key, so no others are formed."""
-    opposed = _batch_side(batch).withColumn("speed_flagged", 1 - F.col("batch_flagged"))
-    flagged_by = F.when(F.col("speed_flagged") == 1, "speed").otherwise("batch")
+    opposed = _batch_side(batch).withColumns(parsed(speed_flagged="1 - batch_flagged"))
     matched = join_salted(_speed_side(speed), opposed, ["txn_key", "speed_flagged"])
-    return matched.select(flagged_by.alias("flagged_by"), *PAIR_COLUMNS)
+    flagged_by = "if(speed_flagged = 1, 'speed', 'batch') AS flagged_by"
+    return matched.selectExpr(flagged_by, *PAIR_COLUMNS)
 
 
 def missed_frauds(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """The fraud pairs that a layer did not flag. No others are formed."""
-    flags_of_a_miss = F.explode(F.sequence(F.lit(0), 1 - F.col("batch_flagged")))
-    frauds = _batch_side(batch).where(F.col("true_label") == 1)
-    matched = join_salted(
-        _speed_side(speed),
-        frauds.withColumn("speed_flagged", flags_of_a_miss),
-        ["txn_key", "speed_flagged"],
-    )
-    missed_by = F.when(_agree(), "both").when(F.col("speed_flagged") == 0, "speed")
-    listed = matched.select(missed_by.otherwise("batch").alias("missed_by"), *PAIR_COLUMNS)
-    return listed.drop("true_label", "speed_flagged", "batch_flagged")
+    flags_of_a_miss = parsed(speed_flagged="explode(if(batch_flagged = 0, array(0, 1), array(0)))")
+    frauds = _batch_side(batch).where("true_label = 1").withColumns(flags_of_a_miss)
+    matched = join_salted(_speed_side(speed), frauds, ["txn_key", "speed_flagged"])
+    missed_by = """CASE WHEN batch_flagged = 1 THEN 'speed'
+        WHEN speed_flagged = 1 THEN 'batch' ELSE 'both' END AS missed_by"""
+    misses = matched.selectExpr(missed_by, *PAIR_COLUMNS)
+    return misses.drop("true_label", "speed_flagged", "batch_flagged")
 
 
 def disagreement_by_count_gap(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Per difference of the layers' destination counts: how often their flags differ."""
-    speed_counts = (
-        _speed_side(speed)
-        .groupBy("txn_key", "speed_dest_count", "speed_flagged")
-        .agg(F.count("*").alias("speed_rows"))
-    )
-    batch_counts = (
-        _batch_side(batch)
-        .groupBy("txn_key", "batch_dest_count", "batch_flagged")
-        .agg(F.count("*").alias("batch_rows"))
+
+    def tally(side: DataFrame, layer: str) -> DataFrame:
+        cells = side.groupBy("txn_key", f"{layer}_dest_count", f"{layer}_flagged")
+        return cells.agg(*named(**{f"{layer}_rows": "count(*)"}))
+
+    counts = named(
+        n_pairs="sum(speed_rows * batch_rows)",
+        n_disagree="sum(if(speed_flagged = batch_flagged, 0, speed_rows * batch_rows))",
     )
-    weight = F.col("speed_rows") * F.col("batch_rows")
-    n_pairs, n_disagree = F.sum(weight), F.sum(weight * as_flag(~_agree()))
+    sides = tally(_speed_side(speed), "speed"), tally(_batch_side(batch), "batch")
     return (
-        join_salted(speed_counts, batch_counts, ["txn_key"])
-        .groupBy(_count_gap().alias("dest_count_gap"))
-        .agg(
-            n_pairs.alias("n_pairs"),
-            n_disagree.alias("n_disagree"),
-            (n_disagree / n_pairs).alias("disagreement_rate"),
-        )
+        join_salted(*sides, ["txn_key"])
+        .groupBy(*named(dest_count_gap=_COUNT_GAP))
+        .agg(*counts)
+        .withColumns(parsed(disagreement_rate="n_disagree / n_pairs"))
     )
 
 
 def with_repaired_key(scores: DataFrame) -> DataFrame:
-    return scores.withColumn("txn_key", repaired_txn_key())
+    return scores.withColumns(parsed(txn_key=REPAIRED_TXN_KEY))
 
 
 def one_to_one_pairs(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Match each key's first speed row with its first batch row, and so on. The rest stay out."""
     speed_order = ["speed_dest_count", "transaction_id", "speed_probability", "speed_flagged"]
-    batch_order = ["batch_dest_count", "batch_probability", "batch_flagged", "open", "true_label"]
+    unlabelled_last = "coalesce(true_label, 2)"
+    batch_order = ["batch_dest_count", "batch_probability", "batch_flagged", unlabelled_last]
     speed_rows = _speed_side(speed, "transaction_id")
-    batch_rows = _batch_side(batch).withColumn("open", F.col("true_label").isNull())
-    matched = number_rows(speed_rows, ["txn_key"], speed_order, "occurrence").join(
-        number_rows(batch_rows, ["txn_key"], batch_order, "occurrence"), ["txn_key", "occurrence"]
-    )
+    speed_rows = number_rows(speed_rows, ["txn_key"], speed_order, "occurrence")
+    batch_rows = number_rows(_batch_side(batch), ["txn_key"], batch_order, "occurrence")
+    matched = speed_rows.join(batch_rows, ["txn_key", "occurrence"])
     return matched.select("txn_key", "occurrence", *PAIR_COLUMNS[1:])
 
 
@@ -106,40 +101,32 @@ def key_mismatches(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Keys that name the same transaction in both layers but are spelled differently."""
 
     def spellings(scores: DataFrame, layer: str) -> DataFrame:
-        keys = repaired_txn_key().alias("repaired_key"), F.col("txn_key").alias(f"{layer}_key")
-        return scores.groupBy(*keys).agg(F.count("*").alias(f"{layer}_rows"))
+        counted = scores.groupBy(*named(repaired_key=REPAIRED_TXN_KEY), "txn_key").count()
+        return counted.toDF("repaired_key", f"{layer}_key", f"{layer}_rows")
 
     return (
         spellings(speed, "speed")
         .join(spellings(batch, "batch"), "repaired_key")
-        .where(F.col("speed_key") != F.col("batch_key"))
+        .where("speed_key != batch_key")
         .select("repaired_key", "speed_key", "batch_key", "speed_rows", "batch_rows")
     )
 
 
 def _speed_side(speed: DataFrame, *extra: str) -> DataFrame:
-    return speed.select(
+    return speed.selectExpr(
         "txn_key",
-        F.col("fraud_probability").alias("speed_probability"),
-        F.col("is_flagged").alias("speed_flagged"),
-        F.col("dest_txn_count_so_far").alias("speed_dest_count"),
+        "fraud_probability AS speed_probability",
+        "is_flagged AS speed_flagged",
+        "dest_txn_count_so_far AS speed_dest_count",
         *extra,
     )
 
 
 def _batch_side(batch: DataFrame) -> DataFrame:
-    return batch.select(
+    return batch.selectExpr(
         "txn_key",
-        F.col("isfraud").alias("true_label"),
-        F.col("batch_fraud_probability").alias("batch_probability"),
-        F.col("batch_is_flagged").alias("batch_flagged"),
-        F.col("dest_txn_count_so_far").alias("batch_dest_count"),
+        "isfraud AS true_label",
+        "batch_fraud_probability AS batch_probability",
+        "batch_is_flagged AS batch_flagged",
+        "dest_txn_count_so_far AS batch_dest_count",
     )
-
-
-def _agree() -> Column:
-    return F.col("speed_flagged") == F.col("batch_flagged")
-
-
-def _count_gap() -> Column:
-    return F.col("batch_dest_count") - F.col("speed_dest_count")

@@ -1,18 +1,12 @@
 """What an operator of the live system watches: latency, drift, alerts and message quality."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwatch.functions.clock import day_no, latency_ms
-from tillwatch.functions.features import all_present, is_fraud, is_legitimate
+from tillwatch.functions.clock import DAY_NO, LATENCY_MS
+from tillwatch.functions.sql import literal, named, parsed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import ranking_quality
-from tillwatch.operators.reshape import (
-    all_combinations,
-    first_per_key,
-    side_by_side,
-    stack,
-)
+from tillwatch.operators.reshape import all_combinations, first_per_key, side_by_side, stack
 from tillwatch.operators.statistics import bin_counts, quantiles
 from tillwatch.plans import comparison
 from tillwatch.plans.comparison import LAYERS, SCORE_BINS
@@ -29,122 +23,94 @@ _LEAST_SHARE = 0.000001
 def message_schema_report(messages: DataFrame) -> DataFrame:
     """Per payload field: how many messages have it right, and how the others get it wrong."""
     diagnosed = json_records.diagnose(messages.select("payload"), "payload", MESSAGE_FIELDS)
-    statuses = diagnosed.select(F.posexplode("statuses").alias("field_no", "status"))
+    statuses = diagnosed.selectExpr("posexplode(statuses) AS (field_no, status)")
     every_field = all_combinations(messages.sparkSession, field_no=range(len(MESSAGE_FIELDS)))
-    counts = {f"n_{s}": F.count_if(F.col("status") == s) for s in json_records.FIELD_STATUSES}
-    names = F.lit([field.name for field in MESSAGE_FIELDS])
-    required = F.lit([field.required for field in MESSAGE_FIELDS])
-    return (
-        stack([statuses, every_field])
-        .groupBy("field_no")
-        .agg(
-            F.get(names, "field_no").alias("field_name"),
-            F.get(required, "field_no").alias("is_required"),
-            *(count.alias(name) for name, count in counts.items()),
-        )
-        .drop("field_no")
+    figures = named(
+        field_name=f"{literal([field.name for field in MESSAGE_FIELDS])}[field_no]",
+        is_required=f"{literal([field.required for field in MESSAGE_FIELDS])}[field_no]",
+        **{f"n_{name}": f"count_if(status = '{name}')" for name in json_records.FIELD_STATUSES},
     )
+    return stack([statuses, every_field]).groupBy("field_no").agg(*figures).drop("field_no")
 
 
 def score_drift(speed: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Each day's score histogram and its population stability index against the first day."""
-
-    def add_bin(index: Column, shares: Column) -> Column:
-        now, then = (F.greatest(shares[name], F.lit(_LEAST_SHARE)) for name in ("shares", "first"))
-        return index + (now - then) * F.log(now / then)
-
-    days = bin_counts(
-        speed.withColumn("day_no", day_no()),
-        ["day_no"],
-        position=F.col("fraud_probability") * bins,
-        bins=bins,
-        weight=F.lit(1),
-    ).withColumn("shares", F.transform("counts", lambda n: n / F.col("total")))
-    first_day = days.agg(F.min_by("shares", "day_no")).scalar()
-    psi = F.aggregate(F.arrays_zip("shares", "first"), F.lit(0.0), add_bin)
-    indexed = days.withColumn("first", first_day).withColumn("psi", psi)
-    return indexed.select("*", F.posexplode("counts").alias("bin_no", "n_rows")).select(
-        "day_no", "bin_no", "n_rows", (F.col("n_rows") / F.col("total")).alias("bin_share"), "psi"
+    dated = speed.withColumns(parsed(day_no=DAY_NO))
+    days = bin_counts(dated, ["day_no"], f"fraud_probability * {bins}", bins).withColumns(
+        parsed(shares=f"transform(counts, n -> greatest(n / total, {literal(_LEAST_SHARE)}))")
+    )
+    terms = "zip_with(shares, first_shares, (a, b) -> (a - b) * ln(a / b))"
+    return (
+        days.withColumn("first_shares", days.selectExpr("min_by(shares, day_no)").scalar())
+        .withColumns(parsed(psi=f"aggregate({terms}, 0D, (sum, term) -> sum + term)"))
+        .selectExpr("*", "posexplode(counts) AS (bin_no, n_rows)")
+        .selectExpr("day_no", "bin_no", "n_rows", "n_rows / total AS bin_share", "psi")
     )
 
 
 def top_alerts(speed: DataFrame, per_day: int = 20) -> DataFrame:
     """Each day's riskiest flagged transactions. Spark keeps only the top of each input split."""
-    alerts = speed.where(F.col("is_flagged") == 1).select(
-        "transaction_id",
-        "txn_key",
-        "step",
-        "amount",
-        "fraud_probability",
-        F.struct(-F.col("fraud_probability"), -F.col("amount")).alias("safety"),
-    )
-    distinct = first_per_key(alerts, ["transaction_id"], ["safety", "step", "txn_key"])
-    rank_no = F.row_number().over(Window.partitionBy("day_no").orderBy("safety", "transaction_id"))
+    shown = ["transaction_id", "txn_key", "amount", "fraud_probability"]
+    safety = "struct(-fraud_probability, -amount) AS safety"
+    alerts = speed.where("is_flagged = 1").selectExpr(*shown, "step", safety)
+    rank_no = "row_number() OVER (PARTITION BY day_no ORDER BY safety, transaction_id)"
     return (
-        distinct.withColumn("day_no", day_no())
-        .withColumn("rank_no", rank_no)
-        .where(F.col("rank_no") <= per_day)
-        .select("day_no", "rank_no", "transaction_id", "txn_key", "amount", "fraud_probability")
+        first_per_key(alerts, ["transaction_id"], ["safety", "step", "txn_key"])
+        .withColumns(parsed(day_no=DAY_NO))
+        .select("day_no", *named(rank_no=rank_no), *shown)
+        .where(f"rank_no <= {per_day}")
     )
 
 
 def latency_vs_accuracy(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Per day of the stream: how fast it scored, and how far its AUC trails the batch layer's."""
-    speed = speed.withColumn("day_no", day_no())
-    latency = quantiles(speed, ["day_no"], latency_ms(), LATENCY_LEVELS)
+    speed = speed.withColumns(parsed(day_no=DAY_NO))
+    latency = quantiles(speed, ["day_no"], LATENCY_MS, LATENCY_LEVELS)
     quality = ranking_quality(_daily_weighted_scores(speed, batch), ["day_no", "layer"])
-    auc = {layer: F.max(F.when(F.col("layer") == layer, F.col("auc"))) for layer in LAYERS}
+    figures = named(
+        n_timed="coalesce(max(n_values), 0)",
+        **{name: f"max({name})" for name in LATENCY_LEVELS},
+        **{f"{layer}_auc": f"max(auc) FILTER (WHERE layer = '{layer}')" for layer in LAYERS},
+    )
     return (
         stack([speed.select("day_no"), latency, quality.select("day_no", "layer", "auc")])
         .groupBy("day_no")
-        .agg(
-            F.coalesce(F.max("n_values"), F.lit(0)).alias("n_timed"),
-            *(F.max(name).alias(name) for name in LATENCY_LEVELS),
-            *(auc[layer].alias(f"{layer}_auc") for layer in LAYERS),
-            (auc["batch"] - auc["speed"]).alias("auc_gap"),
-        )
+        .agg(*figures)
+        .withColumns(parsed(auc_gap="batch_auc - speed_auc"))
     )
 
 
 def _daily_weighted_scores(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Each layer's scores, weighted by their labelled pairs and dated by the pair's speed row."""
-    labelled = batch.where(all_present("isfraud"))
-    key_labels = labelled.groupBy("txn_key").agg(
-        F.count_if(is_fraud()).alias("positives"), F.count_if(is_legitimate()).alias("negatives")
+    labelled = batch.where("isfraud IS NOT NULL")
+    classes = named(positives="sum(isfraud)", negatives="sum(1 - isfraud)")
+    key_labels = labelled.groupBy("txn_key").agg(*classes)
+    speed_scores = lookup(speed, key_labels, ["txn_key"], "inner").selectExpr(
+        "day_no", "'speed' AS layer", "fraud_probability AS score", "positives", "negatives"
     )
     # The step is part of the key, so a key normally has one day, and never more than the calendar.
     key_days = (
         speed.groupBy("txn_key", "day_no")
-        .agg(F.count("*").alias("speed_rows"))
+        .agg(*named(speed_rows="count(*)"))
         .groupBy("txn_key")
-        .agg(F.collect_list(F.struct("day_no", "speed_rows")).alias("days"))
-    )
-    speed_scores = lookup(speed, key_labels, ["txn_key"], "inner").select(
-        "day_no",
-        F.lit("speed").alias("layer"),
-        F.col("fraud_probability").alias("score"),
-        "positives",
-        "negatives",
+        .agg(*named(days="collect_list(struct(day_no, speed_rows))"))
     )
-    dated = lookup(labelled, key_days, ["txn_key"], "inner").select("*", F.inline("days"))
-    batch_scores = dated.select(
+    dated = lookup(labelled, key_days, ["txn_key"], "inner").selectExpr("*", "inline(days)")
+    batch_scores = dated.selectExpr(
         "day_no",
-        F.lit("batch").alias("layer"),
-        F.col("batch_fraud_probability").alias("score"),
-        (F.col("speed_rows") * F.col("isfraud")).alias("positives"),
-        (F.col("speed_rows") * (1 - F.col("isfraud"))).alias("negatives"),
+        "'batch' AS layer",
+        "batch_fraud_probability AS score",
+        "speed_rows * isfraud AS positives",
+        "speed_rows * (1 - isfraud) AS negatives",
     )
     return materialize(stack([speed_scores, batch_scores]))
 
 
 def headline_figures(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """One row for a dashboard: transactions, alerts, latency, agreement and both layers' AUC."""
-    transactions = speed.groupBy("transaction_id").agg(F.max("is_flagged").alias("alert"))
-    volume = transactions.agg(
-        F.count("*").alias("n_transactions"), F.count_if(F.col("alert") == 1).alias("n_alerts")
-    )
+    transactions = speed.groupBy("transaction_id").agg(*named(alert="max(is_flagged) = 1"))
     return side_by_side(
-        volume,
-        quantiles(speed, [], latency_ms(), LATENCY_LEVELS).drop("n_values"),
+        transactions.agg(*named(n_transactions="count(*)", n_alerts="count_if(alert)")),
+        quantiles(speed, [], LATENCY_MS, LATENCY_LEVELS).drop("n_values"),
         comparison.summary(speed, batch).select("agreement_rate", "speed_auc", "batch_auc"),
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import day_no
-from tillwatch.functions.features import all_present, is_fraud, is_scored_type
+from tillwatch.functions.clock import DAY_NO
+from tillwatch.functions.features import IS_SCORED_TYPE
+from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.operators.reshape import fan_out, melt
 from tillwatch.operators.statistics import QUARTILES, describe, quantiles
 from tillwatch.operators.windows import count_earlier_rows
@@ -21,112 +22,95 @@ _SKETCH_BITS = 14
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Per column: how many rows leave it null and how many fill it, from one scan."""
-    counts = rows.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in rows.columns))
-    cases = {c: {"n_null": F.col("_rows") - F.col(c), "n_filled": F.col(c)} for c in rows.columns}
+    counts = rows.agg(*named(_rows="count(*)", **{c: f"count({c})" for c in rows.columns}))
+    cases = {column: {"n_null": f"_rows - {column}", "n_filled": column} for column in rows.columns}
     return counts.select(fan_out("column_name", cases))
 
 
 def class_balance(ledger: DataFrame) -> DataFrame:
     """Per label that occurs: its rows, and their percentage of the labelled rows."""
-    counts = ledger.agg(F.count("isfraud").alias("labelled"), F.sum("isfraud").alias("frauds"))
-    labelled, frauds = F.col("labelled"), F.col("frauds")
-    cases = {
-        label: {"n_rows": n, "pct": F.try_divide(100.0 * n, labelled)}
-        for label, n in enumerate([labelled - frauds, frauds])
-    }
-    return counts.select(fan_out("isfraud", cases)).where(F.col("n_rows") > 0)
+    counts = ledger.agg(*named(labelled="count(isfraud)", frauds="sum(isfraud)"))
+    cases = {0: {"n_rows": "labelled - frauds"}, 1: {"n_rows": "frauds"}}
+    labels = counts.select("labelled", fan_out("isfraud", cases)).where("n_rows > 0")
+    return labels.selectExpr("isfraud", "n_rows", "100 * n_rows / labelled AS pct")
 
 
 def fraud_rate_by(rows: DataFrame, key: str) -> DataFrame:
     """Per value of ``key``: frauds, labelled rows and their quotient."""
-    counts = (
-        rows.where(all_present(key, "isfraud"))
-        .groupBy(key)
-        .agg(F.sum("isfraud").alias("fraud_count"), F.count("*").alias("total_count"))
-    )
-    return counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("total_count"))
+    figures = named(fraud_count="sum(isfraud)", total_count="count(*)", fraud_rate="avg(isfraud)")
+    return rows.where(all_present(key, "isfraud")).groupBy(key).agg(*figures)
 
 
 def ranked_by_fraud_rate(rows: DataFrame, key: str) -> DataFrame:
     """``fraud_rate_by`` with a ``rank_no`` from 1, riskiest first."""
-    rates = materialize(fraud_rate_by(rows, key)).withColumn("safety", -F.col("fraud_rate"))
-    ranked = count_earlier_rows(rates, [], ["safety", key], "rank_no")
-    return ranked.withColumn("rank_no", (F.col("rank_no") + 1).cast("int")).drop("safety")
+    rates = materialize(fraud_rate_by(rows, key))
+    ranked = count_earlier_rows(rates, [], ["-fraud_rate", key], "rank_no")
+    return ranked.withColumns(parsed(rank_no="int(rank_no + 1)"))
 
 
 def step_volume_summary(rows: DataFrame, slump_step: int = SLUMP_STEP) -> DataFrame:
     """Hourly volume, fraud count and fraud rate, described overall and either side of a step."""
-    side = F.when(F.col("step") <= slump_step, "early").otherwise("late")
-    steps = (
-        fraud_rate_by(rows, "step")
-        .withColumnRenamed("total_count", "volume")
-        .withColumn("period", F.explode(F.array(F.lit("all"), side)))
-    )
+    periods = f"explode(array('all', if(step <= {slump_step}, 'early', 'late')))"
+    steps = fraud_rate_by(rows, "step").withColumns(parsed(volume="total_count", period=periods))
     values = melt(steps, ["period"], ["volume", "fraud_count", "fraud_rate"], "measure_name")
-    return describe(values, ["period", "measure_name"], F.col("value"), few_values=True)
+    described = describe(values, ["period", "measure_name"], "value", few_values=True)
+    return described.withColumnRenamed("n_values", "n_steps")
 
 
 def describe_by_label(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each measure's distribution among fraud and among legitimate rows."""
-    values = melt(rows.where(all_present("isfraud")), ["isfraud"], measures, "measure_name")
-    return describe(values, ["isfraud", "measure_name"], F.col("value"))
+    values = melt(rows.where("isfraud IS NOT NULL"), ["isfraud"], measures, "measure_name")
+    return describe(values, ["isfraud", "measure_name"], "value")
 
 
 def boxplot_by_label(rows: DataFrame, measure: str) -> DataFrame:
     """Per label: quartiles, whiskers and the number of outliers."""
-    rows, value = rows.where(all_present("isfraud", measure)), F.col(measure)
-    two_boxes = quantiles(rows, ["isfraud"], value, QUARTILES)
-    reach = WHISKER_REACH * (F.col("p75") - F.col("p25"))
-    inside = value.between(F.col("p25") - reach, F.col("p75") + reach)
-    return (
-        rows.join(F.broadcast(two_boxes), "isfraud")
-        .groupBy(*two_boxes.columns)
-        .agg(
-            F.min(F.when(inside, value)).alias("whisker_low"),
-            F.max(F.when(inside, value)).alias("whisker_high"),
-            F.count_if(~inside).alias("n_outliers"),
-        )
+    rows = rows.where(all_present("isfraud", measure))
+    two_boxes = quantiles(rows, ["isfraud"], measure, QUARTILES)
+    reach = f"{WHISKER_REACH} * (p75 - p25)"
+    inside = f"({measure} BETWEEN p25 - {reach} AND p75 + {reach})"
+    whiskers = named(
+        whisker_low=f"min({measure}) FILTER (WHERE {inside})",
+        whisker_high=f"max({measure}) FILTER (WHERE {inside})",
+        n_outliers=f"count_if(NOT {inside})",
     )
+    return rows.join(F.broadcast(two_boxes), "isfraud").groupBy(*two_boxes.columns).agg(*whiskers)
 
 
 def transactions_per_account(ledger: DataFrame) -> DataFrame:
     """``n_rows`` for every sender (side origin) and every receiver (side destination)."""
-    sides = {
-        "origin": {"account": F.col("nameorig")},
-        "destination": {"account": F.col("namedest")},
-    }
-    accounts = ledger.select(fan_out("side", sides)).where(all_present("account"))
-    return accounts.groupBy("side", "account").agg(F.count("*").alias("n_rows"))
+    sides = {"origin": {"account": "nameorig"}, "destination": {"account": "namedest"}}
+    accounts = ledger.select(fan_out("side", sides)).where("account IS NOT NULL")
+    return accounts.groupBy("side", "account").agg(*named(n_rows="count(*)"))
 
 
 def account_activity(ledger: DataFrame) -> DataFrame:
     """Per side: how often accounts repeat, which decides if velocity features can work."""
-    accounts, n_rows = transactions_per_account(ledger), F.col("n_rows")
-    repeats = accounts.groupBy("side").agg(
-        F.count("*").alias("n_accounts"),
-        F.count_if(n_rows == 1).alias("n_single"),
-        F.count_if(n_rows >= 5).alias("n_5_plus"),
-        F.count_if(n_rows >= 10).alias("n_10_plus"),
+    accounts = transactions_per_account(ledger)
+    repeats = named(
+        n_accounts="count(*)",
+        n_single="count_if(n_rows = 1)",
+        n_5_plus="count_if(n_rows >= 5)",
+        n_10_plus="count_if(n_rows >= 10)",
     )
     # Counts that add up to n take fewer than sqrt(2n) distinct values.
-    spread = describe(accounts, ["side"], n_rows, few_values=True)
-    return repeats.join(spread.drop("n_values"), "side")
+    spread = describe(accounts, ["side"], "n_rows", few_values=True)
+    return accounts.groupBy("side").agg(*repeats).join(spread.drop("n_values"), "side")
 
 
 def type_filter_effect(ledger: DataFrame) -> DataFrame:
     """How much volume is saved, and how much fraud kept, by scoring only some types."""
-    counts = ledger.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_scored_type()).alias("n_kept"),
-        F.count_if(is_fraud()).alias("n_fraud"),
-        F.count_if(is_fraud() & is_scored_type()).alias("n_fraud_kept"),
+    counts = named(
+        n_rows="count(*)",
+        n_kept=f"count_if({IS_SCORED_TYPE})",
+        n_fraud="count_if(isfraud = 1)",
+        n_fraud_kept=f"count_if(isfraud = 1 AND {IS_SCORED_TYPE})",
     )
-    return counts.withColumns(
-        {
-            "volume_reduction": F.try_divide(F.col("n_rows") - F.col("n_kept"), "n_rows"),
-            "fraud_recall": F.try_divide("n_fraud_kept", "n_fraud"),
-        }
+    shares = parsed(
+        volume_reduction="try_divide(n_rows - n_kept, n_rows)",
+        fraud_recall="try_divide(n_fraud_kept, n_fraud)",
     )
+    return ledger.agg(*counts).withColumns(shares)
 
 
 def active_accounts(ledger: DataFrame) -> DataFrame:
@@ -135,24 +119,21 @@ def active_accounts(ledger: DataFrame) -> DataFrame:
     The ledger is reduced to two sketches per day, so the running union sees one row per day.
     """
 
-    def sketch(account: str) -> Column:
+    def sketch(account: str) -> str:
         # Hashed first, because the sketch would skip an empty name.
-        hashed = F.when(F.col(account).isNotNull(), F.xxhash64(account))
-        return F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(account)
+        return f"hll_sketch_agg(if({account} IS NULL, NULL, xxhash64({account})), {_SKETCH_BITS})"
 
     days = (
-        ledger.where(is_scored_type() & F.col("step").isNotNull())
-        .groupBy(day_no().alias("day_no"))
-        .agg(F.count("*").alias("n_rows"), sketch("nameorig"), sketch("namedest"))
+        ledger.where(f"{IS_SCORED_TYPE} AND step IS NOT NULL")
+        .groupBy(*named(day_no=DAY_NO))
+        .agg(*named(n_rows="count(*)", origins=sketch("nameorig"), receivers=sketch("namedest")))
     )
-    so_far = F.hll_union_agg("namedest").over(Window.orderBy("day_no"))
-    return days.select(
-        "day_no",
-        "n_rows",
-        F.hll_sketch_estimate("nameorig").alias("n_origins"),
-        F.hll_sketch_estimate("namedest").alias("n_destinations"),
-        F.hll_sketch_estimate(so_far).alias("destinations_so_far"),
+    estimates = named(
+        n_origins="hll_sketch_estimate(origins)",
+        n_destinations="hll_sketch_estimate(receivers)",
+        destinations_so_far="hll_sketch_estimate(hll_union_agg(receivers) OVER (ORDER BY day_no))",
     )
+    return days.select("day_no", "n_rows", *estimates)
 
 
 def heavy_destinations(ledger: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -161,18 +142,14 @@ def heavy_destinations(ledger: DataFrame, min_share: float = 0.001) -> DataFrame
     A frequent-items sketch names at most ``2 / min_share`` candidates, among them every heavy
     receiver. A second scan counts those exactly, so the other accounts are never shuffled.
     """
-    names = ledger.select("namedest").where(all_present("namedest"))
+    names = ledger.select("namedest").where("namedest IS NOT NULL")
     sketched = names.freqItems(["namedest"], min_share / 2).toDF("names")
-    candidates = F.broadcast(sketched.select(F.explode("names").alias("candidate")))
-    counts = (
-        names.join(candidates, F.col("namedest") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("namedest"))
-        .agg(F.count("*").alias("estimated_count"))
-    )
-    totalled = counts.agg(
-        F.collect_list(F.struct(*counts.columns)).alias("counts"),
-        F.sum("estimated_count").alias("total_rows"),
+    candidates = F.broadcast(sketched.selectExpr("explode(names) AS candidate"))
+    return (
+        names.join(candidates, F.expr("namedest = candidate"), "left")
+        .groupBy(*named(namedest="candidate"))
+        .agg(*named(estimated_count="count(*)"))
+        .agg(*named(counts="collect_list(struct(*))", total_rows="sum(estimated_count)"))
+        .selectExpr("inline(counts)", "total_rows")
+        .where(f"namedest IS NOT NULL AND estimated_count / total_rows >= {literal(min_share)}")
     )
-    share = F.col("estimated_count") / F.col("total_rows")
-    listed = totalled.select(F.inline("counts"), "total_rows")
-    return listed.where(F.col("namedest").isNotNull() & (share >= min_share))

@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import literal, named, parsed
 from tillwatch.operators.windows import count_earlier_rows
 
 TRAIN_SHARE = 0.8
@@ -18,8 +19,8 @@ SEED = 42
 class Split:
     """Conditions that pick the training rows and the test rows."""
 
-    train: Column
-    test: Column
+    train: str
+    test: str
 
 
 def split_step(rows: DataFrame, train_share: float = TRAIN_SHARE) -> float | None:
@@ -31,7 +32,7 @@ def split_step(rows: DataFrame, train_share: float = TRAIN_SHARE) -> float | Non
 
 
 def split_at(step: float | None) -> Split:
-    return Split(train=F.col("step") <= F.lit(step), test=F.col("step") > F.lit(step))
+    return Split(train=f"step <= {literal(step)}", test=f"step > {literal(step)}")
 
 
 def time_split(rows: DataFrame) -> Split:
@@ -42,17 +43,16 @@ def time_split(rows: DataFrame) -> Split:
 def time_split_summary(rows: DataFrame) -> DataFrame:
     """Per side of the time split: its steps, size, fraud rate and the weight that balances it."""
     step = split_step(rows)
-    side = F.when(split_at(step).train, "train").otherwise("test")
-    n_rows, n_fraud = F.count("*"), F.sum("isfraud")
-    return rows.groupBy(side.alias("side")).agg(
-        F.lit(step).cast("double").alias("split_step"),
-        F.min("step").alias("first_step"),
-        F.max("step").alias("last_step"),
-        n_rows.alias("n_rows"),
-        n_fraud.alias("n_fraud"),
-        (n_fraud / n_rows).alias("fraud_rate"),
-        ((n_rows - n_fraud) / F.greatest(n_fraud, F.lit(1))).alias("class_weight"),
+    figures = named(
+        split_step=f"double({literal(step)})",
+        first_step="min(step)",
+        last_step="max(step)",
+        n_rows="count(*)",
+        n_fraud="sum(isfraud)",
+        fraud_rate="avg(isfraud)",
+        class_weight="sum(1 - isfraud) / greatest(sum(isfraud), 1)",
     )
+    return rows.groupBy(*named(side=f"if({split_at(step).train}, 'train', 'test')")).agg(*figures)
 
 
 def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
@@ -61,40 +61,32 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     A fold trains on everything before its period. It is marked as skipped if its period has too
     few frauds to judge a model by.
     """
-    first, last = rows.agg(F.min("step"), F.max("step")).first()
-    span = None if first is None else float(last - first)
-
-    def end_of(period: Column) -> Column:
-        return F.lit(first) + period * F.lit(span) / (n_folds + 1)
-
-    per_step = rows.groupBy("step").agg(F.count("*").alias("n"), F.sum("isfraud").alias("frauds"))
-    per_fold = per_step.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(n_folds))))
-    bounds = {"train_end": end_of(F.col("fold")), "test_end": end_of(F.col("fold") + 1)}
-    split = fold_split(F.col("train_end"), F.col("test_end"))
-
-    def total(side: Column, name: str) -> Column:
-        return F.sum(F.when(side, F.col(name)).otherwise(0))
-
-    def fraud_rate(side: Column) -> Column:
-        return F.try_divide(total(side, "frauds"), total(side, "n"))
-
-    return (
-        per_fold.withColumns(bounds)
-        .groupBy("fold", *bounds)
-        .agg(
-            total(split.train, "n").alias("train_size"),
-            total(split.test, "n").alias("test_size"),
-            total(split.test, "frauds").alias("test_frauds"),
-            fraud_rate(split.train).alias("train_fraud_rate"),
-            fraud_rate(split.test).alias("test_fraud_rate"),
-            (total(split.test, "frauds") < MIN_TEST_FRAUDS).alias("skipped"),
-        )
+    first, last = map(literal, rows.agg(F.min("step"), F.max("step")).first())
+    period = f"(double({last}) - {first}) / {n_folds + 1}"
+    bounds = named(train_end=f"{first} + fold * {period}", test_end=f"{first} + (fold + 1) * {period}")
+    split = fold_split("train_end", "test_end")
+
+    def total(side: str, value: str) -> str:
+        return f"sum(if({side}, {value}, 0))"
+
+    def fraud_rate(side: str) -> str:
+        return f"try_divide({total(side, 'frauds')}, {total(side, 'n')})"
+
+    figures = named(
+        train_size=total(split.train, "n"),
+        test_size=total(split.test, "n"),
+        test_frauds=total(split.test, "frauds"),
+        train_fraud_rate=fraud_rate(split.train),
+        test_fraud_rate=fraud_rate(split.test),
+        skipped=f"{total(split.test, 'frauds')} < {MIN_TEST_FRAUDS}",
     )
+    per_step = rows.groupBy("step").agg(*named(n="count(*)", frauds="sum(isfraud)"))
+    per_fold = per_step.selectExpr("*", f"explode(sequence(1, {n_folds})) AS fold")
+    return per_fold.groupBy("fold", *bounds).agg(*figures)
 
 
-def fold_split(train_end: float | Column, test_end: float | Column) -> Split:
-    step = F.col("step")
-    return Split(train=step <= train_end, test=(step > train_end) & (step <= test_end))
+def fold_split(train_end: str, test_end: str) -> Split:
+    return Split(train=f"step <= {train_end}", test=f"step > {train_end} AND step <= {test_end}")
 
 
 def with_stratified_fold(
@@ -105,9 +97,7 @@ def with_stratified_fold(
     Each label's rows are shuffled by a hash of ``row_id`` and dealt out in turn, so fold sizes
     differ by at most one and do not depend on how the rows are stored.
     """
-    shuffled = rows.withColumn(
-        "repeat_no", F.explode(F.sequence(F.lit(1), F.lit(n_repeats)))
-    ).withColumn("ticket", F.xxhash64("row_id", "repeat_no", F.lit(seed)))
-    dealt = count_earlier_rows(shuffled, ["repeat_no", "isfraud"], ["ticket", "row_id"], "place")
-    fold = (F.col("place") % n_folds + 1).cast("int")
-    return dealt.withColumn("fold", fold).drop("ticket", "place")
+    repeated = rows.selectExpr("*", f"explode(sequence(1, {n_repeats})) AS repeat_no")
+    shuffled = [f"xxhash64(row_id, repeat_no, {seed})", "row_id"]
+    dealt = count_earlier_rows(repeated, ["repeat_no", "isfraud"], shuffled, "fold")
+    return dealt.withColumns(parsed(fold=f"int(fold % {n_folds} + 1)"))

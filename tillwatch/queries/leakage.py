@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.features import (
-    LEAKY_FEATURES,
-    MODEL_FEATURES,
-    balance_features,
-    row_features,
-)
+from tillwatch.functions.features import LEAKY_FEATURES, MODEL_FEATURES
 from tillwatch.plans import leakage
-from tillwatch.plans.features import study_features, study_rows
+from tillwatch.plans.features import study_features, study_rows, with_own_features
 from tillwatch.sources.datasets import LEDGER
 from tillwatch.sources.scratch import materialize
 
@@ -61,4 +56,4 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _study_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study rows with the features that need no shuffle."""
-    return study_rows(LEDGER.read(spark, data_dir)).withColumns(row_features() | balance_features())
+    return with_own_features(study_rows(LEDGER.read(spark, data_dir)))

@@ -1,8 +1,8 @@
 """Jobs that move data into topics and tables. Each runs in scratch space and reads it back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import named
 from tillwatch.jobs import landing
 from tillwatch.jobs.destination_counts import refresh_counts
 from tillwatch.jobs.ingest import ingest_files
@@ -42,7 +42,7 @@ def replay_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = scratch_location(spark, "topic")
     replay_ledger(spark, LEDGER.location(data_dir), topic, HOLDOUT_START_STEP)
     decoded = json_records.parse(topics.read(spark, topic), "payload", MESSAGE_FIELDS)
-    return decoded.select(F.col("msg_id").alias("row_id"), "msg_key", *columns_of(MESSAGE_FIELDS))
+    return decoded.selectExpr("msg_id AS row_id", "msg_key", *columns_of(MESSAGE_FIELDS))
 
 
 def land_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +54,14 @@ def land_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new rows of the speed table by ``model_version``, a column that landing added."""
-    landed = land_staged_scores(spark, data_dir)
-    return landed.groupBy("model_version").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("is_flagged").alias("n_flagged"),
-        F.avg("fraud_probability").alias("mean_probability"),
-        F.min("step").alias("first_step"),
-        F.max("step").alias("last_step"),
+    figures = named(
+        n_rows="count(*)",
+        n_flagged="sum(is_flagged)",
+        mean_probability="avg(fraud_probability)",
+        first_step="min(step)",
+        last_step="max(step)",
     )
+    return land_staged_scores(spark, data_dir).groupBy("model_version").agg(*figures)
 
 
 def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,12 @@ def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _copy_of_speed_table(spark, data_dir)
     landing.land_by_day(spark, STAGED_LINES.location(data_dir), table)
     history = Table(spark, table).history()
-    return history.select(
+    return history.selectExpr(
         "version_no",
-        F.when(F.col("version_no") > 0, F.col("load_id")).alias("load_day"),
+        "if(version_no > 0, load_id, NULL) AS load_day",
         "records_read",
-        F.col("rows_written").alias("rows_inserted"),
-        (F.col("records_read") - F.col("rows_written")).alias("rows_skipped"),
+        "rows_written AS rows_inserted",
+        "records_read - rows_written AS rows_skipped",
         "total_rows",
     )
 

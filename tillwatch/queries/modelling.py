@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.features import LEAKY_FEATURES, MODEL_FEATURES, all_present
+from tillwatch.functions.features import LEAKY_FEATURES, MODEL_FEATURES
+from tillwatch.functions.sql import literal
 from tillwatch.jobs import batch_layer
 from tillwatch.models import scoring, validation
 from tillwatch.models.store import load_model, save_model
@@ -64,7 +64,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = fit_boosted_trees(prepare(_feature_table(spark, data_dir))).importances
     ranking = sorted(shares, key=lambda name: (-shares[name], name))
     cases = {
-        name: {"importance": F.lit(shares[name]), "rank_no": F.lit(rank_no)}
+        name: {"importance": literal(shares[name]), "rank_no": literal(rank_no)}
         for rank_no, name in enumerate(ranking, start=1)
     }
     return spark.range(1).select(fan_out("feature_name", cases))
@@ -122,9 +122,9 @@ def backfill_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model in service against its successor, on the same labelled holdout."""
     ledger, store = LEDGER.read(spark, data_dir), MODELS.location(data_dir)
-    is_holdout = splits.time_split(model_rows(ledger)).test & all_present("isfraud")
+    holdout = batch_features(ledger).where(splits.time_split(model_rows(ledger)).test)
     models = {number: load_model(spark, store, number) for number in (IN_SERVICE, SUCCESSOR)}
-    return scoring.compare_models(batch_features(ledger).where(is_holdout), models)
+    return scoring.compare_models(holdout.where("isfraud IS NOT NULL"), models)
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:

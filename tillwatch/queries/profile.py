@@ -1,12 +1,11 @@
 """Reports that describe the ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.features import all_present, balance_features, is_scored_type, row_features
+from tillwatch.functions.features import IS_SCORED_TYPE
 from tillwatch.operators.statistics import describe
 from tillwatch.plans import profile
-from tillwatch.plans.features import study_rows, with_dest_counts
+from tillwatch.plans.features import study_rows, with_dest_counts, with_own_features
 from tillwatch.sources.datasets import LEDGER
 from tillwatch.sources.scratch import materialize
 
@@ -45,19 +44,18 @@ def describe_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         "orig_balance_error",
         "dest_balance_error",
     ]
-    rows = LEDGER.read(spark, data_dir).withColumns(row_features() | balance_features())
-    return profile.describe_by_label(rows, measures)
+    return profile.describe_by_label(with_own_features(LEDGER.read(spark, data_dir)), measures)
 
 
 def amount_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of amounts within each transaction type."""
-    typed = LEDGER.read(spark, data_dir).where(all_present("txn_type"))
-    return describe(typed, ["txn_type"], F.col("amount"))
+    typed = LEDGER.read(spark, data_dir).where("txn_type IS NOT NULL")
+    return describe(typed, ["txn_type"], "amount")
 
 
 def amount_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the scored types' amounts, per label."""
-    return profile.boxplot_by_label(LEDGER.read(spark, data_dir).where(is_scored_type()), "amount")
+    return profile.boxplot_by_label(LEDGER.read(spark, data_dir).where(IS_SCORED_TYPE), "amount")
 
 
 def account_txn_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """The streaming jobs, run over the archived topic. Each query returns what its job wrote."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.features import all_present
 from tillwatch.jobs.destination_counts import ledger_counts
 from tillwatch.jobs.rehearsal import soak
 from tillwatch.operators.reshape import stack
@@ -28,7 +26,7 @@ from tillwatch.streaming import counts, intake, monitors, recency, verdicts
 from tillwatch.streaming.playback import Playback
 from tillwatch.streaming.scorer import read_alerts, scorer
 
-MODEL_CHANGEOVER = datetime(2024, 2, 4, tzinfo=UTC)
+MODEL_CHANGEOVER = "2024-02-04T00:00:00Z"
 
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +40,16 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_scorer_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a scorer that is stopped at the changeover and resumed with the successor."""
     run, models = Playback(spark), MODELS.location(data_dir)
-    is_early = F.col("received_at") < MODEL_CHANGEOVER
-    for model_no, in_turn in ((IN_SERVICE, is_early), (SUCCESSOR, ~is_early)):
+    is_early = f"received_at < TIMESTAMP '{MODEL_CHANGEOVER}'"
+    for model_no, in_turn in ((IN_SERVICE, is_early), (SUCCESSOR, f"NOT {is_early}")):
         job = scorer(spark, run.source, models, model_no, run.checkpoint, staging=run.output)
         run.play(MESSAGES.read(spark, data_dir).where(in_turn), ARRIVAL_ORDER, job, min_batches=1)
-    return read_scores(spark, run.output).select(
+    return read_scores(spark, run.output).selectExpr(
         "msg_id",
         "transaction_id",
         "namedest",
         "dest_txn_count_so_far",
-        F.col("model_version").cast("int").alias("model_no"),
+        "int(model_version) AS model_no",
         "fraud_probability",
         "is_flagged",
     )
@@ -164,15 +162,15 @@ def stream_join_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live transactions with the verdicts that reached them within seven days."""
     run = Playback(spark)
     job = verdicts.verdict_joiner(
-        topics.read_stream(spark, run.source).where(all_present("msg_id")),
+        topics.read_stream(spark, run.source).where("msg_id IS NOT NULL"),
         VERDICTS.stream_at(spark, run.source),
         run.output,
         run.checkpoint,
     )
     # Both archives play back through one folder on one clock; each stream reads its own rows.
     timelines = [
-        MESSAGES.read(spark, data_dir).withColumn("clock", F.col("received_at")),
-        VERDICTS.read(spark, data_dir).withColumn("clock", F.col("decided_at")),
+        MESSAGES.read(spark, data_dir).selectExpr("*", "received_at AS clock"),
+        VERDICTS.read(spark, data_dir).selectExpr("*", "decided_at AS clock"),
     ]
     run.play(stack(timelines), ["clock"], job)
     return verdicts.read_joined(spark, run.output)

@@ -1,8 +1,9 @@
 """Delivered CSV files of labelled transactions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql import named
 from tillwatch.schemas import CSV_FIELDS, Field, schema_of
 from tillwatch.sources.datasets import CSV_LINES, is_archive
 from tillwatch.sources.scratch import materialize
@@ -31,22 +32,18 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     if is_archive(location):
         return CSV_LINES.read_at(spark, location)
     lines = materialize(
-        spark.read.text(location, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+        spark.read.text(location, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
         )
     )
-    blocks = lines.groupBy("path", "block").agg(
-        F.max("serial").alias("last_serial"), F.count("*").alias("n_lines")
-    )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("path").orderBy("block"))
-    shifts = blocks.select("path", "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return lines.join(materialize(shifts), ["path", "block"]).select(
-        F.url_decode(escaped_name).alias("file_name"),
-        (F.col("serial") + F.col("shift")).alias("line_no"),
+    last_line_no = "sum(count(*)) OVER (PARTITION BY path ORDER BY block)"
+    shifts = lines.groupBy("path", "block").agg(*named(shift=f"{last_line_no} - max(serial)"))
+    return lines.join(materialize(shifts), ["path", "block"]).selectExpr(
+        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+        "serial + shift AS line_no",
         "line_text",
     )
 
@@ -56,23 +53,17 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each file's first line and empty lines are in neither. An empty field is null.
     """
-    text = F.col("line_text")
-    body = lines.where((F.col("line_no") > 1) & (text != ""))
-    readable = _is_readable(text)
-    record = F.from_csv(text, schema_of(CSV_FIELDS), _CSV_OPTIONS)
+    body = lines.where("line_no > 1 AND line_text != ''")
+    step = """btrim(substring_index(line_text, ',', 1), '"')"""
+    step_fits = f"({step} = '' OR try_cast({step} AS int) IS NOT NULL)"
+    readable = f"({_line_matches(','.join(map(_pattern, CSV_FIELDS)))} AND {step_fits})"
+    reason = f"""CASE
+        WHEN NOT {_line_matches(f"{_TEXT}(?:,{_TEXT})*+")} THEN 'bad_quoting'
+        WHEN NOT {_line_matches(",".join([_TEXT] * len(CSV_FIELDS)))} THEN 'wrong_field_count'
+        ELSE 'wrong_type' END"""
+    record = F.from_csv("line_text", schema_of(CSV_FIELDS), _CSV_OPTIONS)
     accepted = body.where(readable).select("file_name", F.inline(F.array(record)))
-    reason = (
-        F.when(~text.rlike(rf"\A{_TEXT}(?:,{_TEXT})*+\z"), "bad_quoting")
-        .when(~text.rlike(_line_of([_TEXT] * len(CSV_FIELDS))), "wrong_field_count")
-        .otherwise("wrong_type")
-    )
-    return accepted, body.where(~readable).withColumn("reason", reason)
-
-
-def _is_readable(text: Column) -> Column:
-    step = F.btrim(F.substring_index(text, ",", 1), F.lit('"'))
-    step_fits = (step == "") | step.try_cast("int").isNotNull()
-    return text.rlike(_line_of([_pattern(field) for field in CSV_FIELDS])) & step_fits
+    return accepted, body.where(f"NOT {readable}").withColumn("reason", F.expr(reason))
 
 
 def _pattern(field: Field) -> str:
@@ -82,5 +73,5 @@ def _pattern(field: Field) -> str:
     return f'(?:"(?:{value})?"|(?:{value})?)'
 
 
-def _line_of(patterns: list[str]) -> str:
-    return rf"\A{','.join(patterns)}\z"
+def _line_matches(pattern: str) -> str:
+    return rf"line_text RLIKE r'\A{pattern}\z'"

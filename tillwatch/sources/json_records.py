@@ -5,13 +5,12 @@ null, and every declared field that is not null has its type. Other fields are i
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
+from tillwatch.functions.sql import listed, literal
 from tillwatch.schemas import Field
 
 FIELD_STATUSES = ("unreadable", "absent", "null", "wrong_type", "ok")
@@ -28,7 +27,7 @@ _TEXT_TYPES = ("string", "timestamp")
 
 def encode(fields: Sequence[Field]) -> Column:
     """The fields' columns as one JSON object in which nulls are spelled out."""
-    record = F.struct(*(F.col(field.column).alias(field.name) for field in fields))
+    record = F.expr(f"struct({listed(f'{field.column} AS `{field.name}`' for field in fields)})")
     return F.to_json(record, {**JSON_TIME_OPTIONS, "ignoreNullFields": "false"})
 
 
@@ -37,19 +36,18 @@ def parse(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     # The parser checks numbers itself but would turn anything into a string, so text fields are
     # read as variants, which remember what the JSON held.
     declared = {f.name: "variant" if f.type in _TEXT_TYPES else f.type for f in fields}
-    rows = _evaluated_once(rows, {"_record": _read(text, declared)})
+    rows = _evaluated_once(rows, _record=_read(text, declared))
 
     values, checks = {}, [_is_one_object(text)]
     for field in fields:
-        raw = F.col("_record")[field.name]
-        is_text = field.type in _TEXT_TYPES
+        raw, is_text = _raw(field), field.type in _TEXT_TYPES
         values[field.column] = _typed(raw, field.type) if is_text else raw
         if field.required:
-            checks.append(F.col(field.column).isNotNull())
+            checks.append(f"{field.column} IS NOT NULL")
         elif is_text:
-            checks.append(F.col(field.column).isNotNull() | raw.isNull() | F.is_variant_null(raw))
-    typed = _evaluated_once(rows, values)
-    return typed.withColumn("well_formed", reduce(and_, checks)).drop("_record")
+            checks.append(f"({field.column} IS NOT NULL OR {raw} IS NULL OR is_variant_null({raw}))")
+    typed = _evaluated_once(rows, **values)
+    return typed.withColumn("well_formed", F.expr(" AND ".join(checks))).drop("_record")
 
 
 def parse_well_formed(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
@@ -59,68 +57,63 @@ def parse_well_formed(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
 
 def diagnose(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add ``statuses``, an array with one of ``FIELD_STATUSES`` for each field."""
-    rows = _evaluated_once(rows, {"_record": _read(text, {f.name: "variant" for f in fields})})
-
-    def status(field: Field) -> Column:
-        raw = F.col("_record")[field.name]
-        return (
-            F.when(raw.isNull(), "absent")
-            .when(F.is_variant_null(raw), "null")
-            .when(_typed(raw, field.type).isNull(), "wrong_type")
-            .otherwise("ok")
-        )
-
-    statuses = F.when(_is_one_object(text), F.array(*map(status, fields))).otherwise(
-        F.array_repeat(F.lit("unreadable"), len(fields))
+    rows = _evaluated_once(rows, _record=_read(text, {field.name: "variant" for field in fields}))
+    per_field = listed(
+        f"""CASE WHEN {_raw(field)} IS NULL THEN 'absent'
+            WHEN is_variant_null({_raw(field)}) THEN 'null'
+            WHEN {_typed(_raw(field), field.type)} IS NULL THEN 'wrong_type'
+            ELSE 'ok' END"""
+        for field in fields
     )
-    return _evaluated_once(rows, {"statuses": statuses}).drop("_record")
+    unreadable = literal(["unreadable"] * len(fields))
+    statuses = f"if({_is_one_object(text)}, array({per_field}), {unreadable})"
+    return _evaluated_once(rows, statuses=statuses).drop("_record")
 
 
 def with_rejection_reason(malformed: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add ``reason``: not_json_object, else missing_field, else wrong_type."""
-    statuses = F.col("statuses")
-    required = F.array(*(statuses[i] for i, field in enumerate(fields) if field.required))
-    reason = (
-        F.when(statuses[0] == "unreadable", "not_json_object")
-        .when(F.arrays_overlap(required, F.lit(["absent", "null"])), "missing_field")
-        .otherwise("wrong_type")
-    )
-    return diagnose(malformed, text, fields).withColumn("reason", reason).drop("statuses")
+    required = listed(f"statuses[{i}]" for i, field in enumerate(fields) if field.required)
+    reason = f"""CASE WHEN statuses[0] = 'unreadable' THEN 'not_json_object'
+        WHEN arrays_overlap(array({required}), array('absent', 'null')) THEN 'missing_field'
+        ELSE 'wrong_type' END"""
+    return diagnose(malformed, text, fields).withColumn("reason", F.expr(reason)).drop("statuses")
+
 
+def _read(text: str, declared: dict[str, str]) -> str:
+    schema = listed(f"`{name}` {kind}" for name, kind in {**declared, _CORRUPT: "string"}.items())
+    options = listed(f"'{option}', '{value}'" for option, value in _STRICT.items())
+    return f"from_json({text}, '{schema}', map({options}))"
 
-def _read(text: str, declared: dict[str, str]) -> Column:
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in declared.items())
-    return F.from_json(text, f"{schema}, {_CORRUPT} string", _STRICT)
 
+def _raw(field: Field) -> str:
+    return f"_record.`{field.name}`"
 
-def _evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+
+def _evaluated_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add columns through a generator, so that Catalyst cannot copy them into later filters."""
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    record = listed(f"{value} AS {name}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({record})))")
 
 
-def _is_one_object(text: str) -> Column:
+def _is_one_object(text: str) -> str:
     """Whether ``_record`` was read without error and nothing follows it in the text.
 
     Spark's parsers stop after the first value. Usually the only closing brace ends the text,
     which settles it. Otherwise the text is put in an array ahead of its own hash: the hash is
     the second element only if the text was a single value.
     """
-    parsed = F.col("_record").isNotNull() & F.col("_record")[_CORRUPT].isNull()
-    before_brace = F.octet_length(F.substring_index(text, "}", 1))
-    marker = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.format_string("[%s,%s]", text, marker))
-    return parsed & (
-        (before_brace == F.octet_length(text) - 1)
-        | F.try_variant_get(wrapped, "$[1]", "bigint").eqNullSafe(marker)
-    )
+    wrapped = f"try_parse_json(format_string('[%s,%s]', {text}, xxhash64({text})))"
+    return f"""(_record IS NOT NULL AND _record.{_CORRUPT} IS NULL AND (
+        octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1
+        OR try_variant_get({wrapped}, '$[1]', 'bigint') <=> xxhash64({text})))"""
 
 
-def _typed(variant: Column, kind: str) -> Column:
+def _typed(variant: str, kind: str) -> str:
     """The variant's value if the JSON held that kind of value, else null."""
-    held = F.schema_of_variant(variant)
-    if kind in _TEXT_TYPES:
-        text = F.when(held == "STRING", variant.cast("string"))
-        return text if kind == "string" else F.when(text.rlike(_TIME_TEXT), text.try_cast(kind))
-    fits = held.rlike("^(BIGINT|DECIMAL|DOUBLE)") if kind == "double" else held == "BIGINT"
-    return F.when(fits, variant.try_cast(kind))
+    if kind == "timestamp":
+        # No other kind of JSON value looks like a time when it is turned into text.
+        text = f"string({variant})"
+        return f"if({text} RLIKE r'{_TIME_TEXT}', try_cast({text} AS timestamp), NULL)"
+    held = {"string": "= 'STRING'", "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"}
+    fits = held.get(kind, "= 'BIGINT'")
+    return f"if(schema_of_variant({variant}) {fits}, try_cast({variant} AS {kind}), NULL)"

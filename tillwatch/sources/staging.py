@@ -26,7 +26,7 @@ def write_scores(scored: DataFrame, staging: str, load_id: str) -> None:
     name = f"scored-{load_id}"
     if folder.names(f"*/{name}"):
         return
-    records = scored.select(*(F.col(field.column).alias(field.name) for field in _WRITTEN_FIELDS))
+    records = scored.selectExpr(*(f"{field.column} AS {field.name}" for field in _WRITTEN_FIELDS))
     writer = records.write.format("json").options(**JSON_TIME_OPTIONS)
     folder.commit_files(f"{datetime.now(UTC):{_HOUR_FORMAT}}/{name}", writer)
 
@@ -51,7 +51,7 @@ def stream_lines(spark: SparkSession, staging: str) -> DataFrame:
 
 def finished_records(lines: DataFrame) -> DataFrame:
     """The well-formed records of finished files: those whose name has no leading dot."""
-    finished = lines.where(~F.col("file_name").startswith(".")).drop("file_name")
+    finished = lines.where("NOT startswith(file_name, '.')").drop("file_name")
     return json_records.parse_well_formed(finished, "line_text", STAGED_FIELDS)
 
 

@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.features import is_scored_type
+from tillwatch.functions.features import IS_SCORED_TYPE
 from tillwatch.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
 from tillwatch.sources.datasets import MESSAGES
@@ -50,12 +50,12 @@ def publish(messages: DataFrame, topic: str, delivery: str) -> None:
 def transactions(messages: DataFrame) -> DataFrame:
     """The well-formed messages as typed rows, with their place in the arrival order."""
     parsed = json_records.parse_well_formed(messages, "payload", MESSAGE_FIELDS)
-    return parsed.select(*ARRIVAL_ORDER, *columns_of(MESSAGE_FIELDS))
+    return parsed.selectExpr(*ARRIVAL_ORDER, *columns_of(MESSAGE_FIELDS))
 
 
 def scorable_transactions(messages: DataFrame) -> DataFrame:
     """The well-formed messages of the types that get a score."""
-    return transactions(messages).where(is_scored_type())
+    return transactions(messages).where(IS_SCORED_TYPE)
 
 
 def kafka_options(topic: str) -> dict[str, str]:

@@ -7,10 +7,9 @@ key with that key's new total, from which every message's own count follows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.features import as_flag
+from tillwatch.functions.sql import as_flag, named, parsed
 from tillwatch.operators.reshape import first_per_key, stack
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import accumulate, count_earlier_rows
@@ -32,23 +31,20 @@ def with_destination_totals(
     ``history`` (``namedest``, ``txn_count``) gives the counts a start. It is copied next to the
     checkpoint and enters the state as a second source, which Spark reads exactly once.
     """
-    increments = transactions.select(
-        "namedest", F.lit(0).alias("history_total"), F.lit(1).alias("stream_total")
-    )
+    increments = transactions.selectExpr("namedest", "0 AS history_total", "1 AS stream_total")
     folder = Folder(transactions.sparkSession, checkpoint)
     if history is not None and not folder.exists(_SEED):
         if folder.names("offsets/[0-9]*"):
             raise ValueError(f"the counts in {checkpoint} have started without history")
-        seed = history.select("namedest", F.col("txn_count").cast("bigint").alias("history_total"))
+        seed = history.selectExpr("namedest", "bigint(txn_count) AS history_total")
         folder.commit_files(_SEED, seed.write.format("parquet"))
     if folder.exists(_SEED):
         reader = transactions.sparkSession.readStream.schema("namedest string, history_total long")
         increments = stack([increments, reader.parquet(folder.path(_SEED))])
 
-    totals = increments.groupBy("namedest").agg(
-        F.sum("history_total").alias("history_total"), F.sum("stream_total").alias("stream_total")
-    )
-    return stack([transactions, totals.where(F.col("stream_total") > 0)])
+    sums = named(history_total="sum(history_total)", stream_total="sum(stream_total)")
+    totals = increments.groupBy("namedest").agg(*sums)
+    return stack([transactions, totals.where("stream_total > 0")])
 
 
 def counted_transactions(batch: DataFrame) -> DataFrame:
@@ -56,24 +52,19 @@ def counted_transactions(batch: DataFrame) -> DataFrame:
 
     ``dest_txn_count_so_far`` is ``history_count`` plus ``stream_count``, the earlier arrivals.
     """
-    is_transaction = F.col("stream_total").isNull()
+    is_transaction = "stream_total IS NULL"
     counted = accumulate(
         batch,
         find_hot_groups(batch, ["namedest"], ARRIVAL_ORDER),
         sums={"earlier_in_batch": as_flag(is_transaction)},
-        totals={
-            "in_batch": as_flag(is_transaction),
-            "after_batch": F.col("stream_total"),
-            "history_count": F.col("history_total"),
-        },
+        totals={"before_batch": "coalesce(stream_total, -1)", "history_count": "history_total"},
     )
-    stream_count = F.col("after_batch") - F.col("in_batch") + F.col("earlier_in_batch")
-    return counted.where(is_transaction).select(
-        *batch.drop("history_total", "stream_total").columns,
-        "history_count",
-        stream_count.alias("stream_count"),
-        (F.col("history_count") + stream_count).alias("dest_txn_count_so_far"),
+    counts = parsed(
+        stream_count="before_batch + earlier_in_batch",
+        dest_txn_count_so_far="history_count + before_batch + earlier_in_batch",
     )
+    working = ["history_total", "stream_total", "before_batch", "earlier_in_batch"]
+    return counted.where(is_transaction).withColumns(counts).drop(*working)
 
 
 def destination_counter(
@@ -98,11 +89,6 @@ def count_parity(counted: DataFrame) -> DataFrame:
     """
     originals = materialize(first_per_key(counted, ["transaction_id"], ARRIVAL_ORDER))
     order = ["step", "nameorig", "msg_id"]
-    return count_earlier_rows(originals, ["namedest"], order, "batch_count").select(
-        "transaction_id",
-        "msg_id",
-        "namedest",
-        "stream_count",
-        "batch_count",
-        (F.col("batch_count") - F.col("stream_count")).alias("count_gap"),
-    )
+    recounted = count_earlier_rows(originals, ["namedest"], order, "batch_count")
+    counts = ["stream_count", "batch_count", "batch_count - stream_count AS count_gap"]
+    return recounted.selectExpr("transaction_id", "msg_id", "namedest", *counts)

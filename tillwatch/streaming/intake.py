@@ -1,9 +1,9 @@
 """Cleaning the raw topic: setting unusable messages aside and suppressing redeliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.functions.sql import named, parsed
 from tillwatch.operators.reshape import first_per_key, stack
 from tillwatch.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
@@ -17,16 +17,15 @@ def validator(
 ) -> DataStreamWriter:
     """Write well-formed messages as typed rows, and the others unchanged with a ``reason``."""
     accepted, rejected = Table(spark, output), Table(spark, dead_letters)
-    well_formed = F.col("well_formed")
 
     def route(batch: DataFrame, load_id: str) -> None:
-        typed = batch.where(well_formed).select(*ARRIVAL_ORDER, *columns_of(MESSAGE_FIELDS))
+        typed = batch.where("well_formed").selectExpr(*ARRIVAL_ORDER, *columns_of(MESSAGE_FIELDS))
         accepted.append(typed, load_id)
-        raw = batch.where(~well_formed).select("msg_id", "msg_key", "received_at", "payload")
+        raw = batch.where("NOT well_formed").select("msg_id", "msg_key", "received_at", "payload")
         rejected.append(json_records.with_rejection_reason(raw, "payload", MESSAGE_FIELDS), load_id)
 
-    parsed = json_records.parse(topics.read_stream(spark, topic), "payload", MESSAGE_FIELDS)
-    slim = parsed.withColumn("payload", F.when(~well_formed, F.col("payload")))
+    checked = json_records.parse(topics.read_stream(spark, topic), "payload", MESSAGE_FIELDS)
+    slim = checked.withColumns(parsed(payload="if(well_formed, NULL, payload)"))
     return for_each_load(slim, checkpoint, route)
 
 
@@ -39,11 +38,11 @@ def deduplicator(spark: SparkSession, topic: str, output: str, checkpoint: str)
     table = Table(spark, output)
 
     def keep_new(batch: DataFrame, load_id: str) -> None:
-        is_new = (F.max("deliveries") == F.count("msg_id")).alias("is_new")
         # Messages have no count and therefore sort ahead of their id's count row.
-        firsts = first_per_key(batch, ["transaction_id"], ["deliveries", *ARRIVAL_ORDER], is_new)
+        order, is_new = ["deliveries", *ARRIVAL_ORDER], "max(deliveries) = count(msg_id)"
+        firsts = first_per_key(batch, ["transaction_id"], order, is_new=is_new)
         table.append(firsts.where("is_new").drop("is_new", "deliveries"), load_id)
 
     transactions = topics.transactions(topics.read_stream(spark, topic))
-    deliveries = transactions.groupBy("transaction_id").agg(F.count("*").alias("deliveries"))
+    deliveries = transactions.groupBy("transaction_id").agg(*named(deliveries="count(*)"))
     return for_each_load(stack([transactions, deliveries]), checkpoint, keep_new)

@@ -1,18 +1,20 @@
 """Windowed aggregates over streams.
 
 Each is a Spark streaming aggregate in update mode whose changed windows are upserted into a
-table, so that windows still open are visible too. Watermarks release closed windows' state.
+table, so that windows still open are visible too. Where windows are also keyed, a watermark
+releases the state of closed ones.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.clock import HOUR, SECOND, elapsed, latency_ms
-from tillwatch.functions.features import is_scored_type
+from tillwatch.functions.clock import HOUR, LATENCY_MS, SECOND, elapsed
+from tillwatch.functions.features import IS_SCORED_TYPE
+from tillwatch.functions.sql import listed, literal, named
 from tillwatch.operators.reshape import last_per_key, stack
 from tillwatch.plans.monitoring import LATENCY_LEVELS
 from tillwatch.schemas import MESSAGE_FIELDS
@@ -25,6 +27,8 @@ CLOCK_TOLERANCE = HOUR
 
 # A message stamped ahead by the tolerance may be followed by one that is as far behind.
 _EVENT_TIME_DELAY = f"{2 * CLOCK_TOLERANCE // SECOND} seconds"
+_IS_ON_TIME = f"abs({elapsed('event_timestamp', 'received_at', CLOCK_TOLERANCE)}) <= 1"
+_VOLUME = {"n_messages": "count(*)", "total_amount": "sum(amount)"}
 _LATENCY_SKETCH_ACCURACY = 2_000
 
 
@@ -34,24 +38,17 @@ def read_windows(spark: SparkSession, output: str) -> DataFrame:
 
 
 def message_rate_monitor(
-    spark: SparkSession, topic: str, output: str, checkpoint: str, max_lag: str = "30 days"
+    spark: SparkSession, topic: str, output: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Count all, malformed and scorable messages per minute of arrival.
-
-    A minute stays open for ``max_lag``, in case one partition of the topic trails the others.
-    """
-    messages = topics.read_stream(spark, topic).withWatermark("received_at", max_lag)
-    well_formed = F.col("well_formed")
-    minutes = (
-        json_records.parse(messages, "payload", MESSAGE_FIELDS)
-        .groupBy(F.window("received_at", "1 minute"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if(~well_formed).alias("n_malformed"),
-            F.count_if(well_formed & is_scored_type()).alias("n_scorable"),
-            (F.count("*") / 60).alias("messages_per_second"),
-        )
+    """Count all, malformed and scorable messages per minute of arrival."""
+    figures = named(
+        n_messages="count(*)",
+        n_malformed="count_if(NOT well_formed)",
+        n_scorable=f"count_if(well_formed AND {IS_SCORED_TYPE})",
+        messages_per_second="count(*) / 60",
     )
+    messages = json_records.parse(topics.read_stream(spark, topic), "payload", MESSAGE_FIELDS)
+    minutes = messages.groupBy(F.window("received_at", "1 minute")).agg(*figures)
     return _upsert_windows(_keyed(minutes, "minute_start"), output, checkpoint)
 
 
@@ -67,16 +64,13 @@ def hourly_volume_monitor(
     hours = (
         _on_time(transactions)
         .groupBy(F.window("event_timestamp", "1 hour"), "txn_type")
-        .agg(*_volume(), F.max("amount").alias("max_amount"))
+        .agg(*named(**_VOLUME, max_amount="max(amount)"))
     )
-    off_time = transactions.where(~_is_on_time()).select(F.struct("*").alias("off_time"))
+    off_time = transactions.where(f"NOT {_IS_ON_TIME}").selectExpr("struct(*) AS message")
 
     def write(batch: DataFrame, load_id: str) -> None:
-        is_window = F.col("off_time").isNull()
-        _upsert(windows, batch.where(is_window).drop("off_time"), load_id)
-        messages = batch.where(~is_window).select("off_time.*")
-        if not (set_aside.exists and messages.isEmpty()):
-            set_aside.append(messages, load_id)
+        _upsert(windows, batch.where("message IS NULL").drop("message"), load_id)
+        set_aside.append(batch.where("message IS NOT NULL").select("message.*"), load_id)
 
     stream = stack([_keyed(hours, "hour_start", ["txn_type"]), off_time])
     return for_each_load(stream, checkpoint, write)
@@ -88,7 +82,7 @@ def destination_volume_monitor(
     """Sum the scorable money flowing into each destination, per hour sliding by 15 minutes."""
     transactions = topics.scorable_transactions(topics.read_stream(spark, topic))
     window = F.window("event_timestamp", "1 hour", "15 minutes")
-    inflows = _on_time(transactions).groupBy(window, "namedest").agg(*_volume())
+    inflows = _on_time(transactions).groupBy(window, "namedest").agg(*named(**_VOLUME))
     return _upsert_windows(_keyed(inflows, "window_start", ["namedest"]), output, checkpoint)
 
 
@@ -97,33 +91,23 @@ def latency_monitor(scores: DataFrame, output: str, checkpoint: str) -> DataStre
 
     Records may land in any order, so every hour keeps its sketch, which stays small.
     """
-    levels = list(LATENCY_LEVELS.values())
-    hours = scores.groupBy(F.window("scored_at", "1 hour")).agg(
-        F.count(latency_ms()).alias("n_timed"),
-        F.percentile_approx(latency_ms(), levels, _LATENCY_SKETCH_ACCURACY).alias("levels"),
-    )
-    named = hours.withColumns({name: F.col("levels")[i] for i, name in enumerate(LATENCY_LEVELS)})
-    return _upsert_windows(_keyed(named.drop("levels"), "hour_start"), output, checkpoint)
-
-
-def _is_on_time() -> Column:
-    return F.abs(elapsed("event_timestamp", "received_at", CLOCK_TOLERANCE)) <= 1
+    levels = literal(LATENCY_LEVELS.values())
+    sketch = f"percentile_approx({LATENCY_MS}, {levels}, {_LATENCY_SKETCH_ACCURACY})"
+    estimates = {name: f"{sketch}[{i}]" for i, name in enumerate(LATENCY_LEVELS)}
+    figures = named(n_timed=f"count({LATENCY_MS})", **estimates)
+    hours = scores.groupBy(F.window("scored_at", "1 hour")).agg(*figures)
+    return _upsert_windows(_keyed(hours, "hour_start"), output, checkpoint)
 
 
 def _on_time(transactions: DataFrame) -> DataFrame:
-    return transactions.where(_is_on_time()).withWatermark("event_timestamp", _EVENT_TIME_DELAY)
-
-
-def _volume() -> tuple[Column, Column]:
-    return F.count("*").alias("n_messages"), F.sum("amount").alias("total_amount")
+    return transactions.where(_IS_ON_TIME).withWatermark("event_timestamp", _EVENT_TIME_DELAY)
 
 
 def _keyed(windows: DataFrame, start: str, keys: Sequence[str] = ()) -> DataFrame:
     """Split an aggregate's rows into the ``key`` of a window and its ``figures``."""
-    return windows.select(
-        F.struct(F.col("window.start").alias(start), *keys).alias("key"),
-        F.struct(*windows.drop("window", *keys).columns).alias("figures"),
-    )
+    key = listed([f"window.start AS {start}", *keys])
+    figures = listed(windows.drop("window", *keys).columns)
+    return windows.selectExpr(f"struct({key}) AS key", f"struct({figures}) AS figures")
 
 
 def _window_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -131,9 +115,7 @@ def _window_table(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def _upsert(table: UpsertTable, changed: DataFrame, load_id: str) -> None:
-    # Spark also runs batches without input, only to move the watermark.
-    if not (table.stored.exists and changed.isEmpty()):
-        table.upsert(changed.withColumn("version_no", F.lit(len(table.stored.loads))), load_id)
+    table.upsert(changed.withColumn("version_no", F.lit(len(table.stored.loads))), load_id)
 
 
 def _upsert_windows(windows: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:

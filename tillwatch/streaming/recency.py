@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.clock import DAY, HOUR, SECOND, elapsed, shifted
-from tillwatch.functions.features import as_flag
+from tillwatch.functions.sql import as_flag, named, parsed
 from tillwatch.operators.joins import with_keys_in
 from tillwatch.operators.reshape import last_per_key, stack
 from tillwatch.operators.skew import find_hot_groups
@@ -47,11 +47,11 @@ def expiring_counter(
         counted = _count_runs(_with_remembered(batch, state, "namedest"), max_idle)
         state.upsert(table.rows_of(table.append(counted, load_id)), load_id)
 
-    arrivals = topics.scorable_transactions(topics.read_stream(spark, topic)).select(
+    arrivals = topics.scorable_transactions(topics.read_stream(spark, topic)).selectExpr(
         *ARRIVAL_ORDER,
         "namedest",
-        F.lit(None).cast("bigint").alias("dest_txn_count_so_far"),
-        F.lit(None).cast("timestamp").alias("run_started_at"),
+        "bigint(NULL) AS dest_txn_count_so_far",
+        "timestamp(NULL) AS run_started_at",
     )
     return for_each_load(arrivals, checkpoint, count)
 
@@ -59,25 +59,22 @@ def expiring_counter(
 def _count_runs(rows: DataFrame, max_idle: timedelta) -> DataFrame:
     """Fill in the new rows' counts from the nearest anchor: a remembered row or a run's start."""
     destinations = find_hot_groups(rows, ["namedest"], ["is_new", *ARRIVAL_ORDER])
-    placed = accumulate(
-        rows, destinations, sums={"place": F.lit(1)}, maxima={"previous": F.col("received_at")}
-    )
-    continues = F.col("is_new") & (F.col("received_at") <= shifted("previous", max_idle))
-    own_anchor = F.when(continues, None).otherwise(
-        F.struct(
-            "place",
-            F.coalesce("dest_txn_count_so_far", F.lit(0)).alias("count"),
-            F.coalesce("run_started_at", "received_at").alias("started_at"),
+    placed = accumulate(rows, destinations, sums={"place": "1"}, maxima={"previous": "received_at"})
+    own_anchor = f"""if(is_new AND received_at <= {shifted("previous", max_idle)}, NULL, struct(
+        place,
+        coalesce(dest_txn_count_so_far, 0) AS count,
+        coalesce(run_started_at, received_at) AS started_at))"""
+    return (
+        accumulate(placed, destinations, maxima={"last_anchor": own_anchor})
+        .where("is_new")
+        .withColumns(parsed(anchor=f"coalesce({own_anchor}, last_anchor)"))
+        .selectExpr(
+            *ARRIVAL_ORDER,
+            "namedest",
+            "anchor.count + place - anchor.place AS dest_txn_count_so_far",
+            "anchor.started_at AS run_started_at",
         )
     )
-    anchored = accumulate(placed, destinations, maxima={"last_anchor": own_anchor})
-    anchor = F.coalesce(own_anchor, "last_anchor")
-    return anchored.where("is_new").select(
-        *ARRIVAL_ORDER,
-        "namedest",
-        (anchor["count"] + F.col("place") - anchor["place"]).alias("dest_txn_count_so_far"),
-        anchor["started_at"].alias("run_started_at"),
-    )
 
 
 def velocity_tracker(
@@ -109,36 +106,27 @@ def _velocity(rows: DataFrame, lookback: timedelta) -> DataFrame:
     row leaves a marker where its lookback starts, and the running totals at the marker are
     subtracted from those at the row. Decimals keep that difference exact.
     """
-    is_message = F.col("is_message")
-    markers = rows.where("is_new").withColumn("received_at", shifted("received_at", -lookback))
-    events = stack(
-        [rows.withColumn("is_message", F.lit(True)), markers.withColumn("is_message", F.lit(False))]
-    )
+    marker = parsed(received_at=shifted("received_at", -lookback), is_message="false")
+    messages = rows.withColumns(parsed(is_message="true"))
+    events = messages.unionByName(rows.where("is_new").withColumns(marker))
     running = accumulate(
         events,
         find_hot_groups(events, ["nameorig"], ["received_at", "is_message", "msg_id"]),
         sums={
-            "count": as_flag(is_message),
-            "money": F.when(is_message, F.col("amount").try_cast("decimal(26,6)")),
+            "n": as_flag("is_message"),
+            "money": "if(is_message, try_cast(amount AS decimal(26, 6)), NULL)",
         },
-        maxima={"previous": F.when(is_message, F.col("received_at"))},
+        maxima={"previous": "if(is_message, received_at, NULL)"},
     )
-
-    def since_marker(name: str) -> Column:
-        return F.sum(F.when(is_message, F.col(name)).otherwise(-F.col(name)))
-
-    mean = F.try_divide(since_marker("money").cast("double"), since_marker("count"))
-    pause = F.max(F.when(is_message, elapsed("previous", "received_at", SECOND)))
-    return (
-        running.where("is_new")
-        .groupBy("msg_id", "nameorig", "amount")
-        .agg(
-            since_marker("count").alias("recent_count"),
-            mean.alias("recent_mean_amount"),
-            (F.col("amount") - mean).alias("amount_deviation"),
-            pause.alias("seconds_since_last"),
-        )
+    count, money = "sum(if(is_message, n, -n))", "sum(if(is_message, money, -money))"
+    mean = f"try_divide(double({money}), {count})"
+    features = named(
+        recent_count=count,
+        recent_mean_amount=mean,
+        amount_deviation=f"amount - {mean}",
+        seconds_since_last=f"max(if(is_message, {elapsed('previous', 'received_at', SECOND)}, NULL))",
     )
+    return running.where("is_new").groupBy("msg_id", "nameorig", "amount").agg(*features)
 
 
 def _with_remembered(batch: DataFrame, state: UpsertTable, key: str) -> DataFrame:
@@ -155,5 +143,5 @@ def _with_remembered(batch: DataFrame, state: UpsertTable, key: str) -> DataFram
 
 def _is_within(duration: timedelta, rows: DataFrame) -> Column:
     """Whether a row arrived at most ``duration`` before the last of ``rows``."""
-    cutoff = rows.agg(shifted(F.max("received_at"), -duration)).scalar()
+    cutoff = rows.selectExpr(shifted("max(received_at)", -duration)).scalar()
     return F.col("received_at") >= cutoff

@@ -22,9 +22,10 @@ def for_each_load(
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
-            # State is committed only if the batch is computed, even when its output exists.
-            batch.write.format("noop").mode("append").save()
-            handle(batch, f"{query_id}-{batch_id:010d}")
+            # Counting computes the whole batch, without which Spark would not commit its state.
+            # An empty batch matters only as the first, which creates the outputs.
+            if batch.count() > 0 or batch_id == 0:
+                handle(batch, f"{query_id}-{batch_id:010d}")
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run)

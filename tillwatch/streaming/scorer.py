@@ -1,7 +1,6 @@
 """The speed layer: every scorable message gets its features, a score and a flag on arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.models.scoring import with_stream_score
@@ -36,12 +35,12 @@ def scorer(
     """
     if not (staging or table or alerts):
         raise ValueError("the scorer needs a staging area, a table or an alerts topic")
-    model = load_model(spark, models, model_no)
+    probability = load_model(spark, models, model_no).probability()
     scores = Table(spark, table) if table else None
 
     def score(batch: DataFrame, load_id: str) -> None:
-        scored = with_stream_score(counted_transactions(batch), model, model_no)
-        with cached(scored.select(*ARRIVAL_ORDER, *columns_of(STAGED_FIELDS))) as records:
+        scored = with_stream_score(counted_transactions(batch), probability, model_no)
+        with cached(scored.selectExpr(*ARRIVAL_ORDER, *columns_of(STAGED_FIELDS))) as records:
             if staging:
                 write_scores(records, staging, load_id)
             if scores:
@@ -57,12 +56,10 @@ def scorer(
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The scored records on an alerts topic."""
     records = json_records.parse_well_formed(topics.read(spark, alerts), "payload", STAGED_FIELDS)
-    return records.select("msg_id", *columns_of(STAGED_FIELDS))
+    return records.selectExpr("msg_id", *columns_of(STAGED_FIELDS))
 
 
 def _alert_messages(records: DataFrame) -> DataFrame:
-    return records.where(F.col("is_flagged") == 1).select(
-        *ARRIVAL_ORDER,
-        F.col("namedest").alias("msg_key"),
-        json_records.encode(STAGED_FIELDS).alias("payload"),
-    )
+    flagged = records.where("is_flagged = 1")
+    encoded = flagged.withColumn("payload", json_records.encode(STAGED_FIELDS))
+    return encoded.selectExpr(*ARRIVAL_ORDER, "namedest AS msg_key", "payload")

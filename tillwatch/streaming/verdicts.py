@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.clock import shifted
@@ -45,15 +44,14 @@ def verdict_joiner(
     the partners of its own rows, so a message may be any time late.
     """
     seen_messages, seen_verdicts, matches = _join_tables(messages.sparkSession, output)
-    sent = F.col("event_timestamp")
+    is_timely = f"decided_at BETWEEN event_timestamp AND {shifted('event_timestamp', max_wait)}"
 
     def match(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = join_salted(left, right, ["transaction_id"])
-        return joined.where(F.col("decided_at").between(sent, shifted(sent, max_wait)))
+        return join_salted(left, right, ["transaction_id"]).where(is_timely)
 
     def join(batch: DataFrame, load_id: str) -> None:
-        new_messages = batch.where(F.col("msg_id").isNotNull()).select(*_MESSAGE_COLUMNS)
-        delivered = batch.where(F.col("msg_id").isNull()).select(*_VERDICT_COLUMNS).distinct()
+        new_messages = batch.where("msg_id IS NOT NULL").select(*_MESSAGE_COLUMNS)
+        delivered = batch.where("msg_id IS NULL").select(*_VERDICT_COLUMNS).distinct()
         if seen_verdicts.exists:
             delivered = without_keys_in(delivered, seen_verdicts.read(), "verdict_id")
         with cached(delivered) as new_verdicts:
@@ -69,7 +67,7 @@ def verdict_joiner(
 
     both = [
         topics.scorable_transactions(messages).select(*_MESSAGE_COLUMNS),
-        verdicts.where(F.col("transaction_id").isNotNull()).select(*_VERDICT_COLUMNS),
+        verdicts.where("transaction_id IS NOT NULL").select(*_VERDICT_COLUMNS),
     ]
     return for_each_load(stack(both), checkpoint, join)
 
