@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from tillwatch import settings
+from tests.helpers import AS_IF_LARGE
 from tillwatch.session import start_session
 
 
@@ -47,7 +47,7 @@ def configure(spark):
 def either_way(request, configure):
     """Run a test once as small data runs and once with its big groups treated as hot."""
     if request.param == "sliced groups":
-        configure({settings.MIN_SLICE_ROWS: 2})
+        configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

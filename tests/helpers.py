@@ -10,10 +10,18 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch import schemas
+from tillwatch import schemas, settings
 
 START = datetime(2024, 2, 1, tzinfo=UTC)
 
+# Settings under which a few hundred rows take the paths that are meant for billions.
+AS_IF_LARGE = {
+    settings.SMALL_INPUT_BYTES: 0,
+    settings.MIN_SLICE_ROWS: 1,
+    settings.REPLAY_BATCH_BYTES: 16_000,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples or dicts; columns that a dict leaves out are null."""

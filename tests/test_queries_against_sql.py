@@ -4,8 +4,7 @@ import importlib
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
-from tillwatch import settings
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql
 from tillwatch.queries import all_queries
 
 QUERIES = all_queries()
@@ -36,14 +35,7 @@ def test_on_sample_data(spark, sample_dir, name):
 
 @every_statement
 def test_on_awkward_data_with_hot_keys_sliced(spark, configure, awkward_dir, name):
-    configure(
-        {
-            settings.MIN_SLICE_ROWS: 4,
-            settings.REPLAY_BATCH_ROWS: 200,
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure({**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"})
     assert check(spark, name, awkward_dir) > 0
 
 

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 def reconcile(spark: SparkSession, speed_table: str, batch_table: str) -> DataFrame:
     """Every pair of a speed row and a batch row with the same key, marked by agreement."""
     speed, batch = read_table(spark, speed_table), read_table(spark, batch_table)
-    _log_matches(comparison.agreement(comparison.key_tallies(speed, batch)).first())
+    _log_matches(comparison.match_counts(comparison.key_tallies(speed, batch)).first())
     return matching.with_agreement(matching.pairs(speed, batch))
 
 

@@ -80,8 +80,8 @@ def soak(
     area = _unused(spark, workspace)
     topic, staging, alerts, speed_table = map(area.path, ("topic", "staging", "alerts", "speed"))
     rows = read_table(spark, ledger)
-    cuts = even_cuts(rows, ["row_id"], rows.count(), waves)
-    numbered = rows.withColumn("wave", cuts.range_of("row_id"))
+    cuts = even_cuts(rows, ["row_id"], waves)
+    numbered = cuts.with_range(rows, "wave", ["row_id"])
     numbered.write.partitionBy("wave").parquet(area.path("waves"))
     numbered = spark.read.schema(numbered.schema).parquet(area.path("waves"))
 

@@ -32,12 +32,13 @@ def save_model(spark: SparkSession, model: Forest, store: str) -> int:
     """Add a model, with its ordered features, under the next free number and return that."""
     folder = Folder(spark, store)
     model_no = 1
-    if folder.names("*"):
+    if folder.names("[!._]*"):
         model_no += MODELS.read_at(spark, store).agg(F.max("model_no")).first()[0] or 0
     nodes = (
         spark.createDataFrame(pa.Table.from_pylist([node._asdict() for node in model.nodes]))
         .withColumns({"model_no": F.lit(model_no), "features": F.lit(list(model.features))})
         .to(StructType.fromDDL(MODELS.schema))
     )
-    folder.commit_files(f"model-{model_no:06d}", nodes.coalesce(1).write.format("parquet"))
+    with folder.committing(f"model-{model_no:06d}") as pending:
+        nodes.coalesce(1).write.parquet(pending.location)
     return model_no

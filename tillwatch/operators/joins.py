@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.sizing import is_small
 from tillwatch.operators.skew import Groups, find_hot_groups
 from tillwatch.sources.scratch import materialize
 
-_LOWEST_HASH, _HIGHEST_HASH = str(-(2**63)), str(2**63 - 1)
-
 
 def lookup(
     rows: DataFrame,
@@ -29,7 +28,7 @@ def lookup(
     """
     keys = list(keys)
     groups = groups or find_hot_groups(rows, keys)
-    if not groups.any_hot:
+    if not groups.hot:
         return rows.join(table, keys, how)
     hot_entries = F.broadcast(materialize(table.where(groups.is_hot)))
     hot = rows.where(groups.is_hot).join(hot_entries, keys, how)
@@ -42,34 +41,37 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     Each side's hot keys are dealt over as many salts as their size calls for, and the other
     side's rows of such a key are copied to every one of its salts.
     """
-    sides = [side.selectExpr("*", "xxhash64(*) AS _hash") for side in (left, right)]
-    salts = []
-    for own, groups in enumerate([find_hot_groups(side, keys, ["_hash"]) for side in sides]):
-        if not groups.any_hot:
+    # Unlike a random salt, this is the same when a task is retried, yet it parts exact copies.
+    draw = "xxhash64(spark_partition_id(), *)"
+    sides, salts = [left, right], []
+    for own, groups in enumerate([find_hot_groups(side, keys) for side in sides]):
+        if not groups.hot:
             continue
-        first, dealt, last = (
-            F.coalesce(groups.slice_no(position), F.lit(0))
-            for position in (_LOWEST_HASH, "_hash", _HIGHEST_HASH)
-        )
         salt, other = f"_salt_{own}", 1 - own
-        sides[own] = sides[own].withColumn(salt, dealt)
-        sides[other] = sides[other].withColumn(salt, F.explode(F.sequence(first, last)))
+        every_salt = f"explode(sequence(0L, {groups.n_salts} - 1))"
+        sides[own] = sides[own].selectExpr("*", f"pmod({draw}, {groups.n_salts}) AS {salt}")
+        sides[other] = sides[other].selectExpr("*", f"{every_salt} AS {salt}")
         salts.append(salt)
-    left, right = (side.drop("_hash") for side in sides)
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    return sides[0].join(sides[1], [*keys, *salts]).drop(*salts)
 
 
 def with_keys_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose key occurs in a cached or written ``batch``.
 
-    Spark knows the size of such a batch. While it is small enough to broadcast, the table is
-    only scanned.
+    While the batch is small, the table is only scanned.
     """
-    return table.join(batch.select(key).distinct(), key, "left_semi")
+    wanted = batch.select(key).distinct()
+    if is_small(wanted):
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    return lookup(table, wanted, [key], "inner")
 
 
 def without_keys_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch``, which holds each key once, whose key is not in a large ``table``."""
-    # Catalyst moves the semi-join below the distinct whenever it can broadcast the batch.
-    known = table.select(key).distinct().join(batch.select(key), key, "left_semi")
-    return batch.join(known, key, "left_anti")
+    """The rows of ``batch``, which holds each key once, whose key is not in a large ``table``.
+
+    While the batch is small, the table's keys are only scanned.
+    """
+    known, candidates = table.select(key), batch.select(key)
+    if is_small(candidates) and not is_small(known):
+        known = known.join(F.broadcast(candidates), key, "left_semi")
+    return batch.join(known.distinct(), key, "left_anti")

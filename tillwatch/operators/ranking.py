@@ -33,6 +33,7 @@ def threshold_counts(rows: DataFrame, keys: Sequence[str], few_scores: bool = Fa
         groups,
         sums={"fn": "positives", "tn": "negatives"},
         totals={"all_positives": "positives", "all_negatives": "negatives"},
+        summed_from=rows,
     )
     return ranked.withColumns(parsed(tp="all_positives - fn", fp="all_negatives - tn"))
 

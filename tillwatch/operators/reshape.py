@@ -1,4 +1,4 @@
-"""Choosing one row per key, and stacking or lining up rows."""
+"""Choosing one row per key, and stacking, lining up or fanning out rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -59,6 +59,12 @@ def fan_out(name: str, cases: Mapping[object, Mapping[str, str]]) -> Column:
     return F.expr(f"inline(array({listed(f'struct({row})' for row in rows)}))")
 
 
+def with_settled_columns(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns through a generator, so Catalyst cannot copy them into later filters."""
+    record = listed(f"{value} AS {name}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({record})))")
+
+
 def all_combinations(spark: SparkSession, **values: Iterable) -> DataFrame:
     """The rows that a report must have even without data: every combination of the values."""
     rows = spark.range(1, numPartitions=1).drop("id")

@@ -6,21 +6,25 @@ built on it returns the same rows whatever the sample holds.
 """
 
 import json
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tillwatch import settings
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
-from tillwatch.functions.sql import listed, literal, named
+from tillwatch.functions.sql import as_flag, listed, literal, named, parsed
+from tillwatch.operators.reshape import with_settled_columns
+from tillwatch.operators.sizing import is_small
 
-SLICES_PER_TASK = 4
+SLICE = "_slice"
+
+SLICES_PER_TASK = 16
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -30,73 +34,93 @@ class Cuts:
     points: Sequence[str]
     point_type: DataType
 
-    def range_of(self, *values: str) -> Column:
-        """How many points lie at or below the values: a number that never falls as they rise."""
-        text = F.lit(f"[{listed(self.points)}]")
-        points = F.from_json(text, ArrayType(self.point_type), JSON_TIME_OPTIONS)
-        strides = [1 << bit for bit in reversed(range(max(len(self.points), 1).bit_length()))]
-        binary_search = f"""given -> aggregate({literal(strides)}, 0, (passed, stride) ->
-            if(get(given.col1, passed + stride - 1) <= given.col2, passed + stride, passed))"""
-        # The one-element array binds the value, so it is built once and not at every stride.
-        given = F.array(F.struct(points, F.expr(_point(values))))
-        return F.get(F.call_function("transform", given, F.expr(binary_search)), 0)
+    def with_range(
+        self, rows: DataFrame, name: str, values: Sequence[str], where: str = "true"
+    ) -> DataFrame:
+        """Add how many points lie at or below a row's ``values``; null unless ``where`` holds.
+
+        This is a binary search with one column per halving, so it compiles into the scan's stage.
+        """
+        depth = len(self.points).bit_length()
+        search = parsed(
+            _point=f"if({where}, {_point(values)}, NULL)", _node0="if(_point IS NULL, NULL, 0)"
+        )
+        for level in range(depth):
+            stride = 1 << (depth - level - 1)
+            pivots = F.lit(f"[{listed(self.points[stride - 1 :: 2 * stride])}]")
+            search[f"_pivots{level}"] = F.from_json(
+                pivots, ArrayType(self.point_type), JSON_TIME_OPTIONS
+            )
+            goes_right = as_flag(f"get(_pivots{level}, _node{level}) <= _point")
+            search[f"_node{level + 1}"] = F.expr(f"2 * _node{level} + {goes_right}")
+        found = with_settled_columns(rows.withColumns(search), **{name: f"_node{depth}"})
+        return found.drop(*search)
 
 
 @dataclass(frozen=True)
 class Groups:
     """How rows are grouped and ordered, and which groups are too big for one task.
 
-    ``Groups(keys, order)`` states that every group is known to be small;
-    ``find_hot_groups`` looks at the data.
+    ``Groups(keys, order)`` states that every group is known to be small; ``find_hot_groups``
+    looks at the data. ``hot`` gives the number of cuts in each hot group, by the hash of its key.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = ()
-    hot_hashes: Sequence[int] = ()
+    hot: Mapping[int, int] = field(default_factory=dict)
     cuts: Cuts | None = None
 
-    @property
-    def any_hot(self) -> bool:
-        return bool(self.hot_hashes)
-
     @property
     def is_hot(self) -> str:
         """The condition that a row is in a hot group."""
-        return f"({_key_hash(self.keys)} IN ({listed(map(literal, self.hot_hashes))}))"
+        return self._is_among(self.hot)
 
-    def slice_no(self, *order: str) -> Column:
-        """A row's slice of its hot group, rising with the order; null in other groups.
-
-        Rows that tie in the order share a slice. Pass ``order`` values to ask about another
-        position in the row's group.
+    @property
+    def n_salts(self) -> str:
+        """Over how many tasks to deal a row's group if its order does not matter."""
+        by_size = defaultdict(list)
+        for key_hash, n_cuts in self.hot.items():
+            by_size[1 << (n_cuts.bit_length() - 1)].append(key_hash)
+        cases = (f"WHEN {self._is_among(hashes)} THEN {n}" for n, hashes in by_size.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, which rises with the order in hot groups and is null in the others.
+
+        Rows that tie in the order share a slice.
         """
-        position = self.cuts.range_of(_key_hash(self.keys), *(order or self.order))
-        return F.when(F.expr(self.is_hot), position)
+        return self.cuts.with_range(rows, SLICE, [_key_hash(self.keys), *self.order], self.is_hot)
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"({_key_hash(self.keys)} IN ({listed(map(literal, hashes))}))"
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Groups:
     """Sample ``rows`` for hot groups. All of them together get at most ``MAX_SLICES`` cuts.
 
-    This runs a job, so materialize ``rows`` first if they are costly to compute.
+    Unless ``rows`` are small this runs a job, so materialize them first if they are costly.
     """
-    spark = rows.sparkSession
-    slices = min(SLICES_PER_TASK * settings.parallelism(spark), MAX_SLICES)
-    slice_rows = settings.min_slice_rows(spark)
+    if is_small(rows):
+        return Groups(keys, order)
+    tasks = settings.parallelism(rows.sparkSession)
+    slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
+    slice_rows = settings.min_slice_rows(rows.sparkSession)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = _sorted_sample(
-        rows, [_key_hash(keys), *order], per_slice / slice_rows, per_slice * slices
-    )
+    values = [_key_hash(keys), *order]
+    sample = _sorted_sample(rows, values, per_slice / slice_rows, per_slice * slices)
+
     cuts = [(json.loads(point)["c0"], point) for point in sample.points[per_slice::per_slice]]
-    hot = {key for key, n_cuts in Counter(key for key, _ in cuts).items() if n_cuts > 1}
+    half_a_task = max(2, slices // tasks // 2)
+    hot = {key: n for key, n in Counter(key for key, _ in cuts).items() if n >= half_a_task}
     points = [point for key, point in cuts if key in hot]
-    return Groups(keys, order, sorted(hot), Cuts(points, sample.point_type))
+    return Groups(keys, order, hot, Cuts(points, sample.point_type))
 
 
-def even_cuts(rows: DataFrame, order: Sequence[str], n_rows: int, ranges: int) -> Cuts:
-    """Cuts that divide ``n_rows`` rows into at most ``ranges`` ranges of similar size."""
+def even_cuts(rows: DataFrame, order: Sequence[str], ranges: int) -> Cuts:
+    """Cuts that divide the rows into at most ``ranges`` ranges of similar size."""
     ranges = min(ranges, MAX_SLICES)
-    size = SAMPLES_PER_SLICE * max(ranges, 16)
-    sample = _sorted_sample(rows, order, size / max(n_rows, size), size)
+    size = SAMPLES_PER_SLICE * max(ranges, 1024)
+    sample = _sorted_sample(rows, order, size / max(rows.count(), size), size)
     places = {len(sample.points) * i // ranges for i in range(ranges)} - {0}
     return Cuts([sample.points[place] for place in sorted(places)], sample.point_type)
 

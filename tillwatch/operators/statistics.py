@@ -1,22 +1,30 @@
 """Exact quantiles, descriptive statistics and histograms for groups of any size.
 
-Spark's own exact ``percentile`` keeps all distinct values of a group in one task's memory. Here
-the values are counted and ranked instead, and of a hot group only those slices are sorted that
-hold a wanted rank.
+Spark's own exact ``percentile`` keeps all distinct values of a group in one task's memory, so it
+serves only small inputs. Large ones are never sorted or shuffled. A first scan sums each group up
+in *runs*: ``n`` values that are neighbours in sorted order, from ``low`` to ``high``, with their
+``mean`` and their sum of ``squares`` around it. Each further scan divides only the runs that hold
+a wanted rank, until those are single values. Billions of rows take three scans.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import settings
 from tillwatch.functions.sql import literal, named, parsed
-from tillwatch.operators.skew import Groups, find_hot_groups
-from tillwatch.operators.windows import SLICE, accumulate, slice_id
+from tillwatch.operators.sizing import is_small
+from tillwatch.operators.skew import Groups
+from tillwatch.operators.windows import accumulate
 from tillwatch.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# The first scan's runs are bands of 1.6 percent: a few thousand cover any sum of money.
+_BAND = "bigint(signum(value) * ceil(log1p(abs(value)) * 64))"
+_MAX_BROADCAST_RUNS = 100_000
+
 
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
@@ -26,21 +34,17 @@ def quantiles(
 
 
 def describe(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    levels: Mapping[str, float] = QUARTILES,
-    few_values: bool = False,
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per group: count, mean, sample deviation, minimum, exact quantiles and maximum.
 
-    Null values are ignored. Without keys the result is always one row. ``few_values`` promises
-    that no group has many distinct values, which saves looking for hot groups.
+    Null values are ignored. Without keys the result is always one row. Large ``rows`` are read
+    several times, so materialize them first if they are costly.
     """
-    values = rows.selectExpr(*keys, f"double({value}) AS low").where("low IS NOT NULL")
-    groups = Groups(keys, ["low"]) if few_values else find_hot_groups(values, keys, ["low"])
-    runs = _runs_near_ranks(values, groups, levels) if groups.any_hot else _runs(values, keys)
-    ranked = accumulate(runs, groups, sums={"below": "n"}, totals={"total": "n", "sum": "n * mean"})
+    values = rows.selectExpr(*keys, f"double({value}) AS value").where("value IS NOT NULL")
+    if is_small(values):
+        figures = named(n_values="count(*)", **description_of("value", levels))
+        return values.groupBy(*keys).agg(*figures)
 
     is_constant = "min(low) = max(high)"
     squares = f"if({is_constant}, 0, sum(squares + n * pow(mean - sum / total, 2)))"
@@ -52,41 +56,75 @@ def describe(
         **{name: _quantile(level) for name, level in levels.items()},
         max_value="max(high)",
     )
-    return ranked.groupBy(*keys).agg(*figures)
-
-
-def _runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One run per distinct value.
-
-    A run stands for ``n`` values that are neighbours in sorted order, from ``low`` to ``high``,
-    with their ``mean`` and their sum of ``squares`` of deviations from it.
-    """
-    counted = values.groupBy(*keys, "low").agg(*named(n="count(*)"))
-    return counted.withColumns(parsed(high="low", mean="low", squares="0D"))
+    return _runs_exact_at(values, keys, levels.values()).groupBy(*keys).agg(*figures)
+
+
+def description_of(value: str, levels: Mapping[str, float] = QUARTILES) -> dict[str, str]:
+    """The figures of ``describe`` as plain aggregates, for groups with few distinct values."""
+    exact = f"percentile({value}, {literal(levels.values())})"
+    return {
+        "mean_value": f"avg({value})",
+        "std_value": f"stddev_samp({value})",
+        "min_value": f"double(min({value}))",
+        **{name: f"{exact}[{i}]" for i, name in enumerate(levels)},
+        "max_value": f"double(max({value}))",
+    }
+
+
+def _runs_exact_at(values: DataFrame, keys: Sequence[str], levels: Iterable[float]) -> DataFrame:
+    """Ranked runs that cover all values, of which those beside a quantile are single values."""
+    parts = 20 * settings.min_slice_rows(values.sparkSession)
+    holds_a_rank = " OR ".join(
+        f"(ceil({position}) >= below AND floor({position}) < below + n)"
+        for position in map(_position, levels)
+    )
+    is_open = f"(low < high AND ({holds_a_rank}))"
+
+    values = values.withColumns(parsed(band=_BAND))
+    runs = _ranked(_summed_up(values, [*keys, "band"]), keys)
+    while True:
+        runs = materialize(runs)
+        open_runs = runs.where(is_open)
+        n_open, longest = open_runs.selectExpr("count(*)", "max(n)").first()
+        if n_open == 0:
+            return runs
+        if n_open <= _MAX_BROADCAST_RUNS:
+            open_runs = F.broadcast(open_runs)
+        finer = _divided(open_runs, values, [*keys, "band"], parts)
+        runs = _ranked(runs.where(f"NOT {is_open}").select(*finer.columns).union(finer), keys)
+        if longest <= parts:
+            return runs
+
+
+def _divided(runs: DataFrame, values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
+    """A short run's distinct values, and a long run's ``parts`` of equal width."""
+    same_band = " AND ".join(f"item.{key} <=> run.{key}" for key in keys)
+    inside = values.alias("item").join(
+        runs.alias("run"), F.expr(f"{same_band} AND value BETWEEN low AND high")
+    )
+    placed = inside.selectExpr(
+        "item.*",
+        "low AS parent",
+        f"if(n <= {parts}, value, floor((value - low) / (high - low) * {parts})) AS part",
+    )
+    return _summed_up(placed, [*keys, "parent", "part"]).drop("parent", "part")
 
 
-def _runs_near_ranks(values: DataFrame, groups: Groups, levels: Mapping[str, float]) -> DataFrame:
-    """Like ``_runs``, but a slice without a wanted rank is a single run and is not shuffled."""
-    sliced = values.withColumn(SLICE, groups.slice_no())
-    as_run = named(
+def _summed_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    run = named(
         n="count(*)",
-        high="max(low)",
-        mean="avg(low)",
-        squares="var_pop(low) * count(*)",
-        low="min(low)",
-    )
-    slices = sliced.where(groups.is_hot).groupBy(*groups.keys, SLICE).agg(*as_run)
-    ranked = accumulate(
-        slices, Groups(groups.keys, [SLICE]), sums={"below": "n"}, totals={"total": "n"}
+        low="min(value)",
+        high="max(value)",
+        mean="avg(value)",
+        squares="var_pop(value) * count(*)",
     )
-    is_settled = " AND ".join(
-        f"(ceil({position}) < below OR floor({position}) >= below + n)"
-        for position in map(_position, levels.values())
-    )
-    settled = materialize(ranked.where(is_settled).drop("below", "total"))
-    settled_ids = F.broadcast(settled.select(*named(_id=slice_id(groups))))
-    open_values = sliced.join(settled_ids, F.expr(f"{slice_id(groups)} = _id"), "left_anti")
-    return materialize(_runs(open_values, groups.keys).unionByName(settled.drop(SLICE)))
+    return values.groupBy(*keys).agg(*run)
+
+
+def _ranked(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many of its group's values lie ``below`` a run, and their ``total`` and ``sum``."""
+    totals = {"total": "n", "sum": "n * mean"}
+    return accumulate(runs, Groups(keys, ["low"]), sums={"below": "n"}, totals=totals)
 
 
 def _position(level: float) -> str:

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import listed, named, parsed
-from tillwatch.operators.skew import Groups, find_hot_groups
+from tillwatch.operators.skew import SLICE, Groups, find_hot_groups
 from tillwatch.sources.scratch import materialize
 
 # Names of new columns, and the SQL expressions they are computed from.
 Measures = Mapping[str, str]
 
-SLICE = "_slice"
-
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -35,6 +33,7 @@ def accumulate(
     sums: Measures | None = None,
     maxima: Measures | None = None,
     totals: Measures | None = None,
+    summed_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running figures to the rows of ordered groups.
 
@@ -42,7 +41,8 @@ def accumulate(
     current one; ``totals`` sum the whole group.
 
     The slices of a hot group are windowed separately. Each then adds what the slices before it
-    carry over, which is one pre-aggregated row per slice and so safe to broadcast.
+    carry over, which is one pre-aggregated row per slice and so safe to broadcast. If ``rows``
+    are themselves sums, naming what they were ``summed_from`` saves computing them twice.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     inputs = {**sums, **maxima, **totals}
@@ -55,15 +55,16 @@ def accumulate(
             **{name: f"sum({values[name]}) {whole}" for name in totals},
         }
 
-    if not groups.any_hot:
+    if not groups.hot:
         return rows.withColumns(parsed(**running(inputs, groups.keys, groups.order)))
 
-    sliced = rows.withColumn(SLICE, groups.slice_no())
+    hot_rows = (rows if summed_from is None else summed_from).where(groups.is_hot)
     carried = {name: f"_carried_{name}" for name in inputs}
     per_slice = {carried[n]: f"{'max' if n in maxima else 'sum'}({inputs[n]})" for n in inputs}
     across_slices = running(carried, ["_id.key"], ["_id.slice"])
     carry = (
-        sliced.groupBy(*named(_id=slice_id(groups)))
+        groups.with_slice(hot_rows)
+        .groupBy(*named(_id=_slice_id(groups)))
         .agg(*named(**per_slice))
         .withColumns(parsed(**{carried[name]: across_slices[name] for name in inputs}))
     )
@@ -73,14 +74,15 @@ def accumulate(
         **{name: f"coalesce({carried[name]}, {name})" for name in totals},
     }
     return (
-        sliced.withColumns(parsed(**running(inputs, [*groups.keys, SLICE], groups.order)))
-        .join(F.broadcast(carry), F.expr(f"{slice_id(groups)} = _id"), "left")
+        groups.with_slice(rows)
+        .withColumns(parsed(**running(inputs, [*groups.keys, SLICE], groups.order)))
+        .join(F.broadcast(carry), F.expr(f"{_slice_id(groups)} = _id"), "left")
         .withColumns(parsed(**combined))
         .drop(SLICE, "_id", *carried.values())
     )
 
 
-def slice_id(groups: Groups) -> str:
+def _slice_id(groups: Groups) -> str:
     """Identifies the slice of a row that has the ``SLICE`` column; null outside hot groups."""
     key = f"struct({listed(groups.keys)})" if groups.keys else "0"
     return f"if({SLICE} IS NULL, NULL, struct({key} AS key, {SLICE} AS slice))"
@@ -96,7 +98,7 @@ def count_earlier_rows(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, where any number of rows may be exact copies."""
     groups = find_hot_groups(rows, keys, order)
-    if groups.any_hot:
+    if groups.hot:
         # Copies would all fall into one slice; a written serial number tells them apart.
         rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
         groups = find_hot_groups(rows, keys, [*order, "_serial"])
@@ -112,7 +114,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Measures) ->
     sums = {name: f"sum({value})" for name, value in totals.items()}
     windowed = parsed(**{name: f"{total} {over(keys)}" for name, total in sums.items()})
     groups = find_hot_groups(rows, keys)
-    if not groups.any_hot:
+    if not groups.hot:
         return rows.withColumns(windowed)
 
     hot = rows.where(groups.is_hot).withColumn("_key", F.struct(*keys))
@@ -137,7 +139,7 @@ def sum_earlier_steps(
         return frame.withColumns(parsed(**running))
 
     groups = find_hot_groups(rows, [key])
-    if not groups.any_hot:
+    if not groups.hot:
         return windowed(rows, sums)
 
     hot, others = rows.where(groups.is_hot), rows.where(f"NOT {groups.is_hot}")
@@ -161,10 +163,10 @@ def over_preceding_rows(
         return padded.withColumns(parsed(**{n: f"{aggregates[n]} {window}" for n in aggregates}))
 
     groups = find_hot_groups(rows, keys, order)
-    if not groups.any_hot:
+    if not groups.hot:
         return windowed(rows, *keys)
 
-    sliced = rows.withColumn(SLICE, groups.slice_no())
+    sliced = groups.with_slice(rows)
     backwards = over([*keys, SLICE], [f"{column} DESC" for column in order])
     tails = (
         sliced.where(groups.is_hot)

@@ -47,19 +47,10 @@ def key_tallies(speed: DataFrame, batch: DataFrame) -> DataFrame:
     return _both_layers(speed, batch).groupBy("txn_key").agg(*_totals(**_TALLIES))
 
 
-def agreement(tallies: DataFrame) -> DataFrame:
-    """One row: table sizes, pairs, how often the flags agree, and the frauds each layer missed."""
-    agreeing = f"sum({_SPEED[0]} * {_BATCH[0]} + {_SPEED[1]} * {_BATCH[1]})"
-    return tallies.agg(
-        *_totals(
-            speed_rows="speed_rows",
-            batch_rows="batch_rows",
-            matched_rows="speed_rows * batch_rows",
-            fraud_rows="speed_rows * frauds",
-        ),
-        *named(agreement_rate=f"try_divide({agreeing}, sum(speed_rows * batch_rows))"),
-        *_totals(speed_missed=f"{_SPEED[0]} * frauds", batch_missed=f"speed_rows * {_FRAUDS[0]}"),
-    )
+def match_counts(tallies: DataFrame) -> DataFrame:
+    """One row: the sizes of both tables and the number of pairs."""
+    sizes = {name: name for name in ("speed_rows", "batch_rows")}
+    return tallies.agg(*_totals(**sizes, matched_rows="speed_rows * batch_rows"))
 
 
 def coverage(tallies: DataFrame) -> DataFrame:
@@ -151,14 +142,40 @@ def daily_confusion(speed: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def weighted_scores(speed: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every matched row's ``layer`` and ``score`` with its pairs: all, fraud and legitimate."""
-    partners = {"n_pairs": "batch_rows", "positives": "frauds", "negatives": "legits"}
+    """Every row's ``layer``, ``score`` and flag, with the number of pairs that it is in.
+
+    Of those ``n_pairs``, the ``positives`` are fraud, the ``negatives`` are legitimate, and
+    ``batch_alerts`` were flagged by the batch layer.
+    """
+    partners = {
+        "n_pairs": "batch_rows",
+        "positives": "frauds",
+        "negatives": "legits",
+        "batch_alerts": "batch_flags",
+    }
     weights = {
         name: f"if(layer = 'speed', {tally}, speed_rows * {_TALLIES[tally]})"
         for name, tally in partners.items()
     }
     rows = _with_tallies(speed, batch, "speed_rows", *partners.values())
-    return materialize(rows.select("layer", "score", *named(**weights)).where("n_pairs > 0"))
+    return materialize(rows.select("layer", "score", "flagged", *named(**weights)))
+
+
+def agreement(weighted: DataFrame) -> DataFrame:
+    """One row: table sizes, pairs, how often the flags agree, and the frauds each layer missed."""
+
+    def total(layer: str, value: str) -> str:
+        return f"coalesce(sum({value}) FILTER (WHERE layer = '{layer}'), 0)"
+
+    agreeing = total("speed", "if(flagged = 1, batch_alerts, n_pairs - batch_alerts)")
+    figures = named(
+        **{f"{layer}_rows": total(layer, "1") for layer in LAYERS},
+        matched_rows=total("speed", "n_pairs"),
+        fraud_rows=total("speed", "positives"),
+        agreement_rate=f"try_divide({agreeing}, {total('speed', 'n_pairs')})",
+        **{f"{layer}_missed": total(layer, "positives * (1 - flagged)") for layer in LAYERS},
+    )
+    return weighted.agg(*figures)
 
 
 def layer_quality(weighted: DataFrame) -> DataFrame:
@@ -173,9 +190,8 @@ def layer_quality(weighted: DataFrame) -> DataFrame:
 
 def summary(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """One row: ``agreement`` beside ``layer_quality``."""
-    return side_by_side(
-        agreement(key_tallies(speed, batch)), layer_quality(weighted_scores(speed, batch))
-    )
+    weighted = weighted_scores(speed, batch)
+    return side_by_side(agreement(weighted), layer_quality(weighted))
 
 
 def precision_recall_curves(weighted: DataFrame) -> DataFrame:
@@ -188,9 +204,10 @@ def score_histograms(weighted: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Per layer: pairs in equal bins from its least to its greatest score."""
     margin = "if(min(score) = max(score), 0.5D, 0D)"
     edges = named(low=f"min(score) - {margin}", high=f"max(score) + {margin}")
-    two_ranges = weighted.groupBy("layer").agg(*edges)
+    matched = weighted.where("n_pairs > 0")
+    two_ranges = matched.groupBy("layer").agg(*edges)
     histograms = bin_counts(
-        weighted.join(F.broadcast(two_ranges), "layer"),
+        matched.join(F.broadcast(two_ranges), "layer"),
         two_ranges.columns,
         position=f"(score - low) / (high - low) * {bins}",
         bins=bins,

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.clock import DAY_NO, LATENCY_MS
-from tillwatch.functions.sql import literal, named, parsed
+from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import ranking_quality
 from tillwatch.operators.reshape import all_combinations, first_per_key, side_by_side, stack
 from tillwatch.operators.statistics import bin_counts, quantiles
 from tillwatch.plans import comparison
 from tillwatch.plans.comparison import LAYERS, SCORE_BINS
-from tillwatch.schemas import MESSAGE_FIELDS
+from tillwatch.schemas import MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
 from tillwatch.sources.scratch import materialize
 
@@ -22,13 +22,22 @@ _LEAST_SHARE = 0.000001
 
 def message_schema_report(messages: DataFrame) -> DataFrame:
     """Per payload field: how many messages have it right, and how the others get it wrong."""
-    diagnosed = json_records.diagnose(messages.select("payload"), "payload", MESSAGE_FIELDS)
-    statuses = diagnosed.selectExpr("posexplode(statuses) AS (field_no, status)")
+    # The flawless messages, which are nearly all, fold into one row and need no diagnosis.
+    flawless = all_present(*columns_of(MESSAGE_FIELDS)) + " AND well_formed"
+    doubtful = (
+        json_records.parse(messages.select("payload"), "payload", MESSAGE_FIELDS)
+        .groupBy(*named(flawless=flawless, text=f"if({flawless}, NULL, payload)"))
+        .agg(*named(n="count(*)"))
+    )
+    all_ok = literal(["ok"] * len(MESSAGE_FIELDS))
+    statuses = json_records.diagnose(doubtful, "text", MESSAGE_FIELDS).selectExpr(
+        "n", f"posexplode(if(flawless, {all_ok}, statuses)) AS (field_no, status)"
+    )
     every_field = all_combinations(messages.sparkSession, field_no=range(len(MESSAGE_FIELDS)))
     figures = named(
         field_name=f"{literal([field.name for field in MESSAGE_FIELDS])}[field_no]",
         is_required=f"{literal([field.required for field in MESSAGE_FIELDS])}[field_no]",
-        **{f"n_{name}": f"count_if(status = '{name}')" for name in json_records.FIELD_STATUSES},
+        **{f"n_{s}": f"sum(if(status = '{s}', n, 0))" for s in json_records.FIELD_STATUSES},
     )
     return stack([statuses, every_field]).groupBy("field_no").agg(*figures).drop("field_no")
 

@@ -9,7 +9,7 @@ from tillwatch.functions.clock import DAY_NO
 from tillwatch.functions.features import IS_SCORED_TYPE
 from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.operators.reshape import fan_out, melt
-from tillwatch.operators.statistics import QUARTILES, describe, quantiles
+from tillwatch.operators.statistics import QUARTILES, describe, description_of, quantiles
 from tillwatch.operators.windows import count_earlier_rows
 from tillwatch.sources.scratch import materialize
 
@@ -53,8 +53,9 @@ def step_volume_summary(rows: DataFrame, slump_step: int = SLUMP_STEP) -> DataFr
     periods = f"explode(array('all', if(step <= {slump_step}, 'early', 'late')))"
     steps = fraud_rate_by(rows, "step").withColumns(parsed(volume="total_count", period=periods))
     values = melt(steps, ["period"], ["volume", "fraud_count", "fraud_rate"], "measure_name")
-    described = describe(values, ["period", "measure_name"], "value", few_values=True)
-    return described.withColumnRenamed("n_values", "n_steps")
+    # A group has one value per hour of history.
+    figures = named(n_steps="count(*)", **description_of("value"))
+    return values.groupBy("period", "measure_name").agg(*figures)
 
 
 def describe_by_label(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -86,16 +87,15 @@ def transactions_per_account(ledger: DataFrame) -> DataFrame:
 
 def account_activity(ledger: DataFrame) -> DataFrame:
     """Per side: how often accounts repeat, which decides if velocity features can work."""
-    accounts = transactions_per_account(ledger)
-    repeats = named(
+    figures = named(
         n_accounts="count(*)",
         n_single="count_if(n_rows = 1)",
         n_5_plus="count_if(n_rows >= 5)",
         n_10_plus="count_if(n_rows >= 10)",
+        # Counts that add up to n take fewer than sqrt(2n) distinct values.
+        **description_of("n_rows"),
     )
-    # Counts that add up to n take fewer than sqrt(2n) distinct values.
-    spread = describe(accounts, ["side"], "n_rows", few_values=True)
-    return accounts.groupBy("side").agg(*repeats).join(spread.drop("n_values"), "side")
+    return transactions_per_account(ledger).groupBy("side").agg(*figures)
 
 
 def type_filter_effect(ledger: DataFrame) -> DataFrame:

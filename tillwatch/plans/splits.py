@@ -63,7 +63,9 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """
     first, last = map(literal, rows.agg(F.min("step"), F.max("step")).first())
     period = f"(double({last}) - {first}) / {n_folds + 1}"
-    bounds = named(train_end=f"{first} + fold * {period}", test_end=f"{first} + (fold + 1) * {period}")
+    bounds = parsed(
+        train_end=f"{first} + fold * {period}", test_end=f"{first} + (fold + 1) * {period}"
+    )
     split = fold_split("train_end", "test_end")
 
     def total(side: str, value: str) -> str:
@@ -82,7 +84,7 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     )
     per_step = rows.groupBy("step").agg(*named(n="count(*)", frauds="sum(isfraud)"))
     per_fold = per_step.selectExpr("*", f"explode(sequence(1, {n_folds})) AS fold")
-    return per_fold.groupBy("fold", *bounds).agg(*figures)
+    return per_fold.withColumns(bounds).groupBy("fold", *bounds).agg(*figures)
 
 
 def fold_split(train_end: str, test_end: str) -> Split:

@@ -18,10 +18,11 @@ from tillwatch.sources.datasets import (
     STAGED_LINES,
     VERDICTS,
 )
-from tillwatch.sources.scratch import scratch_location
+from tillwatch.sources.scratch import scratch_location, scratch_locations
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.playback import Playback
+from tillwatch.streaming.runner import drain
 from tillwatch.streaming.verdicts import label_keeper, label_table
 
 
@@ -81,10 +82,10 @@ def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_land_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new speed table, filled by landing the staged folders as a stream."""
-    run = Playback(spark)
-    job = lander(spark, run.source, run.output, run.checkpoint)
-    run.play(STAGED_LINES.read(spark, data_dir), ["folder"], job)
-    return Table(spark, run.output).read()
+    staging = Playback(spark, STAGED_LINES, STAGED_LINES.location(data_dir), ["folder"])
+    table, checkpoint = scratch_locations(spark, "speed", "checkpoint")
+    staging.play(lander(spark, staging.source, table, checkpoint))
+    return Table(spark, table).read()
 
 
 def dedupe_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +98,9 @@ def dedupe_speed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current labels, kept by upserting the stream of verdicts."""
-    run = Playback(spark)
-    job = label_keeper(VERDICTS.stream_at(spark, run.source), run.output, run.checkpoint)
-    run.play(VERDICTS.read(spark, data_dir), ["verdict_id"], job)
-    current = label_table(spark, run.output).read()
+    labels, checkpoint = scratch_locations(spark, "labels", "checkpoint")
+    drain(label_keeper(VERDICTS.stream(spark, data_dir), labels, checkpoint))
+    current = label_table(spark, labels).read()
     return current.select("transaction_id", "verdict_id", "isfraud", "decided_at")
 
 
@@ -111,7 +111,7 @@ def upsert_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
-    table, quarantine = scratch_location(spark, "history"), scratch_location(spark, "quarantine")
+    table, quarantine = scratch_locations(spark, "history", "quarantine")
     ingest_files(spark, CSV_LINES.location(data_dir), table, quarantine)
     return Table(spark, table), Table(spark, quarantine)
 

@@ -14,7 +14,7 @@ from tillwatch.operators.reshape import fan_out
 from tillwatch.plans import splits
 from tillwatch.plans.features import batch_features, model_rows, study_features, study_rows
 from tillwatch.sources.datasets import IN_SERVICE, LEDGER, MESSAGES, MODELS, SUCCESSOR, VERDICTS
-from tillwatch.sources.scratch import materialize, scratch_location
+from tillwatch.sources.scratch import materialize, scratch_location, scratch_locations
 
 
 def time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout scores that the nightly retraining publishes."""
-    models, warehouse = scratch_location(spark, "models"), scratch_location(spark, "warehouse")
+    models, warehouse = scratch_locations(spark, "models", "warehouse")
     return batch_layer.retrain(spark, LEDGER.location(data_dir), models, warehouse).scores
 
 

@@ -1,12 +1,13 @@
 """The streaming jobs, run over the archived topic. Each query returns what its job wrote."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.jobs.destination_counts import ledger_counts
 from tillwatch.jobs.rehearsal import soak
-from tillwatch.operators.reshape import stack
 from tillwatch.plans import monitoring
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources import topic as topics
@@ -19,11 +20,12 @@ from tillwatch.sources.datasets import (
     SUCCESSOR,
     VERDICTS,
 )
-from tillwatch.sources.scratch import scratch_location
+from tillwatch.sources.scratch import scratch_location, scratch_locations
 from tillwatch.sources.staging import read_scores
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
 from tillwatch.streaming.playback import Playback
+from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
 
 MODEL_CHANGEOVER = "2024-02-04T00:00:00Z"
@@ -31,20 +33,20 @@ MODEL_CHANGEOVER = "2024-02-04T00:00:00Z"
 
 def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed layer's scores for the whole topic, read back from its staging files."""
-    run, models = Playback(spark), MODELS.location(data_dir)
-    job = scorer(spark, run.source, models, IN_SERVICE, run.checkpoint, staging=run.output)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return read_scores(spark, run.output).drop("scored_at", "model_version")
+    models, staging = MODELS.location(data_dir), scratch_location(spark, "staging")
+    _play_topic(spark, data_dir, scorer, models=models, model_no=IN_SERVICE, staging=staging)
+    return read_scores(spark, staging).drop("scored_at", "model_version")
 
 
 def restart_scorer_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a scorer that is stopped at the changeover and resumed with the successor."""
-    run, models = Playback(spark), MODELS.location(data_dir)
+    messages, models = MESSAGES.read(spark, data_dir), MODELS.location(data_dir)
+    topic, staging, checkpoint = scratch_locations(spark, "topic", "staging", "checkpoint")
     is_early = f"received_at < TIMESTAMP '{MODEL_CHANGEOVER}'"
     for model_no, in_turn in ((IN_SERVICE, is_early), (SUCCESSOR, f"NOT {is_early}")):
-        job = scorer(spark, run.source, models, model_no, run.checkpoint, staging=run.output)
-        run.play(MESSAGES.read(spark, data_dir).where(in_turn), ARRIVAL_ORDER, job, min_batches=1)
-    return read_scores(spark, run.output).selectExpr(
+        topics.publish(messages.where(in_turn), topic, f"for-model-{model_no}")
+        drain(scorer(spark, topic, models, model_no, checkpoint, staging=staging))
+    return read_scores(spark, staging).selectExpr(
         "msg_id",
         "transaction_id",
         "namedest",
@@ -57,46 +59,41 @@ def restart_scorer_with_new_model(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts topic of a scorer that also writes every score to a table."""
-    run, models = Playback(spark), MODELS.location(data_dir)
-    outputs = {"table": run.path("scores"), "alerts": run.output}
-    job = scorer(spark, run.source, models, IN_SERVICE, run.checkpoint, **outputs)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    transaction = ["transaction_id", "step", "nameorig", "namedest", "amount"]
-    alerts = read_alerts(spark, run.output)
-    return alerts.select("msg_id", *transaction, "dest_txn_count_so_far", "fraud_probability")
+    table, alerts = scratch_locations(spark, "scores", "alerts")
+    model = {"models": MODELS.location(data_dir), "model_no": IN_SERVICE}
+    _play_topic(spark, data_dir, scorer, **model, table=table, alerts=alerts)
+    transaction = ["msg_id", "transaction_id", "step", "nameorig", "namedest", "amount"]
+    score = ["dest_txn_count_so_far", "fraud_probability"]
+    return read_alerts(spark, alerts).select(*transaction, *score)
 
 
 def stream_counts_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's destination counts when they start from the ledger's instead of from zero."""
-    run, history = Playback(spark), ledger_counts(LEDGER.read(spark, data_dir))
-    job = counts.destination_counter(spark, run.source, run.output, run.checkpoint, history)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
+    history, output = ledger_counts(LEDGER.read(spark, data_dir)), scratch_location(spark, "counts")
+    _play_topic(spark, data_dir, counts.destination_counter, output=output, history=history)
     figures = ["history_count", "stream_count", "dest_txn_count_so_far"]
-    return Table(spark, run.output).read().select("msg_id", "transaction_id", "namedest", *figures)
+    return Table(spark, output).read().select("msg_id", "transaction_id", "namedest", *figures)
 
 
 def stream_batch_count_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stream's destination count is from a batch recount of the same messages."""
-    run = Playback(spark)
-    job = counts.destination_counter(spark, run.source, run.output, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return counts.count_parity(Table(spark, run.output).read())
+    output = scratch_location(spark, "counts")
+    _play_topic(spark, data_dir, counts.destination_counter, output=output)
+    return counts.count_parity(Table(spark, output).read())
 
 
 def stream_counts_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running destination counts that forget accounts idle for more than a day."""
-    run = Playback(spark)
-    job = recency.expiring_counter(spark, run.source, run.output, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return Table(spark, run.output).read().drop("received_at")
+    output = scratch_location(spark, "counts")
+    _play_topic(spark, data_dir, recency.expiring_counter, output=output)
+    return Table(spark, output).read().drop("received_at")
 
 
 def stream_origin_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message against its sender's last hour, and the time since that sender's last one."""
-    run = Playback(spark)
-    job = recency.velocity_tracker(spark, run.source, run.output, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return Table(spark, run.output).read()
+    output = scratch_location(spark, "velocity")
+    _play_topic(spark, data_dir, recency.velocity_tracker, output=output)
+    return Table(spark, output).read()
 
 
 def message_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,74 +103,60 @@ def message_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be used, with the reason."""
-    run = Playback(spark)
-    dead_letters = run.path("dead-letters")
-    job = intake.validator(spark, run.source, run.output, dead_letters, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
+    output, dead_letters = scratch_locations(spark, "transactions", "dead-letters")
+    _play_topic(spark, data_dir, intake.validator, output=output, dead_letters=dead_letters)
     return Table(spark, dead_letters).read()
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as typed transactions, without redeliveries."""
-    run = Playback(spark)
-    job = intake.deduplicator(spark, run.source, run.output, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    firsts = Table(spark, run.output).read()
+    output = scratch_location(spark, "transactions")
+    _play_topic(spark, data_dir, intake.deduplicator, output=output)
+    firsts = Table(spark, output).read()
     return firsts.select("transaction_id", *firsts.drop("transaction_id", "received_at").columns)
 
 
 def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's message rate and malformed messages, minute by minute."""
-    run = Playback(spark)
-    job = monitors.message_rate_monitor(spark, run.source, run.output, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return monitors.read_windows(spark, run.output)
+    output = scratch_location(spark, "minutes")
+    _play_topic(spark, data_dir, monitors.message_rate_monitor, output=output)
+    return monitors.read_windows(spark, output)
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and money per event-time hour and type, counting only messages on time."""
-    return monitors.read_windows(spark, _run_hourly_volume(spark, data_dir).output)
+    output, off_time = scratch_locations(spark, "hours", "off-time")
+    _play_topic(spark, data_dir, monitors.hourly_volume_monitor, output=output, off_time=off_time)
+    return monitors.read_windows(spark, output)
 
 
 def stream_off_time_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages left out of the hourly volume for being late or stamped ahead."""
-    return Table(spark, _run_hourly_volume(spark, data_dir).path("off-time")).read()
+    output, off_time = scratch_locations(spark, "hours", "off-time")
+    _play_topic(spark, data_dir, monitors.hourly_volume_monitor, output=output, off_time=off_time)
+    return Table(spark, off_time).read()
 
 
 def stream_sliding_dest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money flowing into each destination over sliding one-hour windows."""
-    run = Playback(spark)
-    job = monitors.destination_volume_monitor(spark, run.source, run.output, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return monitors.read_windows(spark, run.output)
+    output = scratch_location(spark, "windows")
+    _play_topic(spark, data_dir, monitors.destination_volume_monitor, output=output)
+    return monitors.read_windows(spark, output)
 
 
 def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated p50 and p99 scoring latency per hour, kept up as scores land."""
-    run = Playback(spark)
-    landing = SPEED_SCORES.stream_at(spark, run.source)
-    job = monitors.latency_monitor(landing, run.output, run.checkpoint)
-    times = SPEED_SCORES.read(spark, data_dir).select("event_timestamp", "scored_at")
-    run.play(times, ["event_timestamp"], job)
-    return monitors.read_windows(spark, run.output)
+    output, checkpoint = scratch_locations(spark, "hours", "checkpoint")
+    drain(monitors.latency_monitor(SPEED_SCORES.stream(spark, data_dir), output, checkpoint))
+    return monitors.read_windows(spark, output)
 
 
 def stream_join_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live transactions with the verdicts that reached them within seven days."""
-    run = Playback(spark)
-    job = verdicts.verdict_joiner(
-        topics.read_stream(spark, run.source).where("msg_id IS NOT NULL"),
-        VERDICTS.stream_at(spark, run.source),
-        run.output,
-        run.checkpoint,
-    )
-    # Both archives play back through one folder on one clock; each stream reads its own rows.
-    timelines = [
-        MESSAGES.read(spark, data_dir).selectExpr("*", "received_at AS clock"),
-        VERDICTS.read(spark, data_dir).selectExpr("*", "decided_at AS clock"),
-    ]
-    run.play(stack(timelines), ["clock"], job)
-    return verdicts.read_joined(spark, run.output)
+    output, checkpoint = scratch_locations(spark, "joined", "checkpoint")
+    both = MESSAGES.stream(spark, data_dir), VERDICTS.stream(spark, data_dir)
+    drain(verdicts.verdict_joiner(*both, output, checkpoint))
+    return verdicts.read_joined(spark, output)
 
 
 def live_soak_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,9 +169,10 @@ def live_soak_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return soak(spark, ledger, models, workspace, IN_SERVICE, duration=timedelta(0), waves=6)
 
 
-def _run_hourly_volume(spark: SparkSession, data_dir: str) -> Playback:
-    run = Playback(spark)
-    off_time = run.path("off-time")
-    job = monitors.hourly_volume_monitor(spark, run.source, run.output, off_time, run.checkpoint)
-    run.play(MESSAGES.read(spark, data_dir), ARRIVAL_ORDER, job)
-    return run
+def _play_topic(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], **arguments
+) -> None:
+    """Run a job, under a new checkpoint, over the archived topic in its order of arrival."""
+    topic = Playback(spark, MESSAGES, MESSAGES.location(data_dir), ARRIVAL_ORDER)
+    checkpoint = scratch_location(spark, "checkpoint")
+    topic.play(job(spark, topic.source, checkpoint=checkpoint, **arguments))

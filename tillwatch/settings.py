@@ -2,8 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+SMALL_INPUT_BYTES = "spark.tillwatch.smallInputBytes"
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
-REPLAY_BATCH_ROWS = "spark.tillwatch.replayBatchRows"
+REPLAY_BATCH_BYTES = "spark.tillwatch.replayBatchBytes"
+
+_MIB = 1 << 20
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -12,11 +15,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def small_input_bytes(spark: SparkSession) -> int:
+    """The size below which a whole input is light work for one task, so no group can be hot."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(4 * _MIB)))
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The smallest piece worth cutting off a hot group."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "20000"))
+    return int(spark.conf.get(MIN_SLICE_ROWS, "5000"))
 
 
-def replay_batch_rows(spark: SparkSession) -> int:
-    """About how many rows one micro-batch holds when an archive is replayed as a stream."""
-    return int(spark.conf.get(REPLAY_BATCH_ROWS, str(1_000_000 * parallelism(spark))))
+def replay_batch_bytes(spark: SparkSession) -> int:
+    """About how much of an archive one micro-batch takes when it is played back as a stream."""
+    return int(spark.conf.get(REPLAY_BATCH_BYTES, str(128 * _MIB * parallelism(spark))))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch import schemas
+from tillwatch import schemas, settings
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,11 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.location(data_dir))
 
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as a stream of bounded micro-batches, in no particular order."""
+        reader = spark.readStream.option("maxBytesPerTrigger", settings.replay_batch_bytes(spark))
+        return reader.schema(self.schema).parquet(self.location(data_dir), recursiveFileLookup=True)
+
     def read_at(self, spark: SparkSession, location: str) -> DataFrame:
         """Rows of this layout from a file, or from a folder and all its subfolders."""
         return spark.read.schema(self.schema).parquet(location, recursiveFileLookup=True)

@@ -1,8 +1,10 @@
 """The few file-system calls that jobs need, on whatever storage Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -10,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -48,26 +51,20 @@ class Folder:
         finally:
             stream.close()
 
-    def commit_text(self, name: str, text: str) -> None:
-        """Write a small file that readers see whole or not at all."""
-        pending = _hidden_name()
-        stream = self._fs.create(self._entry(pending))
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._entry(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(pending, name)
 
-    def commit_files(self, name: str, writer: DataFrameWriter) -> None:
-        """Write a subfolder that readers see whole or not at all."""
-        pending = _hidden_name()
-        writer.save(self.path(pending))
+    @contextmanager
+    def committing(self, name: str) -> Iterator["Folder"]:
+        """A new subfolder to fill. Readers see it under ``name`` once the block has succeeded."""
+        # Spark's file sources skip folders whose name starts with a dot.
+        pending = f".pending/{uuid.uuid4().hex}"
+        yield Folder(self._spark, self.path(pending))
         self.move(pending, name)
 
     def _entry(self, name: str):
         return self._to_path(self.path(name))
-
-
-def _hidden_name() -> str:
-    # Spark's file sources skip names that start with a dot.
-    return f".pending-{uuid.uuid4().hex}"

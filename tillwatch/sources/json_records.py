@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
 from tillwatch.functions.sql import listed, literal
+from tillwatch.operators.reshape import with_settled_columns
 from tillwatch.schemas import Field
 
 FIELD_STATUSES = ("unreadable", "absent", "null", "wrong_type", "ok")
@@ -22,7 +23,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
-_TEXT_TYPES = ("string", "timestamp")
+
+# How an array, object, boolean or number comes out when the parser is asked for a string.
+_MAYBE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|[-+.\deE]++)\z)'
 
 
 def encode(fields: Sequence[Field]) -> Column:
@@ -33,20 +36,11 @@ def encode(fields: Sequence[Field]) -> Column:
 
 def parse(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add a typed column per field, and ``well_formed``. No input makes this fail."""
-    # The parser checks numbers itself but would turn anything into a string, so text fields are
-    # read as variants, which remember what the JSON held.
-    declared = {f.name: "variant" if f.type in _TEXT_TYPES else f.type for f in fields}
-    rows = _evaluated_once(rows, _record=_read(text, declared))
-
-    values, checks = {}, [_is_one_object(text)]
-    for field in fields:
-        raw, is_text = _raw(field), field.type in _TEXT_TYPES
-        values[field.column] = _typed(raw, field.type) if is_text else raw
-        if field.required:
-            checks.append(f"{field.column} IS NOT NULL")
-        elif is_text:
-            checks.append(f"({field.column} IS NOT NULL OR {raw} IS NULL OR is_variant_null({raw}))")
-    typed = _evaluated_once(rows, **values)
+    declared = {f.name: "string" if f.type == "timestamp" else f.type for f in fields}
+    values = {field.column: _value(text, field) for field in fields}
+    checks = [_is_one_object(text), *(f"{f.column} IS NOT NULL" for f in fields if f.required)]
+    checks += [f"({f.column} IS NOT NULL OR {_raw(f)} IS NULL)" for f in fields if not f.required]
+    typed = with_settled_columns(_with_record(rows, text, declared), **values)
     return typed.withColumn("well_formed", F.expr(" AND ".join(checks))).drop("_record")
 
 
@@ -56,18 +50,21 @@ def parse_well_formed(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
 
 
 def diagnose(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
-    """Add ``statuses``, an array with one of ``FIELD_STATUSES`` for each field."""
-    rows = _evaluated_once(rows, _record=_read(text, {field.name: "variant" for field in fields}))
+    """Add ``statuses``, an array with one of ``FIELD_STATUSES`` for each field.
+
+    This is several times slower than ``parse``, so give it only the records in doubt.
+    """
     per_field = listed(
         f"""CASE WHEN {_raw(field)} IS NULL THEN 'absent'
             WHEN is_variant_null({_raw(field)}) THEN 'null'
-            WHEN {_typed(_raw(field), field.type)} IS NULL THEN 'wrong_type'
-            ELSE 'ok' END"""
+            WHEN {_holds(_raw(field), field.type)} THEN 'ok'
+            ELSE 'wrong_type' END"""
         for field in fields
     )
     unreadable = literal(["unreadable"] * len(fields))
     statuses = f"if({_is_one_object(text)}, array({per_field}), {unreadable})"
-    return _evaluated_once(rows, statuses=statuses).drop("_record")
+    variants = _with_record(rows, text, {field.name: "variant" for field in fields})
+    return with_settled_columns(variants, statuses=statuses).drop("_record")
 
 
 def with_rejection_reason(malformed: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
@@ -79,20 +76,44 @@ def with_rejection_reason(malformed: DataFrame, text: str, fields: Sequence[Fiel
     return diagnose(malformed, text, fields).withColumn("reason", F.expr(reason)).drop("statuses")
 
 
-def _read(text: str, declared: dict[str, str]) -> str:
+def _with_record(rows: DataFrame, text: str, declared: dict[str, str]) -> DataFrame:
     schema = listed(f"`{name}` {kind}" for name, kind in {**declared, _CORRUPT: "string"}.items())
-    options = listed(f"'{option}', '{value}'" for option, value in _STRICT.items())
-    return f"from_json({text}, '{schema}', map({options}))"
+    return rows.withColumn("_record", F.from_json(text, schema, _STRICT))
 
 
 def _raw(field: Field) -> str:
     return f"_record.`{field.name}`"
 
 
-def _evaluated_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add columns through a generator, so that Catalyst cannot copy them into later filters."""
-    record = listed(f"{value} AS {name}" for name, value in columns.items())
-    return rows.selectExpr("*", f"inline(array(struct({record})))")
+def _value(text: str, field: Field) -> str:
+    """The field's value if the JSON held its type, else null.
+
+    The parser checks numbers itself but turns anything into a string. The rare string that looks
+    like another kind of value is therefore read again as a variant, which remembers its kind.
+    """
+    raw = _raw(field)
+    if field.type == "timestamp":
+        return _instant(raw)
+    if field.type == "string":
+        was_string = _holds(f"variant_get(try_parse_json({text}), '$.{field.name}')", "string")
+        return f"if({raw} RLIKE r'{_MAYBE_NO_STRING}', if({was_string}, {raw}, NULL), {raw})"
+    return raw
+
+
+def _instant(text: str) -> str:
+    return f"if({text} RLIKE r'{_TIME_TEXT}', try_cast({text} AS timestamp), NULL)"
+
+
+def _holds(variant: str, kind: str) -> str:
+    """Whether a variant holds a value of the given column type."""
+    if kind == "timestamp":
+        return f"{_instant(f'string({variant})')} IS NOT NULL"
+    held = f"schema_of_variant({variant})"
+    if kind == "string":
+        return f"{held} = 'STRING'"
+    if kind == "double":
+        return f"{held} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"{held} = 'BIGINT' AND try_cast({variant} AS {kind}) IS NOT NULL"
 
 
 def _is_one_object(text: str) -> str:
@@ -103,17 +124,6 @@ def _is_one_object(text: str) -> str:
     the second element only if the text was a single value.
     """
     wrapped = f"try_parse_json(format_string('[%s,%s]', {text}, xxhash64({text})))"
-    return f"""(_record IS NOT NULL AND _record.{_CORRUPT} IS NULL AND (
-        octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1
-        OR try_variant_get({wrapped}, '$[1]', 'bigint') <=> xxhash64({text})))"""
-
-
-def _typed(variant: str, kind: str) -> str:
-    """The variant's value if the JSON held that kind of value, else null."""
-    if kind == "timestamp":
-        # No other kind of JSON value looks like a time when it is turned into text.
-        text = f"string({variant})"
-        return f"if({text} RLIKE r'{_TIME_TEXT}', try_cast({text} AS timestamp), NULL)"
-    held = {"string": "= 'STRING'", "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"}
-    fits = held.get(kind, "= 'BIGINT'")
-    return f"if(schema_of_variant({variant}) {fits}, try_cast({variant} AS {kind}), NULL)"
+    return f"""CASE WHEN _record IS NULL OR _record.{_CORRUPT} IS NOT NULL THEN false
+        WHEN octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1 THEN true
+        ELSE try_variant_get({wrapped}, '$[1]', 'bigint') <=> xxhash64({text}) END"""

@@ -37,6 +37,10 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_locations(spark: SparkSession, *labels: str) -> list[str]:
+    return [scratch_location(spark, label) for label in labels]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 

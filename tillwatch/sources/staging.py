@@ -27,8 +27,8 @@ def write_scores(scored: DataFrame, staging: str, load_id: str) -> None:
     if folder.names(f"*/{name}"):
         return
     records = scored.selectExpr(*(f"{field.column} AS {field.name}" for field in _WRITTEN_FIELDS))
-    writer = records.write.format("json").options(**JSON_TIME_OPTIONS)
-    folder.commit_files(f"{datetime.now(UTC):{_HOUR_FORMAT}}/{name}", writer)
+    with folder.committing(f"{datetime.now(UTC):{_HOUR_FORMAT}}/{name}") as pending:
+        records.write.options(**JSON_TIME_OPTIONS).json(pending.location)
 
 
 def read_scores(spark: SparkSession, staging: str) -> DataFrame:

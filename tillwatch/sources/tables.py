@@ -1,8 +1,9 @@
 """Parquet tables that grow by named loads, so that a job can be rerun after a crash.
 
-A load writes a new data folder and then one small audit record, which makes it visible. Nothing
-is changed or deleted afterwards, so every version stays readable. A table has one writer at a
-time.
+Each load is one partition, ``version_no=<n>``, which holds the load's audit record beside its
+files and appears whole or not at all. Nothing is changed or deleted afterwards, so every version
+stays readable, and a table that is only appended to is plain partitioned Parquet to any other
+reader. A table has one writer at a time; a second one fails rather than overwrite a load.
 """
 
 import json
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillwatch.operators.reshape import stack
 from tillwatch.sources.folders import Folder
 
+_AUDIT_RECORD = "_audit/load.json"
 _AUDIT_COLUMNS = (
     "version_no int, load_id string, operation string, committed_at timestamp, "
     "records_read bigint, rows_written bigint, total_rows bigint"
@@ -34,7 +36,6 @@ class Load:
     records_read: int
     rows_written: int
     total_rows: int
-    data_folder: str
     table_schema: dict
 
 
@@ -44,10 +45,9 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
-        self.loads = [
-            Load(**json.loads(self._folder.read_text(f"loads/{name}")))
-            for name in self._folder.names("loads/*.json")
-        ]
+        versions = range(len(self._folder.names(f"{_partition('*')}/{_AUDIT_RECORD}")))
+        records = (self._folder.read_text(f"{_partition(n)}/{_AUDIT_RECORD}") for n in versions)
+        self.loads = [Load(**json.loads(record)) for record in records]
 
     @property
     def exists(self) -> bool:
@@ -72,11 +72,12 @@ class Table:
     def rows_of(self, *loads: Load) -> DataFrame:
         """What these loads wrote, in the columns that the table had after the last of them."""
         reader = self.spark.read.schema(StructType.fromJson(loads[-1].table_schema))
-        return reader.parquet(*(self._folder.path(load.data_folder) for load in loads))
+        return reader.parquet(*(self._folder.path(_partition(load.version_no)) for load in loads))
 
     def history(self) -> DataFrame:
         """The audit trail, one row per load."""
-        return self.spark.read.schema(_AUDIT_COLUMNS).json(self._folder.path("loads"))
+        records = self._folder.path(f"{_partition('*')}/{_AUDIT_RECORD}")
+        return self.spark.read.schema(_AUDIT_COLUMNS).json(records)
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, records_read: int | None = None
@@ -98,22 +99,20 @@ class Table:
             schema = _widened(StructType.fromJson(self.loads[-1].table_schema), schema)
             rows_kept = self.loads[-1].total_rows
 
-        attempt = uuid.uuid4().hex
-        data_folder = f"data/{attempt}"
-        rows.write.parquet(self._folder.path(data_folder))
-        written = self.spark.read.schema(schema).parquet(self._folder.path(data_folder)).count()
-        load = Load(
-            version_no=len(self.loads),
-            load_id=attempt if load_id is None else load_id,
-            operation=operation,
-            committed_at=datetime.now(UTC).isoformat(),
-            records_read=written if records_read is None else records_read,
-            rows_written=written,
-            total_rows=rows_kept + written,
-            data_folder=data_folder,
-            table_schema=schema.jsonValue(),
-        )
-        self._folder.commit_text(f"loads/{load.version_no:010d}.json", json.dumps(asdict(load)))
+        with self._folder.committing(_partition(len(self.loads))) as pending:
+            rows.write.parquet(pending.location)
+            written = self.spark.read.schema(schema).parquet(pending.location).count()
+            load = Load(
+                version_no=len(self.loads),
+                load_id=uuid.uuid4().hex if load_id is None else load_id,
+                operation=operation,
+                committed_at=datetime.now(UTC).isoformat(),
+                records_read=written if records_read is None else records_read,
+                rows_written=written,
+                total_rows=rows_kept + written,
+                table_schema=schema.jsonValue(),
+            )
+            pending.write_text(_AUDIT_RECORD, json.dumps(asdict(load)))
         self.loads.append(load)
         return load
 
@@ -129,9 +128,7 @@ class UpsertTable:
 
     MAX_UNMERGED_LOADS = 100
 
-    def __init__(
-        self, spark: SparkSession, location: str, merge: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, location: str, merge: Callable[[DataFrame], DataFrame]):
         self.stored = Table(spark, location)
         self._merge = merge
 
@@ -149,9 +146,13 @@ class UpsertTable:
         return rows if len(self.stored.live_loads()) == 1 else self._merge(rows)
 
 
+def _partition(version_no: int | str) -> str:
+    return f"version_no={version_no}"
+
+
 def _widened(table: StructType, load: StructType) -> StructType:
     known = {field.name: field.dataType for field in table}
     for field in load:
         if known.get(field.name, field.dataType) != field.dataType:
-            raise ValueError(f"column {field.name} cannot change to {field.dataType.simpleString()}")
+            raise ValueError(f"{field.name} cannot change to {field.dataType.simpleString()}")
     return StructType([*table, *(field for field in load if field.name not in known)])

@@ -43,8 +43,8 @@ def publish(messages: DataFrame, topic: str, delivery: str) -> None:
         return
     folder = Folder(messages.sparkSession, topic)
     if not folder.exists(delivery):
-        ordered = messages.sortWithinPartitions(*ARRIVAL_ORDER)
-        folder.commit_files(delivery, ordered.write.format("parquet"))
+        with folder.committing(delivery) as pending:
+            messages.sortWithinPartitions(*ARRIVAL_ORDER).write.parquet(pending.location)
 
 
 def transactions(messages: DataFrame) -> DataFrame:

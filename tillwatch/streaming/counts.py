@@ -37,7 +37,8 @@ def with_destination_totals(
         if folder.names("offsets/[0-9]*"):
             raise ValueError(f"the counts in {checkpoint} have started without history")
         seed = history.selectExpr("namedest", "bigint(txn_count) AS history_total")
-        folder.commit_files(_SEED, seed.write.format("parquet"))
+        with folder.committing(_SEED) as pending:
+            seed.write.parquet(pending.location)
     if folder.exists(_SEED):
         reader = transactions.sparkSession.readStream.schema("namedest string, history_total long")
         increments = stack([increments, reader.parquet(folder.path(_SEED))])

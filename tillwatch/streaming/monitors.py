@@ -53,26 +53,26 @@ def message_rate_monitor(
 
 
 def hourly_volume_monitor(
-    spark: SparkSession, topic: str, output: str, off_time_output: str, checkpoint: str
+    spark: SparkSession, topic: str, output: str, off_time: str, checkpoint: str
 ) -> DataStreamWriter:
     """Count messages and money per event-time hour and type.
 
-    Messages whose event time is too far from their arrival go to ``off_time_output`` instead.
+    Messages whose event time is too far from their arrival go to ``off_time`` instead.
     """
-    windows, set_aside = _window_table(spark, output), Table(spark, off_time_output)
+    windows, set_aside = _window_table(spark, output), Table(spark, off_time)
     transactions = topics.transactions(topics.read_stream(spark, topic))
     hours = (
         _on_time(transactions)
         .groupBy(F.window("event_timestamp", "1 hour"), "txn_type")
         .agg(*named(**_VOLUME, max_amount="max(amount)"))
     )
-    off_time = transactions.where(f"NOT {_IS_ON_TIME}").selectExpr("struct(*) AS message")
+    strays = transactions.where(f"NOT {_IS_ON_TIME}").selectExpr("struct(*) AS message")
 
     def write(batch: DataFrame, load_id: str) -> None:
         _upsert(windows, batch.where("message IS NULL").drop("message"), load_id)
         set_aside.append(batch.where("message IS NOT NULL").select("message.*"), load_id)
 
-    stream = stack([_keyed(hours, "hour_start", ["txn_type"]), off_time])
+    stream = stack([_keyed(hours, "hour_start", ["txn_type"]), strays])
     return for_each_load(stream, checkpoint, write)
 
 
@@ -111,11 +111,11 @@ def _keyed(windows: DataFrame, start: str, keys: Sequence[str] = ()) -> DataFram
 
 
 def _window_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, output, partial(last_per_key, keys=["key"], order=["version_no"]))
+    return UpsertTable(spark, output, partial(last_per_key, keys=["key"], order=["revision"]))
 
 
 def _upsert(table: UpsertTable, changed: DataFrame, load_id: str) -> None:
-    table.upsert(changed.withColumn("version_no", F.lit(len(table.stored.loads))), load_id)
+    table.upsert(changed.withColumn("revision", F.lit(len(table.stored.loads))), load_id)
 
 
 def _upsert_windows(windows: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:

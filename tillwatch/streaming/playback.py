@@ -3,55 +3,55 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch import settings
+from tillwatch.operators.sizing import estimated_bytes
 from tillwatch.operators.skew import even_cuts
+from tillwatch.sources.datasets import Dataset
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import scratch_location
 from tillwatch.streaming.runner import drain
 
-_SOURCE = "source.parquet"
+_WAITING, _DELIVERED = "waiting", "delivered.parquet"
 
 
 class Playback:
-    """A scratch area with the ``source``, ``checkpoint`` and ``output`` of one streaming job."""
+    """Feeds an archive, as consecutive ranges of ``order``, to a job that streams ``source``.
 
-    def __init__(self, spark: SparkSession):
+    An archive's files are in no particular order, so one that needs several micro-batches is
+    first dealt out into them. One that fits a single micro-batch is streamed where it lies.
+    """
+
+    def __init__(self, spark: SparkSession, layout: Dataset, archive: str, order: Sequence[str]):
+        self._rows, self._order = layout.read_at(spark, archive), order
+        self._batches = math.ceil(estimated_bytes(self._rows) / settings.replay_batch_bytes(spark))
         self._area = Folder(spark, scratch_location(spark, "playback"))
-        self._plays = 0
-        self.source = self.path(_SOURCE)
-        self.checkpoint = self.path("checkpoint")
-        self.output = self.path("output")
-        Folder(spark, self.source).create()
-
-    def path(self, name: str) -> str:
-        return self._area.path(name)
-
-    def play(
-        self, rows: DataFrame, order: Sequence[str], job: DataStreamWriter, min_batches: int = 2
-    ) -> None:
-        """Feed all ``rows`` to a job that reads ``source``, as consecutive ranges of ``order``.
-
-        Rows that tie in the order arrive together. The number of batches grows with the rows,
-        and each batch keeps the archive's parallelism. The job stops after every batch and
-        resumes from its checkpoint, so it never lists a half-delivered one.
+        self.source = archive
+        if self._batches > 1:
+            self.source = self._area.path(_DELIVERED)
+            Folder(spark, self.source).create()
+
+    def play(self, job: DataStreamWriter) -> None:
+        """Run the job over the whole archive. Rows that tie in the order arrive together.
+
+        The job stops after every batch and resumes from its checkpoint, so it never lists a
+        half-delivered one.
         """
-        self._plays += 1
-        waiting, n_rows = f"play-{self._plays}", rows.count()
-        if n_rows == 0:
-            rows.write.parquet(self.path(f"{waiting}/batch=0"))
-        else:
-            needed = math.ceil(n_rows / settings.replay_batch_rows(rows.sparkSession))
-            cuts = even_cuts(rows, order, n_rows, max(min_batches, needed))
-            batched = rows.withColumn("batch", cuts.range_of(*order))
-            batched.write.partitionBy("batch").parquet(self.path(waiting))
-
-        for batch in sorted(self._area.names(f"{waiting}/batch=*"), key=_batch_no):
-            self._area.move(f"{waiting}/{batch}", f"{_SOURCE}/{waiting}-{_batch_no(batch)}")
+        if self._batches <= 1:
+            drain(job)
+            return
+        for batch in self._deal_batches():
+            self._area.move(f"{_WAITING}/batch={batch}", f"{_DELIVERED}/batch-{batch}")
             drain(job)
 
-
-def _batch_no(folder: str) -> int:
-    return int(folder.removeprefix("batch="))
+    def _deal_batches(self) -> list[int]:
+        cuts = even_cuts(self._rows, self._order, self._batches)
+        if not cuts.points:
+            self._rows.write.parquet(self._area.path(f"{_WAITING}/batch=0"))
+            return [0]
+        batched = cuts.with_range(self._rows, "batch", self._order)
+        batched.write.partitionBy("batch").parquet(self._area.path(_WAITING))
+        folders = self._area.names(f"{_WAITING}/batch=*")
+        return sorted(int(folder.removeprefix("batch=")) for folder in folders)

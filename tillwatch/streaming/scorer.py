@@ -1,5 +1,7 @@
 """The speed layer: every scorable message gets its features, a score and a flag on arrival."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,14 +35,16 @@ def scorer(
     ``alerts`` topic. The counts live in the checkpoint and the model does not, so a restart may
     name another model. See ``with_destination_totals`` for ``history``.
     """
-    if not (staging or table or alerts):
+    n_outputs = sum(location is not None for location in (staging, table, alerts))
+    if n_outputs == 0:
         raise ValueError("the scorer needs a staging area, a table or an alerts topic")
     probability = load_model(spark, models, model_no).probability()
     scores = Table(spark, table) if table else None
 
     def score(batch: DataFrame, load_id: str) -> None:
         scored = with_stream_score(counted_transactions(batch), probability, model_no)
-        with cached(scored.selectExpr(*ARRIVAL_ORDER, *columns_of(STAGED_FIELDS))) as records:
+        records = scored.selectExpr(*ARRIVAL_ORDER, *columns_of(STAGED_FIELDS))
+        with cached(records) if n_outputs > 1 else nullcontext():
             if staging:
                 write_scores(records, staging, load_id)
             if scores:
