@@ -1,10 +1,10 @@
 """Per-transaction features and keys, defined once for the stream and the batch layer."""
 
-from tillwatch.functions.sql import as_flag, literal
+from tillwatch.functions.sql import as_flag, listed, literal
 
 # The types that get a score, the probability from which a transaction is flagged, the places a
 # stream score keeps, and the destination-balance error beyond which a transaction is unusual.
-IS_SCORED_TYPE = "txn_type IN ('TRANSFER', 'CASH_OUT')"
+SCORED_TYPES = ("TRANSFER", "CASH_OUT")
 FLAG_THRESHOLD = 0.5
 SCORE_PLACES = 6
 DEST_ERROR_THRESHOLD = 788640.33
@@ -13,6 +13,8 @@ DEST_ERROR_THRESHOLD = 788640.33
 MODEL_FEATURES = ("is_transfer_type", "amount_to_balance_ratio", "dest_txn_count_so_far", "amount")
 LEAKY_FEATURES = ("orig_balance_error", "dest_balance_error", "dest_error_flag")
 
+IS_SCORED_TYPE = f"txn_type IN ({listed(map(literal, SCORED_TYPES))})"
+
 # Close to 1 when a transaction drains its sender; null for a balance of -1.
 AMOUNT_TO_BALANCE_RATIO = "try_divide(amount, oldbalanceorg + 1)"
 

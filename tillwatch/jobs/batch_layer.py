@@ -1,7 +1,7 @@
 """The batch layer: rebuild features from the ledger, fit models, and publish curated tables."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from tillwatch.functions.features import MODEL_FEATURES
 from tillwatch.models.scoring import assess, compare_scores, with_batch_score
 from tillwatch.models.store import load_model, save_model
 from tillwatch.models.training import LIGHT, PRODUCTION, Boosting, fit_boosted_trees, prepare
+from tillwatch.models.validation import summarize_folds, walk_forward
 from tillwatch.plans.features import batch_features, combined_features, study_features
 from tillwatch.plans.splits import split_at, split_step, time_split
 from tillwatch.sources import topic as topics
@@ -27,7 +28,7 @@ class Training:
     """The number under which a new model was stored, and the rows it scored."""
 
     model_no: int
-    scores: DataFrame
+    scores: DataFrame = field(repr=False)
 
 
 def publish_features(
@@ -96,6 +97,18 @@ def train_for_serving(
     return Training(model_no, rows.withColumns(probabilities))
 
 
+def validate(spark: SparkSession, ledger: str, settings: Boosting = PRODUCTION) -> DataFrame:
+    """Refit and test the production model on each of five expanding time folds.
+
+    The fraud rate shifts so much over time that a single holdout would mislead.
+    """
+    rows = study_features(read_table(spark, ledger)).select("step", "isfraud", *MODEL_FEATURES)
+    feature_sets = {"production": MODEL_FEATURES}
+    results = materialize(walk_forward(materialize(rows), feature_sets, settings))
+    log_quality("all folds", summarize_folds(results, feature_sets))
+    return results.drop("feature_set")
+
+
 def retrain_with_verdicts(
     spark: SparkSession,
     ledger: str,

@@ -1,12 +1,15 @@
-"""Loading delivered CSV files into a typed table."""
+"""Loading delivered CSV files into a typed table, and from there into a ledger."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tillwatch.operators.windows import number_rows
+from tillwatch.schemas import CSV_FIELDS, columns_of
+from tillwatch.sources.catalog import read_table
 from tillwatch.sources.deliveries import read_lines, split_lines
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import Load, Table
 
 log = logging.getLogger(__name__)
 
@@ -17,16 +20,25 @@ class IngestReport:
     quarantined: int
 
 
-def ingest_files(spark: SparkSession, source: str, table: str, quarantine: str) -> IngestReport:
-    """Make ``table`` hold the readable lines of the files at ``source``.
+def ingest_files(
+    spark: SparkSession, source: str, table: str, quarantine: str, extra_fields: int = 0
+) -> IngestReport:
+    """Load the readable lines of delivered CSV files into a typed table.
 
     Every other line goes to ``quarantine`` with its file, line number and reason. Both tables
-    are replaced, so a rerun leaves them the same.
+    are replaced, so a rerun leaves them the same. Some exports have ``extra_fields`` after the
+    label, which are ignored.
     """
-    accepted, rejected = split_lines(read_lines(spark, source))
+    accepted, rejected = split_lines(read_lines(spark, source), extra_fields)
     report = IngestReport(
         accepted=Table(spark, table).replace(accepted).total_rows,
         quarantined=Table(spark, quarantine).replace(rejected).total_rows,
     )
     log.info("ingested %s: %s", source, report)
     return report
+
+
+def build_ledger(spark: SparkSession, table: str, ledger: str) -> Load:
+    """Make a ledger of ingested lines, with a ``row_id`` that follows file names and lines."""
+    numbered = number_rows(read_table(spark, table), [], ["file_name", "line_no"], "row_id")
+    return Table(spark, ledger).replace(numbered.select("row_id", *columns_of(CSV_FIELDS)))

@@ -65,6 +65,11 @@ def repair(spark: SparkSession, source: str, table: str) -> Load:
     return Table(spark, table).replace(repaired)
 
 
+def load_history(spark: SparkSession, table: str) -> DataFrame:
+    """List a table's loads: when each was made, what it read and wrote, and the size after it."""
+    return Table(spark, table).history()
+
+
 def _candidates(records: DataFrame, *within: str) -> DataFrame:
     keys = [*within, "transaction_id"]
     firsts = first_per_key(records, keys, _STAGED_PREFERENCE, copies="count(*)")

@@ -24,12 +24,13 @@ from tillwatch.schemas import TRANSACTION_FIELDS, columns_of
 from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import publish_table, read_table
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.scratch import SCRATCH_DATABASE
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.runner import drain, keep_running
 from tillwatch.streaming.scorer import read_alerts, scorer
 
-REHEARSAL_TABLE = "tillwatch.rehearsal_scores"
+REHEARSAL_TABLE = f"{SCRATCH_DATABASE}.rehearsal_scores"
 SOAK_DURATION = timedelta(minutes=15)
 SOAK_WAVES = 90
 

@@ -39,9 +39,8 @@ class Boosting:
     depth: int = 6
     rate: float = 0.1
     seed: int = 42
-    # Spark's boosting has no penalty on leaves; these keep it from isolating single frauds.
-    min_leaf_share: float = 0.01
-    min_gain: float = 0.0
+    # Spark's boosting has no penalty on leaves; this keeps it from isolating single frauds.
+    min_leaf_share: float = 0.05
 
 
 PRODUCTION = Boosting()
@@ -127,7 +126,6 @@ def fit_boosted_trees(training: TrainingSet, settings: Boosting = PRODUCTION) ->
         stepSize=settings.rate,
         seed=settings.seed,
         minWeightFractionPerNode=settings.min_leaf_share,
-        minInfoGain=settings.min_gain,
         maxBins=2 * BINS_PER_CLASS + 1,
     ).fit(training.examples(f"array({listed(training.features)})").checkpoint())
     model = Forest(training.features, tuple(sorted(_boosted_nodes(fitted, training))))

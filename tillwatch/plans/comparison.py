@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import DAY_NO
 from tillwatch.functions.sql import as_flag, listed, named, parsed
 from tillwatch.operators.ranking import ranking_quality, threshold_counts
-from tillwatch.operators.reshape import fan_out, side_by_side, stack
+from tillwatch.operators.reshape import fan_out, last_per_key, side_by_side, stack
 from tillwatch.operators.statistics import bin_counts
 from tillwatch.operators.windows import with_group_totals
 from tillwatch.sources.scratch import materialize
@@ -40,6 +40,7 @@ _PRECISION_RECALL = {
     "flag_precision": "try_divide(tp, tp + fp)",
     "flag_recall": "try_divide(tp, tp + fn)",
 }
+_F1 = "try_divide(2 * tp, 2 * tp + fp + fn)"
 
 
 def key_tallies(speed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def confusion(tallies: DataFrame) -> DataFrame:
         }
         for layer in LAYERS
     }
-    rates = parsed(**_PRECISION_RECALL, f1="try_divide(2 * tp, 2 * tp + fp + fn)")
+    rates = parsed(**_PRECISION_RECALL, f1=_F1)
     return tallies.agg(*totals).select(fan_out("layer", cases)).withColumns(rates)
 
 
@@ -200,6 +201,13 @@ def precision_recall_curves(weighted: DataFrame) -> DataFrame:
     return curves.select("layer", "threshold", "tp", "fp", *named(**_PRECISION_RECALL))
 
 
+def best_thresholds(weighted: DataFrame) -> DataFrame:
+    """Per layer: the score from which flagging gives the best F1; of several, the highest."""
+    curves = threshold_counts(weighted, ["layer"]).withColumnRenamed("score", "threshold")
+    rated = curves.select("layer", "threshold", *named(**_PRECISION_RECALL, f1=_F1))
+    return last_per_key(rated, ["layer"], ["f1", "threshold"])
+
+
 def score_histograms(weighted: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Per layer: pairs in equal bins from its least to its greatest score."""
     margin = "if(min(score) = max(score), 0.5D, 0D)"

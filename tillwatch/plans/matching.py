@@ -23,7 +23,13 @@ PAIR_COLUMNS = (
     "batch_dest_count",
 )
 
+GRID_BINS = 20
+
 _COUNT_GAP = "batch_dest_count - speed_dest_count"
+_PAIR_COUNTS = {
+    "n_pairs": "sum(speed_rows * batch_rows)",
+    "n_disagree": "sum(if(speed_flagged = batch_flagged, 0, speed_rows * batch_rows))",
+}
 
 
 def pairs(speed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -68,19 +74,34 @@ def disagreement_by_count_gap(speed: DataFrame, batch: DataFrame) -> DataFrame:
         cells = side.groupBy("txn_key", f"{layer}_dest_count", f"{layer}_flagged")
         return cells.agg(*named(**{f"{layer}_rows": "count(*)"}))
 
-    counts = named(
-        n_pairs="sum(speed_rows * batch_rows)",
-        n_disagree="sum(if(speed_flagged = batch_flagged, 0, speed_rows * batch_rows))",
-    )
     sides = tally(_speed_side(speed), "speed"), tally(_batch_side(batch), "batch")
     return (
         join_salted(*sides, ["txn_key"])
         .groupBy(*named(dest_count_gap=_COUNT_GAP))
-        .agg(*counts)
+        .agg(*named(**_PAIR_COUNTS))
         .withColumns(parsed(disagreement_rate="n_disagree / n_pairs"))
     )
 
 
+def score_grid(speed: DataFrame, batch: DataFrame, bins: int = GRID_BINS) -> DataFrame:
+    """Pairs, frauds and disagreements per square of speed score by batch score.
+
+    A key's rows are first tallied per bin and flag, so however often it repeats it brings at
+    most ``2 * bins`` rows to the join.
+    """
+
+    def tally(side: DataFrame, layer: str, **counts: str) -> DataFrame:
+        bin_no = named(**{f"{layer}_bin": f"least(int({layer}_probability * {bins}), {bins - 1})"})
+        return side.groupBy("txn_key", *bin_no, f"{layer}_flagged").agg(*named(**counts))
+
+    speed_cells = tally(_speed_side(speed), "speed", speed_rows="count(*)")
+    batch_cells = tally(
+        _batch_side(batch), "batch", batch_rows="count(*)", frauds="count_if(true_label = 1)"
+    )
+    counts = named(**_PAIR_COUNTS, n_fraud="sum(speed_rows * frauds)")
+    return speed_cells.join(batch_cells, "txn_key").groupBy("speed_bin", "batch_bin").agg(*counts)
+
+
 def with_repaired_key(scores: DataFrame) -> DataFrame:
     return scores.withColumns(parsed(txn_key=REPAIRED_TXN_KEY))
 

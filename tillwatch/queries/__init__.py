@@ -44,3 +44,11 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a named query over a folder of Parquet tables."""
+    queries = all_queries()
+    if name not in queries:
+        raise LookupError(f"there is no query named {name}")
+    return queries[name](spark, data_dir)

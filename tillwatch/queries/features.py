@@ -6,13 +6,13 @@ from tillwatch.functions.features import MODEL_FEATURES
 from tillwatch.jobs import batch_layer
 from tillwatch.plans import features, leakage
 from tillwatch.sources.datasets import LEDGER
-from tillwatch.sources.scratch import scratch_location
+from tillwatch.sources.scratch import SCRATCH_DATABASE, scratch_location
 
 
 def batch_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production features of the whole ledger, published to the catalog and read back."""
-    warehouse = scratch_location(spark, "warehouse")
-    return batch_layer.publish_features(spark, LEDGER.location(data_dir), warehouse)
+    warehouse, table = scratch_location(spark, "warehouse"), f"{SCRATCH_DATABASE}.batch_features"
+    return batch_layer.publish_features(spark, LEDGER.location(data_dir), warehouse, table)
 
 
 def study_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

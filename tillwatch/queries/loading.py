@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.sql import named
 from tillwatch.jobs import landing
 from tillwatch.jobs.destination_counts import refresh_counts
-from tillwatch.jobs.ingest import ingest_files
+from tillwatch.jobs.ingest import build_ledger, ingest_files
 from tillwatch.jobs.replay import HOLDOUT_START_STEP, replay_ledger
 from tillwatch.schemas import MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
@@ -19,6 +19,7 @@ from tillwatch.sources.datasets import (
     VERDICTS,
 )
 from tillwatch.sources.scratch import scratch_location, scratch_locations
+from tillwatch.sources.staging import folder_report
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.playback import Playback
@@ -29,13 +30,20 @@ from tillwatch.streaming.verdicts import label_keeper, label_table
 def ingest_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable lines of the delivered CSV files, as typed transactions."""
     table, _ = _ingest(spark, data_dir)
-    return table.read()
+    return Table(spark, table).read().drop("line_no")
 
 
 def quarantined_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV lines that could not be read, and why."""
     _, quarantine = _ingest(spark, data_dir)
-    return quarantine.read()
+    return Table(spark, quarantine).read()
+
+
+def ledger_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV files as a ledger that every other job can read."""
+    (table, _), ledger = _ingest(spark, data_dir), scratch_location(spark, "ledger")
+    build_ledger(spark, table, ledger)
+    return Table(spark, ledger).read()
 
 
 def replay_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +54,11 @@ def replay_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.selectExpr("msg_id AS row_id", "msg_key", *columns_of(MESSAGE_FIELDS))
 
 
+def staging_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly staging folder: the lines that landing takes, and those it passes over."""
+    return folder_report(STAGED_LINES.read(spark, data_dir))
+
+
 def land_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed table after the staged transactions it lacked were merged in."""
     table = _copy_of_speed_table(spark, data_dir)
@@ -69,8 +82,7 @@ def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed table's audit trail after one landing per staged day."""
     table = _copy_of_speed_table(spark, data_dir)
     landing.land_by_day(spark, STAGED_LINES.location(data_dir), table)
-    history = Table(spark, table).history()
-    return history.selectExpr(
+    return landing.load_history(spark, table).selectExpr(
         "version_no",
         "if(version_no > 0, load_id, NULL) AS load_day",
         "records_read",
@@ -110,10 +122,10 @@ def upsert_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_counts(spark, LEDGER.location(data_dir), MESSAGES.location(data_dir), location)
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     table, quarantine = scratch_locations(spark, "history", "quarantine")
     ingest_files(spark, CSV_LINES.location(data_dir), table, quarantine)
-    return Table(spark, table), Table(spark, quarantine)
+    return table, quarantine
 
 
 def _copy_of_speed_table(spark: SparkSession, data_dir: str) -> str:

@@ -1,6 +1,12 @@
 """The results of ``loading`` in DuckDB SQL."""
 
-from tillwatch.queries.shared_sql import KEPT_MESSAGES, LATEST_VERDICTS, MODEL_ROWS, STAGED_RECORDS
+from tillwatch.queries.shared_sql import (
+    KEPT_MESSAGES,
+    LATEST_VERDICTS,
+    MODEL_ROWS,
+    STAGED_LINES,
+    STAGED_RECORDS,
+)
 
 _CSV_FIELDS = r"""(
     SELECT *,
@@ -20,15 +26,25 @@ _CSV_FIELDS = r"""(
             SELECT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),') AS raw
             FROM csv_lines WHERE line_no > 1 AND line_text <> '')))"""
 
-INGEST_HISTORY_FILES = f"""
-SELECT file_name, f[1]::INT AS step, f[2] AS txn_type, f[3]::DOUBLE AS amount, f[4] AS nameorig,
+_CSV_VALUES = """f[1]::INT AS step, f[2] AS txn_type, f[3]::DOUBLE AS amount, f[4] AS nameorig,
     f[5]::DOUBLE AS oldbalanceorg, f[6]::DOUBLE AS newbalanceorig, f[7] AS namedest,
-    f[8]::DOUBLE AS oldbalancedest, f[9]::DOUBLE AS newbalancedest, f[10]::INT AS isfraud
+    f[8]::DOUBLE AS oldbalancedest, f[9]::DOUBLE AS newbalancedest, f[10]::INT AS isfraud"""
+
+INGEST_HISTORY_FILES = f"SELECT file_name, {_CSV_VALUES} FROM {_CSV_FIELDS} WHERE reason ISNULL"
+
+LEDGER_FROM_FILES = f"""
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_id, {_CSV_VALUES}
 FROM {_CSV_FIELDS} WHERE reason ISNULL"""
 
 QUARANTINED_HISTORY_LINES = f"""
 SELECT file_name, line_no, line_text, reason FROM {_CSV_FIELDS} WHERE reason NOTNULL"""
 
+STAGING_FOLDER_REPORT = f"""
+SELECT folder, count(*) AS n_lines, count(*) FILTER (file_name LIKE '.%') AS n_unfinished,
+    count(*) FILTER (file_name NOT LIKE '.%' AND NOT well_formed) AS n_malformed,
+    n_lines - n_unfinished - n_malformed AS n_records
+FROM {STAGED_LINES} GROUP BY folder"""
+
 STREAM_LAND_SCORES = f"SELECT * EXCLUDE (folder, is_first) FROM {STAGED_RECORDS} WHERE is_first"
 
 _IS_NEW = "transaction_id NOT IN (SELECT transaction_id FROM speed_scores)"

@@ -14,7 +14,12 @@ from tillwatch.operators.reshape import fan_out
 from tillwatch.plans import splits
 from tillwatch.plans.features import batch_features, model_rows, study_features, study_rows
 from tillwatch.sources.datasets import IN_SERVICE, LEDGER, MESSAGES, MODELS, SUCCESSOR, VERDICTS
-from tillwatch.sources.scratch import materialize, scratch_location, scratch_locations
+from tillwatch.sources.scratch import (
+    SCRATCH_DATABASE,
+    materialize,
+    scratch_location,
+    scratch_locations,
+)
 
 
 def time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +40,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model refitted and tested on each of five expanding time folds."""
-    feature_sets = {"clean": MODEL_FEATURES}
-    results = materialize(validation.walk_forward(_feature_table(spark, data_dir), feature_sets))
-    batch_layer.log_quality("all folds", validation.summarize_folds(results, feature_sets))
+    results = batch_layer.validate(spark, LEDGER.location(data_dir))
     sides = ["train_size", "test_size", "train_fraud_rate", "test_fraud_rate"]
     return results.select("fold", *sides, "skipped", "auc", "pr_auc")
 
@@ -84,7 +87,8 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout scores that the nightly retraining publishes."""
     models, warehouse = scratch_locations(spark, "models", "warehouse")
-    return batch_layer.retrain(spark, LEDGER.location(data_dir), models, warehouse).scores
+    table = f"{SCRATCH_DATABASE}.batch_scores"
+    return batch_layer.retrain(spark, LEDGER.location(data_dir), models, warehouse, table).scores
 
 
 def train_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +114,9 @@ def retrain_with_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successor model's score for every past transaction, published and read back."""
-    warehouse = scratch_location(spark, "warehouse")
+    warehouse, table = scratch_location(spark, "warehouse"), f"{SCRATCH_DATABASE}.history_scores"
     scores = batch_layer.backfill_scores(
-        spark, LEDGER.location(data_dir), MODELS.location(data_dir), SUCCESSOR, warehouse
+        spark, LEDGER.location(data_dir), MODELS.location(data_dir), SUCCESSOR, warehouse, table
     )
     return scores.select(
         "row_id", "txn_key", "dest_txn_count_so_far", "batch_fraud_probability", "batch_is_flagged"

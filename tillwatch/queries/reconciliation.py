@@ -82,6 +82,11 @@ def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.score_histograms(comparison.weighted_scores(*read_layers(spark, data_dir)))
 
 
+def score_agreement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the layers' scores part: a scatter plot of all pairs, as a grid of counts."""
+    return matching.score_grid(*read_layers(spark, data_dir))
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer's flags against the truth: confusion counts, precision, recall and F1."""
     return comparison.confusion(comparison.key_tallies(*read_layers(spark, data_dir)))
@@ -93,6 +98,11 @@ def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.precision_recall_curves(weighted)
 
 
+def best_flag_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flag threshold at which each layer would have had its best F1."""
+    return comparison.best_thresholds(comparison.weighted_scores(*read_layers(spark, data_dir)))
+
+
 def three_way_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real-time score, retrospective score and the truth for every key of either layer."""
     verdicts = VERDICTS.read(spark, data_dir)

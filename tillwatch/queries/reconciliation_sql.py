@@ -158,3 +158,17 @@ SELECT txn_key, speed_probability, speed_flagged, batch_probability, batch_flagg
     CASE WHEN verdict NOTNULL THEN 'verdict' WHEN batch_label NOTNULL THEN 'batch' END
         AS label_source
 FROM speed FULL JOIN batch USING (txn_key) LEFT JOIN verdicts USING (txn_key)"""
+
+SCORE_AGREEMENT_GRID = f"""
+SELECT least(floor(speed_probability * 20), 19)::INT AS speed_bin,
+    least(floor(batch_probability * 20), 19)::INT AS batch_bin, count(*) AS n_pairs,
+    count(*) FILTER (speed_flagged <> batch_flagged) AS n_disagree,
+    count(*) FILTER (true_label = 1) AS n_fraud
+FROM {PAIRS} GROUP BY ALL"""
+
+BEST_FLAG_THRESHOLDS = f"""
+SELECT layer, threshold, flag_precision, flag_recall, f1
+FROM (
+    SELECT *, 2 * tp / (tp + fp + max(tp) OVER (PARTITION BY layer)) AS f1
+    FROM ({PRECISION_RECALL_CURVES}))
+QUALIFY row_number() OVER (PARTITION BY layer ORDER BY f1 DESC, threshold DESC) = 1"""

@@ -126,6 +126,7 @@ def _records(table: str, text: str, fields: tuple) -> str:
 
 
 MESSAGES = _records("txn_messages", "payload", MESSAGE_FIELDS)
+STAGED_LINES = _records("staged_lines", "line_text", MESSAGE_FIELDS + _SCORE_FIELDS)
 
 KEPT_MESSAGES = f"""(
     SELECT *, {TXN_KEY}, {ROW_FEATURES},
@@ -139,7 +140,7 @@ STAGED_RECORDS = f"""(
         row_number() OVER (
             PARTITION BY transaction_id ORDER BY folder, dest_txn_count_so_far, line_text
         ) = 1 AS is_first
-    FROM {_records("staged_lines", "line_text", MESSAGE_FIELDS + _SCORE_FIELDS)}
+    FROM {STAGED_LINES}
     WHERE well_formed AND NOT starts_with(file_name, '.'))"""
 
 

@@ -5,7 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # One counter per account outgrows the heap, where the default state store would keep it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line of every expression costs about ten JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -13,4 +19,5 @@ DEFAULTS = {
 
 def start_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """The master, the catalog and the sizing come from ``spark-submit`` or from ``config``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(config or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(config or {})})
+    return builder.getOrCreate()

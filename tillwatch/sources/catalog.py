@@ -31,8 +31,11 @@ def publish_table(rows: DataFrame, name: str, warehouse: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
-    """Read a catalog name or, if ``source`` has a slash, a ``Table`` or plain Parquet there."""
-    if "/" not in source:
+    """Read the ``Table`` or plain Parquet at a path, or else whatever SQL knows by that name.
+
+    The latter covers catalog tables and, given their connectors, the likes of delta.`/a/path`.
+    """
+    if "/" not in source or source.endswith("`"):
         return spark.table(source)
     table = Table(spark, source)
     return table.read() if table.exists else spark.read.parquet(source)

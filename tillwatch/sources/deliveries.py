@@ -48,21 +48,23 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_lines(lines: DataFrame, extra_fields: int = 0) -> tuple[DataFrame, DataFrame]:
     """The typed transactions, and the rejected lines with a ``reason``.
 
-    Each file's first line and empty lines are in neither. An empty field is null.
+    Each file's first line and empty lines are in neither. An empty field is null. If lines carry
+    ``extra_fields`` after the label, those must be there and are ignored.
     """
+    patterns = [*map(_pattern, CSV_FIELDS), *[_TEXT] * extra_fields]
     body = lines.where("line_no > 1 AND line_text != ''")
     step = """btrim(substring_index(line_text, ',', 1), '"')"""
     step_fits = f"({step} = '' OR try_cast({step} AS int) IS NOT NULL)"
-    readable = f"({_line_matches(','.join(map(_pattern, CSV_FIELDS)))} AND {step_fits})"
+    readable = f"({_line_matches(','.join(patterns))} AND {step_fits})"
     reason = f"""CASE
         WHEN NOT {_line_matches(f"{_TEXT}(?:,{_TEXT})*+")} THEN 'bad_quoting'
-        WHEN NOT {_line_matches(",".join([_TEXT] * len(CSV_FIELDS)))} THEN 'wrong_field_count'
+        WHEN NOT {_line_matches(",".join([_TEXT] * len(patterns)))} THEN 'wrong_field_count'
         ELSE 'wrong_type' END"""
     record = F.from_csv("line_text", schema_of(CSV_FIELDS), _CSV_OPTIONS)
-    accepted = body.where(readable).select("file_name", F.inline(F.array(record)))
+    accepted = body.where(readable).select("file_name", "line_no", F.inline(F.array(record)))
     return accepted, body.where(f"NOT {readable}").withColumn("reason", F.expr(reason))
 
 

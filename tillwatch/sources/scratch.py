@@ -11,6 +11,9 @@ from tillwatch.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Trial runs publish into this database, so they never replace a production table.
+SCRATCH_DATABASE = "tillwatch_scratch"
+
 _roots: dict[tuple[str, str], str] = {}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
+from tillwatch.functions.sql import named
 from tillwatch.schemas import STAGED_FIELDS, STAGED_LINES, Field
 from tillwatch.sources import json_records
 from tillwatch.sources.datasets import is_archive
@@ -16,6 +17,8 @@ from tillwatch.sources.folders import Folder
 _HOUR_FORMAT = "%Y-%m-%d--%H"
 _HOUR_IN_PATH = r".*/(\d{4}-\d\d-\d\d--\d\d)/"
 
+_IS_FINISHED = "NOT startswith(file_name, '.')"
+
 # The scorer also notes which message a record came from. Landing ignores that field.
 _WRITTEN_FIELDS = (Field("msg_id", "msg_id", "bigint"), *STAGED_FIELDS)
 
@@ -51,10 +54,21 @@ def stream_lines(spark: SparkSession, staging: str) -> DataFrame:
 
 def finished_records(lines: DataFrame) -> DataFrame:
     """The well-formed records of finished files: those whose name has no leading dot."""
-    finished = lines.where("NOT startswith(file_name, '.')").drop("file_name")
+    finished = lines.where(_IS_FINISHED).drop("file_name")
     return json_records.parse_well_formed(finished, "line_text", STAGED_FIELDS)
 
 
+def folder_report(lines: DataFrame) -> DataFrame:
+    """Per folder: its lines, divided into unfinished ones, malformed ones and records."""
+    figures = named(
+        n_lines="count(*)",
+        n_unfinished=f"count_if(NOT {_IS_FINISHED})",
+        n_malformed=f"count_if({_IS_FINISHED} AND NOT well_formed)",
+        n_records=f"count_if({_IS_FINISHED} AND well_formed)",
+    )
+    return json_records.parse(lines, "line_text", STAGED_FIELDS).groupBy("folder").agg(*figures)
+
+
 def _lines(reader: DataFrameReader | DataStreamReader, staging: str) -> DataFrame:
     if is_archive(staging):
         return reader.schema(STAGED_LINES).parquet(staging, recursiveFileLookup=True)

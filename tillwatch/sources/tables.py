@@ -9,7 +9,7 @@ reader. A table has one writer at a time; a second one fails rather than overwri
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ class Load:
     records_read: int
     rows_written: int
     total_rows: int
-    table_schema: dict
+    table_schema: dict = field(repr=False)
 
 
 class Table:
@@ -151,8 +151,8 @@ def _partition(version_no: int | str) -> str:
 
 
 def _widened(table: StructType, load: StructType) -> StructType:
-    known = {field.name: field.dataType for field in table}
-    for field in load:
-        if known.get(field.name, field.dataType) != field.dataType:
-            raise ValueError(f"{field.name} cannot change to {field.dataType.simpleString()}")
-    return StructType([*table, *(field for field in load if field.name not in known)])
+    known = {column.name: column.dataType for column in table}
+    for column in load:
+        if known.get(column.name, column.dataType) != column.dataType:
+            raise ValueError(f"{column.name} cannot change to {column.dataType.simpleString()}")
+    return StructType([*table, *(column for column in load if column.name not in known)])

@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.features import IS_SCORED_TYPE
+from tillwatch.functions.features import IS_SCORED_TYPE, SCORED_TYPES
 from tillwatch.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
 from tillwatch.sources.datasets import MESSAGES
@@ -55,7 +55,9 @@ def transactions(messages: DataFrame) -> DataFrame:
 
 def scorable_transactions(messages: DataFrame) -> DataFrame:
     """The well-formed messages of the types that get a score."""
-    return transactions(messages).where(IS_SCORED_TYPE)
+    # A payload that spells no such type and escapes no character need not be parsed.
+    signs = " OR ".join(f"contains(payload, r'{text}')" for text in (*SCORED_TYPES, r"\u"))
+    return transactions(messages.where(signs)).where(IS_SCORED_TYPE)
 
 
 def kafka_options(topic: str) -> dict[str, str]:
