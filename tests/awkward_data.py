@@ -23,6 +23,7 @@ TYPES = ["TRANSFER"] * 6 + ["CASH_OUT"] * 5 + ["PAYMENT", "CASH_IN", " TRANSFER"
 MONEY = [0.0, -1.0, -250.75, 0.01, 99_999.99, 99_999.99, 1e6, 1e7, 12_345_678.91, 9_999_999_999.99]
 STEPS = [-25, 0, 1, 23, 24, 25, 48, 354, 355, 379, 380, 400, 401, *range(500, 744, 20)]
 SCORES = [0.0, 0.02, 0.3, 0.5, 0.5, 0.98, 1.0]
+CSV_FAULTS = ["NaN", "1f", " 1", "+1", "1.", ".5", "1E3", "2147483648", 'a"b', '"a"b', '"', "1,2"]
 BROKEN_JSON = [
     "",
     "  ",
@@ -129,8 +130,7 @@ def _csv_line(draw, number):
 
     fields = [field(value) for value in list(_ledger_row(draw, number).values())[1:]]
     if draw.random() < 0.4:
-        faults = ["NaN", "1f", " 1", "+1", "1.", ".5", "1E3", "2147483648", 'a"b', '"a"b', '"', "1,2"]
-        fields[draw.randrange(len(fields))] = draw.choice(faults)
+        fields[draw.randrange(len(fields))] = draw.choice(CSV_FAULTS)
     text = draw.choice(["", " ", HEADER]) if draw.random() < 0.05 else ",".join(fields)
     line_no = number // 3 + 1
     return {

@@ -6,6 +6,7 @@ import pytest
 from tests import awkward_data
 from tests.helpers import AS_IF_LARGE
 from tillwatch.session import start_session
+from tillwatch.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,11 @@ def spark(tmp_path_factory):
         "tillwatch-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            # Tests run thousands of plans once each, so the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
@@ -50,6 +55,26 @@ def either_way(request, configure):
         configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def at(tmp_path):
+    """Gives a named location in the test's own folder."""
+    return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def crash_on_commit(monkeypatch):
+    """Makes the next commit below a location fail, after its files have been written."""
+    move, armed = Folder.move, []
+
+    def failing_move(folder, name, new_name):
+        if armed and folder.location.startswith(armed[0]):
+            raise OSError(f"made-up crash in {armed.pop()}")
+        move(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "move", failing_move)
+    return armed.append
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

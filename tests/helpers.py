@@ -2,11 +2,15 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +72,60 @@ def _sort_key(row):
     return [v is None for v in row], exact, rounded
 
 
+def roc_auc(labels, scores):
+    """The share of (fraud, legitimate) pairs ranked right, found by looking at all of them."""
+    labels, scores = np.asarray(labels, dtype=float), np.asarray(scores, dtype=float)
+    margins = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return (np.sign(margins).mean() + 1) / 2
+
+
+def largest_task_share(rows):
+    """The share of a result that its busiest task produces."""
+    sizes = [n for _, n in values(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def session_with(spark, config):
+    """A session of its own on the same cluster, whose settings disturb no other test."""
+    session = spark.newSession()
+    for key, value in config.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+@contextmanager
+def running_ahead(calls):
+    """Futures for a dict of calls. Small queries mostly wait, so several run side by side."""
+    pool = ThreadPoolExecutor(8)
+    try:
+        yield {key: pool.submit(call) for key, call in calls.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def transaction(row_id, **changes):
+    """A made-up, complete ledger row."""
+    return {
+        "row_id": row_id,
+        "step": 400,
+        "txn_type": "TRANSFER",
+        "amount": 100.0,
+        "nameorig": "C1",
+        "oldbalanceorg": 250.0,
+        "newbalanceorig": 150.0,
+        "namedest": "C2",
+        "oldbalancedest": 0.0,
+        "newbalancedest": 100.0,
+        "isfraud": 0,
+        **changes,
+    }
+
+
+def ledger_rows(spark, *changes):
+    """A ledger with one ``transaction`` for each dict of changes, numbered from 0."""
+    return frame(spark, schemas.LEDGER, [transaction(i, **row) for i, row in enumerate(changes)])
+
+
 def payload(**changes):
     """A made-up, well-formed message; a field set to ``...`` is left out."""
     fields = {

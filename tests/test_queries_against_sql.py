@@ -1,10 +1,11 @@
 """Every query that has a DuckDB statement returns the same columns and rows as that statement."""
 
 import importlib
+from functools import partial
 
 import pytest
 
-from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_rows, run_sql, running_ahead, session_with
 from tillwatch.queries import all_queries
 
 QUERIES = all_queries()
@@ -17,28 +18,35 @@ STATEMENTS = {
 # These subtract a mean from an amount of the same size, which leaves rounding noise.
 CANCELLING = {"rolling_amount_deviation", "stream_origin_velocity"}
 
-every_statement = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def check(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
-    assert actual.column_names == expected.column_names
-    rows = ([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected))
-    assert_same_rows(*rows, absolute=1e-4 if name in CANCELLING else 1e-9)
-    return actual.num_rows
+# Awkward data goes through the code meant for large inputs, far from the UTC time zone.
+SETTINGS = {
+    "sample": {},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty": {},
+}
 
 
-@every_statement
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Both engines' results for each selected case."""
+    sessions = {data: session_with(spark, config) for data, config in SETTINGS.items()}
+    folders = {data: request.getfixturevalue(f"{data}_dir") for data in SETTINGS}
 
+    def run_both(data, name):
+        actual = QUERIES[name](sessions[data], folders[data]).toArrow()
+        return actual, run_sql(folders[data], STATEMENTS[name])
 
-@every_statement
-def test_on_awkward_data_with_hot_keys_sliced(spark, configure, awkward_dir, name):
-    configure({**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert check(spark, name, awkward_dir) > 0
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    calls = {(case["data"], case["name"]): partial(run_both, **case) for case in cases}
+    with running_ahead(calls) as futures:
+        yield futures
 
 
-@every_statement
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", SETTINGS)
+def test_query_equals_its_statement(results, data, name):
+    actual, expected = results[data, name].result()
+    assert actual.column_names == expected.column_names
+    rows = ([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected))
+    assert_same_rows(*rows, absolute=1e-4 if name in CANCELLING else 1e-9)
+    assert actual.num_rows > 0 or data == "empty"

@@ -40,6 +40,7 @@ COMMANDS: dict[str, Callable] = {
     "land-stream": lander,
     "import-scores": landing.import_scores,
     "repair": landing.repair,
+    "compact": landing.compact,
     "history": landing.load_history,
     "features": batch_layer.publish_features,
     "train": batch_layer.train_for_serving,

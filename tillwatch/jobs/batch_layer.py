@@ -90,11 +90,9 @@ def train_for_serving(
     rows = materialize(rows)
     fitted = fit_boosted_trees(prepare(rows), settings).model
     model_no = save_model(spark, fitted, models)
-    probabilities = {
-        "fitted_probability": fitted.probability(),
-        "loaded_probability": load_model(spark, models, model_no).probability(),
-    }
-    return Training(model_no, rows.withColumns(probabilities))
+    loaded = load_model(spark, models, model_no)
+    scored = loaded.score(fitted.score(rows, "fitted_probability"), "loaded_probability")
+    return Training(model_no, scored)
 
 
 def validate(spark: SparkSession, ledger: str, settings: Boosting = PRODUCTION) -> DataFrame:
@@ -134,8 +132,8 @@ def retrain_with_verdicts(
     new = fit_boosted_trees(prepare(training_rows), settings).model
     model_no = save_model(spark, new, models)
 
-    probabilities = {"old_probability": old.probability(), "new_probability": new.probability()}
-    holdout = materialize(labelled_live.where(split.test).withColumns(probabilities))
+    holdout = old.score(labelled_live.where(split.test), "old_probability")
+    holdout = materialize(new.score(holdout, "new_probability"))
     columns = {old_model_no: "old_probability", model_no: "new_probability"}
     log_quality("the old and the new model", compare_scores(holdout, columns))
     return Training(model_no, holdout)

@@ -1,4 +1,4 @@
-"""Merging staged scores into the speed table, and repairing that table."""
+"""Merging staged scores into the speed table, and looking after that table."""
 
 import logging
 
@@ -65,6 +65,12 @@ def repair(spark: SparkSession, source: str, table: str) -> Load:
     return Table(spark, table).replace(repaired)
 
 
+def compact(spark: SparkSession, table: str) -> Load:
+    """Rewrite a table's many small loads as one of well-sized files. Stop its writer first."""
+    target = Table(spark, table)
+    return target.replace(target.read().hint("rebalance"))
+
+
 def load_history(spark: SparkSession, table: str) -> DataFrame:
     """List a table's loads: when each was made, what it read and wrote, and the size after it."""
     return Table(spark, table).history()

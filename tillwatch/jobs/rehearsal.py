@@ -14,7 +14,7 @@ from tillwatch.jobs.replay import HOLDOUT_START_STEP, send_rows
 from tillwatch.models.scoring import with_batch_score
 from tillwatch.models.store import load_model
 from tillwatch.operators.reshape import stack
-from tillwatch.operators.skew import Groups, even_cuts
+from tillwatch.operators.skew import Groups
 from tillwatch.operators.statistics import quantiles
 from tillwatch.operators.windows import accumulate
 from tillwatch.plans.features import batch_features
@@ -27,6 +27,7 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import SCRATCH_DATABASE
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
+from tillwatch.streaming.playback import write_ranges
 from tillwatch.streaming.runner import drain, keep_running
 from tillwatch.streaming.scorer import read_alerts, scorer
 
@@ -81,10 +82,7 @@ def soak(
     area = _unused(spark, workspace)
     topic, staging, alerts, speed_table = map(area.path, ("topic", "staging", "alerts", "speed"))
     rows = read_table(spark, ledger)
-    cuts = even_cuts(rows, ["row_id"], waves)
-    numbered = cuts.with_range(rows, "wave", ["row_id"])
-    numbered.write.partitionBy("wave").parquet(area.path("waves"))
-    numbered = spark.read.schema(numbered.schema).parquet(area.path("waves"))
+    ranges = write_ranges(rows, ["row_id"], waves, area.path("waves"))
 
     for source in (topic, staging):
         Folder(spark, source).create()
@@ -94,10 +92,11 @@ def soak(
     ]
     streams = [keep_running(job, "200 milliseconds") for job in jobs]
     try:
-        started, n_waves = time.monotonic(), len(cuts.points) + 1
-        for wave in range(n_waves):
-            send_rows(numbered.where(f"wave = {wave}"), topic)
-            due = started + duration.total_seconds() * (wave + 1) / n_waves
+        started = time.monotonic()
+        for n_sent, range_no in enumerate(ranges, start=1):
+            wave = spark.read.schema(rows.schema).parquet(area.path(f"waves/range_no={range_no}"))
+            send_rows(wave, topic)
+            due = started + duration.total_seconds() * n_sent / len(ranges)
             time.sleep(max(0.0, due - time.monotonic()))
             if not all(stream.isActive for stream in streams):
                 break

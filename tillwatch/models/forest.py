@@ -1,16 +1,31 @@
-"""The one model format: trees whose leaves add up to the log-odds of fraud."""
+"""The one model format: trees whose leaves add up to the log-odds of fraud.
 
+No tree is walked per row. A model's split values cut each feature into bins, and all rows in the
+same bins get the same probability. The production models have some hundred thousand combinations
+of bins, so scoring is a broadcast join with their probabilities and never leaves the JVM.
+"""
+
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LEAVES_PER_BLOCK = 1024
+from tillwatch.functions.sql import parsed
+from tillwatch.operators.binning import to_bins
+
+# At eight bytes each, this bounds the broadcast to 4 MB.
+MAX_GRID_CELLS = 500_000
+
+_LEAVES_PER_BLOCK = 256
+_LOG_ODDS = "_log_odds"
 
 
 class Node(NamedTuple):
@@ -27,13 +42,11 @@ class Node(NamedTuple):
     leaf_value: float = 0.0
 
 
-class _Box(NamedTuple):
-    """The rows that reach a leaf: per feature a half-open range, and whether null does."""
+class _Leaves(NamedTuple):
+    """Some leaves' values, and per feature a matrix of which leaf admits which bin."""
 
-    low: np.ndarray
-    high: np.ndarray
-    takes_null: np.ndarray
-    value: float = 0.0
+    values: np.ndarray
+    admitted: list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,62 +54,108 @@ class Forest:
     features: tuple[str, ...]
     nodes: tuple[Node, ...]
 
-    def probability(self, **inputs: str) -> Column:
-        """The fraud probability. Features are read by name unless ``inputs`` overrides them.
-
-        No tree is walked per row. Each feature's value selects a bitmap of the leaves that admit
-        it, the bitmaps are intersected, and a table gives the sum of the leaves left in each
-        byte. The function holds only arrays, so executors need no copy of this package.
+    def score(self, rows: DataFrame, name: str, **inputs: str) -> DataFrame:
+        """Add the fraud probability. Features are read by name unless ``inputs`` overrides them."""
+        values = {f"_{feature}": inputs.get(feature, feature) for feature in self._edges}
+        edges = dict(zip(values, self._edges.values()))
+        null_bins = {column: f"coalesce({column}, {len(edges[column]) + 1})" for column in edges}
+        binned = to_bins(rows.withColumns(parsed(**values)), edges).withColumns(parsed(**null_bins))
+
+        n_bins = {column: len(edges[column]) + 2 for column in edges}
+        if math.prod(n_bins.values()) <= MAX_GRID_CELLS:
+            summed = self._look_up(binned, n_bins)
+        else:
+            summed = self._add_up_leaves(binned, list(n_bins))
+        return summed.selectExpr(*rows.columns, f"1 / (1 + exp(-{_LOG_ODDS})) AS {name}")
+
+    def _look_up(self, binned: DataFrame, n_bins: dict[str, int]) -> DataFrame:
+        *leading, last = n_bins
+        line = "0"
+        for column in leading:
+            line = f"({line} * {n_bins[column]} + {column})"
+        lines = pa.table({"_line": np.arange(len(self._grid)), "_cells": list(self._grid)})
+        grid = F.broadcast(binned.sparkSession.createDataFrame(lines))
+        found = binned.join(grid, F.expr(f"{line} = _line"), "left")
+        return found.withColumn(_LOG_ODDS, F.expr(f"_cells[{last}]"))
+
+    def _add_up_leaves(self, binned: DataFrame, columns: list[str]) -> DataFrame:
+        """Score with a model whose grid is too large, in Arrow batches.
+
+        Each bin selects a bitmap of the leaves that admit it, the bitmaps are intersected, and a
+        table gives the sum of the leaves left in each byte. The function holds only arrays, so
+        executors need no copy of this package.
         """
-        boxes = self._boxes()
-        blocks = []
-        while block := list(islice(boxes, _LEAVES_PER_BLOCK)):
-            blocks.append(_lookup_tables(block))
+        blocks = [
+            ([np.packbits(matrix.T, axis=1).copy() for matrix in admitted], _byte_sums(values))
+            for values, admitted in self._blocks
+        ]
 
         @F.arrow_udf("double")
-        def fraud_probability(*columns: pa.Array) -> pa.Array:
-            values = [column.to_numpy(zero_copy_only=False) for column in columns]
-            log_odds = np.zeros(len(values[0]))
+        def log_odds(*arrays: pa.Array) -> pa.Array:
+            bins = [array.to_numpy() for array in arrays]
+            total = np.zeros(len(bins[0]))
             for bitmaps, byte_sums in blocks:
                 reached = np.uint8(255)
-                for value, (starts, bitmap) in zip(values, bitmaps):
-                    reached = reached & bitmap[starts.searchsorted(value, "right") - 1]
+                for bitmap, bin_no in zip(bitmaps, bins):
+                    reached = reached & bitmap[bin_no]
                 offsets = np.arange(0, byte_sums.size, 256, dtype=np.uint16)
-                log_odds += byte_sums.take(reached + offsets).sum(axis=1)
-            with np.errstate(over="ignore"):
-                return pa.array(1 / (1 + np.exp(-log_odds)))
+                total += byte_sums.take(reached + offsets).sum(axis=1)
+            return pa.array(total)
+
+        return binned.withColumn(_LOG_ODDS, log_odds(*columns))
 
-        columns = (F.expr(f"double({inputs.get(name, name)})") for name in self.features)
-        return fraud_probability(*columns)
+    @cached_property
+    def _edges(self) -> dict[str, list[float]]:
+        """The ascending split values of each feature in use; the feature with most comes last.
 
-    def _boxes(self) -> Iterator[_Box]:
+        A feature with n of them has the bins 0 to n for values, and bin n + 1 for null.
+        """
+        splits = defaultdict(set)
+        for node in self.nodes:
+            if not node.is_leaf:
+                splits[node.feature].add(node.split_value)
+        in_use = sorted(splits, key=lambda feature: len(splits[feature]))
+        return {feature: sorted(splits[feature]) for feature in in_use} or {self.features[0]: [0.0]}
+
+    @cached_property
+    def _grid(self) -> np.ndarray:
+        """Log-odds: a column per bin of the last feature, a line per combination of the rest."""
+        grid = 0.0
+        for values, (*leading, last) in self._blocks:
+            lines = values[:, None]
+            for admitted in leading:
+                lines = (lines[:, :, None] * admitted[:, None, :]).reshape(len(values), -1)
+            grid += lines.T @ last.astype(float)
+        return grid
+
+    @cached_property
+    def _blocks(self) -> list[_Leaves]:
+        leaves, blocks = self._leaves(), []
+        while block := list(islice(leaves, _LEAVES_PER_BLOCK)):
+            values, *admitted = map(np.array, zip(*block))
+            blocks.append(_Leaves(values, admitted))
+        return blocks
+
+    def _leaves(self) -> Iterator[tuple]:
+        """Each leaf's value, followed for each feature by which of its bins lead to the leaf."""
         nodes = {(node.tree_no, node.node_no): node for node in self.nodes}
-        width = len(self.features)
-        everything = _Box(np.full(width, -np.inf), np.full(width, np.inf), np.full(width, True))
-        pending = [(nodes[key], everything) for key in sorted(nodes) if key[1] == 0]
+        tops = {name: np.array([*edges, np.inf, np.inf]) for name, edges in self._edges.items()}
+        every_bin = {name: np.full(len(tops[name]), True) for name in tops}
+        pending = [(node, every_bin) for node in self.nodes if node.node_no == 0]
         while pending:
-            node, box = pending.pop()
+            node, admitted = pending.pop()
             if node.is_leaf:
-                yield box._replace(value=node.leaf_value)
+                yield node.leaf_value, *admitted.values()
                 continue
-            i = self.features.index(node.feature)
-            left = box._replace(high=box.high.copy(), takes_null=box.takes_null.copy())
-            right = box._replace(low=box.low.copy(), takes_null=box.takes_null.copy())
-            left.high[i] = min(box.high[i], node.split_value)
-            right.low[i] = max(box.low[i], node.split_value)
-            (right if node.null_goes_left else left).takes_null[i] = False
-            pending.append((nodes[node.tree_no, node.left_no], left))
-            pending.append((nodes[node.tree_no, node.right_no], right))
-
-
-def _lookup_tables(boxes: list[_Box]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    low, high, takes_null, values = map(np.array, zip(*boxes))
-    bitmaps = []
-    for i in range(low.shape[1]):
-        starts = np.unique([-np.inf, *low[:, i], *high[:, i], np.inf])[:-1, None]
-        admitted = np.vstack([(low[:, i] <= starts) & (starts < high[:, i]), takes_null[:, i]])
-        # Null arrives as NaN, which sorts last and so finds the last bitmap.
-        bitmaps.append((np.append(starts, np.nan), np.packbits(admitted, axis=1)))
-    leaves_by_byte = np.pad(values, (0, -len(values) % 8)).reshape(-1, 1, 8)
-    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
-    return bitmaps, (leaves_by_byte * bits).sum(axis=2).ravel()
+            goes_left = tops[node.feature] <= node.split_value
+            goes_left[-1] = node.null_goes_left
+            for child_no, taken in ((node.left_no, goes_left), (node.right_no, ~goes_left)):
+                narrowed = {**admitted, node.feature: admitted[node.feature] & taken}
+                pending.append((nodes[node.tree_no, child_no], narrowed))
+
+
+def _byte_sums(values: np.ndarray) -> np.ndarray:
+    """For each eight leaves in turn, the sums of their 256 subsets."""
+    eights = np.pad(values, (0, -len(values) % 8)).reshape(-1, 1, 8)
+    subsets = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+    return (eights * subsets).sum(axis=2).ravel()

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import (
@@ -22,9 +22,9 @@ from tillwatch.plans.features import LEDGER_ORDER
 from tillwatch.sources.scratch import materialize
 
 
-def with_stream_score(transactions: DataFrame, probability: Column, model_no: int) -> DataFrame:
+def with_stream_score(transactions: DataFrame, model: Forest, model_no: int) -> DataFrame:
     """Turn counted transactions into scored records. The flag is set before rounding."""
-    scored = transactions.withColumns(parsed(**ROW_FEATURES)).withColumn("exact", probability)
+    scored = model.score(transactions.withColumns(parsed(**ROW_FEATURES)), "exact")
     record = parsed(
         txn_key=TXN_KEY,
         fraud_probability=f"round(exact, {SCORE_PLACES})",
@@ -36,7 +36,8 @@ def with_stream_score(transactions: DataFrame, probability: Column, model_no: in
 
 
 def with_batch_score(features: DataFrame, model: Forest) -> DataFrame:
-    scored = features.withColumn("batch_fraud_probability", model.probability())
+    """Add the batch layer's unrounded probability and its flag."""
+    scored = model.score(features, "batch_fraud_probability")
     return scored.withColumns(parsed(batch_is_flagged=risk_flag("batch_fraud_probability")))
 
 
@@ -62,9 +63,10 @@ def assess(scored: DataFrame, score: str, **trials: Iterable) -> DataFrame:
 
 def compare_models(holdout: DataFrame, models: Mapping[int, Forest]) -> DataFrame:
     """``assess`` per ``model_no``, with all models scoring the same rows."""
-    scores = {f"score_{model_no}": model.probability() for model_no, model in models.items()}
-    scored = materialize(holdout.withColumns(scores).select("isfraud", *scores))
-    return compare_scores(scored, dict(zip(models, scores)))
+    columns = {model_no: f"score_{model_no}" for model_no in models}
+    for model_no, model in models.items():
+        holdout = model.score(holdout, columns[model_no])
+    return compare_scores(materialize(holdout.select("isfraud", *columns.values())), columns)
 
 
 def compare_scores(scored: DataFrame, columns: Mapping[int, str]) -> DataFrame:
@@ -85,20 +87,14 @@ def train_serve_skew(ledger: DataFrame, model: Forest) -> DataFrame:
         find_hot_groups(rows, ["namedest"], LEDGER_ORDER),
         sums={"training_count": "1", "serving_count": as_flag(is_served)},
     )
-    probabilities = {
-        "training": model.probability(dest_txn_count_so_far="training_count"),
-        "serving": model.probability(dest_txn_count_so_far="serving_count"),
-    }
+    scored = counted.where(is_served).withColumns(parsed(**ROW_FEATURES))
+    for side in ("training", "serving"):
+        scored = model.score(scored, side, dest_txn_count_so_far=f"{side}_count")
+    flags = named(training_flag=risk_flag("training"), serving_flag=risk_flag("serving"))
     figures = named(
         n_rows="count(*)",
         n_count_differs="count_if(training_count != serving_count)",
         mean_count_gap="avg(training_count - serving_count)",
         mean_probability_shift="avg(abs(training - serving))",
     )
-    return (
-        counted.where(is_served)
-        .withColumns(parsed(**ROW_FEATURES))
-        .withColumns(probabilities)
-        .groupBy(*named(training_flag=risk_flag("training"), serving_flag=risk_flag("serving")))
-        .agg(*figures)
-    )
+    return scored.groupBy(*flags).agg(*figures)

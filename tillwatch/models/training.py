@@ -1,9 +1,9 @@
 """Fitting fraud models with Spark ML.
 
-Boosting passes over its input once per tree level: 1,200 times for the production model. So the
-training rows are first binned, as tree learners do anyway, and rows in the same bins are merged
-into one weighted cell. Every row counts, but only three scans see the rows; the learners work
-on the cells, whose number stops growing once the bins are filled.
+Boosting passes over its input once per tree level: up to 1,200 times for the production model.
+So the training rows are first binned, as tree learners do anyway, and rows in the same bins are
+merged into one weighted cell. Every row counts, but only three scans see the rows; the learners
+work on the cells, whose number stops growing once the bins are filled.
 """
 
 import math
@@ -23,24 +23,32 @@ from tillwatch.models.forest import Forest, Node
 from tillwatch.operators.binning import to_bins
 from tillwatch.sources.scratch import materialize
 
-BINS_PER_CLASS = 24
+BINS_PER_CLASS = 32
 
 _NULL_BIN = -1
 _EDGE_SAMPLE_ROWS = 20_000
 _CELLS_PER_TASK = 50_000
+_MAX_LEAF_SHARE = 0.1
 _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings for boosted trees. The defaults are the production model's."""
+    """Settings for boosted trees. The defaults are the production model's.
+
+    Spark's boosting has no penalty of its own, so it would give single frauds their own leaves.
+    The last two settings prevent that. Both are measured in frauds, which are the scarce
+    evidence, so they restrain a model less the more history it is fitted on.
+    """
 
     trees: int = 200
     depth: int = 6
     rate: float = 0.1
     seed: int = 42
-    # Spark's boosting has no penalty on leaves; this keeps it from isolating single frauds.
-    min_leaf_share: float = 0.05
+    # A leaf weighs at least as much as this many frauds.
+    min_leaf_frauds: float = 10
+    # A split gains at least this much, divided by the number of frauds; less is taken for noise.
+    min_split_gain: float = 0.3
 
 
 PRODUCTION = Boosting()
@@ -117,15 +125,19 @@ def _bin_edges(rows: DataFrame, features: Sequence[str], class_size: str) -> dic
 
 
 def fit_boosted_trees(training: TrainingSet, settings: Boosting = PRODUCTION) -> BoostedTrees:
+    """Gradient-boosted trees. Nulls rank below all values of their feature."""
     if not training.has_both_classes:
         return BoostedTrees(_base_rate_model(training), dict.fromkeys(training.features, 0.0))
+    # Frauds carry half of the weight.
+    leaf_share = settings.min_leaf_frauds / training.n_frauds / 2
     fitted = GBTClassifier(
         weightCol="weight",
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.rate,
         seed=settings.seed,
-        minWeightFractionPerNode=settings.min_leaf_share,
+        minWeightFractionPerNode=min(leaf_share, _MAX_LEAF_SHARE),
+        minInfoGain=settings.min_split_gain / training.n_frauds,
         maxBins=2 * BINS_PER_CLASS + 1,
     ).fit(training.examples(f"array({listed(training.features)})").checkpoint())
     model = Forest(training.features, tuple(sorted(_boosted_nodes(fitted, training))))

@@ -144,7 +144,7 @@ def _assess_tests(
         if trial not in tests:
             return rows.where("false").select(*labels, "isfraud", *named(score="0D"))
         split, model = tests[trial]
-        return rows.where(split.test).select(*labels, "isfraud", model.probability().alias("score"))
+        return model.score(rows.where(split.test), "score").select(*labels, "isfraud", "score")
 
     scores = materialize(stack(map(scored, product(*trials.values()))))
     quality = assess(scores, "score", **trials)

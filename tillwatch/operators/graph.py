@@ -8,8 +8,13 @@ from tillwatch.functions.sql import named
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.reshape import stack
 from tillwatch.operators.skew import find_hot_groups
+from tillwatch.operators.windows import accumulate
 from tillwatch.sources.scratch import materialize
 
+# Most searches end within the plain passes. Longer ones get new shortcuts at this interval.
+_PLAIN_PASSES = 8
+_PASSES_PER_DOUBLING = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for undirected edges ``source``, ``target``.
@@ -18,12 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself and its neighbours draws the lowest hash. The graph shrinks by a constant factor
     per pass, so even a long chain takes only a logarithmic number of them.
     """
-    both_ways = "inline(array((source AS node, target AS other), (target AS node, source AS other)))"
-    links = materialize(edges.selectExpr(both_ways))
+    both_ways = "array((source AS node, target AS other), (target AS node, source AS other))"
+    links = materialize(edges.selectExpr(f"inline({both_ways})"))
     merges = []
     for pass_no in count():
-        own, other = (f"(xxhash64({end}, {pass_no}) AS draw, {end} AS node)" for end in links.columns)
-        merge = materialize(links.groupBy("node").agg(*named(heir=f"min(least({own}, {other})).node")))
+        own, other = (f"(xxhash64({n}, {pass_no}) AS draw, {n} AS node)" for n in links.columns)
+        heir = named(heir=f"min(least({own}, {other})).node")
+        merge = materialize(links.groupBy("node").agg(*heir))
         merges.append(merge)
         # Links run both ways, so both ends have the same hubs.
         hubs = find_hot_groups(links, ["node"])
@@ -46,20 +52,48 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``starts`` has ``node`` and ``time``; ``edges`` have ``source``, ``target`` and ``time``. A
     path may use edges at the same or a later time, and may be of any length. Each pass follows
-    only the edges of nodes that have just been reached earlier than before.
+    only the routes out of nodes that have just been reached earlier than before. When the search
+    drags on, ever longer paths become routes too, so a chain does not take a pass per link.
     """
-    departures = materialize(edges.selectExpr("source AS node", "target", "time AS departure"))
-    hubs = find_hot_groups(departures, ["node"])
-    reached = materialize(starts.groupBy("node").agg(*named(time="min(time)", improved="true")))
-    while not reached.where("improved").isEmpty():
+    hops = edges.selectExpr("source AS node", "target", "time AS departure", "time AS arrival")
+    routes = longest_routes = materialize(hops)
+    hubs = find_hot_groups(routes, ["node"])
+    reached = frontier = materialize(_earliest(starts))
+    for pass_no in count():
+        if frontier.isEmpty():
+            break
+        if pass_no >= _PLAIN_PASSES and pass_no % _PASSES_PER_DOUBLING == 0:
+            reached = materialize(_earliest(reached))
+            if not longest_routes.isEmpty():
+                longest_routes = materialize(_doubled(longest_routes))
+                routes = routes.unionByName(longest_routes)
         onward = (
-            lookup(departures, reached.where("improved"), ["node"], "inner", hubs)
+            lookup(routes, frontier, ["node"], "inner", hubs)
             .where("departure >= time")
-            .selectExpr("target AS node", "departure")
-        )
-        earliest = named(
-            improved="min(time) IS NULL OR min(departure) < min(time)",
-            time="least(min(time), min(departure))",
+            .selectExpr("target AS node", "arrival")
         )
-        reached = materialize(stack([reached, onward]).groupBy("node").agg(*earliest))
-    return reached.drop("improved")
+        times = named(time="min(arrival)", known="min(time)")
+        compared = stack([reached, onward]).groupBy("node").agg(*times)
+        frontier = materialize(compared.where("known IS NULL OR time < known").drop("known"))
+        reached = reached.unionByName(frontier)
+    return _earliest(reached)
+
+
+def _earliest(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("node").agg(*named(time="min(time)"))
+
+
+def _doubled(routes: DataFrame) -> DataFrame:
+    """Each route continued by the one onward route that arrives first, so they never multiply."""
+    leg = "struct(-bigint(arrival) AS earliness, arrival, target) AS leg"
+    onward = routes.selectExpr("node AS via", "departure AS time", leg)
+    inbound = routes.selectExpr("target AS via", "arrival AS time", "node", "departure")
+    events = stack([onward, inbound])
+    # Latest first. Onward routes have no ``node``, which puts them ahead at equal times.
+    junctions = find_hot_groups(events, ["via"], ["-bigint(time)", "node", "leg.target"])
+    return (
+        accumulate(events, junctions, maxima={"best": "leg"})
+        .where("node != best.target")
+        .select("node", "best.target", "departure", "best.arrival")
+        .distinct()
+    )

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.sizing import is_small
-from tillwatch.operators.skew import Groups, find_hot_groups
+from tillwatch import settings
+from tillwatch.operators.sizing import fits_broadcast, is_small
+from tillwatch.operators.skew import Groups, RepeatedKeys, find_hot_groups, find_repeated_keys
 from tillwatch.sources.scratch import materialize
 
 
@@ -35,43 +36,48 @@ def lookup(
     return rows.where(f"NOT {groups.is_hot}").join(table, keys, how).unionByName(hot)
 
 
-def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], repeated: RepeatedKeys | None = None
+) -> DataFrame:
     """Inner join in which a key may repeat on both sides.
 
-    Each side's hot keys are dealt over as many salts as their size calls for, and the other
-    side's rows of such a key are copied to every one of its salts.
+    Each side's rows of a repeated key are dealt over as many salts as their number calls for,
+    and the other side's rows of that key are copied to every one of these salts.
     """
+    repeated = repeated or find_repeated_keys(left, right, keys)
     # Unlike a random salt, this is the same when a task is retried, yet it parts exact copies.
     draw = "xxhash64(spark_partition_id(), *)"
-    sides, salts = [left, right], []
-    for own, groups in enumerate([find_hot_groups(side, keys) for side in sides]):
-        if not groups.hot:
-            continue
-        salt, other = f"_salt_{own}", 1 - own
-        every_salt = f"explode(sequence(0L, {groups.n_salts} - 1))"
-        sides[own] = sides[own].selectExpr("*", f"pmod({draw}, {groups.n_salts}) AS {salt}")
-        sides[other] = sides[other].selectExpr("*", f"{every_salt} AS {salt}")
-        salts.append(salt)
-    return sides[0].join(sides[1], [*keys, *salts]).drop(*salts)
+    sides, salted_keys = [left, right], list(keys)
+    for own in repeated.salted_sides:
+        salt, n_salts, other = f"_salt_{own}", repeated.n_salts(own), 1 - own
+        sides[own] = sides[own].withColumn(salt, F.expr(f"pmod({draw}, {n_salts})"))
+        every_salt = F.expr(f"explode(sequence(0L, {n_salts} - 1))")
+        sides[other] = sides[other].withColumn(salt, every_salt)
+        salted_keys.append(salt)
+    if repeated.on_both_sides:
+        # Adaptive execution would merge these partitions again, going by their small input.
+        tasks = settings.parallelism(left.sparkSession)
+        sides = [side.repartition(tasks, *salted_keys) for side in sides]
+    return sides[0].join(sides[1], salted_keys).drop(*salted_keys[len(keys) :])
 
 
 def with_keys_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose key occurs in a cached or written ``batch``.
 
-    While the batch is small, the table is only scanned.
+    While the batch's keys can be broadcast, the table is only scanned.
     """
-    wanted = batch.select(key).distinct()
-    if is_small(wanted):
-        return table.join(F.broadcast(wanted), key, "left_semi")
-    return lookup(table, wanted, [key], "inner")
+    wanted = batch.select(key)
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted.distinct()), key, "left_semi")
+    return lookup(table, wanted.distinct(), [key], "inner")
 
 
 def without_keys_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch``, which holds each key once, whose key is not in a large ``table``.
 
-    While the batch is small, the table's keys are only scanned.
+    While the batch's keys can be broadcast, the table's keys are only scanned.
     """
     known, candidates = table.select(key), batch.select(key)
-    if is_small(candidates) and not is_small(known):
+    if not is_small(known) and fits_broadcast(candidates):
         known = known.join(F.broadcast(candidates), key, "left_semi")
     return batch.join(known.distinct(), key, "left_anti")

@@ -1,9 +1,11 @@
-"""Checking how big a DataFrame is without running a job."""
+"""Checking how big a DataFrame is before choosing how to process it."""
 
 from pyspark.sql import DataFrame
 
 from tillwatch import settings
 
+_ROW_OVERHEAD_BYTES = 48
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans joins by: measured for files and caches, huge where unknown."""
@@ -13,3 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all the rows together are a fraction of one task's usual load."""
     return estimated_bytes(rows) < settings.small_input_bytes(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows may be sent to every executor. Unless they are small, a job weighs them."""
+    if is_small(rows):
+        return True
+    weight = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
+    return (rows.selectExpr(weight).first()[0] or 0) <= settings.broadcast_bytes(rows.sparkSession)

@@ -7,17 +7,17 @@ built on it returns the same rows whatever the sample holds.
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, NullType
 
 from tillwatch import settings
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
 from tillwatch.functions.sql import as_flag, listed, literal, named, parsed
-from tillwatch.operators.reshape import with_settled_columns
+from tillwatch.operators.reshape import stack, with_settled_columns
 from tillwatch.operators.sizing import is_small
 
 SLICE = "_slice"
@@ -25,6 +25,7 @@ SLICE = "_slice"
 SLICES_PER_TASK = 16
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 8
+MAX_SALTED_KEYS = 4096
 
 
 @dataclass(frozen=True)
@@ -73,16 +74,7 @@ class Groups:
     @property
     def is_hot(self) -> str:
         """The condition that a row is in a hot group."""
-        return self._is_among(self.hot)
-
-    @property
-    def n_salts(self) -> str:
-        """Over how many tasks to deal a row's group if its order does not matter."""
-        by_size = defaultdict(list)
-        for key_hash, n_cuts in self.hot.items():
-            by_size[1 << (n_cuts.bit_length() - 1)].append(key_hash)
-        cases = (f"WHEN {self._is_among(hashes)} THEN {n}" for n, hashes in by_size.items())
-        return f"CASE {' '.join(cases)} ELSE 1 END"
+        return _is_among(self.keys, self.hot)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises with the order in hot groups and is null in the others.
@@ -91,8 +83,36 @@ class Groups:
         """
         return self.cuts.with_range(rows, SLICE, [_key_hash(self.keys), *self.order], self.is_hot)
 
-    def _is_among(self, hashes: Iterable[int]) -> str:
-        return f"({_key_hash(self.keys)} IN ({listed(map(literal, hashes))}))"
+
+@dataclass(frozen=True)
+class RepeatedKeys:
+    """The keys of a join that have more rows on a side than one task should pair up.
+
+    ``salts`` says, by the hash of a key, into how many parts its left and its right rows go.
+    """
+
+    keys: Sequence[str]
+    salts: Mapping[int, tuple[int, int]] = field(default_factory=dict)
+
+    @property
+    def salted_sides(self) -> list[int]:
+        return [side for side in (0, 1) if any(salts[side] > 1 for salts in self.salts.values())]
+
+    @property
+    def on_both_sides(self) -> list[int]:
+        return [key_hash for key_hash, salts in self.salts.items() if min(salts) > 1]
+
+    @property
+    def is_on_both_sides(self) -> str:
+        return _is_among(self.keys, self.on_both_sides)
+
+    def n_salts(self, side: int) -> str:
+        """The number of parts for a row's key on one of the ``salted_sides``."""
+        by_number = defaultdict(list)
+        for key_hash, salts in self.salts.items():
+            by_number[salts[side]].append(key_hash)
+        cases = (f"WHEN {_is_among(self.keys, by_number[n])} THEN {n}" for n in by_number if n > 1)
+        return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Groups:
@@ -116,8 +136,36 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return Groups(keys, order, hot, Cuts(points, sample.point_type))
 
 
+def find_repeated_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> RepeatedKeys:
+    """Sample both sides of a join for the keys that make the most pairs.
+
+    A key need not be hot for that: pairs grow with the product of its rows on the two sides.
+    Keys beyond the ``MAX_SALTED_KEYS`` heaviest each make a sliver of the pairs and stay whole.
+    """
+    if is_small(left) and is_small(right):
+        return RepeatedKeys(keys)
+    most = min(SLICES_PER_TASK * settings.parallelism(left.sparkSession), MAX_SLICES)
+    slice_rows = settings.min_slice_rows(left.sparkSession)
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    drawn = stack(
+        rows.sample(per_slice / slice_rows, seed=0).select(*named(key=_key_hash(keys), side=side))
+        for side, rows in (("0", left), ("1", right))
+    )
+    slices = {f"n{i}": f"greatest(count_if(side = {i}) DIV {per_slice}, 1)" for i in (0, 1)}
+    sized = drawn.groupBy("key").agg(*named(**slices)).where("n0 * n1 > 1")
+    heaviest = sized.orderBy(F.expr("-n0 * n1")).limit(MAX_SALTED_KEYS).collect()
+
+    def salts(n_slices: int) -> int:
+        # Powers of two, so that a few conditions tell all keys' numbers apart.
+        return 1 << (min(n_slices, most).bit_length() - 1)
+
+    return RepeatedKeys(keys, {key: (salts(n0), salts(n1)) for key, n0, n1 in heaviest})
+
+
 def even_cuts(rows: DataFrame, order: Sequence[str], ranges: int) -> Cuts:
     """Cuts that divide the rows into at most ``ranges`` ranges of similar size."""
+    if ranges <= 1:
+        return Cuts([], NullType())
     ranges = min(ranges, MAX_SLICES)
     size = SAMPLES_PER_SLICE * max(ranges, 1024)
     sample = _sorted_sample(rows, order, size / max(rows.count(), size), size)
@@ -138,6 +186,10 @@ def _point(values: Sequence[str]) -> str:
     return f"struct({listed(f'{value} AS c{i}' for i, value in enumerate(values))})"
 
 
+def _is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
+    return f"({_key_hash(keys)} IN ({listed(map(literal, hashes))}))" if hashes else "false"
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     # A collision only makes a small group be treated as hot, which is harmless.
     return f"xxhash64({listed(keys)})" if keys else "0"

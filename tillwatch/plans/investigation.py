@@ -66,5 +66,5 @@ def fraud_cases(ledger: DataFrame) -> DataFrame:
 
 
 def _transfers(ledger: DataFrame) -> DataFrame:
-    transfers = ledger.where("txn_type = 'TRANSFER'").where(all_present("nameorig", "namedest"))
-    return transfers.selectExpr("nameorig AS source", "namedest AS target", "step AS time", "isfraud")
+    rows = ledger.where("txn_type = 'TRANSFER'").where(all_present("nameorig", "namedest"))
+    return rows.selectExpr("nameorig AS source", "namedest AS target", "step AS time", "isfraud")

@@ -45,12 +45,12 @@ def error_tails(ledger: DataFrame) -> DataFrame:
 def estimated_error_tails(ledger: DataFrame) -> DataFrame:
     """Like ``error_tails``, from a single scan, with ranks right to 0.01 percent."""
     tails = _sketched(DEST_BALANCE_ERROR, [per_mille / 1000 for per_mille in TAIL_PER_MILLE])
-    sketched = ledger.where("isfraud = 0").agg(*named(n=f"count({DEST_BALANCE_ERROR})", tails=tails))
+    figures = named(n=f"count({DEST_BALANCE_ERROR})", tails=tails)
     cases = {
         per_mille: {"n_values": "n", "error_value": f"tails[{i}]"}
         for i, per_mille in enumerate(TAIL_PER_MILLE)
     }
-    return sketched.select(fan_out("per_mille", cases))
+    return ledger.where("isfraud = 0").agg(*figures).select(fan_out("per_mille", cases))
 
 
 def fit_error_threshold(ledger: DataFrame, level: float = THRESHOLD_LEVEL) -> float | None:
@@ -123,7 +123,9 @@ def artifact_checks(ledger: DataFrame) -> DataFrame:
     """Per label: how often each of the ``ARTIFACTS`` occurs."""
     hits = named(n="count(*)", **{name: f"count_if({check})" for name, check in ARTIFACTS.items()})
     counts = ledger.where("isfraud IS NOT NULL").groupBy("isfraud").agg(*hits)
-    cases = {name: {"n_hits": name, "n_rows": "n", "hit_share": f"{name} / n"} for name in ARTIFACTS}
+    cases = {
+        name: {"n_hits": name, "n_rows": "n", "hit_share": f"{name} / n"} for name in ARTIFACTS
+    }
     return counts.select("isfraud", fan_out("check_name", cases))
 
 

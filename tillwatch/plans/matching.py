@@ -8,7 +8,8 @@ figures that are computed without them.
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.features import REPAIRED_TXN_KEY
-from tillwatch.functions.sql import named, parsed
+from tillwatch.functions.sql import as_flag, named, parsed
+from tillwatch.operators.differences import pairs_by_difference
 from tillwatch.operators.joins import join_salted
 from tillwatch.operators.windows import number_rows
 
@@ -25,11 +26,8 @@ PAIR_COLUMNS = (
 
 GRID_BINS = 20
 
-_COUNT_GAP = "batch_dest_count - speed_dest_count"
-_PAIR_COUNTS = {
-    "n_pairs": "sum(speed_rows * batch_rows)",
-    "n_disagree": "sum(if(speed_flagged = batch_flagged, 0, speed_rows * batch_rows))",
-}
+_DEST_COUNTS = ("speed_dest_count", "batch_dest_count")
+_DISAGREE = as_flag("speed_flagged != batch_flagged")
 
 
 def pairs(speed: DataFrame, batch: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def with_agreement(matched: DataFrame) -> DataFrame:
     """Add whether the flags agree, how far the counts differ, and an ``outcome`` to chart by."""
     agreement = parsed(
         agree="int(speed_flagged = batch_flagged)",
-        dest_count_gap=_COUNT_GAP,
+        dest_count_gap="batch_dest_count - speed_dest_count",
         outcome="""CASE WHEN true_label = 1 THEN 'fraud'
             WHEN speed_flagged = batch_flagged THEN 'agree' ELSE 'disagree' END""",
     )
@@ -69,16 +67,13 @@ def missed_frauds(speed: DataFrame, batch: DataFrame) -> DataFrame:
 
 def disagreement_by_count_gap(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Per difference of the layers' destination counts: how often their flags differ."""
-
-    def tally(side: DataFrame, layer: str) -> DataFrame:
-        cells = side.groupBy("txn_key", f"{layer}_dest_count", f"{layer}_flagged")
-        return cells.agg(*named(**{f"{layer}_rows": "count(*)"}))
-
-    sides = tally(_speed_side(speed), "speed"), tally(_batch_side(batch), "batch")
+    speed_rows = _speed_side(speed).drop("speed_probability")
+    batch_rows = _batch_side(batch).drop("batch_probability", "true_label")
+    counts = named(n_pairs="sum(n_pairs)", n_disagree=f"sum({_DISAGREE} * n_pairs)")
     return (
-        join_salted(*sides, ["txn_key"])
-        .groupBy(*named(dest_count_gap=_COUNT_GAP))
-        .agg(*named(**_PAIR_COUNTS))
+        pairs_by_difference(speed_rows, batch_rows, "txn_key", *_DEST_COUNTS)
+        .groupBy(*named(dest_count_gap="difference"))
+        .agg(*counts)
         .withColumns(parsed(disagreement_rate="n_disagree / n_pairs"))
     )
 
@@ -98,7 +93,11 @@ def score_grid(speed: DataFrame, batch: DataFrame, bins: int = GRID_BINS) -> Dat
     batch_cells = tally(
         _batch_side(batch), "batch", batch_rows="count(*)", frauds="count_if(true_label = 1)"
     )
-    counts = named(**_PAIR_COUNTS, n_fraud="sum(speed_rows * frauds)")
+    counts = named(
+        n_pairs="sum(speed_rows * batch_rows)",
+        n_disagree=f"sum({_DISAGREE} * speed_rows * batch_rows)",
+        n_fraud="sum(speed_rows * frauds)",
+    )
     return speed_cells.join(batch_cells, "txn_key").groupBy("speed_bin", "batch_bin").agg(*counts)
 
 

@@ -51,9 +51,15 @@ FROM (
     FROM {LEDGER} WHERE isfraud NOTNULL)
 GROUP BY isfraud, check_name"""
 
-_SUSPECTS = ["orig_balance_error", "dest_balance_error", "dest_error_flag", "amount_to_balance_ratio"]
+_SUSPECTS = [
+    "orig_balance_error",
+    "dest_balance_error",
+    "dest_error_flag",
+    "amount_to_balance_ratio",
+]
 _FEATURES = [*_SUSPECTS, "is_transfer_type", "dest_txn_count_so_far", "amount"]
-_FEATURE_SCORES = f"(SELECT *, value AS score FROM {melted(STUDY_ROWS, 'feature_name', *_FEATURES)})"
+_FEATURE_SCORES = f"""(
+    SELECT *, value AS score FROM {melted(STUDY_ROWS, "feature_name", *_FEATURES)})"""
 
 SINGLE_FEATURE_AUC = f"""
 SELECT feature_name, coalesce(frauds + legits, 0)::BIGINT AS n_values, auc
@@ -68,4 +74,6 @@ SELECT *, (
     SELECT avg((value BETWEEN own.min_value AND own.max_value)::INT) FROM filled other
     WHERE other.feature_name = own.feature_name AND other.isfraud = 1 - own.isfraud
 ) AS other_class_share
-FROM (SELECT feature_name, isfraud, count(*) AS n_values, {DESCRIPTION} FROM filled GROUP BY ALL) own"""
+FROM (
+    SELECT feature_name, isfraud, count(*) AS n_values, {DESCRIPTION} FROM filled GROUP BY ALL
+) own"""

@@ -1,5 +1,7 @@
 """Jobs that move data into topics and tables. Each runs in scratch space and reads it back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.sql import named
@@ -22,7 +24,7 @@ from tillwatch.sources.scratch import scratch_location, scratch_locations
 from tillwatch.sources.staging import folder_report
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
-from tillwatch.streaming.playback import Playback
+from tillwatch.streaming.playback import play_archive
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.verdicts import label_keeper, label_table
 
@@ -94,9 +96,9 @@ def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_land_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new speed table, filled by landing the staged folders as a stream."""
-    staging = Playback(spark, STAGED_LINES, STAGED_LINES.location(data_dir), ["folder"])
     table, checkpoint = scratch_locations(spark, "speed", "checkpoint")
-    staging.play(lander(spark, staging.source, table, checkpoint))
+    job = partial(lander, spark, table=table, checkpoint=checkpoint)
+    play_archive(spark, STAGED_LINES, STAGED_LINES.location(data_dir), ["folder"], job)
     return Table(spark, table).read()
 
 

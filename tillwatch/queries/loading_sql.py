@@ -21,7 +21,8 @@ _CSV_FIELDS = r"""(
             THEN 'wrong_type'
         END AS reason
     FROM (
-        SELECT *, [nullif(if(x[1] = '"', replace(x[2:-3], '""', '"'), x[:-2]), '') FOR x IN raw] AS f
+        SELECT *,
+            [nullif(if(x[1] = '"', replace(x[2:-3], '""', '"'), x[:-2]), '') FOR x IN raw] AS f
         FROM (
             SELECT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),') AS raw
             FROM csv_lines WHERE line_no > 1 AND line_text <> '')))"""

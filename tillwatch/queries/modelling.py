@@ -78,7 +78,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _feature_table(spark, data_dir)
     split = splits.time_split(rows)
     model = fit_logistic(prepare(rows.where(split.train)))
-    holdout = rows.where(split.test).withColumn("fraud_probability", model.probability())
+    holdout = model.score(rows.where(split.test), "fraud_probability")
     scored = materialize(holdout.drop("step", "is_transfer_type"))
     batch_layer.log_quality("the logistic baseline", scoring.assess(scored, "fraud_probability"))
     return scored

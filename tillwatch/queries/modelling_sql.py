@@ -37,7 +37,8 @@ SELECT row_id, txn_key, dest_txn_count_so_far, probability AS batch_fraud_probab
 FROM {with_probability(MODEL_ROWS, "row_id", 2)}"""
 
 _HOLDOUT = f"""(
-    SELECT * FROM {MODEL_ROWS} QUALIFY step > quantile_cont(step, 0.8) OVER () AND isfraud NOTNULL)"""
+    SELECT * FROM {MODEL_ROWS}
+    QUALIFY step > quantile_cont(step, 0.8) OVER () AND isfraud NOTNULL)"""
 
 COMPARE_STORED_MODELS = f"""
 WITH scores AS (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +11,6 @@ from tillwatch.jobs.destination_counts import ledger_counts
 from tillwatch.jobs.rehearsal import soak
 from tillwatch.plans import monitoring
 from tillwatch.schemas import ARRIVAL_ORDER
-from tillwatch.sources import topic as topics
 from tillwatch.sources.datasets import (
     IN_SERVICE,
     LEDGER,
@@ -24,7 +24,7 @@ from tillwatch.sources.scratch import scratch_location, scratch_locations
 from tillwatch.sources.staging import read_scores
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
-from tillwatch.streaming.playback import Playback
+from tillwatch.streaming.playback import Playback, play_archive
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
 
@@ -41,12 +41,14 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_scorer_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a scorer that is stopped at the changeover and resumed with the successor."""
     messages, models = MESSAGES.read(spark, data_dir), MODELS.location(data_dir)
-    topic, staging, checkpoint = scratch_locations(spark, "topic", "staging", "checkpoint")
+    table, checkpoint = scratch_locations(spark, "scores", "checkpoint")
+    job = partial(scorer, spark, models=models, checkpoint=checkpoint, table=table)
+    topic = Playback(spark)
     is_early = f"received_at < TIMESTAMP '{MODEL_CHANGEOVER}'"
     for model_no, in_turn in ((IN_SERVICE, is_early), (SUCCESSOR, f"NOT {is_early}")):
-        topics.publish(messages.where(in_turn), topic, f"for-model-{model_no}")
-        drain(scorer(spark, topic, models, model_no, checkpoint, staging=staging))
-    return read_scores(spark, staging).selectExpr(
+        topic.play(messages.where(in_turn), ARRIVAL_ORDER, partial(job, model_no=model_no))
+    scores = Table(spark, table).read()
+    return scores.selectExpr(
         "msg_id",
         "transaction_id",
         "namedest",
@@ -173,6 +175,5 @@ def _play_topic(
     spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], **arguments
 ) -> None:
     """Run a job, under a new checkpoint, over the archived topic in its order of arrival."""
-    topic = Playback(spark, MESSAGES, MESSAGES.location(data_dir), ARRIVAL_ORDER)
-    checkpoint = scratch_location(spark, "checkpoint")
-    topic.play(job(spark, topic.source, checkpoint=checkpoint, **arguments))
+    on_topic = partial(job, spark, checkpoint=scratch_location(spark, "checkpoint"), **arguments)
+    play_archive(spark, MESSAGES, MESSAGES.location(data_dir), ARRIVAL_ORDER, on_topic)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 SMALL_INPUT_BYTES = "spark.tillwatch.smallInputBytes"
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
+BROADCAST_BYTES = "spark.tillwatch.broadcastBytes"
 REPLAY_BATCH_BYTES = "spark.tillwatch.replayBatchBytes"
 
 _MIB = 1 << 20
@@ -25,6 +26,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "5000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Up to what size a load's keys are broadcast, to save shuffling the table it merges into."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * _MIB)))
+
+
 def replay_batch_bytes(spark: SparkSession) -> int:
     """About how much of an archive one micro-batch takes when it is played back as a stream."""
     return int(spark.conf.get(REPLAY_BATCH_BYTES, str(128 * _MIB * parallelism(spark))))

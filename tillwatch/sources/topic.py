@@ -2,9 +2,10 @@
 
 A topic's location is ``kafka://host:port[,host:port]/name`` (this needs Spark's Kafka connector)
 or a folder of Parquet files that stands in for it. Either way its rows follow ``schemas.TOPIC``.
+Connector options follow the name, as in ``?maxOffsetsPerTrigger=1000000&kafka.group.id=scorer``.
 """
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ _PARTITION_BITS = 16
 def read_stream(spark: SparkSession, topic: str) -> DataFrame:
     """The topic as a stream, from its earliest message."""
     if kafka := kafka_options(topic):
-        reader = spark.readStream.format("kafka").options(**kafka, startingOffsets="earliest")
-        return from_kafka_records(reader.load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**kafka).load())
     return MESSAGES.stream_at(spark, topic)
 
 
@@ -66,7 +66,13 @@ def kafka_options(topic: str) -> dict[str, str]:
     if address.scheme != "kafka":
         return {}
     name = address.path.strip("/")
-    return {"kafka.bootstrap.servers": address.netloc, "subscribe": name, "topic": name}
+    return {
+        "kafka.bootstrap.servers": address.netloc,
+        "subscribe": name,
+        "topic": name,
+        "startingOffsets": "earliest",
+        **dict(parse_qsl(address.query)),
+    }
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

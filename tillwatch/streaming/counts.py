@@ -18,7 +18,7 @@ from tillwatch.sources import topic as topics
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import for_each_load
+from tillwatch.streaming.runner import computed_once, for_each_load
 
 _SEED = "history-counts"
 
@@ -31,6 +31,7 @@ def with_destination_totals(
     ``history`` (``namedest``, ``txn_count``) gives the counts a start. It is copied next to the
     checkpoint and enters the state as a second source, which Spark reads exactly once.
     """
+    transactions = computed_once(transactions)
     increments = transactions.selectExpr("namedest", "0 AS history_total", "1 AS stream_total")
     folder = Folder(transactions.sparkSession, checkpoint)
     if history is not None and not folder.exists(_SEED):

@@ -9,7 +9,7 @@ from tillwatch.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
 from tillwatch.sources import topic as topics
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import for_each_load
+from tillwatch.streaming.runner import computed_once, for_each_load
 
 
 def validator(
@@ -43,6 +43,6 @@ def deduplicator(spark: SparkSession, topic: str, output: str, checkpoint: str)
         firsts = first_per_key(batch, ["transaction_id"], order, is_new=is_new)
         table.append(firsts.where("is_new").drop("is_new", "deliveries"), load_id)
 
-    transactions = topics.transactions(topics.read_stream(spark, topic))
+    transactions = computed_once(topics.transactions(topics.read_stream(spark, topic)))
     deliveries = transactions.groupBy("transaction_id").agg(*named(deliveries="count(*)"))
     return for_each_load(stack([transactions, deliveries]), checkpoint, keep_new)

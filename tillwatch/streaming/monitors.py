@@ -57,23 +57,28 @@ def hourly_volume_monitor(
 ) -> DataStreamWriter:
     """Count messages and money per event-time hour and type.
 
-    Messages whose event time is too far from their arrival go to ``off_time`` instead.
+    Messages whose event time is too far from their arrival go to ``off_time`` instead. Each of
+    them passes through the aggregate as a group of its own, dated by its arrival.
     """
     windows, set_aside = _window_table(spark, output), Table(spark, off_time)
-    transactions = topics.transactions(topics.read_stream(spark, topic))
-    hours = (
-        _on_time(transactions)
-        .groupBy(F.window("event_timestamp", "1 hour"), "txn_type")
+    placed = topics.transactions(topics.read_stream(spark, topic)).selectExpr(
+        f"if({_IS_ON_TIME}, event_timestamp, received_at) AS placed_at",
+        f"if({_IS_ON_TIME}, NULL, struct(*)) AS stray",
+        "txn_type",
+        "amount",
+    )
+    groups = (
+        placed.withWatermark("placed_at", _EVENT_TIME_DELAY)
+        .groupBy(F.window("placed_at", "1 hour"), "txn_type", "stray")
         .agg(*named(**_VOLUME, max_amount="max(amount)"))
     )
-    strays = transactions.where(f"NOT {_IS_ON_TIME}").selectExpr("struct(*) AS message")
 
     def write(batch: DataFrame, load_id: str) -> None:
-        _upsert(windows, batch.where("message IS NULL").drop("message"), load_id)
-        set_aside.append(batch.where("message IS NOT NULL").select("message.*"), load_id)
+        hours = batch.where("stray IS NULL").drop("stray")
+        _upsert(windows, _keyed(hours, "hour_start", ["txn_type"]), load_id)
+        set_aside.append(batch.where("stray IS NOT NULL").select("stray.*"), load_id)
 
-    stream = stack([_keyed(hours, "hour_start", ["txn_type"]), strays])
-    return for_each_load(stream, checkpoint, write)
+    return for_each_load(groups, checkpoint, write)
 
 
 def destination_volume_monitor(
@@ -81,8 +86,9 @@ def destination_volume_monitor(
 ) -> DataStreamWriter:
     """Sum the scorable money flowing into each destination, per hour sliding by 15 minutes."""
     transactions = topics.scorable_transactions(topics.read_stream(spark, topic))
+    on_time = transactions.where(_IS_ON_TIME).withWatermark("event_timestamp", _EVENT_TIME_DELAY)
     window = F.window("event_timestamp", "1 hour", "15 minutes")
-    inflows = _on_time(transactions).groupBy(window, "namedest").agg(*named(**_VOLUME))
+    inflows = on_time.groupBy(window, "namedest").agg(*named(**_VOLUME))
     return _upsert_windows(_keyed(inflows, "window_start", ["namedest"]), output, checkpoint)
 
 
@@ -99,10 +105,6 @@ def latency_monitor(scores: DataFrame, output: str, checkpoint: str) -> DataStre
     return _upsert_windows(_keyed(hours, "hour_start"), output, checkpoint)
 
 
-def _on_time(transactions: DataFrame) -> DataFrame:
-    return transactions.where(_IS_ON_TIME).withWatermark("event_timestamp", _EVENT_TIME_DELAY)
-
-
 def _keyed(windows: DataFrame, start: str, keys: Sequence[str] = ()) -> DataFrame:
     """Split an aggregate's rows into the ``key`` of a window and its ``figures``."""
     key = listed([f"window.start AS {start}", *keys])

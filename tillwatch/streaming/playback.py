@@ -1,9 +1,10 @@
 """Playing an archived table back as a stream, to reprocess it with a streaming job."""
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch import settings
@@ -14,44 +15,58 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import scratch_location
 from tillwatch.streaming.runner import drain
 
-_WAITING, _DELIVERED = "waiting", "delivered.parquet"
+# Makes a streaming job that reads the location it is given.
+JobFactory = Callable[[str], DataStreamWriter]
 
+_DELIVERED = "delivered.parquet"
 
-class Playback:
-    """Feeds an archive, as consecutive ranges of ``order``, to a job that streams ``source``.
 
-    An archive's files are in no particular order, so one that needs several micro-batches is
-    first dealt out into them. One that fits a single micro-batch is streamed where it lies.
-    """
+def play_archive(
+    spark: SparkSession, layout: Dataset, archive: str, order: Sequence[str], job: JobFactory
+) -> None:
+    """Run a job over a whole archive. One that fits a micro-batch is streamed where it lies."""
+    rows = layout.read_at(spark, archive)
+    if _n_batches(rows) > 1:
+        Playback(spark).play(rows, order, job)
+    else:
+        drain(job(archive))
+
 
-    def __init__(self, spark: SparkSession, layout: Dataset, archive: str, order: Sequence[str]):
-        self._rows, self._order = layout.read_at(spark, archive), order
-        self._batches = math.ceil(estimated_bytes(self._rows) / settings.replay_batch_bytes(spark))
+class Playback:
+    """A folder that a job streams from, filled with one micro-batch of rows at a time."""
+
+    def __init__(self, spark: SparkSession):
         self._area = Folder(spark, scratch_location(spark, "playback"))
-        self.source = archive
-        if self._batches > 1:
-            self.source = self._area.path(_DELIVERED)
-            Folder(spark, self.source).create()
+        Folder(spark, self._area.path(_DELIVERED)).create()
 
-    def play(self, job: DataStreamWriter) -> None:
-        """Run the job over the whole archive. Rows that tie in the order arrive together.
+    def play(self, rows: DataFrame, order: Sequence[str], job: JobFactory) -> None:
+        """Feed ``rows`` to the job as consecutive ranges of ``order``, after any played before.
 
         The job stops after every batch and resumes from its checkpoint, so it never lists a
         half-delivered one.
         """
-        if self._batches <= 1:
-            drain(job)
-            return
-        for batch in self._deal_batches():
-            self._area.move(f"{_WAITING}/batch={batch}", f"{_DELIVERED}/batch-{batch}")
-            drain(job)
-
-    def _deal_batches(self) -> list[int]:
-        cuts = even_cuts(self._rows, self._order, self._batches)
-        if not cuts.points:
-            self._rows.write.parquet(self._area.path(f"{_WAITING}/batch=0"))
-            return [0]
-        batched = cuts.with_range(self._rows, "batch", self._order)
-        batched.write.partitionBy("batch").parquet(self._area.path(_WAITING))
-        folders = self._area.names(f"{_WAITING}/batch=*")
-        return sorted(int(folder.removeprefix("batch=")) for folder in folders)
+        writer, part = job(self._area.path(_DELIVERED)), uuid.uuid4().hex
+        ranges = write_ranges(rows, order, _n_batches(rows), self._area.path(part))
+        for range_no in ranges:
+            self._area.move(f"{part}/range_no={range_no}", f"{_DELIVERED}/{part}-{range_no}")
+            drain(writer)
+
+
+def write_ranges(rows: DataFrame, order: Sequence[str], ranges: int, location: str) -> list[int]:
+    """Write rows partitioned by ``range_no``, which rises with the order, and list its values.
+
+    There are from one to ``ranges`` of them, of similar size. Rows that tie share a range.
+    """
+    numbered = even_cuts(rows, order, ranges).with_range(rows, "range_no", order)
+    if ranges > 1:
+        # Otherwise every task would leave a small file in every range.
+        numbered = numbered.hint("rebalance", "range_no")
+    numbered.write.partitionBy("range_no").parquet(location)
+    folders = Folder(rows.sparkSession, location).names("range_no=*")
+    if not folders:
+        rows.write.parquet(f"{location}/range_no=0")
+    return sorted(int(folder.removeprefix("range_no=")) for folder in folders) or [0]
+
+
+def _n_batches(rows: DataFrame) -> int:
+    return math.ceil(estimated_bytes(rows) / settings.replay_batch_bytes(rows.sparkSession))

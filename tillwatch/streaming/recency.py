@@ -120,11 +120,12 @@ def _velocity(rows: DataFrame, lookback: timedelta) -> DataFrame:
     )
     count, money = "sum(if(is_message, n, -n))", "sum(if(is_message, money, -money))"
     mean = f"try_divide(double({money}), {count})"
+    pause = elapsed("previous", "received_at", SECOND)
     features = named(
         recent_count=count,
         recent_mean_amount=mean,
         amount_deviation=f"amount - {mean}",
-        seconds_since_last=f"max(if(is_message, {elapsed('previous', 'received_at', SECOND)}, NULL))",
+        seconds_since_last=f"max(if(is_message, {pause}, NULL))",
     )
     return running.where("is_new").groupBy("msg_id", "nameorig", "amount").agg(*features)
 

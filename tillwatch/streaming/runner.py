@@ -31,6 +31,15 @@ def for_each_load(
     return writer.foreachBatch(run)
 
 
+def computed_once(stream: DataFrame) -> DataFrame:
+    """A stream that feeds two branches of a plan, without being read and parsed for each.
+
+    Spark shares a shuffle that both branches have in common. Shuffling on all columns keeps it
+    from pruning them differently.
+    """
+    return stream.repartition(*stream.columns)
+
+
 def drain(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job's checkpoint, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
