@@ -30,9 +30,10 @@ def land(spark: SparkSession, staging: str, table: str) -> Load:
 
 
 def land_by_day(spark: SparkSession, staging: str, table: str) -> list[Load]:
-    """Land each day's folders as a load of its own, oldest first, named after the day.
+    """Land each day's folders as a load of its own, oldest first.
 
-    A day that the table has a load for is passed over, so stage only days that are complete.
+    A load's id is its day and its number of records, as in ``2024-01-28/1500``. A rerun thus
+    passes over the days that have not grown.
     """
     target = Table(spark, table)
     records = finished_records(read_lines(spark, staging))
@@ -40,8 +41,8 @@ def land_by_day(spark: SparkSession, staging: str, table: str) -> list[Load]:
     candidates = materialize(_candidates(dated, "day").sortWithinPartitions("day"))
     days = candidates.groupBy("day").agg(F.sum("copies")).collect()
     return [
-        _insert(target, candidates.where(F.col("day") == day).drop("day"), day, records_read)
-        for day, records_read in sorted(days)
+        _insert(target, candidates.where(F.col("day") == day).drop("day"), f"{day}/{size}", size)
+        for day, size in sorted(days)
     ]
 
 

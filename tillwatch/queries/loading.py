@@ -86,7 +86,7 @@ def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.land_by_day(spark, STAGED_LINES.location(data_dir), table)
     return landing.load_history(spark, table).selectExpr(
         "version_no",
-        "if(version_no > 0, load_id, NULL) AS load_day",
+        "if(version_no > 0, regexp_replace(load_id, '/[0-9]+$', ''), NULL) AS load_day",
         "records_read",
         "rows_written AS rows_inserted",
         "records_read - rows_written AS rows_skipped",

@@ -38,10 +38,11 @@ def parse(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add a typed column per field, and ``well_formed``. No input makes this fail."""
     declared = {f.name: "string" if f.type == "timestamp" else f.type for f in fields}
     values = {field.column: _value(text, field) for field in fields}
-    checks = [_is_one_object(text), *(f"{f.column} IS NOT NULL" for f in fields if f.required)]
+    checks = ["_whole", *(f"{f.column} IS NOT NULL" for f in fields if f.required)]
     checks += [f"({f.column} IS NOT NULL OR {_raw(f)} IS NULL)" for f in fields if not f.required]
-    typed = with_settled_columns(_with_record(rows, text, declared), **values)
-    return typed.withColumn("well_formed", F.expr(" AND ".join(checks))).drop("_record")
+    read = _with_record(rows, text, declared)
+    typed = with_settled_columns(read, **values, _whole=_is_one_object(text))
+    return typed.withColumn("well_formed", F.expr(" AND ".join(checks))).drop("_record", "_whole")
 
 
 def parse_well_formed(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:

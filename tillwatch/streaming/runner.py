@@ -34,10 +34,10 @@ def for_each_load(
 def computed_once(stream: DataFrame) -> DataFrame:
     """A stream that feeds two branches of a plan, without being read and parsed for each.
 
-    Spark shares a shuffle that both branches have in common. Shuffling on all columns keeps it
-    from pruning them differently.
+    Spark shares a shuffle that both branches have in common. Shuffling on the whole row keeps it
+    from pruning their columns differently.
     """
-    return stream.repartition(*stream.columns)
+    return stream.selectExpr("struct(*) AS _row").repartition("_row").select("_row.*")
 
 
 def drain(job: DataStreamWriter) -> None:
