@@ -38,7 +38,7 @@ def test_production_counts_scored_types_and_the_study_counts_all(spark):
 
 
 def test_within_a_step_production_goes_by_sender_and_the_study_by_row(spark):
-    ledger = ledger_rows(spark, {"nameorig": "b"}, {"nameorig": "B"}, {"nameorig": "b"}, {"step": 1})
+    ledger = ledger_rows(spark, *({"nameorig": name} for name in "bBb"), {"step": 1})
     assert by_row(features.batch_features(ledger), "dest_txn_count_so_far") == [2, 1, 3, 0]
     assert by_row(features.study_features(ledger), "dest_txn_count_so_far") == [1, 2, 3, 0]
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from itertools import product
 
 import pytest
 
@@ -11,9 +12,10 @@ from tillwatch.jobs.ingest import IngestReport, build_ledger, ingest_files
 from tillwatch.jobs.replay import ReplayReport, replay_ledger, send_rows
 from tillwatch.queries.loading import replay_history_to_topic
 from tillwatch.queries.shared_sql import TRANSACTION
-from tillwatch.schemas import MESSAGE_FIELDS
+from tillwatch.schemas import CSV_LINES, MESSAGE_FIELDS
 from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import read_table
+from tillwatch.sources.deliveries import split_lines
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
 
@@ -50,6 +52,21 @@ def test_every_line_is_accepted_or_quarantined_and_a_rerun_changes_nothing(spark
     ]
 
 
+def test_any_short_text_survives_quoted_or_bare(spark):
+    letters = ['"', ",", " ", "\t", "\r", "\\", "#", "\0", "\ufeff", "é"]
+    texts = ["".join(word) for size in (1, 2, 3) for word in product(letters, repeat=size)]
+    spellings = [(text, '"' + text.replace('"', '""') + '"') for text in texts]
+    spellings += [(text, text) for text in texts if not {'"', ","} & set(text)]
+    lines = [
+        ("f.csv", line_no, f"1,{field},1,{field},0,0,{field},0,0,1")
+        for line_no, (_, field) in enumerate(spellings, start=2)
+    ]
+    accepted, _ = split_lines(frame(spark, CSV_LINES, lines))
+    assert values(accepted, "line_no", "txn_type", "nameorig", "namedest", "isfraud") == [
+        (line_no, text, text, text, 1) for line_no, (text, _) in enumerate(spellings, start=2)
+    ]
+
+
 def test_files_read_in_many_blocks_keep_their_line_order(spark, tmp_path, at, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0})
     for name, steps in (("b.csv", range(301, 401)), ("a.csv", range(1, 301))):

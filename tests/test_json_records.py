@@ -1,4 +1,4 @@
-"""What counts as a well-formed message. All payloads are made up, many of them broken on purpose."""
+"""What counts as a well-formed message. All payloads are made up, many broken on purpose."""
 
 from datetime import timedelta
 

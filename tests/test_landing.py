@@ -19,8 +19,8 @@ from tillwatch.streaming.runner import drain
 def stage(tmp_path):
     """Writes a file of made-up records, given as transaction id and count, to the staging area."""
 
-    def write(path, *ids_and_counts):
-        lines = [staged_record(transaction_id=t, dest_txn_count_so_far=n) for t, n in ids_and_counts]
+    def write(path, *records):
+        lines = [staged_record(transaction_id=t, dest_txn_count_so_far=n) for t, n in records]
         file = tmp_path / "staging" / path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text("\n".join([*lines, "a made-up error text"]))
@@ -108,7 +108,7 @@ def test_counts_ignore_redeliveries_reruns_and_crashes(spark, at, crash_on_commi
 def test_layers_without_a_common_key_give_a_warning_and_null_figures(spark, at, stage, caplog):
     stage("2024-01-28--16/a.json", ("x", 0))
     landing.land(spark, at("staging"), at("speed"))
-    other = {"txn_key": "other", "batch_fraud_probability": 0.5, "batch_is_flagged": 1, "isfraud": 1}
+    other = {"txn_key": "k", "batch_fraud_probability": 0.5, "batch_is_flagged": 1, "isfraud": 1}
     frame(spark, schemas.BATCH_SCORES, [other]).write.parquet(at("batch"))
     with caplog.at_level(logging.WARNING, "tillwatch"):
         summary = reconcile.summarize(spark, at("speed"), at("batch"))

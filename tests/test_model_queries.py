@@ -23,7 +23,7 @@ def results(request, spark, sample_dir):
         return records(getattr(modelling, name)(spark, sample_dir))
 
     tests = [test for test in request.session.items if test.path == request.path]
-    names = [test.callspec.params["rows"] for test in tests]
+    names = [test.callspec.params["rows"] for test in tests if "rows" in test.fixturenames]
     with running_ahead({name: partial(run, name) for name in names}) as futures:
         yield futures
 
@@ -146,3 +146,21 @@ def test_retraining_with_verdicts_holds_out_the_latest_of_them(rows, sample_dir)
     assert_shared_columns_match(rows, holdout, "transaction_id")
     assert auc(rows, "new_probability") > 0.8
     assert auc(rows, "old_probability") > 0.5
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [
+        ("clean_vs_leaky_features", 2),
+        ("cross_validate_models", 20),
+        ("feature_importance", 4),
+        ("frozen_vs_retrained_drift", 10),
+        ("logistic_baseline", 0),
+        ("retrain_and_publish", 0),
+        ("retrain_with_new_labels", 0),
+        ("train_serving_model", 0),
+        ("walk_forward_validation", 0),
+    ],
+)
+def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name, n_rows):
+    assert len(records(getattr(modelling, name)(spark, empty_dir))) == n_rows

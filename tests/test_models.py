@@ -103,9 +103,11 @@ def test_the_exported_trees_score_as_spark_does(spark, monkeypatch):
     assert trees.importances["ratio"] > 0.9
 
 
-@pytest.mark.parametrize(
-    "fit", [lambda cells: fit_boosted_trees(cells, QUICK).model, fit_logistic], ids=["trees", "line"]
-)
+def fit_a_few_trees(training):
+    return fit_boosted_trees(training, QUICK).model
+
+
+@pytest.mark.parametrize("fit", [fit_a_few_trees, fit_logistic])
 def test_a_narrow_range_and_nulls_are_learned(spark, fit):
     model = fit(prepare(examples(spark, seed=1), FEATURES))
     scored = values(model.score(examples(spark, seed=2), "p"), "isfraud", "p")

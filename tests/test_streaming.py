@@ -14,6 +14,7 @@ from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.datasets import VERDICTS
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
+from tillwatch.streaming.playback import session_sized_for
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
 
@@ -92,6 +93,15 @@ def test_each_message_is_read_and_parsed_once(spark, at, send, job, capsys):
     assert plan.count("FileScan") == plan.count("from_json(") == 1
 
 
+def test_a_small_archive_gets_few_state_partitions_in_a_session_of_its_own(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 200, "spark.sql.session.timeZone": "Asia/Tokyo"})
+    sized = session_sized_for(spark.range(10))
+    assert sized.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert session_sized_for(spark.range(10**12)) is spark
+
+
 def test_an_escaped_type_is_scored_too(spark):
     escaped = message(1)
     escaped["payload"] = escaped["payload"].replace("TRANSFER", "\\u0054RANSFER")

@@ -2,6 +2,7 @@
 
 import time
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,15 @@ from tillwatch.operators.windows import accumulate
 from tillwatch.plans.features import batch_features
 from tillwatch.plans.monitoring import LATENCY_LEVELS
 from tillwatch.plans.splits import time_split
-from tillwatch.schemas import TRANSACTION_FIELDS, columns_of
+from tillwatch.schemas import ARRIVAL_ORDER, TRANSACTION_FIELDS, columns_of
 from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import publish_table, read_table
+from tillwatch.sources.datasets import MESSAGES
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import SCRATCH_DATABASE
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
-from tillwatch.streaming.playback import write_ranges
+from tillwatch.streaming.playback import play_archive, session_sized_for, write_ranges
 from tillwatch.streaming.runner import drain, keep_running
 from tillwatch.streaming.scorer import read_alerts, scorer
 
@@ -56,7 +58,9 @@ def rehearse(
     rows = read_table(spark, ledger).where(IS_SCORED_TYPE).where(is_complete)
 
     send_rows(rows.where(f"step >= {start_step}"), topic)
-    drain(scorer(spark, topic, models, speed_model_no, area.path("checkpoint"), staging=staging))
+    locations = {"models": models, "checkpoint": area.path("checkpoint"), "staging": staging}
+    speed_layer = partial(scorer, model_no=speed_model_no, **locations)
+    play_archive(spark, MESSAGES, topic, ARRIVAL_ORDER, speed_layer)
     land(spark, staging, speed_table)
 
     holdout = batch_features(rows).where(time_split(rows).test)
@@ -86,9 +90,10 @@ def soak(
 
     for source in (topic, staging):
         Folder(spark, source).create()
+    live = session_sized_for(rows)
     jobs = [
-        scorer(spark, topic, models, model_no, area.path("scorer"), staging=staging, alerts=alerts),
-        lander(spark, staging, speed_table, area.path("lander")),
+        scorer(live, topic, models, model_no, area.path("scorer"), staging=staging, alerts=alerts),
+        lander(live, staging, speed_table, area.path("lander")),
     ]
     streams = [keep_running(job, "200 milliseconds") for job in jobs]
     try:

@@ -19,7 +19,6 @@ from tillwatch.operators.reshape import all_combinations, fan_out
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import accumulate
 from tillwatch.plans.features import LEDGER_ORDER
-from tillwatch.sources.scratch import materialize
 
 
 def with_stream_score(transactions: DataFrame, model: Forest, model_no: int) -> DataFrame:
@@ -45,7 +44,7 @@ def assess(scored: DataFrame, score: str, **trials: Iterable) -> DataFrame:
     """Per trial: ``n_rows``, ``n_fraud``, ``n_flagged``, ``true_positives``, ``auc``, ``pr_auc``.
 
     ``trials`` names the columns that tell trials apart, with their values; every combination
-    gets a row. ``scored`` is read more than once, so it should be a written table.
+    gets a row.
     """
     counts = {
         "n_rows": "sum(positives + negatives)",
@@ -66,7 +65,7 @@ def compare_models(holdout: DataFrame, models: Mapping[int, Forest]) -> DataFram
     columns = {model_no: f"score_{model_no}" for model_no in models}
     for model_no, model in models.items():
         holdout = model.score(holdout, columns[model_no])
-    return compare_scores(materialize(holdout.select("isfraud", *columns.values())), columns)
+    return compare_scores(holdout, columns)
 
 
 def compare_scores(scored: DataFrame, columns: Mapping[int, str]) -> DataFrame:

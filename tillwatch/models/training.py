@@ -186,8 +186,8 @@ def fit_logistic(training: TrainingSet, penalty: float = 0.01) -> Forest:
 
     nodes = [Node(0, 0, is_leaf=True, leaf_value=fitted.intercept)]
     steps = [(feature, bin_no) for feature in bins for bin_no in bins[feature]]
-    coefficients = fitted.coefficients.toArray().tolist()
-    for tree_no, ((feature, bin_no), coefficient) in enumerate(zip(steps, coefficients), start=1):
+    terms = [(*step, c) for step, c in zip(steps, fitted.coefficients.toArray().tolist()) if c != 0]
+    for tree_no, (feature, bin_no, coefficient) in enumerate(terms, start=1):
         nodes += [
             Node(tree_no, 0, False, feature, training.upper_edge(feature, bin_no), 1, 2),
             Node(tree_no, 1, is_leaf=True),

@@ -146,6 +146,5 @@ def _assess_tests(
         split, model = tests[trial]
         return model.score(rows.where(split.test), "score").select(*labels, "isfraud", "score")
 
-    scores = materialize(stack(map(scored, product(*trials.values()))))
-    quality = assess(scores, "score", **trials)
+    quality = assess(stack(map(scored, product(*trials.values()))), "score", **trials)
     return quality.withColumnsRenamed({"n_rows": "test_size", "n_fraud": "test_frauds"})

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import named
 from tillwatch.operators.joins import join_salted
-from tillwatch.operators.sizing import is_small
+from tillwatch.operators.sizing import reusable
 from tillwatch.operators.skew import find_repeated_keys
-from tillwatch.sources.scratch import materialize
 
 BLOCK_WIDTH = 8192
 
@@ -45,7 +44,7 @@ def pairs_by_difference(
 def _tallied(rows: DataFrame, value: str, side: str) -> DataFrame:
     others = rows.drop(value).columns
     tallies = rows.groupBy(*others, value).count().toDF(*others, f"{side}_value", f"{side}_n")
-    return tallies if is_small(rows) else materialize(tallies)
+    return reusable(tallies)
 
 
 def _blocks(tallies: DataFrame, side: str) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import named, parsed
-from tillwatch.operators.skew import Groups, find_hot_groups
+from tillwatch.operators.sizing import reusable
+from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import accumulate
 
 
@@ -18,29 +19,25 @@ def labelled_scores(rows: DataFrame, score: str, label: str = "isfraud") -> Data
     return rows.withColumns(parsed(score=score, positives=label, negatives=f"1 - {label}"))
 
 
-def threshold_counts(rows: DataFrame, keys: Sequence[str], few_scores: bool = False) -> DataFrame:
+def threshold_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct score: ``tp`` and ``fp`` when everything from that score is flagged.
 
     Also keeps the score's own ``positives`` and ``negatives`` and adds the group's
-    ``all_positives`` and ``all_negatives``. ``few_scores`` promises that no group has many
-    distinct scores, which saves looking for hot groups.
+    ``all_positives`` and ``all_negatives``. The rows are read once and only their tallies sorted.
     """
-    rows = rows.where("score IS NOT NULL AND positives + negatives > 0")
-    groups = Groups(keys, ["score"]) if few_scores else find_hot_groups(rows, keys, ["score"])
+    counted = rows.where("score IS NOT NULL AND positives + negatives > 0")
     classes = named(positives="sum(positives)", negatives="sum(negatives)")
+    tallies = reusable(counted.groupBy(*keys, "score").agg(*classes))
     ranked = accumulate(
-        rows.groupBy(*keys, "score").agg(*classes),
-        groups,
+        tallies,
+        find_hot_groups(tallies, keys, ["score"]),
         sums={"fn": "positives", "tn": "negatives"},
         totals={"all_positives": "positives", "all_negatives": "negatives"},
-        summed_from=rows,
     )
     return ranked.withColumns(parsed(tp="all_positives - fn", fp="all_negatives - tn"))
 
 
-def ranking_quality(
-    rows: DataFrame, keys: Sequence[str], few_scores: bool = False, **extra: str
-) -> DataFrame:
+def ranking_quality(rows: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
     """Per group: ``n_values``, ``auc``, ``pr_auc`` and ``extra`` aggregates of the scores.
 
     ``auc`` counts ties half. ``pr_auc`` is the average precision: recall gained times precision,
@@ -56,4 +53,4 @@ def ranking_quality(
         pr_auc=f"if({both_classes}, {pr_auc}, NULL)",
         **extra,
     )
-    return threshold_counts(rows, keys, few_scores).groupBy(*keys).agg(*figures)
+    return threshold_counts(rows, keys).groupBy(*keys).agg(*figures)

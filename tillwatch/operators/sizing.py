@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillwatch import settings
+from tillwatch.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 48
 
@@ -17,6 +18,19 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < settings.small_input_bytes(rows.sparkSession)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again: small ones as they are, others once written."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Rows in no more partitions than there are tasks at a time, ready for a sketch.
+
+    A single task merges a sketch's parts, and it must not get one for every split of the input.
+    """
+    return rows.coalesce(settings.parallelism(rows.sparkSession))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows may be sent to every executor. Unless they are small, a job weighs them."""
     if is_small(rows):

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType
 
 from tillwatch import settings
 from tillwatch.functions.clock import JSON_TIME_OPTIONS
@@ -33,7 +32,7 @@ class Cuts:
     """Ascending points, as JSON, that divide the values of some columns into ranges."""
 
     points: Sequence[str]
-    point_type: DataType
+    point_type: str
 
     def with_range(
         self, rows: DataFrame, name: str, values: Sequence[str], where: str = "true"
@@ -43,14 +42,13 @@ class Cuts:
         This is a binary search with one column per halving, so it compiles into the scan's stage.
         """
         depth = len(self.points).bit_length()
-        search = parsed(
-            _point=f"if({where}, {_point(values)}, NULL)", _node0="if(_point IS NULL, NULL, 0)"
-        )
+        point = f"cast({_point(values)} AS {self.point_type})"
+        search = parsed(_point=f"if({where}, {point}, NULL)", _node0="if(_point IS NULL, NULL, 0)")
         for level in range(depth):
             stride = 1 << (depth - level - 1)
             pivots = F.lit(f"[{listed(self.points[stride - 1 :: 2 * stride])}]")
             search[f"_pivots{level}"] = F.from_json(
-                pivots, ArrayType(self.point_type), JSON_TIME_OPTIONS
+                pivots, f"array<{self.point_type}>", JSON_TIME_OPTIONS
             )
             goes_right = as_flag(f"get(_pivots{level}, _node{level}) <= _point")
             search[f"_node{level + 1}"] = F.expr(f"2 * _node{level} + {goes_right}")
@@ -165,7 +163,7 @@ def find_repeated_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
 def even_cuts(rows: DataFrame, order: Sequence[str], ranges: int) -> Cuts:
     """Cuts that divide the rows into at most ``ranges`` ranges of similar size."""
     if ranges <= 1:
-        return Cuts([], NullType())
+        return Cuts([], _point_type(rows, order))
     ranges = min(ranges, MAX_SLICES)
     size = SAMPLES_PER_SLICE * max(ranges, 1024)
     sample = _sorted_sample(rows, order, size / max(rows.count(), size), size)
@@ -179,13 +177,17 @@ def _sorted_sample(rows: DataFrame, values: Sequence[str], fraction: float, size
     seats = drawn.groupBy(*named(seat=f"floor(ticket * {size})"))
     sample = seats.agg(*named(point="min_by(point, ticket)")).orderBy("point").limit(size)
     points = sample.select(F.to_json("point", JSON_TIME_OPTIONS)).collect()
-    return Cuts([point for (point,) in points], drawn.schema["point"].dataType)
+    return Cuts([point for (point,) in points], _point_type(rows, values))
 
 
 def _point(values: Sequence[str]) -> str:
     return f"struct({listed(f'{value} AS c{i}' for i, value in enumerate(values))})"
 
 
+def _point_type(rows: DataFrame, values: Sequence[str]) -> str:
+    return rows.selectExpr(_point(values)).schema[0].dataType.simpleString()
+
+
 def _is_among(keys: Sequence[str], hashes: Collection[int]) -> str:
     return f"({_key_hash(keys)} IN ({listed(map(literal, hashes))}))" if hashes else "false"
 

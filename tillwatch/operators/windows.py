@@ -33,7 +33,6 @@ def accumulate(
     sums: Measures | None = None,
     maxima: Measures | None = None,
     totals: Measures | None = None,
-    summed_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running figures to the rows of ordered groups.
 
@@ -41,8 +40,7 @@ def accumulate(
     current one; ``totals`` sum the whole group.
 
     The slices of a hot group are windowed separately. Each then adds what the slices before it
-    carry over, which is one pre-aggregated row per slice and so safe to broadcast. If ``rows``
-    are themselves sums, naming what they were ``summed_from`` saves computing them twice.
+    carry over, which is one pre-aggregated row per slice and so safe to broadcast.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     inputs = {**sums, **maxima, **totals}
@@ -58,12 +56,11 @@ def accumulate(
     if not groups.hot:
         return rows.withColumns(parsed(**running(inputs, groups.keys, groups.order)))
 
-    hot_rows = (rows if summed_from is None else summed_from).where(groups.is_hot)
     carried = {name: f"_carried_{name}" for name in inputs}
     per_slice = {carried[n]: f"{'max' if n in maxima else 'sum'}({inputs[n]})" for n in inputs}
     across_slices = running(carried, ["_id.key"], ["_id.slice"])
     carry = (
-        groups.with_slice(hot_rows)
+        groups.with_slice(rows.where(groups.is_hot))
         .groupBy(*named(_id=_slice_id(groups)))
         .agg(*named(**per_slice))
         .withColumns(parsed(**{carried[name]: across_slices[name] for name in inputs}))

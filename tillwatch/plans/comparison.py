@@ -12,9 +12,9 @@ from tillwatch.functions.clock import DAY_NO
 from tillwatch.functions.sql import as_flag, listed, named, parsed
 from tillwatch.operators.ranking import ranking_quality, threshold_counts
 from tillwatch.operators.reshape import fan_out, last_per_key, side_by_side, stack
+from tillwatch.operators.sizing import reusable
 from tillwatch.operators.statistics import bin_counts
 from tillwatch.operators.windows import with_group_totals
-from tillwatch.sources.scratch import materialize
 
 LAYERS = ("speed", "batch")
 SCORE_BINS = 50
@@ -143,7 +143,7 @@ def daily_confusion(speed: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def weighted_scores(speed: DataFrame, batch: DataFrame) -> DataFrame:
-    """Every row's ``layer``, ``score`` and flag, with the number of pairs that it is in.
+    """Per ``layer``, ``score`` and flag: its ``n_rows`` and the number of pairs that they are in.
 
     Of those ``n_pairs``, the ``positives`` are fraud, the ``negatives`` are legitimate, and
     ``batch_alerts`` were flagged by the batch layer.
@@ -155,11 +155,12 @@ def weighted_scores(speed: DataFrame, batch: DataFrame) -> DataFrame:
         "batch_alerts": "batch_flags",
     }
     weights = {
-        name: f"if(layer = 'speed', {tally}, speed_rows * {_TALLIES[tally]})"
+        name: f"sum(if(layer = 'speed', {tally}, speed_rows * {_TALLIES[tally]}))"
         for name, tally in partners.items()
     }
     rows = _with_tallies(speed, batch, "speed_rows", *partners.values())
-    return materialize(rows.select("layer", "score", "flagged", *named(**weights)))
+    scores = rows.groupBy("layer", "score", "flagged")
+    return reusable(scores.agg(*named(n_rows="count(*)", **weights)))
 
 
 def agreement(weighted: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def agreement(weighted: DataFrame) -> DataFrame:
 
     agreeing = total("speed", "if(flagged = 1, batch_alerts, n_pairs - batch_alerts)")
     figures = named(
-        **{f"{layer}_rows": total(layer, "1") for layer in LAYERS},
+        **{f"{layer}_rows": total(layer, "n_rows") for layer in LAYERS},
         matched_rows=total("speed", "n_pairs"),
         fraud_rows=total("speed", "positives"),
         agreement_rate=f"try_divide({agreeing}, {total('speed', 'n_pairs')})",

@@ -30,6 +30,8 @@ from tillwatch.sources.scratch import materialize
 LEDGER_ORDER = ("step", "row_id")
 BATCH_ORDER = ("step", "nameorig", "row_id")
 
+_IS_STUDIED = f"{IS_SCORED_TYPE} AND {all_present('step', 'amount', 'namedest', 'isfraud')}"
+
 
 def model_rows(ledger: DataFrame) -> DataFrame:
     """The transactions that the batch layer scores: those with every part of the natural key."""
@@ -38,7 +40,7 @@ def model_rows(ledger: DataFrame) -> DataFrame:
 
 def study_rows(ledger: DataFrame) -> DataFrame:
     """The labelled transactions of the scored types, on which features and models are judged."""
-    return ledger.where(IS_SCORED_TYPE).where(all_present("step", "amount", "namedest", "isfraud"))
+    return ledger.where(_IS_STUDIED)
 
 
 def with_own_features(transactions: DataFrame) -> DataFrame:
@@ -58,8 +60,12 @@ def batch_features(ledger: DataFrame) -> DataFrame:
 def study_features(ledger: DataFrame) -> DataFrame:
     """The study rows with the model's inputs and the balance features suspected of leaking."""
     rows = with_own_features(ledger.where(all_present("step", "namedest")))
-    counted = count_earlier_rows(rows, ["namedest"], LEDGER_ORDER, "dest_txn_count_so_far")
-    return study_rows(counted).select("row_id", "step", "isfraud", *LEAKY_FEATURES, *MODEL_FEATURES)
+    # The other rows are only counted, so they go through the shuffle without their values.
+    values = ["isfraud", "amount", *ROW_FEATURES, *BALANCE_FEATURES]
+    slim = rows.withColumns(parsed(**{name: f"if({_IS_STUDIED}, {name}, NULL)" for name in values}))
+    counted = count_earlier_rows(slim, ["namedest"], LEDGER_ORDER, "dest_txn_count_so_far")
+    studied = counted.where("isfraud IS NOT NULL")
+    return studied.select("row_id", "step", "isfraud", *LEAKY_FEATURES, *MODEL_FEATURES)
 
 
 def combined_features(ledger: DataFrame, live: DataFrame, verdicts: DataFrame) -> DataFrame:

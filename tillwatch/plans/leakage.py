@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import DEST_BALANCE_ERROR, ORIG_BALANCE_ERROR, dest_error_flag
-from tillwatch.functions.sql import literal, named, parsed
+from tillwatch.functions.sql import as_flag, listed, literal, named, parsed
 from tillwatch.operators.binning import to_bins
 from tillwatch.operators.ranking import labelled_scores, ranking_quality
 from tillwatch.operators.reshape import all_combinations, fan_out, melt, stack
+from tillwatch.operators.sizing import in_one_wave
 from tillwatch.operators.statistics import bin_counts, describe, quantiles
 from tillwatch.plans.features import with_own_features
 from tillwatch.sources.scratch import materialize
@@ -50,7 +51,8 @@ def estimated_error_tails(ledger: DataFrame) -> DataFrame:
         per_mille: {"n_values": "n", "error_value": f"tails[{i}]"}
         for i, per_mille in enumerate(TAIL_PER_MILLE)
     }
-    return ledger.where("isfraud = 0").agg(*figures).select(fan_out("per_mille", cases))
+    legitimate = in_one_wave(ledger.where("isfraud = 0"))
+    return legitimate.agg(*figures).select(fan_out("per_mille", cases))
 
 
 def fit_error_threshold(ledger: DataFrame, level: float = THRESHOLD_LEVEL) -> float | None:
@@ -88,34 +90,31 @@ def flag_rates(flagged: DataFrame) -> DataFrame:
     )
 
 
-def error_histograms(ledger: DataFrame) -> DataFrame:
+def error_histograms(ledger: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Density histograms of both balance errors per label, empty bins included."""
-    cases = {
-        measure: {
-            "value": measure,
-            "low": literal(low),
-            "high": literal(high),
-            "width": literal((high - low) / HISTOGRAM_BINS),
-        }
-        for measure, (low, high) in HISTOGRAM_RANGES.items()
-    }
+    positions, axes = {}, []
+    for measure, (low, high) in HISTOGRAM_RANGES.items():
+        start, end, width = map(literal, (low, high, (high - low) / bins))
+        position = f"if({measure} BETWEEN {start} AND {end}, ({measure} - {start}) / {width}, NULL)"
+        positions[measure] = {"position": position}
+        axes.append(f"'{measure}', struct({start} AS start, {width} AS width)")
+
     labelled = with_own_features(ledger.where("isfraud IS NOT NULL"))
     rows = stack([labelled, all_combinations(ledger.sparkSession, isfraud=[0, 1])])
-    in_range = "value BETWEEN low AND high"
-    histograms = bin_counts(
-        rows.select("isfraud", fan_out("measure_name", cases)),
-        ["measure_name", "isfraud", "low", "width"],
-        position=f"if({in_range}, (value - low) / width, 0)",
-        bins=HISTOGRAM_BINS,
-        weight=f"if({in_range}, 1, 0)",
-    )
-    return histograms.selectExpr("*", "posexplode(counts) AS (bin_no, n_values)").selectExpr(
-        "measure_name",
-        "isfraud",
-        "bin_no",
-        "low + bin_no * width AS bin_start",
-        "n_values",
-        "try_divide(n_values, width * total) AS density",
+    placed = rows.select("isfraud", fan_out("measure_name", positions))
+    in_range = as_flag("position IS NOT NULL")
+    return (
+        bin_counts(placed, ["measure_name", "isfraud"], "position", bins, weight=in_range)
+        .withColumns(parsed(axis=f"map({listed(axes)})[measure_name]"))
+        .selectExpr("*", "posexplode(counts) AS (bin_no, n_values)")
+        .selectExpr(
+            "measure_name",
+            "isfraud",
+            "bin_no",
+            "axis.start + bin_no * axis.width AS bin_start",
+            "n_values",
+            "try_divide(n_values, axis.width * total) AS density",
+        )
     )
 
 
@@ -151,7 +150,9 @@ def feature_auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The exact ROC AUC of each feature taken alone as a score."""
     values = melt(rows, ["isfraud"], features, "feature_name")
     quality = ranking_quality(labelled_scores(values, "value"), ["feature_name"])
-    return _for_every_feature(quality, features)
+    wanted = all_combinations(rows.sparkSession, feature_name=features)
+    every_feature = wanted.join(F.broadcast(quality), "feature_name", "left")
+    return every_feature.selectExpr("feature_name", "coalesce(n_values, 0) AS n_values", "auc")
 
 
 def estimated_feature_auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -163,20 +164,12 @@ def estimated_feature_auc(rows: DataFrame, features: Sequence[str]) -> DataFrame
     """
     levels = [i / _SCREENING_BINS for i in range(_SCREENING_BINS + 1)]
     sketches = named(**{feature: _sketched(feature, levels) for feature in features})
-    edges = {}
-    for feature, cuts in rows.where("isfraud = 1").agg(*sketches).first().asDict().items():
+    frauds, edges = in_one_wave(rows.where("isfraud = 1")), {}
+    for feature, cuts in frauds.agg(*sketches).first().asDict().items():
         cuts = cuts or [0.0]
         edges[feature] = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    values = melt(to_bins(rows, edges), ["isfraud"], features, "feature_name")
-    quality = ranking_quality(labelled_scores(values, "value"), ["feature_name"], few_scores=True)
-    return _for_every_feature(quality, features)
+    return feature_auc(to_bins(rows, edges), features)
 
 
 def _sketched(value: str, levels: Sequence[float]) -> str:
     return f"percentile_approx({value}, {literal(levels)}, {_SKETCH_ACCURACY})"
-
-
-def _for_every_feature(quality: DataFrame, features: Sequence[str]) -> DataFrame:
-    wanted = all_combinations(quality.sparkSession, feature_name=features)
-    listed = wanted.join(F.broadcast(quality), "feature_name", "left")
-    return listed.selectExpr("feature_name", "coalesce(n_values, 0) AS n_values", "auc")

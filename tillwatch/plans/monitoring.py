@@ -12,7 +12,6 @@ from tillwatch.plans import comparison
 from tillwatch.plans.comparison import LAYERS, SCORE_BINS
 from tillwatch.schemas import MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
-from tillwatch.sources.scratch import materialize
 
 LATENCY_LEVELS = {"p50_ms": 0.5, "p99_ms": 0.99}
 
@@ -112,7 +111,7 @@ def _daily_weighted_scores(speed: DataFrame, batch: DataFrame) -> DataFrame:
         "speed_rows * isfraud AS positives",
         "speed_rows * (1 - isfraud) AS negatives",
     )
-    return materialize(stack([speed_scores, batch_scores]))
+    return stack([speed_scores, batch_scores])
 
 
 def headline_figures(speed: DataFrame, batch: DataFrame) -> DataFrame:

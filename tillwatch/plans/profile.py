@@ -9,9 +9,9 @@ from tillwatch.functions.clock import DAY_NO
 from tillwatch.functions.features import IS_SCORED_TYPE
 from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.operators.reshape import fan_out, melt
+from tillwatch.operators.sizing import in_one_wave, reusable
 from tillwatch.operators.statistics import QUARTILES, describe, description_of, quantiles
 from tillwatch.operators.windows import count_earlier_rows
-from tillwatch.sources.scratch import materialize
 
 SLUMP_STEP = 400
 WHISKER_REACH = 1.5
@@ -43,7 +43,7 @@ def fraud_rate_by(rows: DataFrame, key: str) -> DataFrame:
 
 def ranked_by_fraud_rate(rows: DataFrame, key: str) -> DataFrame:
     """``fraud_rate_by`` with a ``rank_no`` from 1, riskiest first."""
-    rates = materialize(fraud_rate_by(rows, key))
+    rates = reusable(fraud_rate_by(rows, key))
     ranked = count_earlier_rows(rates, [], ["-fraud_rate", key], "rank_no")
     return ranked.withColumns(parsed(rank_no="int(rank_no + 1)"))
 
@@ -124,7 +124,7 @@ def active_accounts(ledger: DataFrame) -> DataFrame:
         return f"hll_sketch_agg(if({account} IS NULL, NULL, xxhash64({account})), {_SKETCH_BITS})"
 
     days = (
-        ledger.where(f"{IS_SCORED_TYPE} AND step IS NOT NULL")
+        in_one_wave(ledger.where(f"{IS_SCORED_TYPE} AND step IS NOT NULL"))
         .groupBy(*named(day_no=DAY_NO))
         .agg(*named(n_rows="count(*)", origins=sketch("nameorig"), receivers=sketch("namedest")))
     )
@@ -143,7 +143,7 @@ def heavy_destinations(ledger: DataFrame, min_share: float = 0.001) -> DataFrame
     receiver. A second scan counts those exactly, so the other accounts are never shuffled.
     """
     names = ledger.select("namedest").where("namedest IS NOT NULL")
-    sketched = names.freqItems(["namedest"], min_share / 2).toDF("names")
+    sketched = in_one_wave(names).freqItems(["namedest"], min_share / 2).toDF("names")
     candidates = F.broadcast(sketched.selectExpr("explode(names) AS candidate"))
     return (
         names.join(candidates, F.expr("namedest = candidate"), "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import literal, named, parsed
+from tillwatch.operators.sizing import reusable
 from tillwatch.operators.windows import count_earlier_rows
 
 TRAIN_SHARE = 0.8
@@ -24,11 +25,8 @@ class Split:
 
 
 def split_step(rows: DataFrame, train_share: float = TRAIN_SHARE) -> float | None:
-    """The interpolated quantile of ``step``; null without rows.
-
-    Spark's exact percentile is safe here: it keeps one counter per hour of history.
-    """
-    return rows.agg(F.percentile("step", train_share)).first()[0]
+    """The exact, interpolated quantile of ``step``; null without rows."""
+    return _step_quantile(rows.groupBy("step").agg(*named(n="count(*)")), train_share)
 
 
 def split_at(step: float | None) -> Split:
@@ -42,17 +40,18 @@ def time_split(rows: DataFrame) -> Split:
 
 def time_split_summary(rows: DataFrame) -> DataFrame:
     """Per side of the time split: its steps, size, fraud rate and the weight that balances it."""
-    step = split_step(rows)
+    steps = _step_tallies(rows)
+    step = _step_quantile(steps, TRAIN_SHARE)
     figures = named(
         split_step=f"double({literal(step)})",
         first_step="min(step)",
         last_step="max(step)",
-        n_rows="count(*)",
-        n_fraud="sum(isfraud)",
-        fraud_rate="avg(isfraud)",
-        class_weight="sum(1 - isfraud) / greatest(sum(isfraud), 1)",
+        n_rows="sum(n)",
+        n_fraud="sum(frauds)",
+        fraud_rate="sum(frauds) / sum(n)",
+        class_weight="sum(n - frauds) / greatest(sum(frauds), 1)",
     )
-    return rows.groupBy(*named(side=f"if({split_at(step).train}, 'train', 'test')")).agg(*figures)
+    return steps.groupBy(*named(side=f"if({split_at(step).train}, 'train', 'test')")).agg(*figures)
 
 
 def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
@@ -61,7 +60,8 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     A fold trains on everything before its period. It is marked as skipped if its period has too
     few frauds to judge a model by.
     """
-    first, last = map(literal, rows.agg(F.min("step"), F.max("step")).first())
+    steps = _step_tallies(rows)
+    first, last = map(literal, steps.agg(F.min("step"), F.max("step")).first())
     period = f"(double({last}) - {first}) / {n_folds + 1}"
     bounds = parsed(
         train_end=f"{first} + fold * {period}", test_end=f"{first} + (fold + 1) * {period}"
@@ -82,8 +82,7 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
         test_fraud_rate=fraud_rate(split.test),
         skipped=f"{total(split.test, 'frauds')} < {MIN_TEST_FRAUDS}",
     )
-    per_step = rows.groupBy("step").agg(*named(n="count(*)", frauds="sum(isfraud)"))
-    per_fold = per_step.selectExpr("*", f"explode(sequence(1, {n_folds})) AS fold")
+    per_fold = steps.selectExpr("*", f"explode(sequence(1, {n_folds})) AS fold")
     return per_fold.withColumns(bounds).groupBy("fold", *bounds).agg(*figures)
 
 
@@ -103,3 +102,12 @@ def with_stratified_fold(
     shuffled = [f"xxhash64(row_id, repeat_no, {seed})", "row_id"]
     dealt = count_earlier_rows(repeated, ["repeat_no", "isfraud"], shuffled, "fold")
     return dealt.withColumns(parsed(fold=f"int(fold % {n_folds} + 1)"))
+
+
+def _step_tallies(rows: DataFrame) -> DataFrame:
+    return reusable(rows.groupBy("step").agg(*named(n="count(*)", frauds="sum(isfraud)")))
+
+
+def _step_quantile(steps: DataFrame, level: float) -> float | None:
+    # Spark's exact percentile is safe here: it sees one row per hour of history.
+    return steps.agg(F.percentile("step", level, F.col("n"))).first()[0]

@@ -6,7 +6,6 @@ from tillwatch.functions.features import LEAKY_FEATURES, MODEL_FEATURES
 from tillwatch.plans import leakage
 from tillwatch.plans.features import study_features, study_rows, with_own_features
 from tillwatch.sources.datasets import LEDGER
-from tillwatch.sources.scratch import materialize
 
 
 def balance_error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +36,8 @@ def balance_artifact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each study feature alone; values near 0 or 1 are suspicious."""
-    features = [*MODEL_FEATURES, *LEAKY_FEATURES]
-    rows = study_features(LEDGER.read(spark, data_dir)).select("isfraud", *features)
-    return leakage.feature_auc(materialize(rows), features)
+    rows = study_features(LEDGER.read(spark, data_dir))
+    return leakage.feature_auc(rows, [*MODEL_FEATURES, *LEAKY_FEATURES])
 
 
 def approx_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

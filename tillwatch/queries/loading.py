@@ -97,7 +97,7 @@ def landing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new speed table, filled by landing the staged folders as a stream."""
     table, checkpoint = scratch_locations(spark, "speed", "checkpoint")
-    job = partial(lander, spark, table=table, checkpoint=checkpoint)
+    job = partial(lander, table=table, checkpoint=checkpoint)
     play_archive(spark, STAGED_LINES, STAGED_LINES.location(data_dir), ["folder"], job)
     return Table(spark, table).read()
 

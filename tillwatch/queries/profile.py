@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.features import IS_SCORED_TYPE
+from tillwatch.operators.sizing import reusable
 from tillwatch.operators.statistics import describe
 from tillwatch.plans import profile
 from tillwatch.plans.features import study_rows, with_dest_counts, with_own_features
 from tillwatch.sources.datasets import LEDGER
-from tillwatch.sources.scratch import materialize
 
 
 def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def dest_count_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether destination activity separates fraud, by the total and by the running count."""
     measures = ["dest_txn_count", "dest_txn_count_so_far"]
     counts = with_dest_counts(LEDGER.read(spark, data_dir)).select("isfraud", *measures)
-    return profile.describe_by_label(materialize(counts), measures)
+    return profile.describe_by_label(reusable(counts), measures)
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

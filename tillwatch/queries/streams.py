@@ -24,7 +24,7 @@ from tillwatch.sources.scratch import scratch_location, scratch_locations
 from tillwatch.sources.staging import read_scores
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
-from tillwatch.streaming.playback import Playback, play_archive
+from tillwatch.streaming.playback import Playback, play_archive, session_sized_for
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
 
@@ -42,11 +42,11 @@ def restart_scorer_with_new_model(spark: SparkSession, data_dir: str) -> DataFra
     """The scores of a scorer that is stopped at the changeover and resumed with the successor."""
     messages, models = MESSAGES.read(spark, data_dir), MODELS.location(data_dir)
     table, checkpoint = scratch_locations(spark, "scores", "checkpoint")
-    job = partial(scorer, spark, models=models, checkpoint=checkpoint, table=table)
-    topic = Playback(spark)
+    job = partial(scorer, models=models, checkpoint=checkpoint, table=table)
+    topic = Playback(messages, ARRIVAL_ORDER)
     is_early = f"received_at < TIMESTAMP '{MODEL_CHANGEOVER}'"
     for model_no, in_turn in ((IN_SERVICE, is_early), (SUCCESSOR, f"NOT {is_early}")):
-        topic.play(messages.where(in_turn), ARRIVAL_ORDER, partial(job, model_no=model_no))
+        topic.play(partial(job, model_no=model_no), where=in_turn)
     scores = Table(spark, table).read()
     return scores.selectExpr(
         "msg_id",
@@ -149,7 +149,8 @@ def stream_sliding_dest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated p50 and p99 scoring latency per hour, kept up as scores land."""
     output, checkpoint = scratch_locations(spark, "hours", "checkpoint")
-    drain(monitors.latency_monitor(SPEED_SCORES.stream(spark, data_dir), output, checkpoint))
+    session = session_sized_for(SPEED_SCORES.read(spark, data_dir))
+    drain(monitors.latency_monitor(SPEED_SCORES.stream(session, data_dir), output, checkpoint))
     return monitors.read_windows(spark, output)
 
 
@@ -175,5 +176,5 @@ def _play_topic(
     spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], **arguments
 ) -> None:
     """Run a job, under a new checkpoint, over the archived topic in its order of arrival."""
-    on_topic = partial(job, spark, checkpoint=scratch_location(spark, "checkpoint"), **arguments)
+    on_topic = partial(job, checkpoint=scratch_location(spark, "checkpoint"), **arguments)
     play_archive(spark, MESSAGES, MESSAGES.location(data_dir), ARRIVAL_ORDER, on_topic)

@@ -6,13 +6,14 @@ SMALL_INPUT_BYTES = "spark.tillwatch.smallInputBytes"
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
 BROADCAST_BYTES = "spark.tillwatch.broadcastBytes"
 REPLAY_BATCH_BYTES = "spark.tillwatch.replayBatchBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MIB = 1 << 20
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a shuffle spreads its work over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -18,6 +18,8 @@ _NUMBERS = {
 _LABEL = "[01]"
 _CSV_OPTIONS = {
     "escape": '"',
+    # The default, NUL, would be swallowed next to a quote. A line never holds a line feed.
+    "charToEscapeQuoteEscaping": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.sql import as_flag, named, parsed
 from tillwatch.operators.reshape import first_per_key, stack
+from tillwatch.operators.sizing import reusable
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import accumulate, count_earlier_rows
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources import topic as topics
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import computed_once, for_each_load
 
@@ -89,7 +89,7 @@ def count_parity(counted: DataFrame) -> DataFrame:
 
     The recount ignores redeliveries and goes by step and sender instead of by arrival.
     """
-    originals = materialize(first_per_key(counted, ["transaction_id"], ARRIVAL_ORDER))
+    originals = reusable(first_per_key(counted, ["transaction_id"], ARRIVAL_ORDER))
     order = ["step", "nameorig", "msg_id"]
     recounted = count_earlier_rows(originals, ["namedest"], order, "batch_count")
     counts = ["stream_count", "batch_count", "batch_count - stream_count AS count_gap"]

@@ -15,8 +15,8 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import scratch_location
 from tillwatch.streaming.runner import drain
 
-# Makes a streaming job that reads the location it is given.
-JobFactory = Callable[[str], DataStreamWriter]
+# Makes a streaming job from a session and the location that the job is to read.
+JobFactory = Callable[[SparkSession, str], DataStreamWriter]
 
 _DELIVERED = "delivered.parquet"
 
@@ -27,31 +27,49 @@ def play_archive(
     """Run a job over a whole archive. One that fits a micro-batch is streamed where it lies."""
     rows = layout.read_at(spark, archive)
     if _n_batches(rows) > 1:
-        Playback(spark).play(rows, order, job)
+        Playback(rows, order).play(job)
     else:
-        drain(job(archive))
+        drain(job(session_sized_for(rows), archive))
 
 
 class Playback:
-    """A folder that a job streams from, filled with one micro-batch of rows at a time."""
+    """Feeds an archive to streaming jobs, one range of ``order`` per micro-batch."""
 
-    def __init__(self, spark: SparkSession):
-        self._area = Folder(spark, scratch_location(spark, "playback"))
-        Folder(spark, self._area.path(_DELIVERED)).create()
+    def __init__(self, archive: DataFrame, order: Sequence[str]):
+        self._archive, self._order = archive, order
+        self._spark = session_sized_for(archive)
+        self._area = Folder(self._spark, scratch_location(self._spark, "playback"))
+        Folder(self._spark, self._area.path(_DELIVERED)).create()
 
-    def play(self, rows: DataFrame, order: Sequence[str], job: JobFactory) -> None:
-        """Feed ``rows`` to the job as consecutive ranges of ``order``, after any played before.
+    def play(self, job: JobFactory, where: str = "true") -> None:
+        """Deliver the rows for which ``where`` holds, after any played before, and run the job.
 
         The job stops after every batch and resumes from its checkpoint, so it never lists a
         half-delivered one.
         """
-        writer, part = job(self._area.path(_DELIVERED)), uuid.uuid4().hex
-        ranges = write_ranges(rows, order, _n_batches(rows), self._area.path(part))
-        for range_no in ranges:
+        rows, part = self._archive.where(where), uuid.uuid4().hex
+        writer = job(self._spark, self._area.path(_DELIVERED))
+        for range_no in write_ranges(rows, self._order, _n_batches(rows), self._area.path(part)):
             self._area.move(f"{part}/range_no={range_no}", f"{_DELIVERED}/{part}-{range_no}")
             drain(writer)
 
 
+def session_sized_for(archive: DataFrame) -> SparkSession:
+    """The archive's session, or a copy with no more shuffle partitions than the archive can fill.
+
+    A stream opens a state store for each partition, and adaptive execution does not merge them.
+    """
+    spark = archive.sparkSession
+    needed = 1 + estimated_bytes(archive) // max(settings.small_input_bytes(spark) // 4, 1)
+    if needed >= int(spark.conf.get(settings.SHUFFLE_PARTITIONS)):
+        return spark
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set(settings.SHUFFLE_PARTITIONS, needed)
+    return copy
+
+
 def write_ranges(rows: DataFrame, order: Sequence[str], ranges: int, location: str) -> list[int]:
     """Write rows partitioned by ``range_no``, which rises with the order, and list its values.
 
