@@ -49,8 +49,9 @@ def test_from_a_csv_file_to_the_reconciliation_report(spark, run, tmp_path, at,
     run("score --topic ~/topic --models ~/models --model-no 1 --checkpoint ~/c --staging ~/staging")
     run("land --staging ~/staging --table ~/speed")
     assert "append" in run("history --table ~/speed")
-    run("report --speed-table ~/speed --batch-table cli.scores --save-to ~/report")
+    run("report --speed-table ~/speed --batch-table ~/warehouse/scores --save-to ~/report")
 
     report = spark.read.parquet(at("report")).first()
+    assert report.batch_rows == spark.table("cli.scores").count()
     assert report.matched_rows > 0.9 * report.batch_rows
     assert min(report.agreement_rate, report.speed_auc, report.batch_auc) > 0.85

@@ -40,6 +40,18 @@ def test_salted_join_forms_every_pair_once(spark, left, either_way):
     assert_same_rows(values(joined), expected)
 
 
+def test_a_wait_includes_both_of_its_ends(spark, left, either_way):
+    right = frame(spark, "key string, y long", [(key, y - 8) for key, y in RIGHT])
+    joined = joins.join_within(left.selectExpr("key", "x - 8 AS x"), right, ["key"], "x", "y", 4)
+    expected = [
+        (a, x - 8, y - 8)
+        for a, x in LEFT
+        for b, y in RIGHT
+        if a == b and a is not None and 0 <= y - x <= 4
+    ]
+    assert_same_rows(values(joined), expected)
+
+
 def test_pairs_of_a_key_that_is_hot_on_neither_side_are_spread(spark, configure):
     configure({settings.SMALL_INPUT_BYTES: 0, settings.MIN_SLICE_ROWS: 100})
     side = spark.range(100_000).selectExpr("if(id < 2000, -1, id) AS key", "id")

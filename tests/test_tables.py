@@ -79,6 +79,7 @@ def test_publishing_overwrites_and_a_failed_run_keeps_the_last_table(spark, at):
     with pytest.raises(Exception, match="made-up failure"):
         publish_table(failing, name, at("warehouse"))
     assert values(spark.sql(f"SELECT n FROM {name}")) == values(read_table(spark, name))
+    assert values(spark.table(name)) == values(read_table(spark, at("warehouse/numbers")))
     assert values(spark.table(name)) == [(0,), (1,)]
 
 

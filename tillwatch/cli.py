@@ -76,6 +76,51 @@ _READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "verdicts": VERDICTS.stream_at,
 }
 
+# A parameter means the same in every job that has it.
+_OPTION_HELP = {
+    "source": "where the input lies",
+    "ledger": "the table of labelled transactions",
+    "topic": "the transaction topic: kafka://host:port/name or a folder",
+    "messages": "the transaction topic: kafka://host:port/name or a folder",
+    "alerts": "the topic for flagged transactions",
+    "verdicts": "where the verdicts lie",
+    "scores": "a folder that receives scored records, such as the speed table",
+    "staging": "the folder of hourly JSON files between scoring and landing",
+    "table": "the table that the command works on",
+    "speed_table": "the table of the stream's scores",
+    "batch_table": "the table of the batch layer's scores",
+    "warehouse": "the folder under which published tables are kept",
+    "location": "the folder of the destination counts",
+    "history": "a folder kept by refresh-counts, from which the stream's counts start",
+    "output": "the stream's output table",
+    "quarantine": "the table for unreadable lines",
+    "dead_letters": "the table for unusable messages",
+    "off_time": "the table for messages that are late or stamped ahead",
+    "checkpoint": "the folder for the stream's position and state; give it again to resume",
+    "workspace": "an unused folder for everything the run writes",
+    "models": "the model store",
+    "model_no": "the stored model to score with",
+    "old_model_no": "the stored model to compare with",
+    "speed_model_no": "the stored model for the stream",
+    "batch_model_no": "the stored model for the batch layer",
+    "trees": "the number of trees",
+    "depth": "the most splits from a tree's root to a leaf",
+    "rate": "the learning rate",
+    "seed": "the random seed",
+    "min_leaf_frauds": "a leaf weighs at least as much as this many frauds",
+    "min_split_gain": "a split gains at least this much, divided by the number of frauds",
+    "extra_fields": "how many fields follow the label in each line",
+    "start_step": "the first step to send",
+    "limit": "the most messages to send",
+    "max_idle": "after how long without a message a count starts over",
+    "lookback": "how far back a sender's messages count as recent",
+    "max_wait": "how long after a transaction its verdict may come",
+    "duration": "how long to keep sending",
+    "waves": "in how many parts the ledger is sent",
+    "name": "one of the queries listed below",
+    "data_dir": "the folder of Parquet tables",
+}
+
 _SHOWN_ROWS = 50
 
 
@@ -122,18 +167,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind, required = _kind(parameter), parameter.default is parameter.empty
     if kind is Boosting:
         for setting in fields(Boosting):
-            default = getattr(parameter.default, setting.name)
+            name, default = setting.name, getattr(parameter.default, setting.name)
             command.add_argument(
-                _flag(setting.name), type=setting.type, default=default, help="default: %(default)s"
+                _flag(name), type=setting.type, default=default, help=_help(name, default)
             )
     elif kind is not SparkSession:
+        default = None if required else parameter.default
         command.add_argument(
             _flag(parameter.name),
             type={int: int, timedelta: _minutes}.get(kind, str),
             metavar="MINUTES" if kind is timedelta else None,
             required=required,
-            default=None if required else parameter.default,
-            help=None if required else "default: %(default)s",
+            default=default,
+            help=_help(parameter.name, default),
         )
 
 
@@ -171,6 +217,10 @@ def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
+def _help(name: str, default: object) -> str:
+    return _OPTION_HELP[name] + ("" if default is None else f" (default: {default})")
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 

@@ -30,7 +30,7 @@ from tillwatch.sources.scratch import SCRATCH_DATABASE
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.playback import play_archive, session_sized_for, write_ranges
-from tillwatch.streaming.runner import drain, keep_running
+from tillwatch.streaming.runner import keep_running
 from tillwatch.streaming.scorer import read_alerts, scorer
 
 REHEARSAL_TABLE = f"{SCRATCH_DATABASE}.rehearsal_scores"

@@ -61,6 +61,21 @@ def join_salted(
     return sides[0].join(sides[1], salted_keys).drop(*salted_keys[len(keys) :])
 
 
+def join_within(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], start: str, end: str, span: int
+) -> DataFrame:
+    """``join_salted`` of the rows whose right time ``end`` is 0 to ``span`` after left ``start``.
+
+    Times are integers, and their period is part of the join key: a left row meets only the right
+    rows of the one or two periods that its wait touches, however long the key's history is.
+    """
+    deadline = f"(bigint({start}) + {span})"
+    first, last, own = (f"floor({time} / {span + 1})" for time in (start, deadline, end))
+    waiting = left.withColumn("_period", F.expr(f"explode(sequence({first}, {last}))"))
+    paired = join_salted(waiting, right.withColumn("_period", F.expr(own)), [*keys, "_period"])
+    return paired.where(f"{end} BETWEEN {start} AND {deadline}").drop("_period")
+
+
 def with_keys_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose key occurs in a cached or written ``batch``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.features import AMOUNT_TO_BALANCE_RATIO
 from tillwatch.functions.sql import all_present, named
 from tillwatch.operators.graph import connected_components, earliest_arrivals
-from tillwatch.operators.joins import join_salted, lookup
+from tillwatch.operators.joins import join_within, lookup
 from tillwatch.sources.scratch import materialize
 
 # A transfer of all but a sliver of the sender's balance, and how many steps a cash-out may lag.
@@ -14,35 +14,21 @@ CASH_OUT_STEPS = 24
 
 
 def drains_with_cash_out(ledger: DataFrame, within_steps: int = CASH_OUT_STEPS) -> DataFrame:
-    """Each draining transfer with each cash-out of the same amount by its receiver soon after.
-
-    Time is part of the join key: a drain only meets the cash-outs of the one or two periods
-    that its wait touches.
-    """
-    period = within_steps + 1
+    """Each draining transfer with each cash-out of the same amount by its receiver soon after."""
     timed = ledger.where("step IS NOT NULL AND amount > 0")
-    last_period = f"floor((bigint(step) + {within_steps}) / {period})"
     drains = timed.where(IS_DRAIN).selectExpr(
         "row_id AS drain_row_id",
         "nameorig AS victim",
         "namedest AS mule",
         "amount",
-        "bigint(step) AS drain_step",
-        f"explode(sequence(floor(step / {period}), {last_period})) AS period",
+        "step AS drain_step",
     )
     cash_outs = timed.where("txn_type = 'CASH_OUT'").selectExpr(
-        "row_id AS cash_out_row_id",
-        "nameorig AS mule",
-        "amount",
-        "step",
-        f"floor(step / {period}) AS period",
-    )
-    wait = named(steps_between="int(step - drain_step)")
-    return (
-        join_salted(drains, cash_outs, ["mule", "amount", "period"])
-        .select("drain_row_id", "cash_out_row_id", "victim", "mule", "amount", *wait)
-        .where(f"steps_between BETWEEN 0 AND {within_steps}")
+        "row_id AS cash_out_row_id", "nameorig AS mule", "amount", "step"
     )
+    pairs = join_within(drains, cash_outs, ["mule", "amount"], "drain_step", "step", within_steps)
+    wait = "step - drain_step AS steps_between"
+    return pairs.selectExpr("drain_row_id", "cash_out_row_id", "victim", "mule", "amount", wait)
 
 
 def tainted_accounts(ledger: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Curated tables in the session's catalog, where SQL users find them by name."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.tables import Table
@@ -10,17 +8,17 @@ from tillwatch.sources.tables import Table
 def publish_table(rows: DataFrame, name: str, warehouse: str) -> DataFrame:
     """Overwrite the table ``database.table``, creating the database if it is absent.
 
-    The rows go to a new folder under ``warehouse`` and the name is pointed there only when they
-    are complete. A failed run thus leaves the last table in place, and queries that are still
-    reading it keep their files.
+    The rows become a new version of the ``Table`` at ``warehouse/table``, and the name is pointed
+    there only when they are complete. A failed run thus leaves the last table in place, and
+    queries that are still reading it keep their files.
     """
     spark = rows.sparkSession
     database, _, table = name.rpartition(".")
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; replacing it would delete its data")
 
-    folder = f"{warehouse}/{table}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    stored = Table(spark, f"{warehouse}/{table}")
+    folder = stored.folder_of(stored.replace(rows))
     if database:
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",

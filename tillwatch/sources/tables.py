@@ -72,7 +72,10 @@ class Table:
     def rows_of(self, *loads: Load) -> DataFrame:
         """What these loads wrote, in the columns that the table had after the last of them."""
         reader = self.spark.read.schema(StructType.fromJson(loads[-1].table_schema))
-        return reader.parquet(*(self._folder.path(_partition(load.version_no)) for load in loads))
+        return reader.parquet(*map(self.folder_of, loads))
+
+    def folder_of(self, load: Load) -> str:
+        return self._folder.path(_partition(load.version_no))
 
     def history(self) -> DataFrame:
         """The audit trail, one row per load."""

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.clock import shifted
-from tillwatch.operators.joins import join_salted, with_keys_in, without_keys_in
+from tillwatch.functions.clock import MICROSECOND
+from tillwatch.operators.joins import join_within, with_keys_in, without_keys_in
 from tillwatch.operators.reshape import stack
 from tillwatch.plans.labels import latest_verdicts
 from tillwatch.sources import topic as topics
@@ -44,10 +44,10 @@ def verdict_joiner(
     the partners of its own rows, so a message may be any time late.
     """
     seen_messages, seen_verdicts, matches = _join_tables(messages.sparkSession, output)
-    is_timely = f"decided_at BETWEEN event_timestamp AND {shifted('event_timestamp', max_wait)}"
+    times = "unix_micros(event_timestamp)", "unix_micros(decided_at)"
 
     def match(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_salted(left, right, ["transaction_id"]).where(is_timely)
+        return join_within(left, right, ["transaction_id"], *times, max_wait // MICROSECOND)
 
     def join(batch: DataFrame, load_id: str) -> None:
         new_messages = batch.where("msg_id IS NOT NULL").select(*_MESSAGE_COLUMNS)
