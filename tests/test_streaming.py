@@ -94,11 +94,12 @@ def test_each_message_is_read_and_parsed_once(spark, at, send, job, capsys):
 
 
 def test_a_small_archive_gets_few_state_partitions_in_a_session_of_its_own(spark, configure):
-    configure({"spark.sql.shuffle.partitions": 200, "spark.sql.session.timeZone": "Asia/Tokyo"})
+    configure({"spark.sql.shuffle.partitions": 2000, "spark.sql.session.timeZone": "Asia/Tokyo"})
     sized = session_sized_for(spark.range(10))
-    assert sized.conf.get("spark.sql.shuffle.partitions") == "1"
+    cores = spark.sparkContext.defaultParallelism
+    assert sized.conf.get("spark.sql.shuffle.partitions") == str(cores)
     assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert session_sized_for(spark.range(10**12)) is spark
 
 

@@ -86,7 +86,7 @@ _OPTION_HELP = {
     "verdicts": "where the verdicts lie",
     "scores": "a folder that receives scored records, such as the speed table",
     "staging": "the folder of hourly JSON files between scoring and landing",
-    "table": "the table that the command works on",
+    "table": "the table to write or look after",
     "speed_table": "the table of the stream's scores",
     "batch_table": "the table of the batch layer's scores",
     "warehouse": "the folder under which published tables are kept",

@@ -37,6 +37,8 @@ REHEARSAL_TABLE = f"{SCRATCH_DATABASE}.rehearsal_scores"
 SOAK_DURATION = timedelta(minutes=15)
 SOAK_WAVES = 90
 
+_SOAK_TRIGGER = "200 milliseconds"
+
 
 def rehearse(
     spark: SparkSession,
@@ -95,7 +97,7 @@ def soak(
         scorer(live, topic, models, model_no, area.path("scorer"), staging=staging, alerts=alerts),
         lander(live, staging, speed_table, area.path("lander")),
     ]
-    streams = [keep_running(job, "200 milliseconds") for job in jobs]
+    streams = [keep_running(job, _SOAK_TRIGGER) for job in jobs]
     try:
         started = time.monotonic()
         for n_sent, range_no in enumerate(ranges, start=1):

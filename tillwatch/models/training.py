@@ -21,6 +21,7 @@ from tillwatch.functions.features import MODEL_FEATURES
 from tillwatch.functions.sql import listed, literal, named
 from tillwatch.models.forest import Forest, Node
 from tillwatch.operators.binning import to_bins
+from tillwatch.settings import parallelism
 from tillwatch.sources.scratch import materialize
 
 BINS_PER_CLASS = 32
@@ -79,7 +80,8 @@ class TrainingSet:
     def examples(self, inputs: str) -> DataFrame:
         """The cells as Spark ML wants them, in a fixed layout so that fits are repeatable."""
         cell = [*self.features, "isfraud"]
-        tasks = math.ceil(self.cells.count() / _CELLS_PER_TASK)
+        worthwhile = math.ceil(self.cells.count() / _CELLS_PER_TASK)
+        tasks = min(worthwhile, parallelism(self.cells.sparkSession))
         laid_out = self.cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
         vector = array_to_vector(F.expr(f"cast({inputs} AS array<double>)"))
         return laid_out.select(vector.alias("features"), *named(label="isfraud"), "weight")

@@ -1,6 +1,6 @@
 """Counting the pairs of a join by the difference of two integers, without listing a hot key's."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -58,7 +58,7 @@ def _blocks(tallies: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _correlator(labels: Sequence[str]):
+def _correlator(labels: Sequence[str]) -> Callable:
     """A function for ``mapInPandas``. As a closure it needs no copy of this package to run."""
 
     def convolve(a: np.ndarray, b: np.ndarray) -> np.ndarray:

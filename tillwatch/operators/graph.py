@@ -56,12 +56,14 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     drags on, ever longer paths become routes too, so a chain does not take a pass per link.
     """
     hops = edges.selectExpr("source AS node", "target", "time AS departure", "time AS arrival")
-    routes = longest_routes = materialize(hops)
+    routes = materialize(hops)
     hubs = find_hot_groups(routes, ["node"])
     reached = frontier = materialize(_earliest(starts))
     for pass_no in count():
         if frontier.isEmpty():
             break
+        if pass_no == _PLAIN_PASSES:
+            routes = longest_routes = materialize(routes.distinct())
         if pass_no >= _PLAIN_PASSES and pass_no % _PASSES_PER_DOUBLING == 0:
             reached = materialize(_earliest(reached))
             if not longest_routes.isEmpty():

@@ -17,4 +17,4 @@ def lander(spark: SparkSession, staging: str, table: str, checkpoint: str) -> Da
     The table itself says which ids are known, so even a lost checkpoint cannot double a row.
     """
     records = finished_records(stream_lines(spark, staging))
-    return for_each_load(records, checkpoint, partial(insert_new, Table(spark, table)))
+    return for_each_load(records, checkpoint, partial(insert_new, Table(spark, table)), cache=False)

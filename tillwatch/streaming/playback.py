@@ -55,12 +55,13 @@ class Playback:
 
 
 def session_sized_for(archive: DataFrame) -> SparkSession:
-    """The archive's session, or a copy with no more shuffle partitions than the archive can fill.
+    """The archive's session, or a copy without the shuffle partitions that would stay idle.
 
     A stream opens a state store for each partition, and adaptive execution does not merge them.
     """
     spark = archive.sparkSession
-    needed = 1 + estimated_bytes(archive) // max(settings.small_input_bytes(spark) // 4, 1)
+    fillable = estimated_bytes(archive) // max(settings.small_input_bytes(spark), 1)
+    needed = max(fillable, spark.sparkContext.defaultParallelism)
     if needed >= int(spark.conf.get(settings.SHUFFLE_PARTITIONS)):
         return spark
     copy = spark.newSession()

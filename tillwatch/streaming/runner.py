@@ -11,24 +11,32 @@ TRIGGER_INTERVAL = "10 seconds"
 
 
 def for_each_load(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object]
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, str], object],
+    cache: bool = True,
 ) -> DataStreamWriter:
     """Call ``handle(batch, load_id)`` for every micro-batch, with aggregates in update mode.
 
     A batch that is retried after a crash has the same ``load_id``, and no batch under another
     checkpoint has. Outputs that take each id once thereby get every row exactly once.
+
+    Only a stream without state, whose batches are read once, can do without the ``cache``.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_id:010d}")
+
+    def run_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting computes the whole batch, without which Spark would not commit its state.
             # An empty batch matters only as the first, which creates the outputs.
             if batch.count() > 0 or batch_id == 0:
-                handle(batch, f"{query_id}-{batch_id:010d}")
+                run(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(run)
+    return writer.foreachBatch(run_cached if cache else run)
 
 
 def computed_once(stream: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def scorer(
 
     All scores go to JSON files under ``staging``, to a ``table``, or both, and flagged ones to an
     ``alerts`` topic. The counts live in the checkpoint and the model does not, so a restart may
-    name another model. See ``with_destination_totals`` for ``history``.
+    name another model. On the first run, ``history`` may give the counts a start.
     """
     n_outputs = sum(location is not None for location in (staging, table, alerts))
     if n_outputs == 0:

@@ -27,7 +27,8 @@ def label_table(spark: SparkSession, location: str) -> UpsertTable:
 
 def label_keeper(verdicts: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Upsert a stream of verdicts, in any order, into a ``label_table``."""
-    return for_each_load(verdicts, checkpoint, label_table(verdicts.sparkSession, output).upsert)
+    labels = label_table(verdicts.sparkSession, output)
+    return for_each_load(verdicts, checkpoint, labels.upsert, cache=False)
 
 
 def verdict_joiner(
