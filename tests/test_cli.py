@@ -5,8 +5,10 @@ import shlex
 import pyarrow.csv
 import pytest
 
-from tests.helpers import run_sql, values
-from tillwatch import cli
+from tests.helpers import START, frame, ledger_rows, message, run_sql, topic_rows, values
+from tillwatch import cli, schemas
+from tillwatch.functions.clock import HOUR
+from tillwatch.sources.catalog import read_table
 
 
 @pytest.fixture
@@ -36,6 +38,32 @@ def test_a_query_is_shown_or_saved(spark, run, at, sample_dir):
         run(f"query --name unheard_of --data-dir {sample_dir}")
 
 
+def test_options_that_name_streams_counts_and_durations(spark, run, at, models):
+    ledger_rows(spark, {}, {}).write.parquet(at("ledger"))
+    topic_rows(spark, [message(1)]).write.parquet(at("old-topic"))
+    topic_rows(spark, [message(2), message(3)]).write.parquet(at("topic"))
+    decided = [(1, "t2", 1, START + HOUR), (2, "t3", 1, START + 2 * HOUR)]
+    frame(spark, schemas.VERDICTS, decided).write.parquet(at("verdicts"))
+
+    run("refresh-counts --ledger ~/ledger --topic ~/old-topic --location ~/counts")
+    model = f"--models {models} --model-no 1"
+    run(f"score --topic ~/topic {model} --checkpoint ~/a --table ~/scores --history ~/counts")
+    assert values(read_table(spark, at("scores")), "dest_txn_count_so_far") == [(3,), (4,)]
+
+    run("watch-latency --scores ~/scores --output ~/hours --checkpoint ~/b")
+    run("windows --output ~/hours --save-to ~/latency")
+    assert values(spark.read.parquet(at("latency")), "n_timed") == [(2,)]
+
+    streams = "--messages ~/topic --verdicts ~/verdicts"
+    run(f"join-verdicts {streams} --output ~/joined --checkpoint ~/c --max-wait 90")
+    run("joined-verdicts --output ~/joined --save-to ~/labelled")
+    labelled = values(spark.read.parquet(at("labelled")), "msg_id", "verdict_id")
+    assert dict(labelled) == {2: 1, 3: None}
+
+    run("keep-labels --verdicts ~/verdicts --output ~/labels --checkpoint ~/d")
+    assert "t3" in run("labels --output ~/labels")
+
+
 def test_from_a_csv_file_to_the_reconciliation_report(spark, run, tmp_path, at, sample_dir):
     ledger = run_sql(sample_dir, "SELECT * EXCLUDE (row_id) FROM txn_history ORDER BY row_id")
     pyarrow.csv.write_csv(ledger, tmp_path / "ledger.csv")

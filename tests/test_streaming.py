@@ -217,7 +217,7 @@ def test_an_older_verdict_never_replaces_a_newer_one(spark, at, decide, crash_an
     drain(job())
     decide((9, "x", 0, START), (8, "y", None, START))
     crash_and_retry(job, at("labels"))
-    labels = verdicts.label_table(spark, at("labels")).read()
+    labels = verdicts.read_labels(spark, at("labels"))
     assert dict(values(labels, "transaction_id", "isfraud")) == {"x": 1, "y": None}
 
 

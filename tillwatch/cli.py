@@ -57,7 +57,9 @@ COMMANDS: dict[str, Callable] = {
     "count-with-expiry": recency.expiring_counter,
     "track-velocity": recency.velocity_tracker,
     "keep-labels": verdicts.label_keeper,
+    "labels": verdicts.read_labels,
     "join-verdicts": verdicts.verdict_joiner,
+    "joined-verdicts": verdicts.read_joined,
     "watch-rate": monitors.message_rate_monitor,
     "watch-volume": monitors.hourly_volume_monitor,
     "watch-destinations": monitors.destination_volume_monitor,
@@ -84,7 +86,7 @@ _OPTION_HELP = {
     "messages": "the transaction topic: kafka://host:port/name or a folder",
     "alerts": "the topic for flagged transactions",
     "verdicts": "where the verdicts lie",
-    "scores": "a folder that receives scored records, such as the speed table",
+    "scores": "a folder that only receives new scored records, such as the scorer's table",
     "staging": "the folder of hourly JSON files between scoring and landing",
     "table": "the table to write or look after",
     "speed_table": "the table of the stream's scores",

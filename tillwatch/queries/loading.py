@@ -26,7 +26,7 @@ from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.playback import play_archive
 from tillwatch.streaming.runner import drain
-from tillwatch.streaming.verdicts import label_keeper, label_table
+from tillwatch.streaming.verdicts import label_keeper, read_labels
 
 
 def ingest_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def upsert_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current labels, kept by upserting the stream of verdicts."""
     labels, checkpoint = scratch_locations(spark, "labels", "checkpoint")
     drain(label_keeper(VERDICTS.stream(spark, data_dir), labels, checkpoint))
-    current = label_table(spark, labels).read()
+    current = read_labels(spark, labels)
     return current.select("transaction_id", "verdict_id", "isfraud", "decided_at")
 
 

@@ -20,17 +20,17 @@ _MESSAGE_COLUMNS = ("msg_id", "transaction_id", "event_timestamp")
 _VERDICT_COLUMNS = ("verdict_id", "transaction_id", "isfraud", "decided_at")
 
 
-def label_table(spark: SparkSession, location: str) -> UpsertTable:
-    """The table of each transaction's latest verdict."""
-    return UpsertTable(spark, location, latest_verdicts)
-
-
 def label_keeper(verdicts: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Upsert a stream of verdicts, in any order, into a ``label_table``."""
-    labels = label_table(verdicts.sparkSession, output)
+    """Upsert a stream of verdicts, in any order, into a table of each transaction's latest."""
+    labels = _label_table(verdicts.sparkSession, output)
     return for_each_load(verdicts, checkpoint, labels.upsert, cache=False)
 
 
+def read_labels(spark: SparkSession, output: str) -> DataFrame:
+    """The current labels in the table that the label keeper writes."""
+    return _label_table(spark, output).read()
+
+
 def verdict_joiner(
     messages: DataFrame,
     verdicts: DataFrame,
@@ -82,5 +82,9 @@ def read_joined(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _label_table(spark: SparkSession, output: str) -> UpsertTable:
+    return UpsertTable(spark, output, latest_verdicts)
+
+
 def _join_tables(spark: SparkSession, output: str) -> list[Table]:
     return [Table(spark, f"{output}/{name}") for name in ("messages", "verdicts", "matches")]
