@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, largest_task_share, values
 from tillwatch import settings
-from tillwatch.operators import joins
+from tillwatch.operators import differences, joins
 from tillwatch.operators.differences import BLOCK_WIDTH, pairs_by_difference
 from tillwatch.operators.sizing import fits_broadcast
 
@@ -94,6 +94,14 @@ def test_pairs_by_difference(spark, either_way):
     assert_same_rows(values(result), [(*cell, n) for cell, n in expected.items()])
 
 
+def test_tallies_too_large_for_doubles_are_correlated_as_integers(spark, configure, monkeypatch):
+    configure({settings.SMALL_INPUT_BYTES: 0, settings.MIN_SLICE_ROWS: 8})
+    monkeypatch.setattr(differences, "_EXACT_IN_DOUBLES", 0)
+    side = spark.range(60).selectExpr("'hot'", "id % 20")
+    result = pairs_by_difference(side.toDF("key", "x"), side.toDF("key", "y"), "key", "x", "y")
+    assert values(result) == [(gap, 9 * (20 - abs(gap))) for gap in range(-19, 20)]
+
+
 def test_ten_billion_pairs_are_counted_without_being_formed(spark, configure):
     configure({settings.SMALL_INPUT_BYTES: 0})
     side = spark.range(100_000).selectExpr("'hot'", "id")

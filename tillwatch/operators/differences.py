@@ -24,7 +24,7 @@ def pairs_by_difference(
 
     Equal rows are tallied before the join. A key that still has many rows on both sides is cut
     into blocks of neighbouring values, and two blocks' counts per difference are their
-    cross-correlation, which takes thousands of times fewer steps than their pairs.
+    cross-correlation, which takes far fewer steps than they have pairs.
     """
     labels = [c for c in (*left.columns, *right.columns) if c not in (key, left_value, right_value)]
     tallies = [_tallied(left, left_value, "left"), _tallied(right, right_value, "right")]
