@@ -16,6 +16,11 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The location with its scheme, as Spark spells the paths of the files in it."""
+        return self._fs.makeQualified(self._to_path(self.location)).toString()
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
