@@ -7,6 +7,7 @@ word. Everything here is DataFrame code.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from tillwatch.operators.joins import join_salted
 from tillwatch.operators.sizing import fits_broadcast
 from tillwatch.sources.scratch import materialize
 
-# A word is a run of digits, small letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of digits, small letters and characters beyond ASCII. The separators are listed
+# one by one, because Java tests a list against a bit set, many times faster than several ranges.
+_SEPARATORS = [code for code in range(128) if chr(code) not in digits + ascii_lowercase]
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 _SEGMENT = "term bigint, doc_id bigint, position int"
 _CANDIDATE = ("doc_id", "phrase_id", "anchor")

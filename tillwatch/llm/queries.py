@@ -4,20 +4,39 @@ Each takes ``(spark, data_dir)``. Texts and token ids are reported as digests, s
 stay small and can be compared. ``queries_sql`` states the same results where SQL can.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.sql import literal, named
+from tillwatch.functions.sql import as_flag, literal, named
+from tillwatch.llm.chat import format_conversations
 from tillwatch.llm.decontamination import find_contamination
+from tillwatch.llm.exact_search import quantize, top_k
+from tillwatch.llm.near_duplicates import group_near_duplicates
+from tillwatch.llm.packing import cut_pieces, place_pieces
 from tillwatch.llm.phrase_index import build_index
 from tillwatch.llm.relational import identified
 from tillwatch.llm.secret_scan import BASE_RULES, scan_versions
 from tillwatch.llm.sharding import assign_shards
+from tillwatch.llm.toxicity import judge_toxicity
 from tillwatch.llm.url_filter import UrlRule, filter_urls
 from tillwatch.sources.scratch import materialize, scratch_location
 
 N_SHARDS = 24
 ID_BYTES = 8
 
+# A quarter of the documents, whose labels no model may learn from.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+TOXIC_SCORE = 0.3
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 2
+
+VECTOR_SCALE = 1024
+IS_SEARCHED_FOR = "vec_id % 100 = 0"
+N_NEIGHBOURS = 10
+
 URL_RULES = (
     UrlRule("com", "/", blocks=False),
     UrlRule("example.com", "/en/", blocks=True),
@@ -85,3 +104,47 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by a rule or else by models of the URLs that rules decide."""
     return filter_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML with its roles repaired at least cost, and the edits made."""
+    return format_conversations(read(spark, data_dir, "conversations"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by one common score and by its language's threshold."""
+    judged = judge_toxicity(read(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return judged.select(
+        "doc_id",
+        *named(held_out=HELD_OUT, score="score", predicted=as_flag(f"score >= {TOXIC_SCORE}D")),
+        "threshold",
+        "rejected",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 5-word shingles and a similarity of 0.75."""
+    return group_near_duplicates(read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one vector in a hundred, the ten others with the highest integer inner product."""
+    vectors = quantize(read(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    return top_k(vectors.where(IS_SEARCHED_FOR), vectors, N_NEIGHBOURS)
+
+
+def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents lies in sequences of 1,024 tokens, with its checksum."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    digested = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+    return place_pieces(digested, SEQUENCE_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_manifest`` of all documents."""
+    return packing_manifest(read(spark, data_dir, "documents"))

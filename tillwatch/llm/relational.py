@@ -28,15 +28,16 @@ def ascii_lower(text: str) -> str:
 def identified(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key. Rows with a null key go; of rows that share a key, the greatest stays.
 
-    Only the keys are shuffled, and the few rows whose key is repeated.
+    If no key is repeated, as is usual, only the keys are shuffled.
     """
     rows = rows.where(all_present(*keys))
     repeats = rows.groupBy(*keys).agg(*named(_n_rows="count(*)")).where("_n_rows > 1")
     repeated = materialize(repeats.select(*keys))
     if repeated.isEmpty():
         return rows
-    chosen = last_per_key(rows.join(repeated, list(keys), "left_semi"), keys, [])
-    return rows.join(repeated, list(keys), "left_anti").unionByName(chosen).select(rows.columns)
+    whole = rows.select(*keys, *named(_whole="struct(*)"))
+    chosen = last_per_key(whole.join(repeated, list(keys), "left_semi"), keys, [])
+    return whole.join(repeated, list(keys), "left_anti").unionByName(chosen).select("_whole.*")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -93,25 +93,36 @@ def scan_versions(
 
 
 def redact(
-    versions: DataFrame, scanned: DataFrame, keys: Sequence[str], placeholder: str = "<SECRET>"
+    versions: DataFrame,
+    scanned: DataFrame,
+    keys: Sequence[str],
+    placeholder: str = "<SECRET>",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Replace what ``scan_versions`` found in ``text``; overlapping findings become one placeholder.
+    """Replace in ``text`` what ``scan_versions`` found; findings that overlap become one.
 
-    ``versions`` must hold each key once. Clean and null texts and all other columns are unchanged.
+    ``versions`` must hold each key once. Where a text changes, ``length_column`` gets its new
+    number of characters. All else is passed on as it is.
     """
-    found = scanned.select(*keys, F.inline("findings"))
-    reach = f"max(end) {over(keys, ['start', 'end'], EARLIER_ROWS)}"
-    kept = "struct(coalesce(reach, 0) AS start, start AS end)"
-    cuts = "_" + "_".join(versions.columns).replace(".", "_")
-    layout = f"""struct(
-        sort_array(collect_list({kept}) FILTER (WHERE reach IS NULL OR start > reach)) AS kept,
-        max(end) AS tail)"""
-    layouts = found.withColumn("reach", F.expr(reach)).groupBy(*keys).agg(*named(**{cuts: layout}))
-    pieces = F.expr(f"""concat(
-        transform(`{cuts}`.kept, piece -> substring(text, piece.start + 1, piece.end - piece.start)),
-        array(substring(text, `{cuts}`.tail + 1)))""")
-    text = F.coalesce(F.array_join(pieces, placeholder), "text")
-    return attach(versions, layouts, keys).withColumn("text", text).select(versions.columns)
+    found = scanned.select(*named(name=f"struct({listed(keys)})"), F.inline("findings"))
+    reach = f"max(end) {over(['name'], ['start', 'end'], EARLIER_ROWS)}"
+    gap = "struct(coalesce(reach, 0) + 1 AS first, start - coalesce(reach, 0) AS length)"
+    gaps = f"sort_array(collect_list({gap}) FILTER (WHERE reach IS NULL OR start > reach))"
+    layouts = found.withColumn("reach", F.expr(reach)).groupBy("name")
+    layouts = layouts.agg(*named(gaps=gaps, tail="max(end) + 1"))
+
+    kept = "transform(gaps, gap -> substring(row.text, gap.first, gap.length))"
+    text = F.array_join(F.expr(f"array_append({kept}, substring(row.text, tail))"), placeholder)
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if length_column in versions.columns:
+        length = F.length("redacted").cast(versions.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
+    rows = versions.select(*named(name=f"struct({listed(keys)})", row="struct(*)"))
+    return (
+        attach(rows, layouts, ["name"])
+        .withColumn("redacted", text)
+        .select(F.inline(F.array(F.when(F.isnull("redacted"), F.col("row")).otherwise(changed))))
+    )
 
 
 def _unseen(addresses: DataFrame, ledger: Table, rules: Sequence[Rule]) -> DataFrame:
