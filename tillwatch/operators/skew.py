@@ -137,11 +137,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 def find_repeated_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> RepeatedKeys:
     """Sample both sides of a join for the keys that make the most pairs.
 
-    A key need not be hot for that: pairs grow with the product of its rows on the two sides.
+    Pairs grow with the product of a key's rows on the two sides, so small inputs are sampled too.
     Keys beyond the ``MAX_SALTED_KEYS`` heaviest each make a sliver of the pairs and stay whole.
     """
-    if is_small(left) and is_small(right):
-        return RepeatedKeys(keys)
     most = min(SLICES_PER_TASK * settings.parallelism(left.sparkSession), MAX_SLICES)
     slice_rows = settings.min_slice_rows(left.sparkSession)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
