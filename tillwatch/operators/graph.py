@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.sql import named
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.reshape import stack
+from tillwatch.operators.sizing import compacted
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import accumulate
 from tillwatch.sources.scratch import materialize
@@ -29,14 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for pass_no in count():
         own, other = (f"(xxhash64({n}, {pass_no}) AS draw, {n} AS node)" for n in links.columns)
         heir = named(heir=f"min(least({own}, {other})).node")
-        merge = materialize(links.groupBy("node").agg(*heir))
+        merge = compacted(links.groupBy("node").agg(*heir))
         merges.append(merge)
         # Links run both ways, so both ends have the same hubs.
         hubs = find_hot_groups(links, ["node"])
         for _ in range(2):
             moved = lookup(links, merge, ["node"], "inner", hubs)
             links = moved.selectExpr("other AS node", "heir AS other")
-        links = materialize(links.where("node != other").distinct())
+        links = compacted(links.where("node != other").distinct())
         if links.isEmpty():
             break
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillwatch import settings
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import cached, materialize
 
 _ROW_OVERHEAD_BYTES = 48
+_LEAST_FILE_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +24,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that may be few: computed by many tasks, written in few files."""
+    with cached(rows):
+        rows.write.format("noop").mode("overwrite").save()
+        n_files = estimated_bytes(rows.select("*")) // _LEAST_FILE_BYTES + 1
+        return materialize(rows.coalesce(min(n_files, settings.parallelism(rows.sparkSession))))
+
+
 def in_one_wave(rows: DataFrame) -> DataFrame:
     """Rows in no more partitions than there are tasks at a time, ready for a sketch.
 
