@@ -32,7 +32,7 @@ from tillwatch.functions.sql import named
 from tillwatch.llm.batches import MIXER, hash_words, list_column, ranges, utf8_texts
 from tillwatch.llm.relational import attach, identified
 from tillwatch.operators.graph import connected_components
-from tillwatch.operators.reshape import stack
+from tillwatch.operators.sizing import compacted
 from tillwatch.operators.windows import over, with_group_totals
 from tillwatch.sources.scratch import materialize
 
@@ -96,10 +96,8 @@ def group_near_duplicates(
     sketches = attach(sketches, repeated, ["set_digest"])
     sketches = sketches.withColumn("node", F.coalesce("original", "doc_id"))
 
-    stars = materialize(_stars(sketches.where("doc_id = node"), similarity))
-    links = _links(stars, texts, similarity, block_shingles)
-
-    members = materialize(connected_components(links))
+    stars = compacted(_stars(sketches.where("doc_id = node"), similarity))
+    members = _components(stars, texts, similarity, block_shingles)
     names = members.groupBy("component").agg(*named(least="min(node)"))
     grouped = attach(sketches.drop("sketch"), attach(members, names, ["component"]), ["node"])
     component = "coalesce(least, node)"
@@ -144,7 +142,7 @@ def _stars(sketches: DataFrame, similarity: Similarity) -> DataFrame:
             f" / least(n_shingles, {similarity.sketch_size})",
         ),
     )
-    listed = materialize(ranked.where(f"commonness >= {needed}").drop("commonness"))
+    listed = compacted(ranked.where(f"commonness >= {needed}").drop("commonness"))
     top = "max(struct(typicality AS pull, doc_id AS pivot))"
     lists = listed.groupBy("value").agg(*named(top=top, n_members="count(*)"))
     pivots = lists.where("n_members > 1").select("value", "top.*")
@@ -152,14 +150,14 @@ def _stars(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     return members.select("pivot", "pull", "doc_id", "n_shingles").distinct()
 
 
-def _links(
+def _components(
     stars: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Confirmed links, ``source`` and ``target``, that connect all that the full graph does."""
+    """``node`` and ``component`` of the documents in the stars, by confirmed links."""
     texts = materialize(attach(texts, stars.select("doc_id").distinct(), ["doc_id"], "left_semi"))
 
     def compare(members: DataFrame) -> DataFrame:
-        return materialize(_compare_in_tiles(members, texts, similarity, block_shingles))
+        return compacted(_compare_in_tiles(members, texts, similarity, block_shingles))
 
     around_pivots = named(hub="pivot", label="doc_id", probes="doc_id = pivot")
     spokes = compare(stars.select("doc_id", "n_shingles", *around_pivots))
@@ -168,21 +166,22 @@ def _links(
     # Documents with equal labels are connected already.
     reached = spokes.selectExpr("source AS pivot", "target AS doc_id", "true AS linked")
     best = "max(struct(pull, pivot)) FILTER (WHERE linked OR doc_id = pivot)"
-    labels = materialize(
+    labels = compacted(
         stars.join(reached, ["pivot", "doc_id"], "left")
         .groupBy("doc_id")
         .agg(*named(label=f"coalesce(({best}).pivot, doc_id)"))
     )
     hubs = attach(stars, labels.selectExpr("doc_id AS pivot", "label AS hub"), ["pivot"])
-    members = hubs.select("hub", "doc_id", "n_shingles").distinct().join(labels, "doc_id")
-    strays = compare(materialize(members.withColumn("probes", F.expr("label != hub"))))
-    return stack([spokes, strays])
+    members = hubs.join(labels, "doc_id").select("hub", "doc_id", "n_shingles", "label").distinct()
+    links = compare(compacted(members.withColumn("probes", F.expr("label != hub"))))
+    joined = attach(labels, connected_components(links).withColumnRenamed("node", "label"), ["label"])
+    return joined.selectExpr("doc_id AS node", "coalesce(component, label) AS component")
 
 
 def _compare_in_tiles(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Compare the members that are ``probes`` with all members of their ``hub``."""
+    """Links between labels, from the members that are ``probes`` to all members of their hub."""
     weight = f"least(n_shingles + {_SHINGLES_PER_DOCUMENT}, {block_shingles}) / {block_shingles}"
     grids = members.groupBy("hub").agg(
         *named(
@@ -201,7 +200,7 @@ def _compare_in_tiles(
     return (
         attach(members, grids.where("n_probe_blocks > 0"), ["hub"], "inner")
         .join(texts, "doc_id")
-        .selectExpr("hub", "doc_id", "label", "text", everywhere)
+        .selectExpr("hub", "label", "text", everywhere)
         .repartition(settings.parallelism(members.sparkSession), *_TILE)
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _link_tile(tile, similarity), "source bigint, target bigint")
@@ -210,8 +209,8 @@ def _compare_in_tiles(
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Link each probe to one similar member of every group that it is not yet connected with."""
-    ids, as_probe = tile["doc_id"].to_numpy(), tile["as_probe"].to_numpy()
-    groups = tile["label"].to_numpy().copy()
+    labels, as_probe = tile["label"].to_numpy(), tile["as_probe"].to_numpy()
+    groups = labels.copy()
     sets = [similarity.shingles(text) for text in utf8_texts(tile["text"])]
     members = np.flatnonzero(~as_probe)
     sources, targets = [], []
@@ -220,8 +219,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         for probe in np.flatnonzero(as_probe):
             similar = members[block.similar_to(sets[probe], groups[members] != groups[probe])]
             joined, firsts = np.unique(groups[similar], return_index=True)
-            sources += [ids[probe]] * len(joined)
-            targets += ids[similar[firsts]].tolist()
+            sources += [labels[probe]] * len(joined)
+            targets += labels[similar[firsts]].tolist()
             groups[np.isin(groups, joined)] = groups[probe]
     return pa.table([pa.array(end, pa.int64()) for end in (sources, targets)], ["source", "target"])
 

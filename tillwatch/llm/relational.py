@@ -10,10 +10,9 @@ from tillwatch import settings
 from tillwatch.functions.sql import all_present, named
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.reshape import last_per_key
-from tillwatch.operators.sizing import fits_broadcast
+from tillwatch.operators.sizing import compacted, fits_broadcast
 from tillwatch.operators.skew import even_cuts
 from tillwatch.operators.windows import over
-from tillwatch.sources.scratch import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -32,9 +31,9 @@ def identified(rows: DataFrame, *keys: str) -> DataFrame:
     """
     rows = rows.where(all_present(*keys))
     repeats = rows.groupBy(*keys).agg(*named(_n_rows="count(*)")).where("_n_rows > 1")
-    repeated = materialize(repeats.select(*keys))
-    if repeated.isEmpty():
+    if repeats.count() == 0:
         return rows
+    repeated = compacted(repeats.select(*keys))
     whole = rows.select(*keys, *named(_whole="struct(*)"))
     chosen = last_per_key(whole.join(repeated, list(keys), "left_semi"), keys, [])
     return whole.join(repeated, list(keys), "left_anti").unionByName(chosen).select("_whole.*")
@@ -46,7 +45,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     The table is written out and weighed. If it is light, it is broadcast and ``rows`` stay where
     they are; otherwise they are shuffled, except for those of hot keys.
     """
-    table = materialize(table)
+    table = compacted(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
