@@ -8,8 +8,8 @@ from tillwatch.llm.phrase_index import PhraseIndex, find_phrases, words
 from tillwatch.llm.relational import EARLIER_ROWS, attach
 from tillwatch.operators.joins import join_salted
 from tillwatch.operators.reshape import stack
+from tillwatch.operators.sizing import compacted
 from tillwatch.operators.windows import over
-from tillwatch.sources.scratch import materialize
 
 
 def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
@@ -37,9 +37,9 @@ def find_contamination(
     ``item_ids`` (sorted), ``spans`` (the word ranges that the matches cover, merged and sorted)
     and ``contaminated``.
     """
-    windows = materialize(item_windows(benchmark, window))
+    windows = compacted(item_windows(benchmark, window))
     phrases = windows.select("phrase_id", "words").distinct()
-    matches = materialize(find_phrases(index, phrases, slop))
+    matches = compacted(find_phrases(index, phrases, slop))
 
     sources = windows.select("phrase_id", "item_id").distinct()
     items = join_salted(matches.select("doc_id", "phrase_id"), sources, ["phrase_id"])

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.sql import named
 from tillwatch.llm.relational import ascii_lower, attach, identified
 from tillwatch.operators.joins import join_salted
-from tillwatch.operators.sizing import fits_broadcast
-from tillwatch.sources.scratch import materialize
+from tillwatch.operators.sizing import compacted, fits_broadcast
 
 # A word is a run of digits, small letters and characters beyond ASCII. The separators are listed
 # one by one, because Java tests a list against a bit set, many times faster than several ranges.
@@ -87,8 +86,8 @@ def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataF
     """
     if slop < 0:
         raise ValueError("slop cannot be negative")
-    plans = materialize(_rarest_first(index, phrases))
-    candidates = materialize(_intersect_rarest(index, plans, slop))
+    plans = compacted(_rarest_first(index, phrases))
+    candidates = compacted(_intersect_rarest(index, plans, slop))
     return _intersect_all(index, plans, candidates, slop)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import listed, named
 from tillwatch.llm.relational import EARLIER_ROWS, attach, identified
+from tillwatch.operators.sizing import compacted
 from tillwatch.operators.windows import over
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
@@ -82,9 +83,9 @@ def scan_versions(
     addresses = materialize(texts.select("name", *named(blob_id="unhex(sha2(text, 256))")))
 
     ledger = Table(versions.sparkSession, ledger_location)
-    unseen = materialize(_unseen(addresses, ledger, rules))
+    unseen = compacted(_unseen(addresses, ledger, rules))
     if not ledger.exists or not unseen.isEmpty():
-        ledger.append(_scan(texts.join(unseen, "name"), rules))
+        ledger.append(_scan(attach(texts, unseen, ["name"], "inner"), rules))
 
     found = attach(addresses, _findings(ledger.read(), rules), ["blob_id"])
     return found.select(

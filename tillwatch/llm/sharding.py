@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import listed, literal, named, parsed
 from tillwatch.llm.relational import attach, identified, running_total
+from tillwatch.operators.sizing import compacted
 from tillwatch.sources.scratch import materialize
 
 
@@ -50,11 +51,11 @@ def assign_shards(
 
     located = _with_point(located, list(axes), whole.largest or 0)
     points = located.groupBy("point").agg(*named(bytes="sum(bytes)"))
-    nodes = materialize(points.withColumns(parsed(shard="0", n_shards=str(n_shards))))
+    nodes = compacted(points.withColumns(parsed(shard="0", n_shards=str(n_shards))))
     for _ in range((n_shards - 1).bit_length()):
-        nodes = materialize(_split(nodes, {a: whole[a] or 1.0 for a in axes}, total / n_shards))
+        nodes = compacted(_split(nodes, {a: whole[a] or 1.0 for a in axes}, total / n_shards))
 
-    placed = materialize(located.join(nodes, "point").select("id", "shard"))
+    placed = compacted(located.join(nodes, "point").select("id", "shard"))
     slotted = running_total(placed, ["shard"], ["id"], "1", "slot")
     return slotted.select(F.col("id").alias(key), "shard", "slot")
 

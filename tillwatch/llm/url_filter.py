@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import named, parsed
 from tillwatch.llm.relational import ascii_lower, attach
+from tillwatch.operators.sizing import compacted
 from tillwatch.operators.windows import over
 from tillwatch.sources.scratch import materialize
 
@@ -95,7 +96,7 @@ def fit_url_models(examples: DataFrame, max_order: int = 4, min_support: int = 3
         mass = f"sum(n_{model}) {in_context} + {kinds}"
         estimates[f"{model}_share"] = f"try_divide(n_{model}, {mass})"
         estimates[f"{model}_escape"] = f"try_divide({kinds}, {mass})"
-    table = materialize(counts.withColumns(parsed(**estimates)).where(f"support >= {min_support}"))
+    table = compacted(counts.withColumns(parsed(**estimates)).where(f"support >= {min_support}"))
     return UrlModels(
         table.select("suffix", "accepted_share", "rejected_share"),
         table.select("context", "accepted_escape", "rejected_escape").distinct(),
@@ -167,11 +168,11 @@ def filter_urls(
     """
     ruled = materialize(apply_rules(pages, rules).withColumn("url_id", F.expr("unhex(md5(url))")))
     held_out = F.expr(f"pmod(xxhash64(url), {calibration_folds}) = 0")
-    urls = materialize(ruled.select("url_id", "url", "rejected").distinct())
+    urls = compacted(ruled.select("url_id", "url", "rejected").distinct())
     examples = urls.where("rejected IS NOT NULL")
 
     training = examples.where(~held_out)
-    scores = materialize(fit_url_models(training, max_order).score(urls))
+    scores = compacted(fit_url_models(training, max_order).score(urls))
     threshold = None
     if training.selectExpr("bool_or(rejected) AND NOT bool_and(rejected)").first()[0]:
         threshold = calibrate_threshold(examples.where(held_out).join(scores, "url_id"))

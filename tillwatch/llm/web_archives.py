@@ -31,6 +31,7 @@ from tillwatch.llm.archive_formats import (
 )
 from tillwatch.llm.relational import attach
 from tillwatch.operators.reshape import stack
+from tillwatch.operators.sizing import compacted
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import materialize
 
@@ -85,7 +86,7 @@ def convert_arc(
         lambda revisits: _convert_file(revisits, source, target, gzip_level),
         "file string, " + ", ".join(f"{count} bigint" for count in _COUNTS),
     )
-    return materialize(report)
+    return compacted(report)
 
 
 def list_arc_records(spark: SparkSession, location: str) -> DataFrame:
