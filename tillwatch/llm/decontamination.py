@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import named
 from tillwatch.llm.phrase_index import PhraseIndex, find_phrases, words
-from tillwatch.llm.relational import EARLIER_ROWS, attach
+from tillwatch.llm.relational import EARLIER_ROWS
 from tillwatch.operators.joins import join_salted
 from tillwatch.operators.reshape import stack
 from tillwatch.operators.sizing import compacted
