@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.helpers import frame, values
 from tillwatch.operators import graph
 
@@ -54,10 +56,12 @@ def test_shortcuts_change_no_arrival(spark, either_way, monkeypatch):
     assert values(arrivals) == relaxed(starts, edges)
 
 
-def test_a_long_chain_takes_far_fewer_passes_than_it_has_links(spark, monkeypatch):
+@pytest.mark.parametrize("dead_end", [0, 2], ids=["plain", "an earlier dead end at each node"])
+def test_a_long_chain_takes_far_fewer_passes_than_it_has_links(spark, monkeypatch, dead_end):
     passes, lookup = [], graph.lookup
     monkeypatch.setattr(graph, "lookup", lambda *args: passes.append(1) or lookup(*args))
-    edges = [(n, n + 1, n // 3) for n in range(300)] + [(300, 301, 0)]
+    edges = [(n, n + 1, 2 * n + 1 if dead_end else n // 3) for n in range(300)] + [(300, 301, 0)]
+    edges += [(n + 1000 * i, n + 1000 * (i + 1), 2 * n) for n in range(300) for i in range(dead_end)]
     starts = frame(spark, "node long, time int", [(0, 0)])
     arrivals = graph.earliest_arrivals(starts, frame(spark, EDGES, edges))
     assert values(arrivals) == relaxed([(0, 0)], edges)

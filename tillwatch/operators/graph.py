@@ -55,31 +55,37 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     path may use edges at the same or a later time, and may be of any length. Each pass follows
     only the routes out of nodes that have just been reached earlier than before. When the search
     drags on, ever longer paths become routes too, so a chain does not take a pass per link.
+    Edges into nodes that lead nowhere are followed once, at the end.
     """
     hops = edges.selectExpr("source AS node", "target", "time AS departure", "time AS arrival")
-    routes = materialize(hops)
-    hubs = find_hot_groups(routes, ["node"])
+    senders = hops.selectExpr("node AS target", "true AS leads_on").distinct()
+    marked = materialize(lookup(hops, senders, ["target"]))
+    hubs = find_hot_groups(marked, ["node"])
+
+    def followed(routes: DataFrame, visits: DataFrame) -> DataFrame:
+        usable = lookup(routes, visits, ["node"], "inner", hubs).where("departure >= time")
+        return usable.selectExpr("target AS node", "arrival")
+
+    routes = marked.where("leads_on").select(hops.columns)
     reached = frontier = materialize(_earliest(starts))
     for pass_no in count():
         if frontier.isEmpty():
             break
         if pass_no == _PLAIN_PASSES:
-            routes = longest_routes = materialize(routes.distinct())
+            routes = materialize(routes.distinct())
+            longest_routes = routes.selectExpr("*", "explode(array(-1, 1)) AS leaning")
         if pass_no >= _PLAIN_PASSES and pass_no % _PASSES_PER_DOUBLING == 0:
             reached = materialize(_earliest(reached))
             if not longest_routes.isEmpty():
                 longest_routes = materialize(_doubled(longest_routes))
-                routes = routes.unionByName(longest_routes)
-        onward = (
-            lookup(routes, frontier, ["node"], "inner", hubs)
-            .where("departure >= time")
-            .selectExpr("target AS node", "arrival")
-        )
+                routes = routes.unionByName(longest_routes.drop("leaning"))
         times = named(time="min(arrival)", known="min(time)")
-        compared = stack([reached, onward]).groupBy("node").agg(*times)
+        compared = stack([reached, followed(routes, frontier)]).groupBy("node").agg(*times)
         frontier = materialize(compared.where("known IS NULL OR time < known").drop("known"))
         reached = reached.unionByName(frontier)
-    return _earliest(reached)
+    reached = materialize(_earliest(reached))
+    dead_ends = followed(marked.where("leads_on IS NULL"), reached)
+    return _earliest(reached.unionByName(dead_ends.withColumnRenamed("arrival", "time")))
 
 
 def _earliest(visits: DataFrame) -> DataFrame:
@@ -87,16 +93,19 @@ def _earliest(visits: DataFrame) -> DataFrame:
 
 
 def _doubled(routes: DataFrame) -> DataFrame:
-    """Each route continued by the one onward route that arrives first, so they never multiply."""
-    leg = "struct(-bigint(arrival) AS earliness, arrival, target) AS leg"
-    onward = routes.selectExpr("node AS via", "departure AS time", leg)
-    inbound = routes.selectExpr("target AS via", "arrival AS time", "node", "departure")
+    """Each route continued by a single onward route, so that they never multiply.
+
+    A route's ``leaning`` says whether it takes the one that arrives first (-1) or last (1).
+    """
+    leg = "struct(leaning * bigint(arrival) AS appeal, arrival, target) AS leg"
+    onward = routes.selectExpr("node AS via", "leaning", "departure AS time", leg)
+    inbound = routes.selectExpr("target AS via", "leaning", "arrival AS time", "node", "departure")
     events = stack([onward, inbound])
     # Latest first. Onward routes have no ``node``, which puts them ahead at equal times.
-    junctions = find_hot_groups(events, ["via"], ["-bigint(time)", "node", "leg.target"])
+    junctions = find_hot_groups(events, ["via", "leaning"], ["-bigint(time)", "node", "leg.target"])
     return (
         accumulate(events, junctions, maxima={"best": "leg"})
         .where("node != best.target")
-        .select("node", "best.target", "departure", "best.arrival")
+        .select("node", "best.target", "departure", "best.arrival", "leaning")
         .distinct()
     )
