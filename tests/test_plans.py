@@ -71,3 +71,9 @@ def test_large_results_pass_no_single_task_and_no_cross_join(
     configure(AS_IF_LARGE)
     plan = plan_of(run_query(spark, name, awkward_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+
+
+def test_the_schema_report_shuffles_no_payload(spark, sample_dir, capsys):
+    run_query(spark, "message_schema_report", sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search("payload|text", "".join(shuffled))

@@ -6,7 +6,13 @@ from tillwatch.functions.clock import DAY_NO, LATENCY_MS
 from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ranking import ranking_quality
-from tillwatch.operators.reshape import all_combinations, first_per_key, side_by_side, stack
+from tillwatch.operators.reshape import (
+    all_combinations,
+    first_per_key,
+    side_by_side,
+    stack,
+    with_settled_columns,
+)
 from tillwatch.operators.statistics import bin_counts, quantiles
 from tillwatch.plans import comparison
 from tillwatch.plans.comparison import LAYERS, SCORE_BINS
@@ -21,16 +27,17 @@ _LEAST_SHARE = 0.000001
 
 def message_schema_report(messages: DataFrame) -> DataFrame:
     """Per payload field: how many messages have it right, and how the others get it wrong."""
-    # The flawless messages, which are nearly all, fold into one row and need no diagnosis.
+    # The flawless messages, which are nearly all, need no diagnosis. Only counts are shuffled.
     flawless = all_present(*columns_of(MESSAGE_FIELDS)) + " AND well_formed"
-    doubtful = (
-        json_records.parse(messages.select("payload"), "payload", MESSAGE_FIELDS)
-        .groupBy(*named(flawless=flawless, text=f"if({flawless}, NULL, payload)"))
-        .agg(*named(n="count(*)"))
-    )
+    checked = json_records.parse(messages.select("payload"), "payload", MESSAGE_FIELDS)
+    in_doubt = f"if({flawless}, NULL, payload)"
+    doubtful = with_settled_columns(checked, flawless=flawless, text=in_doubt)
     all_ok = literal(["ok"] * len(MESSAGE_FIELDS))
-    statuses = json_records.diagnose(doubtful, "text", MESSAGE_FIELDS).selectExpr(
-        "n", f"posexplode(if(flawless, {all_ok}, statuses)) AS (field_no, status)"
+    statuses = (
+        json_records.diagnose(doubtful, "text", MESSAGE_FIELDS)
+        .groupBy(*named(statuses=f"if(flawless, {all_ok}, statuses)"))
+        .agg(*named(n="count(*)"))
+        .selectExpr("n", "posexplode(statuses) AS (field_no, status)")
     )
     every_field = all_combinations(messages.sparkSession, field_no=range(len(MESSAGE_FIELDS)))
     figures = named(
