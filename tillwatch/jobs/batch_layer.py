@@ -4,12 +4,13 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.functions.features import MODEL_FEATURES
+from tillwatch.functions.features import LEAKY_FEATURES, MODEL_FEATURES
 from tillwatch.models.scoring import assess, compare_scores, with_batch_score
 from tillwatch.models.store import load_model, save_model
-from tillwatch.models.training import LIGHT, PRODUCTION, Boosting, fit_boosted_trees, prepare
-from tillwatch.models.validation import summarize_folds, walk_forward
+from tillwatch.models.training import PRODUCTION, Boosting, fit_boosted_trees, prepare
+from tillwatch.models.validation import backtest, summarize_folds, walk_forward
 from tillwatch.plans.features import batch_features, combined_features, study_features
 from tillwatch.plans.splits import split_at, split_step, time_split
 from tillwatch.sources import topic as topics
@@ -107,6 +108,22 @@ def validate(spark: SparkSession, ledger: str, settings: Boosting = PRODUCTION)
     return results.drop("feature_set")
 
 
+def backtest_leaky_model(
+    spark: SparkSession, ledger: str, settings: Boosting = PRODUCTION
+) -> DataFrame:
+    """Score each time fold with a model that also has the three leaky balance features.
+
+    One row per test row, with its ``fraud_probability`` and its fold's sizes, rates and metrics.
+    """
+    feature_sets = {"leaky": (*MODEL_FEATURES, *LEAKY_FEATURES)}
+    rows = materialize(study_features(read_table(spark, ledger)))
+    five_folds, scores = backtest(rows, feature_sets, settings)
+    log_quality("a fold", five_folds)
+    log_quality("all folds", summarize_folds(five_folds, feature_sets))
+    tested = scores.selectExpr("row_id", "fold", "isfraud", "score AS fraud_probability")
+    return tested.join(F.broadcast(five_folds.drop("feature_set")), "fold")
+
+
 def retrain_with_verdicts(
     spark: SparkSession,
     ledger: str,
@@ -114,7 +131,7 @@ def retrain_with_verdicts(
     verdicts: str,
     models: str,
     old_model_no: int,
-    settings: Boosting = LIGHT,
+    settings: Boosting = PRODUCTION,
 ) -> Training:
     """Refit on the ledger plus the live transactions that have a verdict by now.
 

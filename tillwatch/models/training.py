@@ -2,7 +2,7 @@
 
 Boosting passes over its input once per tree level: up to 1,200 times for the production model.
 So the training rows are first binned, as tree learners do anyway, and rows in the same bins are
-merged into one weighted cell. Every row counts, but only three scans see the rows; the learners
+merged into one weighted cell. Every row counts, but only a few scans see the rows; the learners
 work on the cells, whose number stops growing once the bins are filled.
 """
 
@@ -21,13 +21,14 @@ from tillwatch.functions.features import MODEL_FEATURES
 from tillwatch.functions.sql import listed, literal, named
 from tillwatch.models.forest import Forest, Node
 from tillwatch.operators.binning import to_bins
+from tillwatch.operators.reshape import melt
+from tillwatch.operators.statistics import quantiles
 from tillwatch.settings import parallelism
 from tillwatch.sources.scratch import materialize
 
 BINS_PER_CLASS = 32
 
 _NULL_BIN = -1
-_EDGE_SAMPLE_ROWS = 20_000
 _CELLS_PER_TASK = 50_000
 _MAX_LEAF_SHARE = 0.1
 _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -37,9 +38,8 @@ _TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 class Boosting:
     """Settings for boosted trees. The defaults are the production model's.
 
-    Spark's boosting has no penalty of its own, so it would give single frauds their own leaves.
-    The last two settings prevent that. Both are measured in frauds, which are the scarce
-    evidence, so they restrain a model less the more history it is fitted on.
+    The last two settings are off by default. They can keep single frauds from getting leaves of
+    their own, and are measured in frauds, which are the scarce evidence.
     """
 
     trees: int = 200
@@ -47,12 +47,13 @@ class Boosting:
     rate: float = 0.1
     seed: int = 42
     # A leaf weighs at least as much as this many frauds.
-    min_leaf_frauds: float = 10
+    min_leaf_frauds: float = 0
     # A split gains at least this much, divided by the number of frauds; less is taken for noise.
-    min_split_gain: float = 0.3
+    min_split_gain: float = 0
 
 
 PRODUCTION = Boosting()
+# For the experiments that compare many fits with each other rather than with production.
 LIGHT = Boosting(trees=20, depth=4, rate=0.3)
 
 
@@ -100,30 +101,21 @@ def prepare(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Traini
     rows = rows.where("isfraud IS NOT NULL").selectExpr("isfraud", *features)
     class_sizes = rows.selectExpr("count_if(isfraud = 1)", "count_if(isfraud = 0)")
     n_frauds, n_legitimate = class_sizes.first()
-    edges = _bin_edges(rows, features, f"if(isfraud = 1, {n_frauds}, {n_legitimate})")
+    edges = _bin_edges(rows, features)
     weight = f"count(*) * if(isfraud = 1, {literal(n_legitimate / max(n_frauds, 1))}, 1)"
     binned = to_bins(rows, edges).fillna(_NULL_BIN)
     cells = binned.groupBy("isfraud", *features).agg(*named(weight=weight))
     return TrainingSet(edges, materialize(cells), n_frauds, n_legitimate)
 
 
-def _bin_edges(rows: DataFrame, features: Sequence[str], class_size: str) -> dict[str, list]:
-    """Both classes' quantiles, so that narrow ranges in which frauds gather get their own bins.
-
-    The edges come from a sample of each class, drawn by hash so that it is the same on every run.
-    """
-    draw = f"(xxhash64({listed(features)}) / pow(2, 64) + 0.5)"
-    levels = literal([i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)])
-    two_classes = (
-        rows.where(f"{draw} * {class_size} <= {_EDGE_SAMPLE_ROWS}")
-        .groupBy("isfraud")
-        .agg(*named(**{name: f"percentile({name}, {levels})" for name in features}))
-        .collect()
-    )
-    return {
-        name: sorted({edge for row in two_classes for edge in row[name] or []} or [0.0])
-        for name in features
-    }
+def _bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list]:
+    """Both classes' exact quantiles, so that narrow ranges where frauds gather get their own bins."""
+    levels = {f"edge_{i}": i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)}
+    values = melt(rows, ["isfraud"], features, "feature")
+    edges = {name: set() for name in features}
+    for row in quantiles(values, ["feature", "isfraud"], "value", levels).collect():
+        edges[row.feature].update(row[level] for level in levels)
+    return {name: sorted(found or [0.0]) for name, found in edges.items()}
 
 
 def fit_boosted_trees(training: TrainingSet, settings: Boosting = PRODUCTION) -> BoostedTrees:

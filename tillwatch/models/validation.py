@@ -7,7 +7,7 @@ from itertools import product
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.sql import literal, named
+from tillwatch.functions.sql import literal, named, parsed
 from tillwatch.models.forest import Forest
 from tillwatch.models.scoring import assess
 from tillwatch.models.training import (
@@ -45,16 +45,20 @@ def walk_forward(
     have null metrics.
     """
     folds = materialize(walk_forward_folds(rows))
-    splits = _splits(folds.where("NOT skipped"))
+    scores = _out_of_time_scores(rows, folds, feature_sets, settings)
+    return _fold_results(scores, folds, feature_sets)
 
-    def fit(feature_set: str, fold: int) -> Forest:
-        training = prepare(rows.where(splits[fold].train), feature_sets[feature_set])
-        return fit_boosted_trees(training, settings).model
 
-    models = _in_parallel(rows.sparkSession, fit, product(feature_sets, splits))
-    tests = {(name, fold): (splits[fold], model) for (name, fold), model in models.items()}
-    quality = _assess_tests(rows, tests, feature_set=feature_sets, fold=FOLDS)
-    return quality.select("feature_set", "fold", "auc", "pr_auc").join(folds, "fold")
+def backtest(
+    rows: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: Boosting = PRODUCTION
+) -> tuple[DataFrame, DataFrame]:
+    """The results of ``walk_forward``, and every test row with the ``score`` behind them.
+
+    The test rows of skipped folds are there too, without a score.
+    """
+    folds = materialize(walk_forward_folds(rows))
+    scores = materialize(_out_of_time_scores(rows, folds, feature_sets, settings))
+    return materialize(_fold_results(scores, folds, feature_sets)), scores
 
 
 def summarize_folds(results: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -122,6 +126,25 @@ def cross_validate(rows: DataFrame, settings: Boosting = LIGHT) -> DataFrame:
     return _assess_tests(dealt, tests, **trials).drop("n_flagged", "true_positives")
 
 
+def _out_of_time_scores(
+    rows: DataFrame, folds: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: Boosting
+) -> DataFrame:
+    splits, fitted = _splits(folds), _splits(folds.where("NOT skipped"))
+
+    def fit(feature_set: str, fold: int) -> Forest:
+        training = prepare(rows.where(splits[fold].train), feature_sets[feature_set])
+        return fit_boosted_trees(training, settings).model
+
+    models = _in_parallel(rows.sparkSession, fit, product(feature_sets, fitted))
+    tests = {trial: (splits[trial[1]], models.get(trial)) for trial in product(feature_sets, splits)}
+    return _score_tests(rows, tests, feature_set=feature_sets, fold=FOLDS)
+
+
+def _fold_results(scores: DataFrame, folds: DataFrame, feature_sets: Iterable[str]) -> DataFrame:
+    quality = assess(scores.where("score IS NOT NULL"), "score", feature_set=feature_sets, fold=FOLDS)
+    return quality.select("feature_set", "fold", "auc", "pr_auc").join(folds, "fold")
+
+
 def _splits(folds: DataFrame) -> dict[int, Split]:
     bounds = folds.select("fold", "train_end", "test_end").collect()
     return {fold: fold_split(*map(literal, ends)) for fold, *ends in bounds}
@@ -134,17 +157,25 @@ def _in_parallel(spark: SparkSession, fit: Callable, trials: Iterable[tuple]) ->
     return {trial: result.result() for trial, result in pending.items()}
 
 
-def _assess_tests(
-    rows: DataFrame, tests: Mapping[tuple, tuple[Split, Forest]], **trials: Iterable
+def _score_tests(
+    rows: DataFrame, tests: Mapping[tuple, tuple[Split, Forest | None]], **trials: Iterable
 ) -> DataFrame:
-    """Score each trial's test rows with its model. A trial without a model has no rows."""
+    """Each trial's test rows with its model's ``score``. A trial not in ``tests`` has no rows."""
 
     def scored(trial: tuple) -> DataFrame:
-        labels = named(**dict(zip(trials, map(literal, trial))))
-        if trial not in tests:
-            return rows.where("false").select(*labels, "isfraud", *named(score="0D"))
-        split, model = tests[trial]
-        return model.score(rows.where(split.test), "score").select(*labels, "isfraud", "score")
+        split, model = tests.get(trial, (Split("false", "false"), None))
+        tested = rows.where(split.test)
+        if model:
+            tested = model.score(tested, "score")
+        else:
+            tested = tested.withColumns(parsed(score="double(NULL)"))
+        return tested.withColumns(parsed(**dict(zip(trials, map(literal, trial)))))
+
+    return stack(map(scored, product(*trials.values())))
+
 
-    quality = assess(stack(map(scored, product(*trials.values()))), "score", **trials)
+def _assess_tests(
+    rows: DataFrame, tests: Mapping[tuple, tuple[Split, Forest]], **trials: Iterable
+) -> DataFrame:
+    quality = assess(_score_tests(rows, tests, **trials), "score", **trials)
     return quality.withColumnsRenamed({"n_rows": "test_size", "n_fraud": "test_frauds"})

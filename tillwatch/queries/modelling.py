@@ -21,6 +21,9 @@ from tillwatch.sources.scratch import (
     scratch_locations,
 )
 
+_FOLD_SIDES = ("train_size", "test_size", "train_fraud_rate", "test_fraud_rate")
+_FOLD_RESULTS = (*_FOLD_SIDES, "skipped", "auc", "pr_auc")
+
 
 def time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, fraud rate and class weight on each side of the 80/20 split in time."""
@@ -40,9 +43,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model refitted and tested on each of five expanding time folds."""
-    results = batch_layer.validate(spark, LEDGER.location(data_dir))
-    sides = ["train_size", "test_size", "train_fraud_rate", "test_fraud_rate"]
-    return results.select("fold", *sides, "skipped", "auc", "pr_auc")
+    return batch_layer.validate(spark, LEDGER.location(data_dir)).select("fold", *_FOLD_RESULTS)
 
 
 def clean_vs_leaky_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,12 @@ def clean_vs_leaky_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.summarize_folds(validation.walk_forward(rows, feature_sets), feature_sets)
 
 
+def backtest_leaky_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-feature model's out-of-time scores, each with the results of its fold."""
+    tested = batch_layer.backtest_leaky_model(spark, LEDGER.location(data_dir))
+    return tested.select("row_id", "fold", "isfraud", "fraud_probability", *_FOLD_RESULTS)
+
+
 def frozen_vs_retrained_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model loses over time against one that is refreshed before every period."""
     return validation.frozen_vs_retrained(_feature_table(spark, data_dir))
