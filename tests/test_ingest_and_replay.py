@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward_data import HEADER
 from tests.helpers import START, assert_same_rows, frame, ledger_rows, records, run_sql, values
-from tillwatch.jobs.ingest import IngestReport, build_ledger, ingest_files
+from tillwatch.jobs.ingest import IngestReport, build_ledger, ingest_exports, ingest_files
 from tillwatch.jobs.replay import ReplayReport, replay_ledger, send_rows
 from tillwatch.queries.loading import replay_history_to_topic
 from tillwatch.queries.shared_sql import TRANSACTION
@@ -132,3 +132,22 @@ def test_kafka_records_keep_their_order_within_a_key(spark):
     written = [tuple(record.values()) for record in records(topics.to_kafka_records(messages))]
     assert [value for key, value in written if key == "a"] == ["3", "7", str(2**40)]
     assert_same_rows(written, [(key and key.decode(), str(offset)) for key, _, offset in offsets])
+
+
+def test_each_export_is_read_by_its_own_header(spark, tmp_path, at):
+    files = {
+        "one/a.csv": 'row_id,amount,nameDest,isFraud\n1,2.5e1," a,""b"" ",1\n2,,"",\n3,x,C1,0\n',
+        "two/a.csv": '"nameDest",note,row_id\nÉ,ignored,4\n\nC1,5\nC"1,x,6\n',
+    }
+    for name, text in files.items():
+        (tmp_path / "exports" / name).parent.mkdir(parents=True)
+        (tmp_path / "exports" / name).write_text(text, encoding="utf-8")
+    assert ingest_exports(spark, at("exports"), at("table"), at("bad")) == IngestReport(3, 3)
+    columns = ["row_id", "amount", "namedest", "isfraud", "source_columns"]
+    assert sorted(values(read_table(spark, at("table")), *columns)) == [
+        (1, 25.0, ' a,"b" ', 1, "row_id,amount,nameDest,isFraud"),
+        (2, None, None, None, "row_id,amount,nameDest,isFraud"),
+        (4, None, "É", None, "nameDest,note,row_id"),
+    ]
+    reasons = values(read_table(spark, at("bad")), "line_no", "reason")
+    assert reasons == [(4, "wrong_field_count"), (4, "wrong_type"), (5, "bad_quoting")]

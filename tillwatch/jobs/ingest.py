@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.windows import number_rows
 from tillwatch.schemas import CSV_FIELDS, columns_of
 from tillwatch.sources.catalog import read_table
-from tillwatch.sources.deliveries import read_lines, split_lines
+from tillwatch.sources.deliveries import read_files, read_lines, split_by_header, split_lines
 from tillwatch.sources.tables import Load, Table
 
 log = logging.getLogger(__name__)
@@ -29,16 +29,28 @@ def ingest_files(
     are replaced, so a rerun leaves them the same. Some exports have ``extra_fields`` after the
     label, which are ignored.
     """
-    accepted, rejected = split_lines(read_lines(spark, source), extra_fields)
-    report = IngestReport(
-        accepted=Table(spark, table).replace(accepted).total_rows,
-        quarantined=Table(spark, quarantine).replace(rejected).total_rows,
-    )
-    log.info("ingested %s: %s", source, report)
-    return report
+    return _store(*split_lines(read_lines(spark, source), extra_fields), table, quarantine)
+
+
+def ingest_exports(spark: SparkSession, source: str, table: str, quarantine: str) -> IngestReport:
+    """Load CSV exports of any column layouts into one typed table, by their header names.
+
+    Unknown columns are ignored and absent ones are null. Unreadable lines go to ``quarantine``,
+    and a rerun leaves both tables the same.
+    """
+    return _store(*split_by_header(read_files(spark, source)), table, quarantine)
 
 
 def build_ledger(spark: SparkSession, table: str, ledger: str) -> Load:
     """Make a ledger of ingested lines, with a ``row_id`` that follows file names and lines."""
     numbered = number_rows(read_table(spark, table), [], ["file_name", "line_no"], "row_id")
     return Table(spark, ledger).replace(numbered.select("row_id", *columns_of(CSV_FIELDS)))
+
+
+def _store(accepted: DataFrame, rejected: DataFrame, table: str, quarantine: str) -> IngestReport:
+    report = IngestReport(
+        accepted=Table(accepted.sparkSession, table).replace(accepted).total_rows,
+        quarantined=Table(rejected.sparkSession, quarantine).replace(rejected).total_rows,
+    )
+    log.info("ingested into %s: %s", table, report)
+    return report

@@ -36,6 +36,9 @@ TRANSACTION_FIELDS = (
 
 CSV_FIELDS = (*TRANSACTION_FIELDS, Field("isFraud", "isfraud", "int", required=False))
 
+# An export of a ledger keeps its row numbers.
+EXPORT_FIELDS = (Field("row_id", "row_id", "bigint"), *CSV_FIELDS)
+
 MESSAGE_FIELDS = (
     Field("transaction_id", "transaction_id", "string"),
     *TRANSACTION_FIELDS,

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.sql import named
-from tillwatch.schemas import CSV_FIELDS, Field, schema_of
+from tillwatch.functions.sql import named, parsed
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.reshape import with_settled_columns
+from tillwatch.schemas import CSV_FIELDS, EXPORT_FIELDS, Field, schema_of
 from tillwatch.sources.datasets import CSV_LINES, is_archive
 from tillwatch.sources.scratch import materialize
 
@@ -13,9 +15,12 @@ from tillwatch.sources.scratch import materialize
 _TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _NUMBERS = {
     "int": r"[+-]?\d++",
+    "bigint": r"[+-]?\d++",
     "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?",
 }
 _LABEL = "[01]"
+_UNQUOTED = """if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
+_FIELDS = f"transform(regexp_extract_all(line_text || ',', r'\\G({_TEXT}),'), f -> {_UNQUOTED})"
 _CSV_OPTIONS = {
     "escape": '"',
     # The default, NUL, would be swallowed next to a quote. A line never holds a line feed.
@@ -26,13 +31,18 @@ _CSV_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` from a folder of files or an archive of them.
+    """``file_name``, ``line_no`` and ``line_text`` from a folder of files or their archive."""
+    if is_archive(location):
+        return CSV_LINES.read_at(spark, location)
+    return read_files(spark, location).drop("path")
+
+
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of a folder of files, each also with the full ``path`` of its file.
 
     Big files are read in parallel blocks. A line's number is its place in its block plus the
     sizes of the file's earlier blocks, so the lines themselves are never sorted.
     """
-    if is_archive(location):
-        return CSV_LINES.read_at(spark, location)
     lines = materialize(
         spark.read.text(location, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS path",
@@ -44,6 +54,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     last_line_no = "sum(count(*)) OVER (PARTITION BY path ORDER BY block)"
     shifts = lines.groupBy("path", "block").agg(*named(shift=f"{last_line_no} - max(serial)"))
     return lines.join(materialize(shifts), ["path", "block"]).selectExpr(
+        "path",
         "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
         "serial + shift AS line_no",
         "line_text",
@@ -70,6 +81,40 @@ def split_lines(lines: DataFrame, extra_fields: int = 0) -> tuple[DataFrame, Dat
     return accepted, body.where(f"NOT {readable}").withColumn("reason", F.expr(reason))
 
 
+def split_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``split_lines`` for the lines of ``read_files``, going by each file's own header.
+
+    Columns may come in any order. Unknown ones are ignored and absent ones are null. Accepted
+    rows carry their header's names as ``source_columns``.
+    """
+    headers = lines.where("line_no = 1").select("path", *named(names=_FIELDS))
+    body = lookup(lines.where("line_no > 1 AND line_text != ''"), materialize(headers), ["path"])
+    texts = {
+        f"_{f.column}": f"nullif(get(fields, int(array_position(names, '{f.name}')) - 1), '')"
+        for f in EXPORT_FIELDS
+    }
+    values = {f.column: _typed(f"_{f.column}", f) for f in EXPORT_FIELDS}
+    mistyped = " OR ".join(f"({name} IS NULL AND _{name} IS NOT NULL)" for name in values)
+    reason = f"""CASE
+        WHEN NOT {_line_matches(f"{_TEXT}(?:,{_TEXT})*+")} THEN 'bad_quoting'
+        WHEN size(fields) != size(names) THEN 'wrong_field_count'
+        WHEN {mistyped} THEN 'wrong_type' END"""
+    picked = with_settled_columns(body, fields=_FIELDS).withColumns(parsed(**texts))
+    judged = with_settled_columns(picked.withColumns(parsed(**values)), reason=reason)
+    header = named(source_columns="array_join(names, ',')")
+    return (
+        judged.where("reason IS NULL").select(*values, *header),
+        judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason"),
+    )
+
+
+def _typed(text: str, field: Field) -> str:
+    """An unquoted field's value, or null if it does not have the field's type."""
+    if field.type == "string":
+        return text
+    return rf"if({text} RLIKE r'\A{_pattern(field)}\z', try_cast({text} AS {field.type}), NULL)"
+
+
 def _pattern(field: Field) -> str:
     if field.type == "string":
         return _TEXT
