@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import START, frame, ledger_rows, message, run_sql, topic_rows, values
 from tillwatch import cli, schemas
 from tillwatch.functions.clock import HOUR
+from tillwatch.queries import run_query
 from tillwatch.sources.catalog import read_table
 
 
@@ -83,3 +84,18 @@ def test_from_a_csv_file_to_the_reconciliation_report(spark, run, tmp_path, at,
     assert report.batch_rows == spark.table("cli.scores").count()
     assert report.matched_rows > 0.9 * report.batch_rows
     assert min(report.agreement_rate, report.speed_auc, report.batch_auc) > 0.85
+
+
+def test_running_a_rewriting_job_twice_changes_no_report(spark, run, at, sample_dir):
+    ledger, speed = "~/txn_history.parquet", "~/speed_scores.parquet"
+    spark.read.parquet(f"{sample_dir}/batch_scores.parquet").write.parquet(at("batch_scores.parquet"))
+
+    def reports():
+        run(f"ingest --source {sample_dir}/csv_lines.parquet --table ~/lines --quarantine ~/bad")
+        run(f"build-ledger --table ~/lines --ledger {ledger}")
+        run(f"repair --source {sample_dir}/speed_scores.parquet --table {speed}")
+        run(f"compact --table {speed}")
+        named = [values(run_query(spark, n, at(""))) for n in ("type_filter_effect", "flag_crosstab")]
+        return named, spark.read.parquet(at("lines")).count()
+
+    assert reports() == reports()

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, largest_task_share, values
-from tillwatch import settings
+from tillwatch import schemas, settings
 from tillwatch.operators import differences, joins
 from tillwatch.operators.differences import BLOCK_WIDTH, pairs_by_difference
-from tillwatch.operators.sizing import fits_broadcast
+from tillwatch.operators.sizing import fits_broadcast, is_small
+from tillwatch.plans.matching import disagreement_by_count_gap
 
 COLD = [(key, 0) for key in ("a", "b", "", "Both")]
 LEFT = [("both", n % 20) for n in range(60)] + [("left", 1), (None, 2)] * 40 + [("right", 3)] + COLD
@@ -61,10 +63,8 @@ def test_pairs_of_a_key_that_is_hot_on_neither_side_are_spread(spark, configure)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_keeping_and_dropping_known_keys(left, table, configure, broadcast_bytes):
+def test_dropping_known_keys(left, table, configure, broadcast_bytes):
     configure({**AS_IF_LARGE, settings.BROADCAST_BYTES: broadcast_bytes})
-    kept = [row for row in LEFT if row[0] in ("both", "left", "a")]
-    assert_same_rows(values(joins.with_keys_in(left, table, "key")), kept)
     new = [("unused", 13), (None, 14)]
     assert_same_rows(values(joins.without_keys_in(table, left, "key")), new)
 
@@ -107,3 +107,18 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark, configure):
     side = spark.range(100_000).selectExpr("'hot'", "id")
     result = pairs_by_difference(side.toDF("key", "x"), side.toDF("key", "y"), "key", "x", "y")
     assert values(result) == [(gap, 100_000 - abs(gap)) for gap in range(-99_999, 100_000)]
+
+
+def test_a_small_input_with_many_pairs_is_spread_by_default(spark):
+    side = spark.range(30_000).selectExpr("id DIV 30000", "id")
+    joined = joins.join_salted(side.toDF("key", "x"), side.toDF("key", "y"), ["key"])
+    assert is_small(side) and largest_task_share(joined.where("x % 1000 = 0")) < 0.5
+
+
+def test_count_gaps_of_900_million_pairs_need_no_special_settings(spark):
+    rows = spark.range(30_000).selectExpr(
+        "'k' AS txn_key", "id AS dest_txn_count_so_far", "1 AS is_flagged", "0 AS batch_is_flagged"
+    )
+    layers = (rows.to(StructType.fromDDL(s)) for s in (schemas.SPEED_SCORES, schemas.BATCH_SCORES))
+    gaps = values(disagreement_by_count_gap(*layers), "dest_count_gap", "n_disagree")
+    assert gaps == [(gap, 30_000 - abs(gap)) for gap in range(-29_999, 30_000)]

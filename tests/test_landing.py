@@ -11,6 +11,8 @@ from tillwatch.jobs import landing, reconcile
 from tillwatch.jobs.destination_counts import refresh_counts
 from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import read_table
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.runner import drain
 
@@ -79,6 +81,39 @@ def test_streamed_landing_survives_a_crash_and_a_lost_checkpoint(
     assert len(read_table(spark, at("speed")).inputFiles()) == 1
 
 
+def test_a_stream_reads_its_table_only_after_another_writer(spark, at, stage, landed, monkeypatch):
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table: reads.append(1) or read(table))
+
+    def n_reads_to_land(name, *records):
+        stage(f"2024-01-28--16/{name}.json", *records)
+        reads.clear()
+        drain(lander(spark, at("staging"), at("speed"), at("checkpoint")))
+        return len(reads)
+
+    assert n_reads_to_land("a", ("x", 0)) == 0
+    other = {"transaction_id": "y", "dest_txn_count_so_far": 1}
+    Table(spark, at("speed")).append(frame(spark, schemas.SPEED_SCORES, [other]))
+    assert n_reads_to_land("b", ("z", 2)) > 0
+    assert n_reads_to_land("c", ("w", 3), ("x", 4), ("y", 5)) == 0
+    assert landed() == [("w", 3), ("x", 0), ("y", 1), ("z", 2)]
+
+
+def test_the_fiftieth_load_touches_no_more_paths_than_the_fifth(spark, at, monkeypatch):
+    touched, entry = [0] * 50, Folder._entry
+    table, rows = Table(spark, at("t")), spark.range(1, numPartitions=1)
+
+    def counting(folder, name):
+        assert "version_no=*" not in name
+        touched[load_no] += 1
+        return entry(folder, name)
+
+    monkeypatch.setattr(Folder, "_entry", counting)
+    for load_no in range(50):
+        table.append(rows, f"batch-{load_no}")
+    assert touched[49] == touched[4]
+
+
 def test_a_table_can_be_repaired_in_place(spark, at, landed):
     copies = [("x", 2), ("x", 1), ("x", 1), ("y", 7)]
     rows = [{"transaction_id": t, "dest_txn_count_so_far": n} for t, n in copies]

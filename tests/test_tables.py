@@ -5,11 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.helpers import frame, values
 from tillwatch.operators.reshape import last_per_key
 from tillwatch.sources import scratch
 from tillwatch.sources.catalog import publish_table, read_table
+from tillwatch.sources.datasets import Dataset
 from tillwatch.sources.tables import Table, UpsertTable
 
 
@@ -34,6 +36,21 @@ def test_every_version_stays_readable(spark, at):
         table.read(3)
 
 
+def test_no_reader_mixes_a_table_with_what_it_replaced(spark, at):
+    def crash(_):
+        raise OSError("made-up crash")
+
+    numbers, location = Dataset("t", "id long"), at("t.parquet")
+    Table(spark, location).append(spark.range(5))
+    with pytest.raises(OSError, match="made-up crash"):
+        Table(spark, location).replace(spark.range(2), "retried", hand_over=crash)
+    assert numbers.read(spark, at("")).count() == numbers.read_at(spark, location).count() == 2
+    Table(spark, location).replace(spark.range(2), "retried")
+    assert spark.read.parquet(location).count() == 2
+    with pytest.raises(ValueError, match="would see its rows again"):
+        numbers.stream_at(spark, location)
+
+
 def test_columns_can_be_added_but_not_retyped(spark, at):
     table = Table(spark, at("t"))
     table.append(frame(spark, "id long", [(1,)]))
@@ -67,7 +84,7 @@ def test_small_upserts_are_appended_until_they_outweigh_the_table(spark, at):
     for load_no, rows in enumerate(loads):
         table.upsert(frame(spark, "key string, revision int", rows), str(load_no))
     assert values(table.read()) == [("a", 5), ("b", 2), ("c", 3)]
-    operations = [load.operation for load in table.stored.loads]
+    operations = [table.stored.load(version_no).operation for version_no in range(5)]
     assert operations == ["replace", "append", "append", "replace", "append"]
 
 
@@ -83,6 +100,19 @@ def test_publishing_overwrites_and_a_failed_run_keeps_the_last_table(spark, at):
     assert values(spark.table(name)) == [(0,), (1,)]
 
 
+def test_a_crash_while_publishing_leaves_the_old_table_readable(spark, at, monkeypatch):
+    def crash(_, statement, **arguments):
+        raise OSError(f"made-up crash in {statement}")
+
+    name = "published.guarded"
+    publish_table(spark.range(5), name, at("warehouse"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="SET LOCATION"):
+        patch.setattr(SparkSession, "sql", crash)
+        publish_table(spark.range(2), name, at("warehouse"))
+    assert spark.table(name).count() == 5
+    assert publish_table(spark.range(3), name, at("warehouse")).count() == 3
+
+
 def test_publishing_never_drops_a_managed_table(spark, at):
     spark.range(1).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="would delete its data"):

@@ -47,7 +47,7 @@ def refresh_counts(spark: SparkSession, ledger: str, topic: str, location: str)
 
 
 def _merge_last_load(counted: Table, counts: UpsertTable) -> None:
-    load = counted.loads[-1]
+    load = counted.last_load
     transactions = counted.rows_of(load)
     for (day,) in sorted(transactions.select("day").distinct().collect()):
         counts.upsert(_one_each(transactions.where(F.col("day") == day)), f"{day} {load.load_id}")

@@ -25,8 +25,13 @@ def import_scores(spark: SparkSession, source: str, table: str) -> Load:
 
 
 def land(spark: SparkSession, staging: str, table: str) -> Load:
-    """Insert the staged transactions that the table lacks. Running it again inserts nothing."""
-    return insert_new(Table(spark, table), finished_records(read_lines(spark, staging)))
+    """Insert the staged transactions that the table lacks. Running it again inserts nothing.
+
+    Existing rows never change. Columns that the table lacks are added to it.
+    """
+    with cached(first_records(finished_records(read_lines(spark, staging)))) as candidates:
+        records_read = candidates.agg(F.sum("copies")).first()[0] or 0
+        return insert(Table(spark, table), candidates, None, records_read)
 
 
 def land_by_day(spark: SparkSession, staging: str, table: str) -> list[Load]:
@@ -38,24 +43,14 @@ def land_by_day(spark: SparkSession, staging: str, table: str) -> list[Load]:
     target = Table(spark, table)
     records = finished_records(read_lines(spark, staging))
     dated = records.withColumn("day", F.substring("folder", 1, len("YYYY-MM-DD")))
-    candidates = materialize(_candidates(dated, "day").sortWithinPartitions("day"))
+    candidates = materialize(first_records(dated, "day").sortWithinPartitions("day"))
     days = candidates.groupBy("day").agg(F.sum("copies")).collect()
     return [
-        _insert(target, candidates.where(F.col("day") == day).drop("day"), f"{day}/{size}", size)
+        insert(target, candidates.where(F.col("day") == day).drop("day"), f"{day}/{size}", size)
         for day, size in sorted(days)
     ]
 
 
-def insert_new(table: Table, records: DataFrame, load_id: str | None = None) -> Load:
-    """Insert one staged record per transaction id that the table does not hold yet.
-
-    Existing rows never change. Columns that the table lacks are added to it.
-    """
-    with cached(_candidates(records)) as candidates:
-        records_read = candidates.agg(F.sum("copies")).first()[0] or 0
-        return _insert(table, candidates, load_id, records_read)
-
-
 def repair(spark: SparkSession, source: str, table: str) -> Load:
     """Make ``table`` hold one row per transaction id of ``source``, with its number of ``copies``.
 
@@ -77,15 +72,23 @@ def load_history(spark: SparkSession, table: str) -> DataFrame:
     return Table(spark, table).history()
 
 
-def _candidates(records: DataFrame, *within: str) -> DataFrame:
+def first_records(records: DataFrame, *within: str) -> DataFrame:
+    """The staged record to land for each transaction id, with its number of ``copies``."""
     keys = [*within, "transaction_id"]
     firsts = first_per_key(records, keys, _STAGED_PREFERENCE, copies="count(*)")
     return firsts.drop("folder", "line_text")
 
 
-def _insert(table: Table, candidates: DataFrame, load_id: str | None, records_read: int) -> Load:
+def insert(
+    table: Table,
+    candidates: DataFrame,
+    load_id: str | None,
+    records_read: int,
+    known_to_be_new: bool = False,
+) -> Load:
+    """Append those of the ``first_records`` whose transaction id the table does not hold."""
     rows = candidates.drop("copies")
-    if table.exists:
+    if table.exists and not known_to_be_new:
         rows = without_keys_in(rows, table.read(), "transaction_id")
     load = table.append(rows, load_id, records_read)
     log.info(

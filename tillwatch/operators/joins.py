@@ -76,17 +76,6 @@ def join_within(
     return paired.where(f"{end} BETWEEN {start} AND {deadline}").drop("_period")
 
 
-def with_keys_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``table`` whose key occurs in a cached or written ``batch``.
-
-    While the batch's keys can be broadcast, the table is only scanned.
-    """
-    wanted = batch.select(key)
-    if fits_broadcast(wanted):
-        return table.join(F.broadcast(wanted.distinct()), key, "left_semi")
-    return lookup(table, wanted.distinct(), [key], "inner")
-
-
 def without_keys_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch``, which holds each key once, whose key is not in a large ``table``.
 

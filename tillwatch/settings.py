@@ -33,5 +33,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def replay_batch_bytes(spark: SparkSession) -> int:
-    """About how much of an archive one micro-batch takes when it is played back as a stream."""
+    """About how much of an archive or of a backlog of files one micro-batch takes."""
     return int(spark.conf.get(REPLAY_BATCH_BYTES, str(128 * _MIB * parallelism(spark))))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.tables import Table
 
 
@@ -9,23 +10,36 @@ def publish_table(rows: DataFrame, name: str, warehouse: str) -> DataFrame:
     """Overwrite the table ``database.table``, creating the database if it is absent.
 
     The rows become a new version of the ``Table`` at ``warehouse/table``, and the name is pointed
-    there only when they are complete. A failed run thus leaves the last table in place, and
-    queries that are still reading it keep their files.
+    there in one step, once they are complete. A failed run thus leaves the last table in place.
+    Only a change of columns takes two steps, between which the name is unknown.
     """
-    spark = rows.sparkSession
-    database, _, table = name.rpartition(".")
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    spark, schema = rows.sparkSession, rows.schema.toNullable()
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; replacing it would delete its data")
 
-    stored = Table(spark, f"{warehouse}/{table}")
-    folder = stored.folder_of(stored.replace(rows))
-    if database:
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": database, "location": warehouse},
-        )
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-    return spark.catalog.createTable(name, folder, "parquet", rows.schema.toNullable())
+    def point_at(folder: str) -> None:
+        columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)] if exists else []
+        if columns == rows.dtypes:
+            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION :folder", args={"folder": folder})
+            return
+        _create_database(spark, name, warehouse)
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+        spark.catalog.createTable(name, folder, "parquet", schema)
+
+    Table(spark, f"{warehouse}/{name.rpartition('.')[2]}").replace(rows, hand_over=point_at)
+    return spark.table(name)
+
+
+def publish_view(spark: SparkSession, query: str, name: str, warehouse: str) -> None:
+    """Enter a query as ``database.view``, creating the database if it is absent."""
+    _create_database(spark, name, warehouse)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS {query}")
+
+
+def parquet_at(spark: SparkSession, location: str) -> str:
+    """How SQL names the Parquet files at a location."""
+    return f"parquet.`{Folder(spark, location).qualified.replace('`', '``')}`"
 
 
 def read_table(spark: SparkSession, source: str) -> DataFrame:
@@ -37,3 +51,13 @@ def read_table(spark: SparkSession, source: str) -> DataFrame:
         return spark.table(source)
     table = Table(spark, source)
     return table.read() if table.exists else spark.read.parquet(source)
+
+
+def _create_database(spark: SparkSession, name: str, warehouse: str) -> None:
+    if database := name.rpartition(".")[0]:
+        statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :location"
+        spark.sql(statement, args={"location": warehouse})
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))

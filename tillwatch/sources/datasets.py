@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch import schemas, settings
+from tillwatch.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -16,20 +18,28 @@ class Dataset:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.location(data_dir))
+        return spark.read.schema(self.schema).parquet(*_current(spark, self.location(data_dir)))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as a stream of bounded micro-batches, in no particular order."""
-        reader = spark.readStream.option("maxBytesPerTrigger", settings.replay_batch_bytes(spark))
-        return reader.schema(self.schema).parquet(self.location(data_dir), recursiveFileLookup=True)
+        """The table as it is now, as a stream of bounded micro-batches in no particular order."""
+        reader = bounded_reader(spark).schema(self.schema)
+        return reader.parquet(self.location(data_dir), recursiveFileLookup=True)
 
     def read_at(self, spark: SparkSession, location: str) -> DataFrame:
         """Rows of this layout from a file, or from a folder and all its subfolders."""
-        return spark.read.schema(self.schema).parquet(location, recursiveFileLookup=True)
+        reader = spark.read.schema(self.schema)
+        return reader.parquet(*_current(spark, location), recursiveFileLookup=True)
 
-    def stream_at(self, spark: SparkSession, location: str) -> DataFrame:
-        """Rows of this layout from a folder that keeps receiving files."""
-        return spark.readStream.schema(self.schema).parquet(location, recursiveFileLookup=True)
+    def stream_at(self, spark: SparkSession, location: str, bounded: bool = True) -> DataFrame:
+        """Rows of this layout from a folder that keeps receiving files.
+
+        ``bounded`` micro-batches may part files that were delivered together.
+        """
+        table = Table(spark, location)
+        if table.exists and table.last_load.base_no > 0:
+            raise ValueError(f"{location} has been rewritten; a stream would see its rows again")
+        reader = bounded_reader(spark) if bounded else spark.readStream
+        return reader.schema(self.schema).parquet(location, recursiveFileLookup=True)
 
 
 LEDGER = Dataset("txn_history", schemas.LEDGER)
@@ -53,3 +63,16 @@ def read_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def is_archive(location: str) -> bool:
     """Whether a location holds text files archived as a table of lines, not the files."""
     return location.rstrip("/").endswith(".parquet")
+
+
+def bounded_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that works off a backlog in several micro-batches, oldest files first."""
+    return spark.readStream.option("maxBytesPerTrigger", settings.replay_batch_bytes(spark))
+
+
+def _current(spark: SparkSession, location: str) -> list[str]:
+    """The location itself or, if it holds a ``Table``, the folders of its current version."""
+    table = Table(spark, location)
+    if not table.exists:
+        return [location]
+    return [table.folder_of(n) for n in range(table.last_load.base_no, table.n_loads)]

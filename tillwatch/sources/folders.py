@@ -24,8 +24,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._to_path(self.location))
+    def create(self, name: str = "") -> None:
+        """Make the folder itself, or a subfolder."""
+        self._fs.mkdirs(self._entry(name))
 
     def create_temporary(self, label: str) -> str:
         """Make a new, uniquely named subfolder that lasts until the application ends."""

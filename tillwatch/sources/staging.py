@@ -10,7 +10,7 @@ from tillwatch.functions.clock import JSON_TIME_OPTIONS
 from tillwatch.functions.sql import named
 from tillwatch.schemas import STAGED_FIELDS, STAGED_LINES, Field
 from tillwatch.sources import json_records
-from tillwatch.sources.datasets import is_archive
+from tillwatch.sources.datasets import bounded_reader, is_archive
 from tillwatch.sources.folders import Folder
 
 # An hourly folder's name, such as 2024-01-28--16, as a format and as the last match in a path.
@@ -23,14 +23,19 @@ _IS_FINISHED = "NOT startswith(file_name, '.')"
 _WRITTEN_FIELDS = (Field("msg_id", "msg_id", "bigint"), *STAGED_FIELDS)
 
 
-def write_scores(scored: DataFrame, staging: str, load_id: str) -> None:
-    """Add one load of scored records to this hour's folder, whole and exactly once."""
-    folder = Folder(scored.sparkSession, staging)
-    name = f"scored-{load_id}"
-    if folder.names(f"*/{name}"):
+def write_scores(scored: DataFrame, staging: str, load_id: str, checkpoint: str) -> None:
+    """Add one load of scored records to this hour's folder, whole and exactly once.
+
+    The hour is noted beside the checkpoint first, so a retry knows the one place to look.
+    """
+    folder, notes = (Folder(scored.sparkSession, place) for place in (staging, checkpoint))
+    [hour] = notes.names(f"hours/{load_id}/*") or [f"{datetime.now(UTC):{_HOUR_FORMAT}}"]
+    notes.create(f"hours/{load_id}/{hour}")
+    name = f"{hour}/scored-{load_id}"
+    if folder.exists(name):
         return
     records = scored.selectExpr(*(f"{field.column} AS {field.name}" for field in _WRITTEN_FIELDS))
-    with folder.committing(f"{datetime.now(UTC):{_HOUR_FORMAT}}/{name}") as pending:
+    with folder.committing(name) as pending:
         records.write.options(**JSON_TIME_OPTIONS).json(pending.location)
 
 
@@ -49,7 +54,7 @@ def read_lines(spark: SparkSession, staging: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, staging: str) -> DataFrame:
     """Like ``read_lines``, as a stream that picks up new files."""
-    return _lines(spark.readStream, staging)
+    return _lines(spark.readStream if is_archive(staging) else bounded_reader(spark), staging)
 
 
 def finished_records(lines: DataFrame) -> DataFrame:

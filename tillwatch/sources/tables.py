@@ -1,13 +1,16 @@
 """Parquet tables that grow by named loads, so that a job can be rerun after a crash.
 
 Each load is one partition, ``version_no=<n>``, which holds the load's audit record beside its
-files and appears whole or not at all. Nothing is changed or deleted afterwards, so every version
-stays readable, and a table that is only appended to is plain partitioned Parquet to any other
-reader. A table has one writer at a time; a second one fails rather than overwrite a load.
+files and appears whole or not at all. Loads that have been replaced move to a subfolder that
+Spark passes over. So every version stays readable here, while any other reader sees the current
+one as plain partitioned Parquet. A table has one writer at a time; a second one fails rather than
+overwrite a load.
 """
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -18,6 +21,8 @@ from pyspark.sql.types import StructType
 from tillwatch.operators.reshape import stack
 from tillwatch.sources.folders import Folder
 
+_RETIRED = "_retired"
+_LOAD_IDS = "_load_ids"
 _AUDIT_RECORD = "_audit/load.json"
 _AUDIT_COLUMNS = (
     "version_no int, load_id string, operation string, committed_at timestamp, "
@@ -27,9 +32,10 @@ _AUDIT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Load:
-    """The audit record of one load."""
+    """The audit record of one load. Its version of the table is all loads from ``base_no`` on."""
 
     version_no: int
+    base_no: int
     load_id: str
     operation: str
     committed_at: str
@@ -40,74 +46,102 @@ class Load:
 
 
 class Table:
-    """A table at a location. Giving a load an id that the table has seen changes nothing."""
+    """A table at a location. Giving a load an id that the table has seen changes nothing.
+
+    Opening it and adding a load take a few calls to the storage, however long its history is.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
-        versions = range(len(self._folder.names(f"{_partition('*')}/{_AUDIT_RECORD}")))
-        records = (self._folder.read_text(f"{_partition(n)}/{_AUDIT_RECORD}") for n in versions)
-        self.loads = [Load(**json.loads(record)) for record in records]
+        bound = 1
+        while self._place(bound - 1):
+            bound *= 2
+        n_loads = bisect_left(range(bound - 1), True, key=lambda n: self._place(n) is None)
+        self.last_load = self.load(n_loads - 1) if n_loads else None
 
     @property
     def exists(self) -> bool:
-        return bool(self.loads)
+        return self.last_load is not None
+
+    @property
+    def n_loads(self) -> int:
+        return self.last_load.version_no + 1 if self.exists else 0
 
-    def find_load(self, load_id: str | None) -> Load | None:
-        return next((load for load in reversed(self.loads) if load.load_id == load_id), None)
+    def load(self, version_no: int) -> Load:
+        if (place := self._place(version_no)) is None:
+            raise LookupError(f"{self._folder.location} has no version {version_no}")
+        return Load(**json.loads(self._folder.read_text(f"{place}/{_AUDIT_RECORD}")))
 
-    def live_loads(self, version_no: int | None = None) -> list[Load]:
-        """The loads that make up a version: the last replacement and all since."""
-        last = len(self.loads) - 1 if version_no is None else version_no
-        if not 0 <= last < len(self.loads):
-            raise LookupError(f"{self._folder.location} has no version {max(last, 0)}")
-        loads = self.loads[: last + 1]
-        first = max((load.version_no for load in loads if load.operation == "replace"), default=0)
-        return loads[first:]
+    def find_load(self, load_id: str) -> Load | None:
+        attempts = map(int, self._folder.names(f"{_attempts(load_id)}/*"))
+        loads = (self.load(version_no) for version_no in attempts if version_no < self.n_loads)
+        return next((load for load in loads if load.load_id == load_id), None)
 
     def read(self, version_no: int | None = None) -> DataFrame:
         """The table now or as of a version. Older rows are null in columns added later."""
-        return self.rows_of(*self.live_loads(version_no))
+        load = self.load(max(self.n_loads - 1, 0) if version_no is None else version_no)
+        return self._rows(load.base_no, load)
 
-    def rows_of(self, *loads: Load) -> DataFrame:
-        """What these loads wrote, in the columns that the table had after the last of them."""
-        reader = self.spark.read.schema(StructType.fromJson(loads[-1].table_schema))
-        return reader.parquet(*map(self.folder_of, loads))
+    def rows_of(self, load: Load) -> DataFrame:
+        """What this load wrote."""
+        return self._rows(load.version_no, load)
 
-    def folder_of(self, load: Load) -> str:
-        return self._folder.path(_partition(load.version_no))
+    def folder_of(self, version_no: int) -> str:
+        is_current = version_no >= self.last_load.base_no
+        return self._folder.path(_partition(version_no) if is_current else self._place(version_no))
 
     def history(self) -> DataFrame:
         """The audit trail, one row per load."""
-        records = self._folder.path(f"{_partition('*')}/{_AUDIT_RECORD}")
+        places = f"{{{_partition('*')},{_RETIRED}/{_partition('*')}}}"
+        records = self._folder.path(f"{places}/{_AUDIT_RECORD}")
         return self.spark.read.schema(_AUDIT_COLUMNS).json(records)
 
     def append(
         self, rows: DataFrame, load_id: str | None = None, records_read: int | None = None
     ) -> Load:
         """Add rows, creating the table or widening it by new columns as needed."""
-        return self._commit("append", rows, load_id, records_read)
+        load = self._commit("append", rows, load_id, records_read)
+        self._retire_replaced()
+        return load
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> Load:
-        """Make ``rows`` the table's whole content."""
-        return self._commit("replace", rows, load_id, None)
+    def replace(
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        hand_over: Callable[[str], object] | None = None,
+    ) -> Load:
+        """Make ``rows`` the table's whole content.
+
+        ``hand_over`` is given the new folder while the old ones are still in place.
+        """
+        load = self._commit("replace", rows, load_id, None)
+        if hand_over:
+            hand_over(self.folder_of(load.version_no))
+        self._retire_replaced()
+        return load
 
     def _commit(
         self, operation: str, rows: DataFrame, load_id: str | None, records_read: int | None
     ) -> Load:
+        load_id, version_no = load_id or uuid.uuid4().hex, self.n_loads
         if done := self.find_load(load_id):
             return done
-        schema, rows_kept = rows.schema.toNullable(), 0
+        if self._folder.exists(f"{_RETIRED}/{_partition(version_no)}"):
+            raise OSError(f"{self._folder.location} has been replaced by another writer")
+        schema, rows_kept, base_no = rows.schema.toNullable(), 0, version_no
         if operation == "append" and self.exists:
-            schema = _widened(StructType.fromJson(self.loads[-1].table_schema), schema)
-            rows_kept = self.loads[-1].total_rows
+            schema = _widened(StructType.fromJson(self.last_load.table_schema), schema)
+            rows_kept, base_no = self.last_load.total_rows, self.last_load.base_no
 
-        with self._folder.committing(_partition(len(self.loads))) as pending:
+        self._folder.create(f"{_attempts(load_id)}/{version_no}")
+        with self._folder.committing(_partition(version_no)) as pending:
             rows.write.parquet(pending.location)
             written = self.spark.read.schema(schema).parquet(pending.location).count()
             load = Load(
-                version_no=len(self.loads),
-                load_id=uuid.uuid4().hex if load_id is None else load_id,
+                version_no=version_no,
+                base_no=base_no,
+                load_id=load_id,
                 operation=operation,
                 committed_at=datetime.now(UTC).isoformat(),
                 records_read=written if records_read is None else records_read,
@@ -116,9 +150,25 @@ class Table:
                 table_schema=schema.jsonValue(),
             )
             pending.write_text(_AUDIT_RECORD, json.dumps(asdict(load)))
-        self.loads.append(load)
+        self.last_load = load
         return load
 
+    def _retire_replaced(self) -> None:
+        """Oldest first, so that the next load finds and finishes what a crash left undone."""
+        first = base_no = self.last_load.base_no
+        while first > 0 and self._folder.exists(_partition(first - 1)):
+            first -= 1
+        for name in map(_partition, range(first, base_no)):
+            self._folder.move(name, f"{_RETIRED}/{name}")
+
+    def _place(self, version_no: int) -> str | None:
+        places = _partition(version_no), f"{_RETIRED}/{_partition(version_no)}"
+        return next((p for p in places if self._folder.exists(f"{p}/{_AUDIT_RECORD}")), None)
+
+    def _rows(self, first_no: int, last: Load) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(last.table_schema))
+        return reader.parquet(*map(self.folder_of, range(first_no, last.version_no + 1)))
+
 
 class UpsertTable:
     """A table in which ``merge`` decides what becomes of a key's old and new rows.
@@ -138,21 +188,27 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, load_id: str) -> Load:
         if not self.stored.exists:
             return self.stored.replace(self._merge(changes), load_id)
-        merged, *unmerged = self.stored.live_loads()
-        backlog = sum(load.rows_written for load in unmerged)
-        if backlog < merged.rows_written and len(unmerged) < self.MAX_UNMERGED_LOADS:
+        last = self.stored.last_load
+        n_merged = self.stored.load(last.base_no).rows_written
+        is_light = last.total_rows - n_merged < n_merged
+        if is_light and last.version_no - last.base_no < self.MAX_UNMERGED_LOADS:
             return self.stored.append(self._merge(changes), load_id)
         return self.stored.replace(self._merge(stack([self.stored.read(), changes])), load_id)
 
     def read(self) -> DataFrame:
         rows = self.stored.read()
-        return rows if len(self.stored.live_loads()) == 1 else self._merge(rows)
+        return rows if self.stored.last_load.operation == "replace" else self._merge(rows)
 
 
 def _partition(version_no: int | str) -> str:
     return f"version_no={version_no}"
 
 
+def _attempts(load_id: str) -> str:
+    """The folder that has an entry for each version number that the load was tried under."""
+    return f"{_LOAD_IDS}/{hashlib.sha256(load_id.encode()).hexdigest()}"
+
+
 def _widened(table: StructType, load: StructType) -> StructType:
     known = {column.name: column.dataType for column in table}
     for column in load:

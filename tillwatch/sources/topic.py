@@ -17,13 +17,16 @@ from tillwatch.sources.datasets import MESSAGES
 from tillwatch.sources.folders import Folder
 
 _PARTITION_BITS = 16
+_BATCH_MESSAGES = 10_000_000
 
 
 def read_stream(spark: SparkSession, topic: str) -> DataFrame:
     """The topic as a stream, from its earliest message."""
     if kafka := kafka_options(topic):
-        return from_kafka_records(spark.readStream.format("kafka").options(**kafka).load())
-    return MESSAGES.stream_at(spark, topic)
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", _BATCH_MESSAGES)
+        return from_kafka_records(reader.options(**kafka).load())
+    # A delivery's files are in no order among each other, so a micro-batch must take them all.
+    return MESSAGES.stream_at(spark, topic, bounded=False)
 
 
 def read(spark: SparkSession, topic: str) -> DataFrame:

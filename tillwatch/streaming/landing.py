@@ -1,20 +1,44 @@
 """Landing staged scores continuously."""
 
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.jobs.landing import insert_new
+from tillwatch.functions.sql import named
+from tillwatch.jobs.landing import first_records, insert
+from tillwatch.operators.reshape import stack
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.staging import finished_records, stream_lines
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.runner import for_each_load
+from tillwatch.streaming.runner import computed_once, for_each_load, is_own_load
 
 
 def lander(spark: SparkSession, staging: str, table: str, checkpoint: str) -> DataStreamWriter:
     """Insert each staged transaction into the speed table once, creating the table if need be.
 
-    The table itself says which ids are known, so even a lost checkpoint cannot double a row.
+    Spark's state counts how often each id was seen, and an id is new if all those times are in
+    this micro-batch. The table is read only if another job or checkpoint wrote to it last; its
+    ids then enter the state. So even a lost checkpoint cannot double a row.
     """
-    records = finished_records(stream_lines(spark, staging))
-    return for_each_load(records, checkpoint, partial(insert_new, Table(spark, table)), cache=False)
+    target = Table(spark, table)
+
+    def wrote_last() -> bool:
+        return not target.exists or is_own_load(spark, checkpoint, target.last_load.load_id)
+
+    seeds = Folder(spark, f"{checkpoint}/landed-ids")
+    seeds.create()
+    if not wrote_last() and not seeds.exists(seed := f"after-{target.n_loads}-loads"):
+        with seeds.committing(seed) as pending:
+            target.read().select("transaction_id").write.parquet(pending.location)
+
+    def land(batch: DataFrame, load_id: str) -> None:
+        staged = batch.where("n_seen IS NULL").drop("n_seen")
+        seen = batch.selectExpr("transaction_id", "n_seen AS copies")
+        new = first_records(staged).join(seen, seen.columns, "left_semi")
+        insert(target, new, load_id, staged.count(), known_to_be_new=wrote_last())
+
+    records = computed_once(finished_records(stream_lines(spark, staging)))
+    reader = spark.readStream.schema("transaction_id string")
+    sightings = stack([records, reader.parquet(seeds.location, recursiveFileLookup=True)])
+    tallies = named(n_seen="count(*)", n_staged="count(txn_key)")
+    counts = sightings.groupBy("transaction_id").agg(*tallies).where("n_staged > 0")
+    return for_each_load(stack([records, counts.drop("n_staged")]), checkpoint, land)

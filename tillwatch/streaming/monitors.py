@@ -15,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwatch.functions.clock import HOUR, LATENCY_MS, SECOND, elapsed
 from tillwatch.functions.features import IS_SCORED_TYPE
 from tillwatch.functions.sql import listed, literal, named
-from tillwatch.operators.reshape import last_per_key
+from tillwatch.operators.reshape import last_per_key, stack
 from tillwatch.plans.monitoring import LATENCY_LEVELS
 from tillwatch.schemas import MESSAGE_FIELDS
 from tillwatch.sources import json_records
 from tillwatch.sources import topic as topics
 from tillwatch.sources.tables import Table, UpsertTable
-from tillwatch.streaming.runner import for_each_load
+from tillwatch.streaming.runner import computed_once, for_each_load
 
 CLOCK_TOLERANCE = HOUR
 
@@ -57,28 +57,25 @@ def hourly_volume_monitor(
 ) -> DataStreamWriter:
     """Count messages and money per event-time hour and type.
 
-    Messages whose event time is too far from their arrival go to ``off_time`` instead. Each of
-    them passes through the aggregate as a group of its own, dated by its arrival.
+    Messages whose event time is too far from their arrival go to ``off_time`` instead, past the
+    aggregate and its state.
     """
     windows, set_aside = _window_table(spark, output), Table(spark, off_time)
-    placed = topics.transactions(topics.read_stream(spark, topic)).selectExpr(
-        f"if({_IS_ON_TIME}, event_timestamp, received_at) AS placed_at",
-        f"if({_IS_ON_TIME}, NULL, struct(*)) AS stray",
-        "txn_type",
-        "amount",
-    )
-    groups = (
-        placed.withWatermark("placed_at", _EVENT_TIME_DELAY)
-        .groupBy(F.window("placed_at", "1 hour"), "txn_type", "stray")
-        .agg(*named(**_VOLUME, max_amount="max(amount)"))
-    )
 
     def write(batch: DataFrame, load_id: str) -> None:
-        hours = batch.where("stray IS NULL").drop("stray")
-        _upsert(windows, _keyed(hours, "hour_start", ["txn_type"]), load_id)
+        _upsert(windows, batch.where("stray IS NULL").drop("stray"), load_id)
         set_aside.append(batch.where("stray IS NOT NULL").select("stray.*"), load_id)
 
-    return for_each_load(groups, checkpoint, write)
+    transactions = computed_once(topics.transactions(topics.read_stream(spark, topic)))
+    hours = (
+        transactions.where(_IS_ON_TIME)
+        .withWatermark("event_timestamp", _EVENT_TIME_DELAY)
+        .groupBy(F.window("event_timestamp", "1 hour"), "txn_type")
+        .agg(*named(**_VOLUME, max_amount="max(amount)"))
+    )
+    strays = transactions.where(f"NOT {_IS_ON_TIME}").selectExpr("struct(*) AS stray")
+    both = stack([_keyed(hours, "hour_start", ["txn_type"]), strays])
+    return for_each_load(both, checkpoint, write)
 
 
 def destination_volume_monitor(
@@ -117,7 +114,7 @@ def _window_table(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def _upsert(table: UpsertTable, changed: DataFrame, load_id: str) -> None:
-    table.upsert(changed.withColumn("revision", F.lit(len(table.stored.loads))), load_id)
+    table.upsert(changed.withColumn("revision", F.lit(table.stored.n_loads)), load_id)
 
 
 def _upsert_windows(windows: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:

@@ -1,32 +1,29 @@
 """Stream features that depend on when an account's earlier messages arrived.
 
-A total in the state store cannot express these, and a stateful function would put a busy account
-on a single task. So what must be remembered is a table beside the checkpoint. Each micro-batch
-fetches the remembered rows of its accounts, windows over them together with its own, and adds
-what is worth keeping. Rewrites of the table drop what has expired.
-
-The output is committed before the state. A retried batch thus either sees the state it saw the
-first time, or has nothing left to write.
+Each micro-batch holds its messages (``is_new``) and what Spark's state remembered of their
+accounts. The features are windows over both, in which a busy account is cut into slices.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.functions.clock import DAY, HOUR, SECOND, elapsed, shifted
+from tillwatch.functions.clock import DAY, HOUR, MICROSECOND, SECOND, elapsed, shifted
 from tillwatch.functions.sql import as_flag, named, parsed
-from tillwatch.operators.joins import with_keys_in
-from tillwatch.operators.reshape import last_per_key
+from tillwatch.operators.reshape import stack
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import accumulate
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources import topic as topics
-from tillwatch.sources.tables import Table, UpsertTable
-from tillwatch.streaming.runner import for_each_load
+from tillwatch.sources.tables import Table
+from tillwatch.streaming.memory import Memory, recall
+from tillwatch.streaming.runner import computed_once, for_each_load
 
-STATE_FOLDER = "remembered"
+_TIME = "unix_micros(received_at)"
+_REMEMBERED = ("timestamp_micros(time) AS received_at", "false AS is_new")
 
 
 def expiring_counter(
@@ -34,26 +31,41 @@ def expiring_counter(
 ) -> DataStreamWriter:
     """Count each destination's scorable messages, starting over after more than ``max_idle``.
 
-    Idleness goes by arrival time, never by the wall clock.
+    Idleness goes by arrival time, never by the wall clock. An idle destination leaves the state.
     """
+    table = Table(spark, output)
+    transactions = topics.scorable_transactions(topics.read_stream(spark, topic))
+    arrivals = computed_once(transactions.selectExpr(*ARRIVAL_ORDER, "namedest", "true AS is_new"))
+    notes = arrivals.select(*named(account="namedest", time=_TIME, start=_TIME, n="1L"))
+    last_runs = recall(notes, _last_run(max_idle)).selectExpr(
+        *_REMEMBERED,
+        "account AS namedest",
+        "n - 1 AS dest_txn_count_so_far",
+        "timestamp_micros(start) AS run_started_at",
+    )
+    return for_each_load(
+        stack([arrivals, last_runs]),
+        checkpoint,
+        lambda batch, load_id: table.append(_count_runs(batch, max_idle), load_id),
+    )
 
-    def still_active(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows.where(_is_within(max_idle, rows)), ["namedest"], ARRIVAL_ORDER)
 
-    table = Table(spark, output)
-    state = UpsertTable(spark, f"{checkpoint}/{STATE_FOLDER}", still_active)
+def _last_run(max_idle: timedelta) -> Memory:
+    """A note stands for ``n`` messages from ``start`` to ``time`` without too long a pause."""
+    longest_pause = max_idle // MICROSECOND
 
-    def count(batch: DataFrame, load_id: str) -> None:
-        counted = _count_runs(_with_remembered(batch, state, "namedest"), max_idle)
-        state.upsert(table.rows_of(table.append(counted, load_id)), load_id)
+    def thin(notes: pd.DataFrame) -> pd.DataFrame:
+        period = (notes["time"] // (longest_pause + 1)).rename("period")
+        stretches = notes.groupby(["account", period])
+        return stretches.agg({"time": "max", "start": "min", "n": "sum"}).reset_index("account")
 
-    arrivals = topics.scorable_transactions(topics.read_stream(spark, topic)).selectExpr(
-        *ARRIVAL_ORDER,
-        "namedest",
-        "bigint(NULL) AS dest_txn_count_so_far",
-        "timestamp(NULL) AS run_started_at",
-    )
-    return for_each_load(arrivals, checkpoint, count)
+    def merge(time: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        start_of_rest = np.minimum.accumulate(start[::-1])[::-1]
+        breaks = np.flatnonzero(start_of_rest[1:] - time[:-1] > longest_pause)
+        first = breaks[-1] + 1 if len(breaks) else 0
+        return time[-1:], start_of_rest[[first]], n[first:].sum(keepdims=True)
+
+    return Memory(thin, merge, max_idle)
 
 
 def _count_runs(rows: DataFrame, max_idle: timedelta) -> DataFrame:
@@ -81,22 +93,31 @@ def velocity_tracker(
     spark: SparkSession, topic: str, output: str, checkpoint: str, lookback: timedelta = HOUR
 ) -> DataStreamWriter:
     """Compare each message with those that its sender sent within ``lookback`` before it."""
+    table = Table(spark, output)
+    transactions = topics.transactions(topics.read_stream(spark, topic))
+    columns = [*ARRIVAL_ORDER, "nameorig", "amount", "true AS is_new"]
+    arrivals = computed_once(transactions.selectExpr(*columns))
+    notes = arrivals.select(*named(account="nameorig", time=_TIME), "amount")
+    recent = recall(notes, _recent_amounts(lookback))
+    return for_each_load(
+        stack([arrivals, recent.selectExpr(*_REMEMBERED, "account AS nameorig", "amount")]),
+        checkpoint,
+        lambda batch, load_id: table.append(_velocity(batch, lookback), load_id),
+    )
 
-    def worth_keeping(rows: DataFrame) -> DataFrame:
-        is_recent = _is_within(lookback, rows)
-        last_of_the_older = last_per_key(rows.where(~is_recent), ["nameorig"], ARRIVAL_ORDER)
-        return rows.where(is_recent).unionByName(last_of_the_older)
 
-    table = Table(spark, output)
-    state = UpsertTable(spark, f"{checkpoint}/{STATE_FOLDER}", worth_keeping)
+def _recent_amounts(lookback: timedelta) -> Memory:
+    """Only the notes within ``lookback`` of a sender's last one can matter again."""
+    reach = lookback // MICROSECOND
 
-    def track(batch: DataFrame, load_id: str) -> None:
-        table.append(_velocity(_with_remembered(batch, state, "nameorig"), lookback), load_id)
-        state.upsert(batch, load_id)
+    def thin(notes: pd.DataFrame) -> pd.DataFrame:
+        return notes[notes["time"] >= notes.groupby("account")["time"].transform("max") - reach]
 
-    transactions = topics.transactions(topics.read_stream(spark, topic))
-    arrivals = transactions.select(*ARRIVAL_ORDER, "nameorig", "amount")
-    return for_each_load(arrivals, checkpoint, track)
+    def merge(time: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, ...]:
+        first = np.searchsorted(time, time[-1] - reach)
+        return time[first:], amount[first:]
+
+    return Memory(thin, merge, lookback, keeps_last=True)
 
 
 def _velocity(rows: DataFrame, lookback: timedelta) -> DataFrame:
@@ -128,21 +149,3 @@ def _velocity(rows: DataFrame, lookback: timedelta) -> DataFrame:
         seconds_since_last=f"max(if(is_message, {pause}, NULL))",
     )
     return running.where("is_new").groupBy("msg_id", "nameorig", "amount").agg(*features)
-
-
-def _with_remembered(batch: DataFrame, state: UpsertTable, key: str) -> DataFrame:
-    """The batch (``is_new``) and the remembered rows of its accounts.
-
-    The state need not be merged first: rows that a merge would drop have no effect.
-    """
-    new = batch.withColumn("is_new", F.lit(True))
-    if not state.stored.exists:
-        return new
-    remembered = with_keys_in(state.stored.read(), batch, key)
-    return new.unionByName(remembered.withColumn("is_new", F.lit(False)))
-
-
-def _is_within(duration: timedelta, rows: DataFrame) -> Column:
-    """Whether a row arrived at most ``duration`` before the last of ``rows``."""
-    cutoff = rows.selectExpr(shifted("max(received_at)", -duration)).scalar()
-    return F.col("received_at") >= cutoff

@@ -1,10 +1,12 @@
 """Attaching work to a stream's micro-batches, and running the stream."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import cached
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -15,8 +17,9 @@ def for_each_load(
     checkpoint: str,
     handle: Callable[[DataFrame, str], object],
     cache: bool = True,
+    mode: str = "update",
 ) -> DataStreamWriter:
-    """Call ``handle(batch, load_id)`` for every micro-batch, with aggregates in update mode.
+    """Call ``handle(batch, load_id)`` for every micro-batch, in the given output ``mode``.
 
     A batch that is retried after a crash has the same ``load_id``, and no batch under another
     checkpoint has. Outputs that take each id once thereby get every row exactly once.
@@ -35,10 +38,18 @@ def for_each_load(
             if batch.count() > 0 or batch_id == 0:
                 run(batch, batch_id)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run_cached if cache else run)
 
 
+def is_own_load(spark: SparkSession, checkpoint: str, load_id: str) -> bool:
+    """Whether ``for_each_load`` gave out this id under this checkpoint."""
+    folder = Folder(spark, checkpoint)
+    if not folder.exists("metadata"):
+        return False
+    return load_id.startswith(json.loads(folder.read_text("metadata"))["id"])
+
+
 def computed_once(stream: DataFrame) -> DataFrame:
     """A stream that feeds two branches of a plan, without being read and parsed for each.
 

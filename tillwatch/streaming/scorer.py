@@ -46,7 +46,7 @@ def scorer(
         records = scored.selectExpr(*ARRIVAL_ORDER, *columns_of(STAGED_FIELDS))
         with cached(records) if n_outputs > 1 else nullcontext():
             if staging:
-                write_scores(records, staging, load_id)
+                write_scores(records, staging, load_id, checkpoint)
             if scores:
                 scores.append(records, load_id)
             if alerts:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions.clock import MICROSECOND
-from tillwatch.operators.joins import join_within, with_keys_in, without_keys_in
+from tillwatch.operators.joins import without_keys_in
 from tillwatch.operators.reshape import stack
 from tillwatch.plans.labels import latest_verdicts
 from tillwatch.sources import topic as topics
-from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import Table, UpsertTable
-from tillwatch.streaming.runner import for_each_load
+from tillwatch.streaming.runner import computed_once, for_each_load
 
 MAX_WAIT = timedelta(days=7)
 
@@ -40,42 +39,26 @@ def verdict_joiner(
 ) -> DataStreamWriter:
     """Match two streams: scorable messages with the verdicts decided within ``max_wait`` of them.
 
-    Spark's own stream join either drops messages that are later than its watermark or holds both
-    streams as state for ever. Here both sides are kept in tables, and each micro-batch looks up
-    the partners of its own rows, so a message may be any time late.
+    This is Spark's inner join of streams. It has no watermark, because a message may be any time
+    late, so both sides stay in the state store, where a micro-batch looks up only its own ids.
     """
-    seen_messages, seen_verdicts, matches = _join_tables(messages.sparkSession, output)
-    times = "unix_micros(event_timestamp)", "unix_micros(decided_at)"
-
-    def match(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_within(left, right, ["transaction_id"], *times, max_wait // MICROSECOND)
-
-    def join(batch: DataFrame, load_id: str) -> None:
-        new_messages = batch.where("msg_id IS NOT NULL").select(*_MESSAGE_COLUMNS)
-        delivered = batch.where("msg_id IS NULL").select(*_VERDICT_COLUMNS).distinct()
-        if seen_verdicts.exists:
-            delivered = without_keys_in(delivered, seen_verdicts.read(), "verdict_id")
-        with cached(delivered) as new_verdicts:
-            found = [match(new_messages, new_verdicts)]
-            if seen_verdicts.exists:
-                waiting = with_keys_in(seen_messages.read(), new_verdicts, "transaction_id")
-                early = with_keys_in(seen_verdicts.read(), new_messages, "transaction_id")
-                found += [match(waiting, new_verdicts), match(new_messages, early)]
-            # Matches go first: until they are committed, a retry must find both tables unchanged.
-            matches.append(stack(found), load_id)
-            seen_messages.append(new_messages, load_id)
-            seen_verdicts.append(new_verdicts, load_id)
-
-    both = [
-        topics.scorable_transactions(messages).select(*_MESSAGE_COLUMNS),
-        verdicts.where("transaction_id IS NOT NULL").select(*_VERDICT_COLUMNS),
-    ]
-    return for_each_load(stack(both), checkpoint, join)
+    seen_messages, matches = _join_tables(messages.sparkSession, output)
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        matches.append(batch.where("verdict_id IS NOT NULL"), load_id)
+        seen_messages.append(batch.where("verdict_id IS NULL").select(*_MESSAGE_COLUMNS), load_id)
+
+    kept = computed_once(topics.scorable_transactions(messages).select(*_MESSAGE_COLUMNS))
+    addressed = verdicts.where("transaction_id IS NOT NULL").select(*_VERDICT_COLUMNS)
+    wait = "unix_micros(decided_at) - unix_micros(event_timestamp)"
+    pairs = kept.join(addressed.dropDuplicates(["verdict_id"]), "transaction_id")
+    in_time = pairs.where(f"{wait} BETWEEN 0 AND {max_wait // MICROSECOND}")
+    return for_each_load(stack([in_time, kept]), checkpoint, write, mode="append")
 
 
 def read_joined(spark: SparkSession, output: str) -> DataFrame:
     """The joiner's matches, and a row without a verdict for each message that has none yet."""
-    seen_messages, _, matches = _join_tables(spark, output)
+    seen_messages, matches = _join_tables(spark, output)
     unmatched = without_keys_in(seen_messages.read(), matches.read(), "msg_id")
     return stack([matches.read(), unmatched]).select(
         "msg_id", "verdict_id", "transaction_id", "event_timestamp", "isfraud", "decided_at"
@@ -87,4 +70,4 @@ def _label_table(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def _join_tables(spark: SparkSession, output: str) -> list[Table]:
-    return [Table(spark, f"{output}/{name}") for name in ("messages", "verdicts", "matches")]
+    return [Table(spark, f"{output}/{name}") for name in ("messages", "matches")]
