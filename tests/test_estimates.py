@@ -1,18 +1,21 @@
 """Queries whose result is open: estimates within their bounds, fair folds and the soak run."""
 
 import math
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from tests.helpers import AS_IF_LARGE, records, run_sql, values
+from tillwatch.functions.clock import HOUR
 from tillwatch.jobs.rehearsal import soak
 from tillwatch.plans import profile
 from tillwatch.plans.features import study_rows
 from tillwatch.plans.splits import with_stratified_fold
 from tillwatch.queries import leakage_sql, run_query
 from tillwatch.queries.shared_sql import LEDGER, SCORED, STUDY_ROWS
+from tillwatch.streaming import scorer
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -107,20 +110,26 @@ def test_stratified_folds_are_even_and_independent_of_storage(spark, data_dir):
     assert values(again, "row_id", "repeat_no", "isfraud", "fold") == dealt
 
 
-def test_a_soak_run_lands_everything_scorable_that_it_sends(spark, at, awkward_dir, models):
+def test_a_soak_run_lands_everything_and_shows_a_slow_write(
+    spark, at, awkward_dir, models, monkeypatch
+):
+    pauses, write_scores = [5], scorer.write_scores
+
+    def once_slow(*arguments):
+        write_scores(*arguments)
+        time.sleep(pauses.pop() if pauses else 0)
+
+    monkeypatch.setattr(scorer, "write_scores", once_slow)
     ledger, duration = f"{awkward_dir}/txn_history.parquet", timedelta(seconds=6)
-    waves = records(soak(spark, ledger, models, at("soak"), 1, duration, waves=3))
+    [report] = records(soak(spark, ledger, models, at("soak"), 1, duration, waves=6, period=HOUR))
     [(n_sendable, n_scorable)] = exact(
         awkward_dir,
         f"""SELECT count(*), count(step || nameorig || namedest) FILTER ({SCORED}) FROM txn_history
         WHERE amount + oldbalanceorg + newbalanceorig + oldbalancedest + newbalancedest NOTNULL""",
     )
-    assert len(waves) == 3
-    assert sum(wave["n_sent"] for wave in waves) == n_sendable
-    assert sum(wave["n_landed"] for wave in waves) == n_scorable
-    assert min(waves, key=lambda wave: wave["sent_at"])["backlog"] == 0
-    for wave in waves:
-        assert wave["n_alerts"] <= wave["n_landed"] == wave["n_scorable"]
-        assert 0 < wave["p50_ms"] <= wave["p99_ms"]
+    assert (report["n_waves"], report["n_sent"]) == (6, n_sendable)
+    assert report["n_alerts"] <= report["n_landed"] == report["n_scorable"] == n_scorable
+    assert 0 < report["backlog"] < n_scorable
+    assert 0 < report["p50_ms"] < report["p99_ms"] and report["p99_ms"] > 5000
     with pytest.raises(FileExistsError):
         soak(spark, ledger, models, at("soak"), 1, duration)

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.clock import LATENCY_MS, SECOND, elapsed
+from tillwatch.functions.clock import MILLISECOND, SECOND, elapsed
 from tillwatch.functions.features import IS_SCORED_TYPE
-from tillwatch.functions.sql import all_present, named
+from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.jobs.landing import land
 from tillwatch.jobs.reconcile import reconcile
 from tillwatch.jobs.replay import HOLDOUT_START_STEP, send_rows
@@ -35,7 +35,8 @@ from tillwatch.streaming.scorer import read_alerts, scorer
 
 REHEARSAL_TABLE = f"{SCRATCH_DATABASE}.rehearsal_scores"
 SOAK_DURATION = timedelta(minutes=15)
-SOAK_WAVES = 90
+SOAK_WAVES = 450
+SOAK_PERIOD = timedelta(minutes=1)
 
 _SOAK_TRIGGER = "200 milliseconds"
 
@@ -79,11 +80,13 @@ def soak(
     model_no: int,
     duration: timedelta = SOAK_DURATION,
     waves: int = SOAK_WAVES,
+    period: timedelta = SOAK_PERIOD,
 ) -> DataFrame:
     """Keep scoring, alerting and landing live while the whole ledger is sent in waves.
 
     The waves are spread evenly over ``duration`` and do not wait for the streams, so a backlog
-    shows when those cannot keep up. The result has one row per wave. ``workspace`` must be unused.
+    shows when those cannot keep up. The result has a row for each ``period`` of sending. Latency
+    runs from sending until the score is committed. ``workspace`` must be unused.
     """
     area = _unused(spark, workspace)
     topic, staging, alerts, speed_table = map(area.path, ("topic", "staging", "alerts", "speed"))
@@ -93,8 +96,9 @@ def soak(
     for source in (topic, staging):
         Folder(spark, source).create()
     live = session_sized_for(rows)
+    outputs = {"staging": staging, "table": area.path("scores"), "alerts": alerts}
     jobs = [
-        scorer(live, topic, models, model_no, area.path("scorer"), staging=staging, alerts=alerts),
+        scorer(live, topic, models, model_no, area.path("scorer"), **outputs),
         lander(live, staging, speed_table, area.path("lander")),
     ]
     streams = [keep_running(job, _SOAK_TRIGGER) for job in jobs]
@@ -112,42 +116,56 @@ def soak(
     finally:
         for stream in streams:
             stream.stop()
-    landed = Table(spark, speed_table).read()
-    return wave_report(topics.read(spark, topic), landed, read_alerts(spark, alerts))
+    commits = Table(spark, outputs["table"]).history().select("version_no", "committed_at")
+    scored = spark.read.parquet(outputs["table"]).join(commits, "version_no")
+    sent, landed = topics.read(spark, topic), Table(spark, speed_table).read()
+    return soak_report(sent, scored, landed, read_alerts(spark, alerts), period)
 
 
-def wave_report(messages: DataFrame, landed: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per wave, which is one instant of sending: its counts, throughput, backlog and latency.
+def soak_report(
+    messages: DataFrame, scored: DataFrame, landed: DataFrame, alerts: DataFrame, period: timedelta
+) -> DataFrame:
+    """Per ``period`` since the first message was sent: counts, throughput, backlog and latency.
 
-    ``backlog`` is the number of earlier waves' transactions still unscored when it was sent.
+    ``scored`` has each transaction's ``committed_at``. ``backlog`` is the most transactions of
+    earlier waves that any of the period's waves found uncommitted.
     """
+    first = messages.selectExpr("min(unix_micros(received_at))").first()[0]
+    start = f"timestamp_micros(bigint({literal(first)}))"
+    period_no = parsed(period_no=f"floor({elapsed(start, 'sent_at', period)})")
 
     def count_at(rows: DataFrame, instant: str, name: str) -> DataFrame:
         return rows.groupBy(instant).count().toDF("sent_at", name)
 
-    landed = landed.selectExpr("*", "event_timestamp AS sent_at")
+    scored = scored.selectExpr("event_timestamp AS sent_at", "committed_at")
     # One row per wave and per micro-batch, however many transactions they hold.
     backlog = accumulate(
-        stack([count_at(landed, "sent_at", "n_landed"), count_at(landed, "scored_at", "done")]),
-        Groups([], ["sent_at", "n_landed"]),
-        sums={"backlog": "coalesce(n_landed, -done)"},
+        stack([count_at(scored, "sent_at", "n_due"), count_at(scored, "committed_at", "n_done")]),
+        Groups([], ["sent_at", "n_due"]),
+        sums={"backlog": "coalesce(n_due, -n_done)"},
     )
-    parts = [
+    per_wave = [
         count_at(messages, "received_at", "n_sent"),
         count_at(topics.scorable_transactions(messages), "event_timestamp", "n_scorable"),
+        count_at(landed, "event_timestamp", "n_landed"),
         count_at(alerts, "event_timestamp", "n_alerts"),
-        backlog.where("n_landed IS NOT NULL"),
-        landed.groupBy("sent_at").agg(*named(finished_at="max(scored_at)")),
-        quantiles(landed, ["sent_at"], LATENCY_MS, LATENCY_LEVELS),
+        backlog.where("n_due IS NOT NULL"),
+        scored.groupBy("sent_at").agg(*named(finished_at="max(committed_at)")),
     ]
-    counts = ["n_sent", "n_scorable", "n_landed", "n_alerts", "backlog"]
-    seconds = elapsed("sent_at", "max(finished_at)", SECOND)
+    latency = elapsed("sent_at", "committed_at", MILLISECOND)
+    latencies = quantiles(scored.withColumns(period_no), ["period_no"], latency, LATENCY_LEVELS)
+    counts = ["n_sent", "n_scorable", "n_landed", "n_alerts"]
+    seconds = elapsed("min(sent_at)", "max(finished_at)", SECOND)
     figures = named(
-        **{name: f"coalesce(max({name}), 0)" for name in counts},
-        messages_per_second=f"try_divide(max(n_sent), {seconds})",
+        first_sent_at="min(sent_at)",
+        n_waves="count(n_sent)",
+        **{name: f"coalesce(sum({name}), 0)" for name in counts},
+        backlog="coalesce(max(backlog), 0)",
+        messages_per_second=f"try_divide(sum(n_sent), {seconds})",
         **{name: f"max({name})" for name in LATENCY_LEVELS},
     )
-    return stack(parts).groupBy("sent_at").agg(*figures)
+    parts = [stack(per_wave).withColumns(period_no), latencies]
+    return stack(parts).groupBy("period_no").agg(*figures)
 
 
 def _unused(spark: SparkSession, workspace: str) -> Folder:
