@@ -6,7 +6,8 @@ from statistics import mean
 import pytest
 
 from tests.helpers import records, roc_auc, run_sql, running_ahead
-from tillwatch.queries import modelling, modelling_sql
+from tillwatch.jobs import batch_layer
+from tillwatch.queries import modelling_sql, run_query
 from tillwatch.queries.shared_sql import KEPT_MESSAGES, LATEST_VERDICTS, MODEL_ROWS, STUDY_ROWS
 
 IS_LATE = "step > quantile_cont(step, 0.8) OVER ()"
@@ -18,9 +19,23 @@ def query(name):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir):
+def stored_models():
+    """Every model that the batch layer's jobs store."""
+    models, save_model = [], batch_layer.save_model
+
+    def noting(spark, model, store):
+        models.append(model)
+        return save_model(spark, model, store)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batch_layer, "save_model", noting)
+        yield models
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, stored_models):
     def run(name):
-        return records(getattr(modelling, name)(spark, sample_dir))
+        return records(run_query(spark, name, sample_dir))
 
     tests = [test for test in request.session.items if test.path == request.path]
     names = [test.callspec.params["rows"] for test in tests if "rows" in test.fixturenames]
@@ -77,6 +92,38 @@ def test_the_nightly_job_publishes_the_whole_holdout(rows, sample_dir):
     assert auc(rows, "batch_fraud_probability") > 0.93
 
 
+@query("retrain_and_publish")
+def test_all_trees_of_the_nightly_model_split(rows, stored_models):
+    n_splitting = {len({n.tree_no for n in model.nodes if not n.is_leaf}) for model in stored_models}
+    assert rows and n_splitting == {200}
+
+
+@query("backtest_leaky_model")
+def test_a_folds_metrics_are_those_of_its_returned_scores(rows, folds):
+    assert_shared_columns_match(rows, folds.values(), "fold")
+    aucs = []
+    for fold in folds.values():
+        tested = [row for row in rows if row["fold"] == fold["fold"]]
+        assert len({row["row_id"] for row in tested}) == len(tested) == fold["test_size"]
+        assert all((row["fraud_probability"] is None) == fold["skipped"] for row in tested)
+        if not fold["skipped"]:
+            aucs.append(auc(tested, "fraud_probability"))
+            assert tested[0]["auc"] == pytest.approx(aucs[-1])
+    assert mean(aucs) > 0.75
+
+
+@query("train_and_serve_stream")
+def test_the_stream_scores_as_the_fitted_model_does(rows, sample_dir):
+    kept = f"FROM {KEPT_MESSAGES} LEFT JOIN {LATEST_VERDICTS} USING (transaction_id)"
+    kept = run_sql(sample_dir, kept).to_pylist()
+    assert len(rows) == len(kept)
+    assert_shared_columns_match(rows, kept, "msg_id")
+    for row in rows:
+        assert row["fraud_probability"] == pytest.approx(row["offline_probability"], abs=5.1e-7)
+        assert row["is_flagged"] == (row["offline_probability"] >= 0.5)
+    assert auc(rows, "fraud_probability") > 0.8
+
+
 @query("train_serving_model")
 def test_the_serving_model_is_the_same_after_loading(rows, sample_dir):
     study = run_sql(sample_dir, f"FROM {STUDY_ROWS}").to_pylist()
@@ -151,6 +198,7 @@ def test_retraining_with_verdicts_holds_out_the_latest_of_them(rows, sample_dir)
 @pytest.mark.parametrize(
     ("name", "n_rows"),
     [
+        ("backtest_leaky_model", 0),
         ("clean_vs_leaky_features", 2),
         ("cross_validate_models", 20),
         ("feature_importance", 4),
@@ -158,9 +206,10 @@ def test_retraining_with_verdicts_holds_out_the_latest_of_them(rows, sample_dir)
         ("logistic_baseline", 0),
         ("retrain_and_publish", 0),
         ("retrain_with_new_labels", 0),
+        ("train_and_serve_stream", 0),
         ("train_serving_model", 0),
         ("walk_forward_validation", 0),
     ],
 )
 def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, name, n_rows):
-    assert len(records(getattr(modelling, name)(spark, empty_dir))) == n_rows
+    assert len(records(run_query(spark, name, empty_dir))) == n_rows

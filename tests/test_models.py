@@ -8,8 +8,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, ledger_rows, records, roc_auc, values
+from tests.helpers import START, frame, ledger_rows, message, records, roc_auc, topic_rows, values
+from tillwatch import schemas
 from tillwatch.jobs.batch_layer import retrain
+from tillwatch.jobs.serving import train_and_serve
 from tillwatch.models import forest
 from tillwatch.models.forest import Forest, Node
 from tillwatch.models.scoring import with_stream_score
@@ -132,7 +134,24 @@ def test_neither_holdout_labels_nor_storage_order_change_a_score(spark, at, samp
     ledger = spark.read.parquet(f"{sample_dir}/txn_history.parquet")
     original = published("original", ledger)
     first_step = original.agg(F.min("step")).first()[0]
+    scores = values(original, "row_id", "batch_fraud_probability")
     flipped = F.expr(f"if(step >= {first_step}, 1 - isfraud, isfraud)")
     changed = published("changed", ledger.withColumn("isfraud", flipped).repartition(5))
-    scores = ["row_id", "batch_fraud_probability"]
-    assert values(changed, *scores) == values(original, *scores)
+    assert values(changed, "row_id", "batch_fraud_probability") == scores
+
+
+def test_bin_edges_are_the_exact_quantiles_of_all_rows(spark):
+    rows = spark.range(64_001).selectExpr("0 AS isfraud", "id AS amount")
+    assert prepare(rows, ["amount"]).edges == {"amount": list(range(2000, 64_000, 2000))}
+
+
+def test_serving_resumes_without_refitting_or_doubling(spark, at, sample_dir):
+    def served(*messages):
+        topic_rows(spark, messages).write.mode("append").parquet(at("topic"))
+        locations = map(at, ("topic", "verdicts", "models", "scores", "checkpoint"))
+        judged = train_and_serve(spark, f"{sample_dir}/txn_history.parquet", *locations, QUICK)
+        return sorted(values(judged, "msg_id", "dest_txn_count_so_far", "model_version", "isfraud"))
+
+    frame(spark, schemas.VERDICTS, [(1, "t2", 1, START)]).write.parquet(at("verdicts"))
+    assert served(message(1)) == [(1, 0, "1", None)]
+    assert served(message(2)) == [(1, 0, "1", None), (2, 1, "1", 1)]

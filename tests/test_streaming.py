@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import START, frame, message, records, topic_rows, values
+from tests.helpers import START, frame, ledger_rows, message, records, topic_rows, values
 from tillwatch import schemas
 from tillwatch.functions.clock import DAY, HOUR, MICROSECOND
 from tillwatch.sources import staging
@@ -14,6 +14,7 @@ from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.datasets import VERDICTS
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
+from tillwatch.streaming.ground_truth import ground_truth_keeper
 from tillwatch.streaming.playback import session_sized_for
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
@@ -159,16 +160,19 @@ def test_idle_destinations_start_over_and_are_forgotten(spark, at, send, crash_a
     def job():
         return recency.expiring_counter(spark, at("topic"), at("out"), at("checkpoint"))
 
-    state = at(f"checkpoint/{recency.STATE_FOLDER}")
-    send(message(1, 0 * DAY), message(2, 0 * DAY, nameDest="idle"))
+    def remembered():
+        return values(spark.read.format("statestore").load(at("checkpoint")), "key.account")
+
+    send(message(1, 0 * DAY), *(message(n, 0 * DAY, nameDest=f"idle {n}") for n in range(10, 1010)))
     drain(job())
-    send(message(3, DAY), message(4, DAY, nameDest="also idle"))
-    crash_and_retry(job, state)
+    assert len(remembered()) == 1001
+    send(message(3, DAY), message(4, DAY - 2 * HOUR, nameDest="also idle"))
+    crash_and_retry(job, at("out"))
     send(message(5, 2 * DAY + MICROSECOND))
     drain(job())
     counted = values(read_table(spark, at("out")), "msg_id", "dest_txn_count_so_far")
-    assert counted == [(1, 0), (2, 0), (3, 1), (4, 0), (5, 0)]
-    assert values(read_table(spark, state), "namedest") == [("C2",)]
+    assert counted == [(1, 0), (3, 1), (4, 0), (5, 0), *((n, 0) for n in range(10, 1010))]
+    assert remembered() == [("C2",)]
 
 
 def test_a_senders_last_hour_is_kept_across_restarts(spark, at, send, crash_and_retry):
@@ -178,7 +182,7 @@ def test_a_senders_last_hour_is_kept_across_restarts(spark, at, send, crash_and_
     send(message(1, 0 * HOUR, amount=10), message(2, 0 * HOUR, amount=30))
     drain(job())
     send(message(3, HOUR, amount=50), message(4, HOUR + MICROSECOND, amount=70))
-    crash_and_retry(job, at(f"checkpoint/{recency.STATE_FOLDER}"))
+    crash_and_retry(job, at("out"))
     send(message(5, 30 * DAY + HOUR + MICROSECOND))
     drain(job())
     features = read_table(spark, at("out")).drop("nameorig", "amount")
@@ -232,10 +236,30 @@ def test_either_side_of_the_join_may_come_first(spark, at, send, decide, crash_a
     drain(job())
     send(message(3, 30 * DAY, event_timestamp=START.isoformat()))
     decide(early, (11, "t1", 0, START + week), (12, "t2", 1, START + week + MICROSECOND))
-    crash_and_retry(job, at("joined/verdicts"))
+    crash_and_retry(job, at("joined/messages"))
     joined = records(verdicts.read_joined(spark, at("joined")))
     assert sorted((row["msg_id"], row["verdict_id"]) for row in joined) == [
         (1, 11),
         (2, None),
         (3, 10),
     ]
+
+
+def test_the_ground_truth_takes_its_inputs_in_any_order(spark, at, send, decide, crash_and_retry):
+    def job(checkpoint="checkpoint"):
+        locations = map(at, ("ledger", "topic", "verdicts", "truth", checkpoint))
+        return ground_truth_keeper(spark, *locations, table="kept.truth")
+
+    def truth():
+        return values(spark.table("kept.truth"), "source", "source_id", "amount", "isfraud")
+
+    ledger_rows(spark, {}).write.parquet(at("ledger"))
+    send(message(1))
+    decide((1, "t1", 0, START), (2, "t2", 1, START), (3, "unknown", 1, START))
+    drain(job())
+    assert truth() == [("history", 0, 100, 0), ("live", 1, 100, 0)]
+    send(message(2), message(3, transaction_id="t1", amount=5))
+    decide((4, "t1", 1, START + DAY), (5, "t2", 0, START - DAY))
+    crash_and_retry(job, at("truth/live"))
+    drain(job("another checkpoint"))
+    assert truth() == [("history", 0, 100, 0), ("live", 1, 100, 1), ("live", 2, 100, 1)]

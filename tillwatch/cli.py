@@ -19,6 +19,7 @@ from tillwatch.jobs import (
     reconcile,
     rehearsal,
     replay,
+    serving,
 )
 from tillwatch.models.training import Boosting
 from tillwatch.queries import all_queries, run_query
@@ -26,12 +27,14 @@ from tillwatch.session import start_session
 from tillwatch.sources import topic as topics
 from tillwatch.sources.datasets import SPEED_SCORES, VERDICTS
 from tillwatch.streaming import intake, monitors, recency, verdicts
+from tillwatch.streaming.ground_truth import ground_truth_keeper
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.runner import drain, keep_running
 from tillwatch.streaming.scorer import scorer
 
 COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_files,
+    "ingest-exports": ingest.ingest_exports,
     "build-ledger": ingest.build_ledger,
     "replay": replay.replay_ledger,
     "score": scorer,
@@ -45,6 +48,8 @@ COMMANDS: dict[str, Callable] = {
     "features": batch_layer.publish_features,
     "train": batch_layer.train_for_serving,
     "validate": batch_layer.validate,
+    "backtest-leaky": batch_layer.backtest_leaky_model,
+    "train-and-serve": serving.train_and_serve,
     "retrain": batch_layer.retrain,
     "retrain-with-verdicts": batch_layer.retrain_with_verdicts,
     "backfill": batch_layer.backfill_scores,
@@ -60,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
     "labels": verdicts.read_labels,
     "join-verdicts": verdicts.verdict_joiner,
     "joined-verdicts": verdicts.read_joined,
+    "keep-ground-truth": ground_truth_keeper,
     "watch-rate": monitors.message_rate_monitor,
     "watch-volume": monitors.hourly_volume_monitor,
     "watch-destinations": monitors.destination_volume_monitor,
@@ -119,6 +125,7 @@ _OPTION_HELP = {
     "max_wait": "how long after a transaction its verdict may come",
     "duration": "how long to keep sending",
     "waves": "in how many parts the ledger is sent",
+    "period": "how much of the sending one row of the report covers",
     "name": "one of the queries listed below",
     "data_dir": "the folder of Parquet tables",
 }

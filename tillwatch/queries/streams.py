@@ -1,12 +1,12 @@
 """The streaming jobs, run over the archived topic. Each query returns what its job wrote."""
 
 from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.jobs import serving
 from tillwatch.jobs.destination_counts import ledger_counts
 from tillwatch.jobs.rehearsal import soak
 from tillwatch.plans import monitoring
@@ -20,10 +20,11 @@ from tillwatch.sources.datasets import (
     SUCCESSOR,
     VERDICTS,
 )
-from tillwatch.sources.scratch import scratch_location, scratch_locations
+from tillwatch.sources.scratch import SCRATCH_DATABASE, scratch_location, scratch_locations
 from tillwatch.sources.staging import read_scores
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
+from tillwatch.streaming.ground_truth import ground_truth_keeper
 from tillwatch.streaming.playback import Playback, play_archive, session_sized_for
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
@@ -157,19 +158,37 @@ def stream_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live transactions with the verdicts that reached them within seven days."""
     output, checkpoint = scratch_locations(spark, "joined", "checkpoint")
-    both = MESSAGES.stream(spark, data_dir), VERDICTS.stream(spark, data_dir)
+    session = session_sized_for(MESSAGES.read(spark, data_dir))
+    both = MESSAGES.stream(session, data_dir), VERDICTS.stream(session, data_dir)
     drain(verdicts.verdict_joiner(*both, output, checkpoint))
     return verdicts.read_joined(spark, output)
 
 
-def live_soak_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput, backlog and latency of the live system under the whole ledger at full speed.
+def maintain_ground_truth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger and every live transaction with its latest verdict, read from the catalog."""
+    sources = (dataset.location(data_dir) for dataset in (LEDGER, MESSAGES, VERDICTS))
+    locations = scratch_locations(spark, "ground-truth", "checkpoint")
+    table = f"{SCRATCH_DATABASE}.ground_truth"
+    drain(ground_truth_keeper(spark, *sources, *locations, table))
+    return spark.table(table)
+
+
+def train_and_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic scored by a newly fitted and stored model, beside the verdicts that followed."""
+    models, output, checkpoint = scratch_locations(spark, "models", "scores", "checkpoint")
+    model_no, model = serving.fit_once(spark, LEDGER.location(data_dir), models, checkpoint)
+    job = partial(scorer, models=models, model_no=model_no, checkpoint=checkpoint, table=output)
+    play_archive(spark, MESSAGES, MESSAGES.location(data_dir), ARRIVAL_ORDER, job)
+    judged = serving.judge_served(spark, output, VERDICTS.location(data_dir), model)
+    features = ["amount", "amount_to_balance_ratio", "dest_txn_count_so_far"]
+    scores = ["offline_probability", "fraud_probability", "is_flagged"]
+    return judged.select("msg_id", "transaction_id", *features, *scores, "isfraud")
 
-    This is the soak test without its pauses. ``tillwatch soak`` spreads it over 15 minutes.
-    """
+
+def live_soak_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput, backlog and latency per minute while the ledger is sent over 15 minutes."""
     ledger, models = LEDGER.location(data_dir), MODELS.location(data_dir)
-    workspace = scratch_location(spark, "soak")
-    return soak(spark, ledger, models, workspace, IN_SERVICE, duration=timedelta(0), waves=6)
+    return soak(spark, ledger, models, scratch_location(spark, "soak"), IN_SERVICE)
 
 
 def _play_topic(

@@ -2,6 +2,7 @@
 
 from tillwatch.queries.shared_sql import (
     KEPT_MESSAGES,
+    LATEST_VERDICTS,
     MESSAGE_FIELDS,
     MESSAGES,
     MODEL_ROWS,
@@ -137,3 +138,13 @@ SELECT msg_id, verdict_id, m.transaction_id, event_timestamp, isfraud, decided_a
 FROM {KEPT_MESSAGES} m LEFT JOIN (SELECT DISTINCT * FROM fraud_verdicts) v
     ON v.transaction_id = m.transaction_id
     AND epoch_us(decided_at) - epoch_us(event_timestamp) BETWEEN 0 AND {168 * _HOUR}"""
+
+MAINTAIN_GROUND_TRUTH_TABLE = f"""
+SELECT 'history' AS source, row_id AS source_id, NULL AS transaction_id, {TRANSACTION}, isfraud,
+    NULL AS decided_at
+FROM txn_history
+UNION ALL
+SELECT 'live', msg_id, transaction_id, {TRANSACTION}, isfraud, decided_at
+FROM {MESSAGES} LEFT JOIN {LATEST_VERDICTS} USING (transaction_id)
+WHERE well_formed
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, msg_id) = 1"""
