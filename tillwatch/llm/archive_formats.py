@@ -79,7 +79,8 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | None]:
 def _arc_record(line: bytes, versions: list[int], stream: BinaryIO) -> ArcRecord | None:
     for version in versions:
         if (header := _ARC_HEADERS[version].fullmatch(line)) and (date := _iso(header["date"])):
-            url, ip, kind = (header[f].decode(errors="replace") for f in ("url", "ip", "content_type"))
+            fields = header.group("url", "ip", "content_type")
+            url, ip, kind = (field.decode(errors="replace") for field in fields)
             url = _UNFIT_FOR_URI.sub(lambda unfit: f"%{ord(unfit[0]):02X}", url)
             block = _read_up_to(stream, length := int(header["length"]))
             return ArcRecord(version, url, ip, date, kind, block, len(block) < length)

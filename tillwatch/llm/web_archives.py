@@ -36,9 +36,10 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import materialize
 
 _BATCH_BYTES = 8 << 20
-_TEXT_COLUMNS = ("file", "record_id", "record_type", "url", "date", "http_headers", "payload_digest")
-_LISTING = dict.fromkeys(_TEXT_COLUMNS, pa.string()) | {"record_no": pa.int64()}
-_ARC_RECORDS = pa.schema(_LISTING | {"payload_bytes": pa.int64(), "truncated": pa.bool_()})
+_TEXTS = ("file", "record_id", "record_type", "url", "date", "http_headers", "payload_digest")
+_NUMBERS = ("record_no", "payload_bytes")
+_LISTING = dict.fromkeys(_TEXTS, pa.string()) | dict.fromkeys(_NUMBERS, pa.int64())
+_ARC_RECORDS = pa.schema(_LISTING | {"truncated": pa.bool_()})
 _WARC_RECORDS = pa.schema(
     _LISTING | {"refers_to": pa.string(), "payload": pa.binary(), "intact": pa.bool_()}
 )
@@ -72,17 +73,18 @@ def convert_arc(
     claims = materialize(responses.select("payload_digest", "payload_bytes", *named(claim=claim)))
     same = ["payload_digest", "payload_bytes"]
     originals = claims.groupBy(*same).agg(*named(original="max(claim)", n_copies="count(*)"))
+    reference = ["original.record_id", "original.url", "original.date"]
     revisits = (
         attach(claims, originals.where("n_copies > 1"), same, "inner")
         .where("claim.record_id != original.record_id")
-        .select("claim.file", "claim.record_no", *(f"original.{c}" for c in ("record_id", "url", "date")))
+        .select("claim.file", "claim.record_no", *reference)
     )
 
     folders = Folder(spark, source), Folder(spark, target)
     folders[1].create()
     source, target = (folder.qualified for folder in folders)
-    files = stack([_files(spark, source), revisits]).repartition(settings.parallelism(spark), "file")
-    report = files.groupBy("file").applyInArrow(
+    work = stack([_files(spark, source), revisits]).repartition(settings.parallelism(spark), "file")
+    report = work.groupBy("file").applyInArrow(
         lambda revisits: _convert_file(revisits, source, target, gzip_level),
         "file string, " + ", ".join(f"{count} bigint" for count in _COUNTS),
     )
@@ -111,10 +113,11 @@ def list_arc_records(spark: SparkSession, location: str) -> DataFrame:
     return _scan(spark, location, records, _ARC_RECORDS)
 
 
-def read_warc_records(spark: SparkSession, location: str) -> DataFrame:
+def read_warc_records(spark: SparkSession, location: str, payloads: bool = True) -> DataFrame:
     """A row per record, with its ``payload``, which a revisit leaves to the id it ``refers_to``.
 
-    ``intact`` says whether the block has the SHA-1 digest that the record states.
+    ``intact`` says whether the block has the SHA-1 digest that the record states. Without
+    ``payloads`` they are still read, measured and checked, but the column is left null.
     """
 
     def records(_: str, stream) -> Iterator[dict]:
@@ -129,7 +132,8 @@ def read_warc_records(spark: SparkSession, location: str) -> DataFrame:
                 "http_headers": headers.decode("latin-1"),
                 "payload_digest": fields.get("warc-payload-digest"),
                 "refers_to": fields.get("warc-refers-to"),
-                "payload": payload,
+                "payload_bytes": len(payload),
+                "payload": payload if payloads else None,
                 "intact": fields.get("warc-block-digest") == digest(block),
             }
 
