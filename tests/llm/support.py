@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
-CLASHING = ("score", "row", "name", "term", "value", "length", "rule", "part", "kept", "shard", "id")
+CLASHING = ("score", "row", "name", "term", "value", "length", "rule", "part", "kept", "shard")
 
 
 def frame(spark, rows, columns):

@@ -57,7 +57,11 @@ def test_repairs_are_legal_and_cheapest_however_they_are_cut(spark, configure, t
     choices = (*ROLES, None)
     conversations = [roles for size in (1, 2, 4) for roles in product(choices, repeat=size)][::5]
     conversations.append(tuple(random.Random(0).choices(choices, k=80)))
-    rows = [(c, n, role, f"[{n}]") for c, roles in enumerate(conversations) for n, role in enumerate(roles)]
+    rows = [
+        (conv_id, turn, role, f"[{turn}]")
+        for conv_id, roles in enumerate(conversations)
+        for turn, role in enumerate(roles)
+    ]
     result = format_conversations(frame(spark, rows, TURNS), turns_per_part=turns_per_part)
     parts = defaultdict(list)
     for row in sorted(result.collect(), key=lambda row: row.part):

@@ -8,6 +8,8 @@ from tillwatch import settings
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.phrase_index import build_index, find_phrases
 
+ITEMS, PHRASES = "item_id long, text string", "phrase_id long, words array<string>"
+
 
 def words_of(text):
     lowered = (text or "").encode().lower().decode()
@@ -55,7 +57,7 @@ def test_contamination_equals_brute_force(spark, at, configure, may_broadcast):
         9: " ".join(reversed(item)),
     }
     index = build_index(documents(spark, texts), at("index"))
-    result = by("doc_id", find_contamination(index, frame(spark, items, "item_id long, text string")))
+    result = by("doc_id", find_contamination(index, frame(spark, items, ITEMS)))
 
     assert set(result) == set(texts)
     for doc_id, row in result.items():
@@ -69,7 +71,7 @@ def test_proximity_search_finds_the_words_in_order_within_the_slop(spark, at):
     texts = {n: prose(n, 14, vocabulary=5) for n in range(30)}
     phrases = [(n, invented_words(100 + n, 1 + n % 4, vocabulary=5)) for n in range(12)]
     index = build_index(documents(spark, texts), at("index"))
-    found = find_phrases(index, frame(spark, phrases, "phrase_id long, words array<string>"), slop=2)
+    found = find_phrases(index, frame(spark, phrases, PHRASES), slop=2)
     found = {tuple(match) for match in found.collect()}
 
     possible = {
@@ -86,4 +88,4 @@ def test_proximity_search_finds_the_words_in_order_within_the_slop(spark, at):
 
 def test_empty_tables_give_no_rows(spark, at):
     index = build_index(documents(spark, {}), at("index"))
-    assert find_contamination(index, frame(spark, [], "item_id long, text string")).isEmpty()
+    assert find_contamination(index, frame(spark, [], ITEMS)).isEmpty()

@@ -12,7 +12,8 @@ VECTORS = "vec_id bigint, embedding array<double>"
 def brute_force(vectors, k):
     whole = {vec_id: [math.floor(4 * x) for x in vector] for vec_id, vector in vectors.items()}
     for query_id in (vec_id for vec_id in whole if vec_id % 10 == 0):
-        scores = {n: sum(map(int.__mul__, whole[query_id], whole[n])) for n in whole if n != query_id}
+        query = whole[query_id]
+        scores = {n: sum(map(int.__mul__, query, whole[n])) for n in whole if n != query_id}
         ranked = sorted((-max(min(score, 2**63 - 1), -(2**63)), n) for n, score in scores.items())
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(ranked[:k], 1))
 
@@ -23,7 +24,8 @@ def test_results_equal_brute_force_over_many_blocks_and_shards(spark, n_vectors)
     vectors = {n: draw.choices([0.0, 0.0, 0.3, -0.3, 1.0], k=6) for n in range(n_vectors)}
     if n_vectors > 100:
         vectors |= {10: [], 20: [0.0] * 6, 30: [1.0] * 50, 40: [1e12] * 6, 41: [2e12], 42: [-1e12]}
-    unusable = [(1000, None), (1010, [None, 1.0]), (1020, [math.nan]), (1021, [math.inf]), (None, [9.0])]
-    rows = quantize(frame(spark, [*vectors.items(), *list(vectors.items())[:1], *unusable], VECTORS), 4)
+    unusable = [(1000, None), (1010, [None, 1.0]), (1020, [math.nan]), (1021, [math.inf])]
+    given = list(vectors.items())
+    rows = quantize(frame(spark, [*given, *given[:1], *unusable, (None, [9.0])], VECTORS), 4)
     found = top_k(rows.where("vec_id % 10 = 0"), rows, 5, block_postings=60, shard_postings=200)
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(vectors, 5))

@@ -16,7 +16,7 @@ def brute_force(texts):
         if common and group[a] != group[b] and 4 * common >= 3 * (len(left) + len(right) - common):
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if name == high else name for doc_id, name in group.items()}
-    return {doc_id: (doc_id, len(sets[doc_id]), name, name == doc_id) for doc_id, name in group.items()}
+    return {n: (n, len(sets[n]), name, name == n) for n, name in group.items()}
 
 
 def edited(words, seed, n_edits):

@@ -20,12 +20,15 @@ def vocabulary(name="byte_bpe_50k.json"):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
-    atoms = [*"ab Z.,!?:;'1 \n\t\r\x00\x1f\x7f\x85é×€😀中\u00a0\u2003\u3000\ufeff", "'s", "<|endoftext|>"]
+    atoms = [*"ab Z.,!?:;'1 \n\t\r\x00\x1f\x7f\x85é×€😀中\u00a0\u2003\u3000\ufeff"]
+    atoms += ["'s", "<|endoftext|>"]
     draw = random.Random(0)
     texts = [None, "", *("".join(draw.choices(atoms, k=draw.randrange(30))) for _ in range(5000))]
-    tokenizer, encoder = Tokenizer.from_file(vocabulary(name)), TextEncoder(Path(vocabulary(name)).read_text())
+    tokenizer = Tokenizer.from_file(vocabulary(name))
+    encoder = TextEncoder(Path(vocabulary(name)).read_text())
     for batch in (pa.array(texts), pa.array(texts)[7:20], pa.array(texts)[:2], pa.array(texts)[:0]):
-        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in batch.to_pylist()]
+        given = batch.fill_null("").to_pylist()
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in given]
         assert [ids.tolist() for ids in encoder.encode(batch)] == expected
 
 
@@ -34,7 +37,7 @@ def test_the_program_finds_the_packing_that_best_fit_decreasing_misses():
     assert plan_bins(demand).total() == pytest.approx(9 * 10**9, rel=1e-4)
 
 
-@pytest.mark.parametrize(("low", "high", "count"), [(1, 257, 50), (1, 257, 20_000), (50, 130, 5000)])
+@pytest.mark.parametrize("low, high, count", [(1, 257, 50), (1, 257, 20_000), (50, 130, 5000)])
 def test_a_plan_holds_every_item_and_is_close_to_the_lower_bound(low, high, count):
     lengths = np.random.default_rng(0).integers(low, high, count)
     demand = np.bincount(lengths, minlength=257)

@@ -15,13 +15,16 @@ def column_by_id(sample_dir, table, column):
     return dict(zip(rows["doc_id"], rows[column]))
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "near_duplicate_groups", "nearest_vectors"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_contamination", "near_duplicate_groups", "nearest_vectors"]
+)
 def test_a_query_equals_its_sql(spark, sample_dir, name):
     result = getattr(queries, name)(spark, sample_dir)
     with duckdb.connect() as database:
         for table in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(getattr(queries_sql, name.upper())).select(*result.columns).fetchall()
+        statement = getattr(queries_sql, name.upper())
+        expected = database.sql(statement).select(*result.columns).fetchall()
     assert expected and sorted(map(tuple, result.collect())) == sorted(expected)
 
 
@@ -30,7 +33,7 @@ def test_toxicity_is_ranked_well_on_held_out_documents(spark, data_root):
     labels = column_by_id(folder, "labels", "toxic")
     scores = by("doc_id", queries.toxicity_scores(spark, folder))
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in scores.items())
-    outcomes = Counter((toxic, scores[n].predicted) for n, toxic in labels.items() if scores[n].held_out)
+    outcomes = Counter((labels[n], scores[n].predicted) for n in labels if scores[n].held_out)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
@@ -39,6 +42,6 @@ def test_the_secrets_digest_is_that_of_the_base_spans(spark, sample_dir):
     rows = queries.document_secrets(spark, sample_dir).collect()
     assert any(row.n_assign for row in rows)
     for row in rows:
-        base = [span for span in row.spans.split(",") if span.startswith(("assign", "access", "hex"))]
+        base = [s for s in row.spans.split(",") if s.startswith(("assign", "access", "hex"))]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(base)

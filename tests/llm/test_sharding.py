@@ -10,7 +10,8 @@ ROWS = "doc_id bigint, size bigint, x double, y double"
 
 
 def shards_of(spark, rows, **goal):
-    placed = by("doc_id", assign_shards(frame(spark, rows, ROWS), "doc_id", "size", ["x", "y"], **goal))
+    rows = frame(spark, rows, ROWS)
+    placed = by("doc_id", assign_shards(rows, "doc_id", "size", ["x", "y"], **goal))
     shards = defaultdict(list)
     for doc_id, row in sorted(placed.items()):
         assert row.slot == len(shards[row.shard])

@@ -23,8 +23,10 @@ def text_of(doc_id):
 def test_held_out_and_odd_documents_are_judged_by_their_whole_text(spark):
     rows = [(n, text_of(n), ["en", "fr", None][n % 3]) for n in range(900)]
     long = prose(0, 100_000, vocabulary=500)
-    rows += [(900, None, None), (901, "", "en"), (902, long, "en"), (903, f"{long} BLARG snerk", "xx")]
-    labels = [(n, int(n % 5 == 0)) for n in range(600)] + [(0, 1), (700, None), (5000, 1), (None, 1)]
+    rows += [(900, None, None), (901, "", "en"), (902, long, "en")]
+    rows += [(903, f"{long} BLARG snerk", "xx")]
+    labels = [(n, int(n % 5 == 0)) for n in range(600)]
+    labels += [(0, 1), (700, None), (5000, 1), (None, 1)]
     documents = frame(spark, [*rows, rows[0], (None, "blarg", "en")], DOCUMENTS)
     bound = SampleBound(rows_per_class=300)
     judged = by("doc_id", judge_toxicity(documents, frame(spark, labels, LABELS), bound, SMALL))
@@ -36,13 +38,14 @@ def test_held_out_and_odd_documents_are_judged_by_their_whole_text(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "blarg", "en"), (2, None, None)]])
 def test_without_labels_nothing_is_rejected(spark, rows):
-    judged = judge_toxicity(frame(spark, rows, DOCUMENTS), frame(spark, [], LABELS), architecture=SMALL)
+    documents, labels = frame(spark, rows, DOCUMENTS), frame(spark, [], LABELS)
+    judged = judge_toxicity(documents, labels, architecture=SMALL)
     assert [row.rejected for row in judged.collect()] == [False] * len(rows)
 
 
 def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     scores = {"en": (0.1, 0.9), "fr": (0.705, 0.9), "de": (0.1, 0.205)}
-    rows = [(lang, pair[toxic], bool(toxic)) for lang, pair in scores.items() for toxic in (0, 1)] * 20
+    rows = [(lang, scores[lang][toxic], toxic) for lang in scores for toxic in (False, True)] * 20
     scored = frame(spark, [*rows, ("rare", 0.9, False)], "lang string, score double, toxic boolean")
     thresholds = dict(calibrate_thresholds(scored).collect())
     assert thresholds == {"en": 0.5, "fr": 0.71, "de": 0.2, "rare": 0.5}
@@ -53,7 +56,8 @@ def test_a_learning_step_follows_the_gradient():
     network = train_cnn(texts, np.arange(50) % 5 == 0, SMALL, Schedule(epochs=0))
     network.embeddings = np.random.default_rng(0).normal(0, 0.02, network.embeddings.shape)
     network.kernels = [kernel.astype(float) for kernel in network.kernels]
-    words, weights = texts[1], [network.embeddings, *network.kernels, network.biases, network.output]
+    words = texts[1]
+    weights = [network.embeddings, *network.kernels, network.biases, network.output]
     directions = [np.random.default_rng(1).normal(size=array.shape) for array in weights]
 
     def loss_after(step):

@@ -70,7 +70,9 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     assert [verdicts[n] for n in range(len(urls))] == list(urls.values())
 
 
-@pytest.mark.parametrize("urls", [[], [*(f"http://a.net/es/{n}" for n in range(20)), "http://a.org"]])
+@pytest.mark.parametrize(
+    "urls", [[], [*(f"http://a.net/es/{n}" for n in range(20)), "http://a.org"]]
+)
 def test_without_examples_of_both_kinds_only_rules_block(spark, urls):
     result = filter_urls(frame(spark, enumerate(urls), PAGES), URL_RULES).collect()
     assert len(result) == len(urls)

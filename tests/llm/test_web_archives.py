@@ -13,7 +13,8 @@ LONG = bytes(range(256)) * 10_000
 
 def record(version, url, date, block, missing=0):
     extra = "200 - - 0 old.arc " if version == 2 else ""
-    return f"{url} 192.0.2.1 {date} text/html {extra}{len(block) + missing}\n".encode() + block + b"\n"
+    line = f"{url} 192.0.2.1 {date} text/html {extra}{len(block) + missing}\n"
+    return line.encode() + block + b"\n"
 
 
 def description(version):
@@ -37,7 +38,8 @@ def test_both_versions_convert_and_read_back(spark, tmp_path):
         record(2, "http://b.example/empty", "19970101000000", HEAD),
     ]
     (source / "one.arc").write_bytes(b"".join(plain))
-    (source / "more" / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, packed)) + b"\x1f\x8b\x08")
+    cut_off = b"\x1f\x8b\x08"
+    (source / "more" / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, packed)) + cut_off)
 
     report = by("file", convert_arc(spark, str(source), str(target)))
     counts = {name: tuple(row)[1:] for name, row in report.items()}

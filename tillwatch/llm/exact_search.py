@@ -27,8 +27,8 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """
     vectors = identified(embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding"), "vec_id")
     finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
-    entries = f"transform(embedding, (x, i) -> (bigint(i) AS term, floor({scale} * double(x)) AS n))"
-    weights = f"map_from_entries(filter({entries}, entry -> entry.n != 0))"
+    entry = f"(bigint(i) AS term, floor({scale} * double(x)) AS n)"
+    weights = f"map_from_entries(filter(transform(embedding, (x, i) -> {entry}), e -> e.n != 0))"
     return vectors.where(finite).select("vec_id", *named(weights=weights))
 
 
@@ -46,19 +46,24 @@ def top_k(
     query score 0, and scores beyond 64 bits stop at that range's end. Rows with a null id or
     map take no part. The last two parameters size the tasks and never change the result.
     """
-    queries, corpus = (materialize(rows["vec_id", "weights"].dropna()) for rows in (queries, corpus))
+    usable = (rows.select("vec_id", "weights").dropna() for rows in (queries, corpus))
+    queries, corpus = map(materialize, usable)
     n_blocks, n_shards = _n_parts(queries, block_postings), _n_parts(corpus, shard_postings)
     tasks = settings.parallelism(corpus.sparkSession)
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        places = {own: f"pmod(xxhash64(vec_id), {n_own})", other: f"explode(sequence(0L, {n_other - 1}))"}
+        places = {
+            own: f"pmod(xxhash64(vec_id), {n_own})",
+            other: f"explode(sequence(0L, {n_other - 1}))",
+        }
         tiled = rows.select("*", *named(**places)).repartition(tasks, "block", "shard")
         return tiled.groupBy("block", "shard")
 
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
     shards = dealt(corpus, "shard", n_shards, "block", n_blocks)
     best = blocks.cogroup(shards).applyInArrow(
-        lambda block, shard: _search(block, shard, k), "query_id bigint, vec_id bigint, score bigint"
+        lambda block, shard: _search(block, shard, k),
+        "query_id bigint, vec_id bigint, score bigint",
     )
     rank = named(rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
     return best.select("query_id", *rank, "vec_id", "score").where(f"rank <= {k}")

@@ -174,7 +174,8 @@ def _components(
     hubs = attach(stars, labels.selectExpr("doc_id AS pivot", "label AS hub"), ["pivot"])
     members = hubs.join(labels, "doc_id").select("hub", "doc_id", "n_shingles", "label").distinct()
     links = compare(compacted(members.withColumn("probes", F.expr("label != hub"))))
-    joined = attach(labels, connected_components(links).withColumnRenamed("node", "label"), ["label"])
+    groups = connected_components(links).withColumnRenamed("node", "label")
+    joined = attach(labels, groups, ["label"])
     return joined.selectExpr("doc_id AS node", "coalesce(component, label) AS component")
 
 

@@ -36,9 +36,7 @@ _PIECES = pa.schema(
 _SEAT_COLUMNS = ("length", "first_rank", "n_seats", "first_sequence", "per_sequence", "offset")
 
 
-def cut_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
-) -> DataFrame:
+def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize ``doc_id``, ``text``, append ``end_id`` and cut what exceeds ``capacity``.
 
     Pieces are full but for a document's first. One row per piece: ``doc_id``, ``piece`` from 0,
@@ -97,7 +95,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``pieces`` that attention must keep apart."""
+    """Per ``sequence_id``: its ``ids``, and the ``pieces`` that attention must keep apart."""
     content = named(content="sort_array(collect_list(struct(`offset`, length, doc_id, ids)))")
     layout = "p -> struct(p.doc_id AS doc_id, p.offset AS `offset`, p.length AS length)"
     return (

@@ -77,9 +77,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     metadata = identified(materialize(documents.select("doc_id", *measures)), "doc_id")
     dimensions = ["ln(size)", "bytes_per_character", "text_crc32"]
     shards = assign_shards(metadata, "doc_id", "size", dimensions, n_shards=N_SHARDS)
-    return metadata.join(shards, "doc_id").selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return metadata.join(shards, "doc_id").selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"filter(findings, f -> array_contains({literal(chosen)}, f.kind))"
 
     def spelled(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     return scanned.select(
         "doc_id",

@@ -32,7 +32,8 @@ shingles AS (
     SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ')
                                     FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM docs WHERE len(w) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2),

@@ -63,10 +63,11 @@ def running_total(
     place = [*keys, *order]
     cuts = even_cuts(rows, place, _SLICES_PER_TASK * settings.parallelism(rows.sparkSession))
     sliced, slice_keys = cuts.with_range(rows, "_slice", place), [*keys, "_slice"]
+    earlier_slices = over(keys, ["_slice"], EARLIER_ROWS)
     carried = (
         sliced.groupBy(*slice_keys)
         .agg(*named(_weight=f"sum({weight})"))
-        .select(*slice_keys, *named(_carried=f"sum(_weight) {over(keys, ['_slice'], EARLIER_ROWS)}"))
+        .select(*slice_keys, *named(_carried=f"sum(_weight) {earlier_slices}"))
         .where("_carried IS NOT NULL")
     )
     return (

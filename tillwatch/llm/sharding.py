@@ -70,7 +70,7 @@ def _widths(axes: Sequence[str], prefix: str = "") -> dict[str, str]:
 
 
 def _with_point(located: DataFrame, axes: Sequence[str], most_bytes: int) -> DataFrame:
-    """Rows with equal coordinates share a ``point``; in a crowd that is too heavy, ids part them."""
+    """Rows with equal coordinates share a ``point``; in too heavy a crowd, ids part them."""
     located = located.withColumn("place", F.struct(*axes))
     crowds = located.groupBy("place").agg(*named(crowded=f"sum(bytes) > {most_bytes}"))
     point = f"struct({listed(axes)}, if(crowded, id, NULL) AS id)"

@@ -117,7 +117,8 @@ def _draw(labelled: DataFrame, bound: SampleBound) -> DataFrame:
     )
     drawn_bytes = F.expr("sum(n_bytes) OVER (PARTITION BY toxic ORDER BY ticket)")
     drawn = toxic.unionByName(clean).withColumn("drawn_bytes", drawn_bytes)
-    return drawn.where(f"drawn_bytes <= {bound.bytes_per_class}").select("doc_id", "toxic", "ticket")
+    fitting = drawn.where(f"drawn_bytes <= {bound.bytes_per_class}")
+    return fitting.select("doc_id", "toxic", "ticket")
 
 
 def _fit(sample: DataFrame, architecture: Architecture) -> TextCnn:

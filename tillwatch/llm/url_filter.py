@@ -62,7 +62,7 @@ class UrlModels:
     def _log_ratios(self, grams: DataFrame) -> DataFrame:
         steps = _with_suffixes(grams, self.max_order)
         steps = attach(attach(steps, self.shares, ["suffix"]), self.escapes, ["context"])
-        parts = "struct(n_context, accepted_share, accepted_escape, rejected_share, rejected_escape)"
+        parts = "(n_context, accepted_share, accepted_escape, rejected_share, rejected_escape)"
 
         def likelihood(model: str) -> str:
             blend = f"coalesce(step.{model}_share, 0) + coalesce(step.{model}_escape, 1) * shorter"
