@@ -88,14 +88,16 @@ def test_from_a_csv_file_to_the_reconciliation_report(spark, run, tmp_path, at,
 
 def test_running_a_rewriting_job_twice_changes_no_report(spark, run, at, sample_dir):
     ledger, speed = "~/txn_history.parquet", "~/speed_scores.parquet"
-    spark.read.parquet(f"{sample_dir}/batch_scores.parquet").write.parquet(at("batch_scores.parquet"))
+    batch_scores = spark.read.parquet(f"{sample_dir}/batch_scores.parquet")
+    batch_scores.write.parquet(at("batch_scores.parquet"))
 
     def reports():
         run(f"ingest --source {sample_dir}/csv_lines.parquet --table ~/lines --quarantine ~/bad")
         run(f"build-ledger --table ~/lines --ledger {ledger}")
         run(f"repair --source {sample_dir}/speed_scores.parquet --table {speed}")
         run(f"compact --table {speed}")
-        named = [values(run_query(spark, n, at(""))) for n in ("type_filter_effect", "flag_crosstab")]
-        return named, spark.read.parquet(at("lines")).count()
+        names = ("type_filter_effect", "flag_crosstab")
+        results = [values(run_query(spark, name, at(""))) for name in names]
+        return results, spark.read.parquet(at("lines")).count()
 
     assert reports() == reports()

@@ -61,7 +61,8 @@ def test_a_long_chain_takes_far_fewer_passes_than_it_has_links(spark, monkeypatc
     passes, lookup = [], graph.lookup
     monkeypatch.setattr(graph, "lookup", lambda *args: passes.append(1) or lookup(*args))
     edges = [(n, n + 1, 2 * n + 1 if dead_end else n // 3) for n in range(300)] + [(300, 301, 0)]
-    edges += [(n + 1000 * i, n + 1000 * (i + 1), 2 * n) for n in range(300) for i in range(dead_end)]
+    for depth in range(dead_end):
+        edges += [(n + 1000 * depth, n + 1000 * (depth + 1), 2 * n) for n in range(300)]
     starts = frame(spark, "node long, time int", [(0, 0)])
     arrivals = graph.earliest_arrivals(starts, frame(spark, EDGES, edges))
     assert values(arrivals) == relaxed([(0, 0)], edges)

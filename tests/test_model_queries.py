@@ -96,7 +96,7 @@ def test_the_nightly_job_publishes_the_whole_holdout(rows, sample_dir):
 
 @query("retrain_and_publish")
 def test_all_trees_of_the_nightly_model_split(rows, stored_models):
-    n_splitting = {len({n.tree_no for n in model.nodes if not n.is_leaf}) for model in stored_models}
+    n_splitting = {len({n.tree_no for n in m.nodes if not n.is_leaf}) for m in stored_models}
     assert rows and n_splitting == {200}
 
 

@@ -27,10 +27,8 @@ def layers(spark):
         {"txn_key": key, "fraud_probability": p, "is_flagged": int(p >= 0.5)}
         for key, p, _, _ in [*SCORES, SCORES[0]]
     ]
-    batch = [
-        {"txn_key": key, "batch_fraud_probability": p, "batch_is_flagged": int(p >= 0.5), "isfraud": y}
-        for key, _, p, y in SCORES
-    ]
+    columns = ("txn_key", "batch_fraud_probability", "batch_is_flagged", "isfraud")
+    batch = [dict(zip(columns, (key, p, int(p >= 0.5), label))) for key, _, p, label in SCORES]
     return {
         "speed_scores": frame(spark, schemas.SPEED_SCORES, speed),
         "batch_scores": frame(spark, schemas.BATCH_SCORES, batch),
@@ -45,8 +43,9 @@ def test_accounts_are_counted_on_each_side(spark, report):
 
 def test_a_folders_lines_are_unfinished_malformed_or_records(spark, report):
     good = staged_record()
-    lines = [("16", "a", good), ("16", "a", good), ("16", "a", "{"), ("16", ".b", good), ("17", ".c", "")]
-    folders = report("staging_folder_report", staged_lines=frame(spark, schemas.STAGED_LINES, lines))
+    lines = [*[("16", "a", good)] * 2, ("16", "a", "{"), ("16", ".b", good), ("17", ".c", "")]
+    staged = frame(spark, schemas.STAGED_LINES, lines)
+    folders = report("staging_folder_report", staged_lines=staged)
     assert folders == [("16", 4, 1, 1, 2), ("17", 1, 1, 0, 0)]
 
 

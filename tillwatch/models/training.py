@@ -109,7 +109,7 @@ def prepare(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Traini
 
 
 def _bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list]:
-    """Both classes' exact quantiles, so that narrow ranges where frauds gather get their own bins."""
+    """Both classes' exact quantiles, so narrow ranges where frauds gather get their own bins."""
     levels = {f"edge_{i}": i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)}
     values = melt(rows, ["isfraud"], features, "feature")
     edges = {name: set() for name in features}

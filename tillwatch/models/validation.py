@@ -136,12 +136,14 @@ def _out_of_time_scores(
         return fit_boosted_trees(training, settings).model
 
     models = _in_parallel(rows.sparkSession, fit, product(feature_sets, fitted))
-    tests = {trial: (splits[trial[1]], models.get(trial)) for trial in product(feature_sets, splits)}
+    trials = product(feature_sets, splits)
+    tests = {(name, fold): (splits[fold], models.get((name, fold))) for name, fold in trials}
     return _score_tests(rows, tests, feature_set=feature_sets, fold=FOLDS)
 
 
 def _fold_results(scores: DataFrame, folds: DataFrame, feature_sets: Iterable[str]) -> DataFrame:
-    quality = assess(scores.where("score IS NOT NULL"), "score", feature_set=feature_sets, fold=FOLDS)
+    scored = scores.where("score IS NOT NULL")
+    quality = assess(scored, "score", feature_set=feature_sets, fold=FOLDS)
     return quality.select("feature_set", "fold", "auc", "pr_auc").join(folds, "fold")
 
 

@@ -28,7 +28,7 @@ class Memory:
 
     ``thin`` shortens a frame of many accounts' notes. ``merge`` takes an array per column, with
     one account's old and new notes in order of time, and returns the same of what to remember.
-    After ``term`` without a note, the state is released, but for its last note if it ``keeps_last``.
+    After ``term`` without a note, the state is released; ``keeps_last`` spares its last note.
     """
 
     thin: Callable[[pd.DataFrame], pd.DataFrame]
