@@ -1,9 +1,9 @@
 """A positional inverted index over a corpus, and phrase and proximity search in it.
 
 The index is partitioned by document, as a search engine's is: every task sorts the postings of
-its own documents by term and writes them as one Parquet segment. Building it shuffles no text,
-and the list of a very frequent word is spread over all segments. A term is the 64-bit hash of a
-word. Everything here is DataFrame code.
+its own documents by term and writes them as one Parquet segment. Postings are never shuffled by
+term, and the list of a very frequent word is spread over all segments. A term is the 64-bit hash
+of a word. Everything here is DataFrame code.
 """
 
 from dataclasses import dataclass
@@ -58,7 +58,8 @@ def build_index(documents: DataFrame, location: str) -> PhraseIndex:
     Null and empty texts are documents of no words. Ids are settled by ``identified``.
     """
     texts = identified(documents.select("doc_id", "text"), "doc_id")
-    tokens = texts.selectExpr(
+    # Postings take ten times the room of their text, so a whole input split would spill its sort.
+    tokens = texts.hint("rebalance", "doc_id").selectExpr(
         "bigint(doc_id) AS doc_id",
         f"posexplode(concat({words('text')}, array(NULL))) AS (position, word)",
     )
