@@ -61,6 +61,8 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 
+_BLOCK_CHARACTERS = 256
+
 
 def scan_versions(
     versions: DataFrame, keys: Sequence[str], ledger_location: str, rules: Sequence[Rule] = RULES
@@ -107,12 +109,12 @@ def redact(
     """
     found = scanned.select(*named(name=f"struct({listed(keys)})"), F.inline("findings"))
     reach = f"max(end) {over(['name'], ['start', 'end'], EARLIER_ROWS)}"
-    gap = "struct(coalesce(reach, 0) + 1 AS first, start - coalesce(reach, 0) AS length)"
+    gap = "struct(coalesce(reach, 0) AS start, start AS end)"
     gaps = f"sort_array(collect_list({gap}) FILTER (WHERE reach IS NULL OR start > reach))"
     layouts = found.withColumn("reach", F.expr(reach)).groupBy("name")
     layouts = layouts.agg(*named(gaps=gaps, tail="max(end) + 1"))
 
-    kept = "transform(gaps, gap -> substring(row.text, gap.first, gap.length))"
+    kept = _excerpts("row.text", "gaps")
     text = F.array_join(F.expr(f"array_append({kept}, substring(row.text, tail))"), placeholder)
     changed = F.col("row").withField("text", F.col("redacted"))
     if length_column in versions.columns:
@@ -126,6 +128,20 @@ def redact(
     )
 
 
+def _excerpts(text: str, spans: str) -> str:
+    """SQL for the parts of a text that lie in an array of spans, in time linear in both.
+
+    ``substring`` counts characters from the start of its string, so each call is given only the
+    blocks that its span touches. The outer ``transform`` has the blocks cut once for all spans.
+    """
+    size = _BLOCK_CHARACTERS
+    blocks = f"regexp_extract_all({text}, '(?s).{{1,{size}}}+', 0)"
+    numbers = f"sequence(int(span.start DIV {size}), int(span.end DIV {size}))"
+    touched = f"array_join(transform({numbers}, n -> get(blocks, n)), '')"
+    excerpt = f"substring({touched}, span.start % {size} + 1, span.end - span.start)"
+    return f"transform(array({blocks}), blocks -> transform({spans}, span -> {excerpt}))[0]"
+
+
 def _unseen(addresses: DataFrame, ledger: Table, rules: Sequence[Rule]) -> DataFrame:
     """The rule versions that each blob is ``due`` for, and the name of one text that holds it."""
     blobs = addresses.groupBy("blob_id").agg(*named(name="min(name)"))
