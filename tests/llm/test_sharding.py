@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import by, frame
-from tillwatch.llm.sharding import assign_shards
+from tests.llm.support import by, documents, frame
+from tillwatch.llm.sharding import assign_shards, write_shards
 
 ROWS = "doc_id bigint, size bigint, x double, y double"
 
@@ -42,5 +43,20 @@ def test_a_grid_is_cut_into_its_quadrants(spark):
     assert quadrants == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
+def test_each_shard_is_written_as_one_file_in_slot_order(spark, tmp_path):
+    texts = {n: "word " * (n % 9) if n % 10 else None for n in range(60, 0, -1)}
+    rows = documents(spark, texts)
+    shards = assign_shards(rows, "doc_id", "octet_length(text)", ["length(text)"], n_shards=3)
+    write_shards(rows, "doc_id", shards, str(tmp_path / "shards"))
+
+    written = {}
+    for shard in range(3):
+        [file] = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
+        for slot, row in enumerate(pq.ParquetFile(file).read().to_pylist()):
+            written[row["doc_id"]] = (row["text"], row["name"], shard, slot)
+    placed = by("doc_id", shards)
+    assert written == {n: (texts[n], "clash", placed[n].shard, placed[n].slot) for n in texts}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not shards_of(spark, [], n_shards=2)

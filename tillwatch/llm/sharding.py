@@ -1,7 +1,7 @@
 """Cutting a table into shards of equal bytes that are boxes in the space of its metadata.
 
 The shards are the leaves of a k-d tree. A whole level of the tree is split at once, from the
-metadata alone: texts are never shuffled. Everything here is DataFrame code.
+metadata alone: texts move only when the shards are written. Everything here is DataFrame code.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import settings
 from tillwatch.functions.sql import listed, literal, named, parsed
 from tillwatch.llm.relational import attach, identified, running_total
 from tillwatch.operators.sizing import compacted
@@ -60,6 +61,22 @@ def assign_shards(
     return slotted.select(F.col("id").alias(key), "shard", "slot")
 
 
+def write_shards(rows: DataFrame, key: str, shards: DataFrame, location: str) -> None:
+    """Write the rows to a new location, as one Parquet file in slot order per folder ``shard=N``.
+
+    ``shards`` is the result of ``assign_shards``. Keys are settled as they are there, and a column
+    of the rows that is called ``shard`` gives way to the new one.
+    """
+    whole = identified(rows.drop("shard"), key).select(key, *named(_row="struct(*)"))
+    (
+        attach(whole, shards.select(key, "shard"), [key], "inner")
+        .select("_row.*", "shard")
+        .repartitionById(settings.parallelism(rows.sparkSession), "shard")
+        .sortWithinPartitions("shard", key)
+        .write.parquet(location, partitionBy="shard")
+    )
+
+
 def _finite(dimension: str) -> str:
     # Halving keeps the difference of any two values finite; adding 0 turns -0.0 into 0.0.
     return f"if(abs(double({dimension})) < double('inf'), double({dimension}) / 2 + 0D, NULL)"
