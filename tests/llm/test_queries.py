@@ -1,6 +1,6 @@
 import hashlib
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow.parquet as pq
@@ -45,3 +45,29 @@ def test_the_secrets_digest_is_that_of_the_base_spans(spark, sample_dir):
         base = [s for s in row.spans.split(",") if s.startswith(("assign", "access", "hex"))]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(base)
+
+
+def test_all_documents_lie_in_shards_of_near_equal_bytes(spark, sample_dir):
+    texts = column_by_id(sample_dir, "documents", "text")
+    placed, shards = by("doc_id", queries.document_shards(spark, sample_dir)), defaultdict(list)
+    assert set(placed) == set(texts)
+    for doc_id, row in placed.items():
+        content = (texts[doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(content) + 8, zlib.crc32(content))
+        shards[row.shard].append(row)
+    sizes = [row.size for row in placed.values()]
+    assert set(shards) <= set(range(queries.N_SHARDS))
+    for rows in shards.values():
+        assert sorted(row.slot for row in rows) == list(range(len(rows)))
+        assert abs(sum(row.size for row in rows) - sum(sizes) / queries.N_SHARDS) <= max(sizes)
+
+
+def test_packed_sequences_are_gapless_and_nearly_full(spark, sample_dir):
+    pieces = queries.packed_sequences(spark, sample_dir).orderBy("offset").collect()
+    filled = Counter()
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert {piece.doc_id for piece in pieces} == set(column_by_id(sample_dir, "documents", "text"))
+    assert max(filled.values()) <= queries.SEQUENCE_TOKENS
+    assert filled.total() >= 0.99 * queries.SEQUENCE_TOKENS * len(filled)

@@ -13,7 +13,7 @@ from tillwatch.llm.chat import format_conversations
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.exact_search import quantize, top_k
 from tillwatch.llm.near_duplicates import group_near_duplicates
-from tillwatch.llm.packing import cut_pieces, place_pieces
+from tillwatch.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tillwatch.llm.phrase_index import build_index
 from tillwatch.llm.relational import identified
 from tillwatch.llm.secret_scan import BASE_RULES, scan_versions
@@ -139,12 +139,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in sequences of 1,024 tokens, with its checksum."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    pieces = _pieces(documents, tokenizer_dir)
     digested = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
     return place_pieces(digested, SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, with their token ids."""
+    return assemble_sequences(place_pieces(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``packing_manifest`` of all documents."""
     return packing_manifest(read(spark, data_dir, "documents"))
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
