@@ -7,18 +7,24 @@ they were given, whatever their names.
 Every stage leaves out rows without a ``doc_id`` and keeps one of the rows that share an id. Null
 and empty texts are never copies, contaminated or secret, and are packed as an end mark alone.
 Texts of any length are read whole, and no documents in give none out.
+
+``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` writes the clean documents and their sequences.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.near_duplicates import group_near_duplicates
 from tillwatch.llm.phrase_index import build_index
-from tillwatch.llm.queries import packing_manifest, read, training_labels
+from tillwatch.llm.queries import packing_manifest, read, training_labels, training_sequences
 from tillwatch.llm.relational import attach, identified
 from tillwatch.llm.secret_scan import redact, scan_versions
 from tillwatch.llm.toxicity import judge_toxicity
+from tillwatch.session import start_session
 from tillwatch.sources.scratch import materialize, scratch_location
 
 
@@ -65,8 +71,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to shared storage."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the clean ``documents``, and their ``sequences`` with token ids, to a new folder."""
+    clean = _apply(spark, sf_dir, STAGES[:-1])
+    clean.write.parquet(f"{output}/documents.parquet")
+    training_sequences(clean).write.parquet(f"{output}/sequences.parquet")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=export.__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="an unused folder for the result")
+    options = parser.parse_args(argv)
+    export(start_session("tillwatch corpus"), options.data_dir, options.output)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
@@ -74,3 +99,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return attach(rows, dropped.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
+
+
+if __name__ == "__main__":
+    main()
