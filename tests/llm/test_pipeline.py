@@ -1,7 +1,12 @@
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, main
 from tests.llm.support import by, frame, prose
+from tillwatch.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, TOKENIZER_FILE
 from tillwatch.sources.scratch import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -42,6 +47,28 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, data_dir):
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, data_dir).collect()} == kept
 
 
+def test_the_exported_sequences_decode_to_the_clean_documents(spark, data_dir, at):
+    # The password is made up for the test.
+    clean = {n: prose(n, 100) for n in range(300, 320)}
+    texts = clean | {320: clean[300], 321: ITEM, 322: "password=made-up-value"}
+    rows = [(n, text, "en", "web", len(text)) for n, text in texts.items()]
+    frame(spark, rows, DOCUMENTS).write.parquet(at("documents.parquet"))
+    main([data_dir, at("output")])
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    decoded = {}
+    for sequence in spark.read.parquet(at("output/sequences.parquet")).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) <= SEQUENCE_TOKENS
+        for doc_id, offset, length in sequence.pieces:
+            *body, end = ids[offset : offset + length]
+            assert end == END_OF_DOCUMENT_ID
+            decoded[doc_id] = tokenizer.decode(body)
+    written = by("doc_id", spark.read.parquet(at("output/documents.parquet")))
+    assert decoded == {n: row.text for n, row in written.items()}
+    assert decoded == clean | {322: "password=<SECRET>"}
+
+
 def test_no_documents_give_no_rows(spark, data_dir):
     for _, stage in STAGES:
         assert stage(spark, frame(spark, [], DOCUMENTS), data_dir).isEmpty()
