@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillwatch import settings
+from tillwatch.functions.sql import named
 from tillwatch.sources.scratch import cached, materialize
 
 _ROW_OVERHEAD_BYTES = 48
@@ -32,11 +33,20 @@ def compacted(rows: DataFrame) -> DataFrame:
         return materialize(rows.coalesce(min(n_files, settings.parallelism(rows.sparkSession))))
 
 
-def in_one_wave(rows: DataFrame) -> DataFrame:
-    """Rows in no more partitions than there are tasks at a time, ready for a sketch.
+def partial_sketches(rows: DataFrame, *keys: str, **sketches: str) -> DataFrame:
+    """Per key, as many rows of ``sketches`` as there are tasks at a time, ready to be merged.
 
     A single task merges a sketch's parts, and it must not get one for every split of the input.
     """
+    lot = named(_lot=f"spark_partition_id() % {settings.parallelism(rows.sparkSession)}")
+    return rows.select("*", *lot).groupBy(*keys, "_lot").agg(*named(**sketches)).drop("_lot")
+
+
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Rows in no more partitions than there are tasks at a time.
+
+    This stands in for ``partial_sketches`` where Spark keeps a sketch's state to itself.
+    """
     return rows.coalesce(settings.parallelism(rows.sparkSession))
 
 

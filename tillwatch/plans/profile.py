@@ -1,5 +1,6 @@
 """A first look at the ledger: completeness, class balance, volumes and distributions."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tillwatch.functions.clock import DAY_NO
 from tillwatch.functions.features import IS_SCORED_TYPE
 from tillwatch.functions.sql import all_present, literal, named, parsed
 from tillwatch.operators.reshape import fan_out, melt
-from tillwatch.operators.sizing import in_one_wave, reusable
+from tillwatch.operators.sizing import partial_sketches, reusable
 from tillwatch.operators.statistics import QUARTILES, describe, description_of, quantiles
 from tillwatch.operators.windows import count_earlier_rows
 
@@ -18,6 +19,8 @@ WHISKER_REACH = 1.5
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+# Enough that no count is off by half of what makes a receiver heavy.
+_COUNTERS_PER_CANDIDATE = 5
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -123,11 +126,13 @@ def active_accounts(ledger: DataFrame) -> DataFrame:
         # Hashed first, because the sketch would skip an empty name.
         return f"hll_sketch_agg(if({account} IS NULL, NULL, xxhash64({account})), {_SKETCH_BITS})"
 
-    days = (
-        in_one_wave(ledger.where(f"{IS_SCORED_TYPE} AND step IS NOT NULL"))
-        .groupBy(*named(day_no=DAY_NO))
-        .agg(*named(n_rows="count(*)", origins=sketch("nameorig"), receivers=sketch("namedest")))
+    dated = ledger.where(f"{IS_SCORED_TYPE} AND step IS NOT NULL")
+    sketches = {"origins": sketch("nameorig"), "receivers": sketch("namedest")}
+    parts = partial_sketches(
+        dated.withColumns(parsed(day_no=DAY_NO)), "day_no", n_rows="count(*)", **sketches
     )
+    merged = {name: f"hll_union_agg({name})" for name in sketches}
+    days = parts.groupBy("day_no").agg(*named(n_rows="sum(n_rows)", **merged))
     estimates = named(
         n_origins="hll_sketch_estimate(origins)",
         n_destinations="hll_sketch_estimate(receivers)",
@@ -143,8 +148,12 @@ def heavy_destinations(ledger: DataFrame, min_share: float = 0.001) -> DataFrame
     receiver. A second scan counts those exactly, so the other accounts are never shuffled.
     """
     names = ledger.select("namedest").where("namedest IS NOT NULL")
-    sketched = in_one_wave(names).freqItems(["namedest"], min_share / 2).toDF("names")
-    candidates = F.broadcast(sketched.selectExpr("explode(names) AS candidate"))
+    most = math.ceil(2 / min_share)
+    sketch = f"approx_top_k_accumulate(namedest, {_COUNTERS_PER_CANDIDATE * most})"
+    top = named(top=f"approx_top_k_estimate(approx_top_k_combine(sketch), {most})")
+    # Unlike a global aggregate, a constant key gives no row where there is nothing to merge.
+    sketched = partial_sketches(names, sketch=sketch).groupBy(F.lit(True)).agg(*top)
+    candidates = F.broadcast(sketched.selectExpr("explode(top.item) AS candidate"))
     return (
         names.join(candidates, F.expr("namedest = candidate"), "left")
         .groupBy(*named(namedest="candidate"))
