@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tests.helpers import AS_IF_LARGE
+from tillwatch.jobs.replay import send_rows
 from tillwatch.models.store import load_model
 from tillwatch.plans.features import batch_features
 from tillwatch.queries import run_query
+from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources import staging
 from tillwatch.sources import topic as topics
 from tillwatch.sources.datasets import LEDGER, MESSAGES, STAGED_LINES
@@ -73,6 +75,19 @@ def test_large_results_pass_no_single_task_and_no_cross_join(
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+def test_a_replay_is_put_in_order_before_it_is_encoded(spark, sample_dir, plan_of, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topics, "publish", lambda messages, *_: sent.append(messages))
+    send_rows(LEDGER.read(spark, sample_dir), "/a/folder")
+    above, below = plan_of(sent[0].orderBy(*ARRIVAL_ORDER)).split("Exchange")
+    assert "payload" in above and "payload" not in below
+
+
+@pytest.mark.parametrize("name", ["approx_active_accounts", "heavy_destinations"])
+def test_mergeable_sketches_keep_the_splits_of_the_scan(spark, sample_dir, plan_of, name):
+    assert "Coalesce" not in plan_of(run_query(spark, name, sample_dir))
+
+
 def test_the_schema_report_shuffles_no_payload(spark, sample_dir, capsys):
     run_query(spark, "message_schema_report", sample_dir).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)

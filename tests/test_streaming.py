@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import START, frame, ledger_rows, message, records, topic_rows, values
-from tillwatch import schemas
+from tillwatch import schemas, settings
 from tillwatch.functions.clock import DAY, HOUR, MICROSECOND
 from tillwatch.sources import staging
 from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import read_table
 from tillwatch.sources.datasets import VERDICTS
+from tillwatch.sources.tables import Table
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
 from tillwatch.streaming.ground_truth import ground_truth_keeper
 from tillwatch.streaming.playback import session_sized_for
@@ -78,6 +79,16 @@ def test_all_outputs_of_the_scorer_agree_after_a_crash(spark, at, send, models,
     assert all(re.fullmatch(r"\d{4}-\d\d-\d\d--\d\d", name) for name in folders)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, at, send, configure):
+    configure({settings.REPLAY_BATCH_BYTES: 1, "spark.sql.adaptive.enabled": False})
+    send(*map(message, range(19, -1, -1)))
+    send(*map(message, range(39, 19, -1)))
+    drain(counts.destination_counter(spark, at("topic"), at("counted"), at("checkpoint")))
+    counted = Table(spark, at("counted"))
+    assert counted.n_loads == 4
+    assert values(counted.read(), "msg_id", "dest_txn_count_so_far") == [(n, n) for n in range(40)]
+
+
 def test_the_scorer_needs_an_output(spark, at, models):
     with pytest.raises(ValueError, match="needs a staging area"):
         scorer(spark, at("topic"), models, 1, at("checkpoint"))

@@ -52,6 +52,9 @@ def send_rows(rows: DataFrame, topic: str, limit: int | None = None) -> ReplayRe
     if limit is not None and limit < sendable:
         rows = count_earlier_rows(rows, [], ["row_id"], "place").where(f"place < {limit}")
         sendable = limit
+    if not topics.kafka_options(topic):
+        # A folder sorts its messages. Dealing out the rows instead keeps JSON out of that shuffle.
+        rows = rows.repartitionByRange("row_id")
 
     delivery = uuid.uuid4().hex
     messages = (

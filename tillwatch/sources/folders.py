@@ -1,5 +1,6 @@
 """The few file-system calls that jobs need, on whatever storage Hadoop can reach."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,6 +51,12 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._entry(name), target):
             raise OSError(f"cannot move {self.path(name)} to {self.path(new_name)}")
 
+    def touch_in_order(self, pattern: str) -> None:
+        """Give numbered files modification times that rise with their numbers and end now."""
+        for name in sorted(self.names(pattern), key=len):
+            time.sleep(0.001)
+            self._fs.setTimes(self._entry(name), time.time_ns() // 1_000_000, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

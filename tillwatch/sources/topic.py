@@ -3,6 +3,9 @@
 A topic's location is ``kafka://host:port[,host:port]/name`` (this needs Spark's Kafka connector)
 or a folder of Parquet files that stands in for it. Either way its rows follow ``schemas.TOPIC``.
 Connector options follow the name, as in ``?maxOffsetsPerTrigger=1000000&kafka.group.id=scorer``.
+
+A folder's files follow each other in the order of their modification times, so a copy of a topic
+must keep those.
 """
 
 from urllib.parse import parse_qsl, urlsplit
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.features import IS_SCORED_TYPE, SCORED_TYPES
 from tillwatch.schemas import ARRIVAL_ORDER, MESSAGE_FIELDS, columns_of
 from tillwatch.sources import json_records
-from tillwatch.sources.datasets import MESSAGES
+from tillwatch.sources.datasets import MESSAGES, is_archive
 from tillwatch.sources.folders import Folder
 
 _PARTITION_BITS = 16
@@ -21,12 +24,12 @@ _BATCH_MESSAGES = 10_000_000
 
 
 def read_stream(spark: SparkSession, topic: str) -> DataFrame:
-    """The topic as a stream, from its earliest message."""
+    """The topic as a stream, from its earliest message. A backlog takes several micro-batches."""
     if kafka := kafka_options(topic):
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", _BATCH_MESSAGES)
         return from_kafka_records(reader.options(**kafka).load())
-    # A delivery's files are in no order among each other, so a micro-batch must take them all.
-    return MESSAGES.stream_at(spark, topic, bounded=False)
+    # An archive's files are in no order among each other, so a micro-batch must take them all.
+    return MESSAGES.stream_at(spark, topic, bounded=not is_archive(topic))
 
 
 def read(spark: SparkSession, topic: str) -> DataFrame:
@@ -47,7 +50,9 @@ def publish(messages: DataFrame, topic: str, delivery: str) -> None:
     folder = Folder(messages.sparkSession, topic)
     if not folder.exists(delivery):
         with folder.committing(delivery) as pending:
-            messages.sortWithinPartitions(*ARRIVAL_ORDER).write.parquet(pending.location)
+            # A micro-batch may then end between any two files.
+            messages.orderBy(*ARRIVAL_ORDER).write.parquet(pending.location)
+            pending.touch_in_order("part-*")
 
 
 def transactions(messages: DataFrame) -> DataFrame:
