@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by, frame, invented_words, prose
-from tillwatch.llm.text_cnn import Architecture, Schedule, train_cnn
+from tillwatch.llm.text_cnn import Architecture, Schedule, TextCnn, train_cnn
 from tillwatch.llm.toxicity import SampleBound, calibrate_thresholds, judge_toxicity
 
 DOCUMENTS, LABELS = "doc_id bigint, text string, lang string", "doc_id bigint, toxic int"
@@ -51,6 +51,14 @@ def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     assert thresholds == {"en": 0.5, "fr": 0.71, "de": 0.2, "rare": 0.5}
 
 
+def test_a_pruned_and_stored_network_gives_the_same_scores():
+    texts = [SMALL.encode(text) for text in (*map(text_of, range(200)), prose(1, 50), None)]
+    network = train_cnn(texts[:100], np.arange(100) % 5 == 0, SMALL)
+    loaded = TextCnn.from_bytes(network.pruned().to_bytes(), SMALL)
+    assert len(loaded.embeddings) < len(network.embeddings) / 10
+    assert list(map(loaded.probability, texts)) == list(map(network.probability, texts))
+
+
 def test_a_learning_step_follows_the_gradient():
     texts = [SMALL.encode(text_of(n)) for n in range(50)]
     network = train_cnn(texts, np.arange(50) % 5 == 0, SMALL, Schedule(epochs=0))

@@ -1,14 +1,48 @@
-"""Moving between Arrow batches and NumPy arrays inside a task."""
+"""Handing texts to a task in Arrow batches, and moving between those and NumPy arrays."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 # 2^64 divided by the golden ratio, the usual odd multiplier for scattering hashes.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for long rows. It gives the session small batches unless a size is set.
+
+    A batch is copied several times outside the heap, and both the JVM and Python hold on to that
+    room, so Spark's default size costs an executor hundreds of megabytes.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of which all but the last have at least so many bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= least_bytes:
+            yield _emptied(held)
+    if held:
+        yield _emptied(held)
+
+
+def _emptied(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One batch in place of its parts, which are let go before the work on it starts."""
+    whole = pa.concat_batches(held)
+    held.clear()
+    return whole
+
 
 def utf8_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The texts of a string column, one at a time. Null is empty."""

@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from tillwatch import settings
 from tillwatch.functions.sql import named
-from tillwatch.llm.batches import MIXER, hash_words, list_column, ranges, utf8_texts
+from tillwatch.llm.batches import MIXER, hash_words, list_column, map_texts, ranges, utf8_texts
 from tillwatch.llm.relational import attach, identified
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.sizing import compacted
@@ -89,7 +89,7 @@ def group_near_duplicates(
     settled by ``identified``. ``block_shingles`` sizes the tasks and never changes the result.
     """
     texts = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id")
-    sketches = materialize(texts.mapInArrow(lambda rows: _sketch(rows, similarity), _SKETCHES))
+    sketches = materialize(map_texts(texts, lambda rows: _sketch(rows, similarity), _SKETCHES))
 
     sets = sketches.where("n_shingles > 0").groupBy("set_digest")
     repeated = sets.agg(*named(original="min(doc_id)", n="count(*)")).where("n > 1").drop("n")

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.functions.sql import named
+from tillwatch.llm.batches import gathered, map_texts
 from tillwatch.llm.configuration_lp import Configuration, plan_bins
 from tillwatch.llm.relational import identified, running_total
 from tillwatch.llm.tokens import TextEncoder
 from tillwatch.sources.scratch import materialize
 
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODED_BYTES = 32 << 20
 _PIECES_PER_BATCH = 2048
 _PIECES = pa.schema(
     {
@@ -50,7 +53,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(definition)
-        for batch in batches:
+        for batch in gathered(batches, _ENCODED_BYTES):
             for doc_id, body in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids = np.append(body, end_id).astype("<u4")
                 borders = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -61,7 +64,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
         for pieces in batched(pieces_of(batches), _PIECES_PER_BATCH):
             yield pa.record_batch(list(zip(*pieces)), _PIECES)
 
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return map_texts(texts, cut, from_arrow_schema(_PIECES))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

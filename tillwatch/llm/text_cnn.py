@@ -5,8 +5,9 @@ so an unseen inflection inherits what its relatives have learnt. Filters of seve
 over the whole text, each keeps its greatest response, and a logistic unit weighs those.
 """
 
+import io
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -28,7 +29,7 @@ class Architecture:
     widths: tuple[int, ...] = (1, 2, 3)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The table rows of each word and of its first six bytes, as an array of pairs."""
+        """The hashes of each word and of its first six bytes, as an array of pairs."""
         words = (text or "").casefold().encode().translate(_BREAKS_TO_SPACES).split()
         stems = (np.array(words, "S8").view("<u8") & _STEM_MASK) * MIXER
         hashes = np.stack([hash_words(words), stems], axis=1)
@@ -45,21 +46,44 @@ class Schedule:
 
 @dataclass
 class TextCnn:
-    """``kernels`` has a (width, dimension, filter) array per width; the others have a row."""
+    """``table_rows`` gives each hash its row of ``embeddings``.
+
+    Per width, ``kernels`` has a (width, dimension, filter) array, and ``biases`` and ``output``
+    have a row.
+    """
 
     architecture: Architecture
+    table_rows: np.ndarray
     embeddings: np.ndarray
     kernels: list[np.ndarray]
     biases: np.ndarray
     output: np.ndarray
     intercept: float
 
+    @classmethod
+    def from_bytes(cls, stored: bytes, architecture: Architecture) -> "TextCnn":
+        rows, embeddings, biases, output, intercept, *kernels = np.load(io.BytesIO(stored)).values()
+        return cls(architecture, rows, embeddings, kernels, biases, output, float(intercept))
+
+    def to_bytes(self) -> bytes:
+        weights = (self.table_rows, self.embeddings, self.biases, self.output, self.intercept)
+        np.savez_compressed(stored := io.BytesIO(), *weights, *self.kernels)
+        return stored.getvalue()
+
+    def pruned(self) -> "TextCnn":
+        """An equal network for scoring, in which all hashes that learnt nothing share one row."""
+        used = self.embeddings.any(axis=1)
+        embeddings = np.pad(self.embeddings[used], ((1, 0), (0, 0)))
+        renumbered = np.cumsum(used, dtype=np.int32) * used
+        return replace(self, table_rows=renumbered[self.table_rows], embeddings=embeddings)
+
     def probability(self, words: np.ndarray) -> float:
         """The chance of the positive class for an encoded text of any length."""
-        return self._combine(self._pool(words)[0])
+        return self._combine(self._pool(self.table_rows.take(words))[0])
 
     def learn(self, words: np.ndarray, label: bool, schedule: Schedule) -> None:
         """One step of gradient descent on the logistic loss of one text."""
+        words = self.table_rows.take(words)
         pooled, places = self._pool(words)
         error = self._combine(pooled) - label
         if abs(error) < _NEGLIGIBLE_ERROR:
@@ -136,7 +160,8 @@ def _initial(
     output = random.normal(0, 0.05, (len(kernels), size))
     kernels[0][0], output[0] = np.eye(size), 1
     odds = (labels.sum() + 0.1) / ((~labels).sum() + 0.9)
-    return TextCnn(architecture, embeddings, kernels, np.zeros_like(output), output, np.log(odds))
+    biases = np.zeros_like(output)
+    return TextCnn(architecture, rows, embeddings, kernels, biases, output, np.log(odds))
 
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> np.ndarray:

@@ -6,7 +6,7 @@ all of them, then decide at what score each language is rejected.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import named, parsed
+from tillwatch.llm.batches import map_texts
 from tillwatch.llm.relational import attach, identified
 from tillwatch.llm.text_cnn import Architecture, TextCnn, train_cnn
 from tillwatch.sources.scratch import materialize
@@ -28,7 +29,7 @@ _ERRORS_PER_UNIT = 10
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that the fit reads of each class. Only this much ever leaves the executors.
+    """The most that the fit reads of each class. Only this much ever meets in one task.
 
     One in ``calibration_folds`` distinct texts is never drawn, so that there are some to
     calibrate on even if all others fit into the sample.
@@ -74,7 +75,7 @@ def judge_toxicity(
 def score_texts(rows: DataFrame, network: TextCnn) -> DataFrame:
     """The rows with the network's ``score`` in place of their ``text``.
 
-    The network goes to every executor. Its architecture fixes its size, 32 MiB by default.
+    The network goes to every executor. Its architecture bounds its size, by default at 34 MiB.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +85,7 @@ def score_texts(rows: DataFrame, network: TextCnn) -> DataFrame:
             yield batch.drop_columns("text").append_column("score", pa.array(found, pa.float64()))
 
     rows = rows.drop("score")
-    return rows.mapInArrow(score, rows.drop("text").withColumns(parsed(score="0D")).schema)
+    return map_texts(rows, score, rows.drop("text").withColumns(parsed(score="0D")).schema)
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
@@ -122,11 +123,21 @@ def _draw(labelled: DataFrame, bound: SampleBound) -> DataFrame:
 
 
 def _fit(sample: DataFrame, architecture: Architecture) -> TextCnn:
-    rows = sample.select("doc_id", "text", "toxic").toArrow()
-    order = np.argsort(rows["doc_id"].to_numpy())
-    texts = [architecture.encode(text.as_py()) for text in rows["text"]]
-    labels = np.array(rows["toxic"].to_pylist(), bool)
-    return train_cnn([texts[row] for row in order], labels[order], architecture)
+    """Train in a task, so that the weights leave the executors and the texts do not."""
+
+    def trained(batches: Iterable[pa.RecordBatch]) -> TextCnn:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        encoded = (row | {"text": architecture.encode(row["text"])} for row in rows)
+        examples = sorted(encoded, key=lambda row: row["doc_id"])
+        labels = np.array([row["toxic"] for row in examples], bool)
+        return train_cnn([row["text"] for row in examples], labels, architecture).pruned()
+
+    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"weights": [trained(batches).to_bytes()]})
+
+    together = sample.select("doc_id", "text", "toxic").repartition(1)
+    fitted = map_texts(together, weights, "weights binary").collect()
+    return TextCnn.from_bytes(fitted[0].weights, architecture) if fitted else trained([])
 
 
 def _log_odds(labelled: DataFrame) -> float:
