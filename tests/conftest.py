@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Some tests lose their shuffle files far more often than a cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

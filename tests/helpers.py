@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import numpy as np
@@ -103,6 +104,29 @@ def running_ahead(calls):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def losing_executors(spark):
+    """Keeps taking all shuffle files and cached blocks from Spark, as lost executors would."""
+    context, done = spark.sparkContext._jsc, Event()
+    scheduler, blocks = context.sc().dagScheduler(), context.sc().env().blockManager()
+
+    def lose():
+        # The pauses grow, so that even a slow machine gets its work done between two losses.
+        pause = 0.3
+        while not done.wait(pause := pause * 1.05):
+            scheduler.workerRemoved("worker", blocks.blockManagerId().host(), "made-up loss")
+            for rdd_id in list(context.getPersistentRDDs()):
+                blocks.master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+        losses.result()
+
+
 def transaction(row_id, **changes):
     """A made-up, complete ledger row."""
     return {
