@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, main
+from corpus_pipeline import STAGES, main, run
+from tests.helpers import losing_executors, values
 from tests.llm.support import by, frame, prose
 from tillwatch.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, TOKENIZER_FILE
 from tillwatch.sources.scratch import materialize
@@ -69,6 +70,12 @@ def test_the_exported_sequences_decode_to_the_clean_documents(spark, data_dir, a
     assert decoded == clean | {322: "password=<SECRET>"}
 
 
+def test_lost_executors_change_no_result(spark, sample_dir):
+    expected = values(run(spark, sample_dir))
+    with losing_executors(spark):
+        assert expected and values(run(spark, sample_dir)) == expected
+
+
 def test_no_documents_give_no_rows(spark, data_dir):
     for _, stage in STAGES:
         assert stage(spark, frame(spark, [], DOCUMENTS), data_dir).isEmpty()
