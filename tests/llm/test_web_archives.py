@@ -1,8 +1,12 @@
 import base64
 import gzip
 import hashlib
+import random
+
+import pytest
 
 from tests.llm.support import by
+from tillwatch.llm.archive_formats import opened, read_arc
 from tillwatch.llm.web_archives import convert_arc, read_warc_records
 
 # The archives in this file, and the damage to them, are made up for the test.
@@ -65,6 +69,26 @@ def test_both_versions_convert_and_read_back(spark, tmp_path):
     assert {path: path.read_bytes() for path in target.rglob("*.gz")} == written
 
 
+@pytest.mark.parametrize("place", [0, 12, 5_000, 60_000, -6])
+def test_a_damaged_gzip_member_costs_only_its_own_record(tmp_path, place):
+    blocks = [b"first", random.Random(0).randbytes(100_000), b"", LONG]
+    members = [gzip.compress(record(1, "ftp://a.example/", "20000101000000", b)) for b in blocks]
+    members[1] = bytearray(members[1])
+    members[1][place] ^= 0xFF
+    (tmp_path / "damaged.arc.gz").write_bytes(b"".join(members))
+    with opened(str(tmp_path / "damaged.arc.gz")) as stream:
+        assert [found and found.block for found in read_arc(stream)] == [b"first", None, b"", LONG]
+
+
+def test_members_of_any_size_and_padding_read_as_one_stream(tmp_path):
+    draw = random.Random(0)
+    contents = [LONG, b"", *(draw.randbytes(draw.randrange(40_000)) for _ in range(200))]
+    packed = (gzip.compress(content) + bytes(draw.choice([0, 1, 50_000])) for content in contents)
+    (tmp_path / "padded.gz").write_bytes(b"".join(packed))
+    with opened(str(tmp_path / "padded.gz")) as stream:
+        assert stream.read() == b"".join(contents)
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path, at):
     (tmp_path / "arc").mkdir()
     assert convert_arc(spark, at("arc"), at("warc")).isEmpty()

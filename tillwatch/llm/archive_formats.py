@@ -4,7 +4,6 @@ These run inside tasks, on one file and one record at a time.
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -17,6 +16,8 @@ from typing import BinaryIO, NamedTuple
 
 from pyarrow.fs import FileSystem, LocalFileSystem
 
+from tillwatch.llm.gzip_members import MEMBER_START, GzipMembers
+
 # The header lines of ARC versions 1 and 2. A URL may hold spaces, though it should not.
 _ARC_START = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{12,14}) (?P<content_type>\S+(?:; \S+)*) "
 _ARC_HEADERS = {
@@ -31,7 +32,6 @@ _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _UNFIT_FOR_URI = re.compile(r"[\x00-\x20\x7f]")
 _LONGEST_LINE = 1 << 20
 _READ_BYTES = 1 << 20
-_BROKEN_GZIP = (EOFError, zlib.error, gzip.BadGzipFile)
 
 
 class ArcRecord(NamedTuple):
@@ -57,23 +57,25 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | None]:
     """The records of an ARC file, and ``None`` for each stretch that cannot be read.
 
     Header lines are parsed in the version that the file's description declares. After damage,
-    reading resumes at the next valid header line.
+    whether to the text or to its packing, reading resumes at the next valid header line.
     """
     versions, damaged = [2, 1], False
-    try:
-        while line := stream.readline(_LONGEST_LINE):
-            if not line.strip():
+    while True:
+        try:
+            if not (line := stream.readline(_LONGEST_LINE)):
+                return
+            if line.isspace():
                 continue
             if line.startswith(_FILE_DESCRIPTION.encode()):
                 versions = [2, 1]
             record = _arc_record(line, versions, stream)
-            if record or not damaged:
-                yield record
-            damaged = record is None
-            if record and record.warc_type == "warcinfo" and record.block[:2] in (b"1 ", b"2 "):
-                versions = [int(record.block[:1])]
-    except _BROKEN_GZIP:
-        yield None
+        except zlib.error:
+            record = None
+        if record or not damaged:
+            yield record
+        damaged = record is None
+        if record and record.warc_type == "warcinfo" and record.block[:2] in (b"1 ", b"2 "):
+            versions = [int(record.block[:1])]
 
 
 def _arc_record(line: bytes, versions: list[int], stream: BinaryIO) -> ArcRecord | None:
@@ -165,7 +167,8 @@ def opened(location: str) -> Iterator[BinaryIO]:
     """A file's content, unpacked if it starts as gzip does."""
     files, path = _resolve(location)
     with io.BufferedReader(files.open_input_stream(path, compression=None), _READ_BYTES) as raw:
-        yield gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
+        is_packed = raw.peek(len(MEMBER_START)).startswith(MEMBER_START)
+        yield io.BufferedReader(GzipMembers(raw), _READ_BYTES) if is_packed else raw
 
 
 @contextmanager
