@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillwatch import settings
 from tillwatch.functions.sql import all_present, named
 from tillwatch.operators.joins import lookup
-from tillwatch.operators.reshape import last_per_key
 from tillwatch.operators.sizing import compacted, fits_broadcast
 from tillwatch.operators.skew import even_cuts
 from tillwatch.operators.windows import over
@@ -17,6 +17,7 @@ from tillwatch.operators.windows import over
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 _SLICES_PER_TASK = 4
+_UNORDERED_TYPES = ("map<", "variant")
 
 
 def ascii_lower(text: str) -> str:
@@ -27,16 +28,23 @@ def ascii_lower(text: str) -> str:
 def identified(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key. Rows with a null key go; of rows that share a key, the greatest stays.
 
-    If no key is repeated, as is usual, only the keys are shuffled.
+    Maps and variants, which have no order, compare as text. If no key is repeated, as is usual,
+    only the keys are shuffled.
     """
     rows = rows.where(all_present(*keys))
     repeats = rows.groupBy(*keys).agg(*named(_n_rows="count(*)")).where("_n_rows > 1")
     if repeats.count() == 0:
         return rows
-    repeated = compacted(repeats.select(*keys))
-    whole = rows.select(*keys, *named(_whole="struct(*)"))
-    chosen = last_per_key(whole.join(repeated, list(keys), "left_semi"), keys, [])
-    return whole.join(repeated, list(keys), "left_anti").unionByName(chosen).select("_whole.*")
+    rank = F.struct(*map(_comparable, rows.schema)).alias("_rank")
+    counted = attach(rows.select(*keys, *named(_whole="struct(*)"), rank), repeats, keys)
+    greatest = named(_whole="max_by(_whole, _rank)")
+    chosen = counted.where("_n_rows IS NOT NULL").groupBy(*keys).agg(*greatest)
+    return counted.where("_n_rows IS NULL").select("_whole.*").union(chosen.select("_whole.*"))
+
+
+def _comparable(field: StructField) -> Column:
+    column, kind = F.col(f"`{field.name.replace('`', '``')}`"), field.dataType.simpleString()
+    return column.cast("string") if any(name in kind for name in _UNORDERED_TYPES) else column
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
