@@ -49,6 +49,18 @@ def utf8_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in column.cast(pa.large_binary()))
 
 
+def valid_texts(column: pa.Array) -> pa.Array:
+    """A string column in which null is empty and bytes that are not UTF-8 become U+FFFD.
+
+    Spark passes such bytes on, and Python refuses to read them.
+    """
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in utf8_texts(column)], column.type)
+    return column.fill_null("")
+
+
 def hash_words(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -74,7 +74,8 @@ def format_conversations(
     Turns are merged, relabelled or given empty neighbours at the least total cost, and no text is
     dropped. They are ordered by ``turn``, nulls first, then by role and a hash of the text;
     repeated rows are turns of their own. Roles ignore case and padding, and a null or unknown one
-    is assigned. A null text is empty. Rows without a ``conv_id`` are left out.
+    is assigned. A null text is empty, and bytes that are not UTF-8 become U+FFFD. Rows without a
+    ``conv_id`` are left out.
 
     One row per ``conv_id`` and ``part`` of up to ``turns_per_part`` turns, so normally one per
     conversation; the parts' ``text`` in a row is the whole. ``roles`` are those of the messages
@@ -111,7 +112,7 @@ def _numbered(turns: DataFrame, turns_per_part: int) -> DataFrame:
         "turn",
         *named(
             role=f"try_element_at({known}, lower(trim(role)))",
-            text="coalesce(text, '')",
+            text="make_valid_utf8(coalesce(text, ''))",
             text_hash="xxhash64(text)",
         ),
     )

@@ -44,7 +44,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     Pieces are full but for a document's first. One row per piece: ``doc_id``, ``piece`` from 0,
     ``start`` (the document's ids before it), ``length`` and ``ids`` as little-endian unsigned
-    32-bit integers. A null or empty text is the end id alone. Ids are settled by ``identified``.
+    32-bit integers. A null or empty text is the end id alone, and bytes that are not UTF-8 are
+    read as U+FFFD. Ids are settled by ``identified``.
     """
     texts = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), "doc_id")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillwatch.llm.batches import ranges
+from tillwatch.llm.batches import ranges, valid_texts
 
 _CHUNKS_PER_CALL = 256
 _CALLS_AT_ONCE = 128
@@ -45,7 +45,7 @@ class TextEncoder:
             self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        texts = texts.fill_null("")
+        texts = valid_texts(texts)
         if self._token_bytes is None:
             return (self._ids([text.as_py()]) for text in texts)
         chunks, text_starts = _cut(texts)

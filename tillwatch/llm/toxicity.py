@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import named, parsed
-from tillwatch.llm.batches import map_texts
+from tillwatch.llm.batches import map_texts, valid_texts
 from tillwatch.llm.relational import attach, identified
 from tillwatch.llm.text_cnn import Architecture, TextCnn, train_cnn
 from tillwatch.sources.scratch import materialize
@@ -52,7 +52,8 @@ def judge_toxicity(
     ``threshold``, and ``rejected`` if the score reaches it. A null text is empty and scored like
     any other. A null language and one without labels get ``DEFAULT_THRESHOLD``. Null labels and
     those of unknown documents are ignored; unless both classes remain, all scores are equal, and
-    without toxic examples they are low. Ids in both tables are settled by ``identified``.
+    without toxic examples they are low. Bytes that are not UTF-8 are read as U+FFFD. Ids in both
+    tables are settled by ``identified``.
     """
     texts = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "text", "lang"), "doc_id")
     known = labels.where("toxic IS NOT NULL").selectExpr("doc_id", "boolean(toxic) AS toxic")
@@ -80,8 +81,7 @@ def score_texts(rows: DataFrame, network: TextCnn) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = (network.architecture.encode(text.as_py()) for text in batch["text"])
-            found = [network.probability(words) for words in encoded]
+            found = [network.probability(words) for words in _encoded(batch, network.architecture)]
             yield batch.drop_columns("text").append_column("score", pa.array(found, pa.float64()))
 
     rows = rows.drop("score")
@@ -126,11 +126,14 @@ def _fit(sample: DataFrame, architecture: Architecture) -> TextCnn:
     """Train in a task, so that the weights leave the executors and the texts do not."""
 
     def trained(batches: Iterable[pa.RecordBatch]) -> TextCnn:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        encoded = (row | {"text": architecture.encode(row["text"])} for row in rows)
-        examples = sorted(encoded, key=lambda row: row["doc_id"])
-        labels = np.array([row["toxic"] for row in examples], bool)
-        return train_cnn([row["text"] for row in examples], labels, architecture).pruned()
+        texts, toxic = {}, {}
+        for batch in batches:
+            ids = batch["doc_id"].to_pylist()
+            texts.update(zip(ids, _encoded(batch, architecture)))
+            toxic.update(zip(ids, batch["toxic"].to_pylist()))
+        order = sorted(texts)
+        labels = np.array([toxic[doc_id] for doc_id in order], bool)
+        return train_cnn([texts[doc_id] for doc_id in order], labels, architecture).pruned()
 
     def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"weights": [trained(batches).to_bytes()]})
@@ -140,6 +143,10 @@ def _fit(sample: DataFrame, architecture: Architecture) -> TextCnn:
     return TextCnn.from_bytes(fitted[0].weights, architecture) if fitted else trained([])
 
 
+def _encoded(batch: pa.RecordBatch, architecture: Architecture) -> Iterator[np.ndarray]:
+    return (architecture.encode(text.as_py()) for text in valid_texts(batch["text"]))
+
+
 def _log_odds(labelled: DataFrame) -> float:
     toxic, clean = labelled.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     return math.log((toxic + 1) / (clean + 1))
