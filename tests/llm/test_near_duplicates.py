@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 from tests.llm.support import by, documents, invented_words, prose
+from tillwatch.llm import near_duplicates
 from tillwatch.llm.near_duplicates import Similarity, group_near_duplicates
 
 
@@ -46,6 +47,27 @@ def test_groups_equal_brute_force_when_they_span_many_tiles(spark):
     assert {doc_id: tuple(row) for doc_id, row in result.items()} == brute_force(texts)
 
 
+def test_pages_of_one_template_are_compared_only_if_they_could_be_linked(spark, monkeypatch):
+    compared, compare = [], near_duplicates._compare_in_tiles
+
+    def recording(members, *others):
+        compared.append({row.doc_id for row in members.collect()})
+        return compare(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", recording)
+    # The template has 300 shingles, so pages are linked if they add 100 words between them.
+    template, story = prose(1, 304), invented_words(2, 150)
+    added_words = [*range(60, 180), *range(47, 57)]
+    texts = {n: f"{template} {prose(100 + n, size)}" for n, size in enumerate(added_words)}
+    texts |= {200 + n: f"{template} {edited(story, n, 2)}" for n in range(3)}
+    result = by("doc_id", group_near_duplicates(documents(spark, texts), block_shingles=10_000))
+
+    assert {doc_id: tuple(row) for doc_id, row in result.items()} == brute_force(texts)
+    assert {n for n, row in result.items() if not row.kept} == {*range(121, 127), 201, 202}
+    with_pivots, with_each_other = compared
+    assert len(with_pivots) > 120 and len(with_each_other) < 30
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert group_near_duplicates(documents(spark, {})).isEmpty()
 

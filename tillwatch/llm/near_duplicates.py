@@ -11,9 +11,10 @@ No list is expanded into its pairs:
    estimate would pass. Widely shared passages thus make no candidates of unrelated documents.
 3. A list's members are compared with its most typical one, the pivot. That settles a group of
    near copies in linear time, however large it is.
-4. Members that are still apart from their pivot are compared with all the others, in tiles of
-   bounded size, so no link is lost. This step is quadratic in the documents that mostly consist
-   of one shared passage and yet are not similar enough to its pivot.
+4. Where many members are still apart from their pivot, as with the pages of one template, those
+   go that have too many shingles of their own to be linked with any other. That bound is exact.
+5. The rest are compared with all the others, in tiles of bounded size, so no link is lost. This
+   step is quadratic in the documents that consist of shared passages and are unlike their pivot.
 """
 
 import math
@@ -40,8 +41,11 @@ from tillwatch.sources.scratch import materialize
 # own, which bounds the number of short ones in a block.
 BLOCK_SHINGLES = 500_000
 _SHINGLES_PER_DOCUMENT = 1_000
+# From this many blocks of probes on, counting a hub's shingles costs less than its tiles do.
+_CROWDED_BLOCKS = 4
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_digest binary, sketch array<bigint>"
+_HOLDERS = "shingle bigint, doc_id bigint, n_holders bigint"
 _TILE = ("hub", "probe_block", "block")
 
 
@@ -173,24 +177,71 @@ def _components(
     )
     hubs = attach(stars, labels.selectExpr("doc_id AS pivot", "label AS hub"), ["pivot"])
     members = hubs.join(labels, "doc_id").select("hub", "doc_id", "n_shingles", "label").distinct()
-    links = compare(compacted(members.withColumn("probes", F.expr("label != hub"))))
+    members = compacted(members.withColumn("probes", F.expr("label != hub")))
+    links = compare(_linkable(members, texts, similarity, block_shingles))
     groups = connected_components(links).withColumnRenamed("node", "label")
     joined = attach(labels, groups, ["label"])
     return joined.selectExpr("doc_id AS node", "coalesce(component, label) AS component")
 
 
-def _compare_in_tiles(
+def _linkable(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """Links between labels, from the members that are ``probes`` to all members of their hub."""
+    """The members, less those of crowded hubs that cannot be similar to any other.
+
+    A shingle that one document alone holds adds to the union of each of its pairs and never to
+    their intersection. So a union holds all of either document and the other's own shingles.
+    """
+    crowded = _grids(members, block_shingles).where(f"n_probe_blocks >= {_CROWDED_BLOCKS}")
+    if crowded.isEmpty():
+        return members
+    crowd = attach(members, crowded.select("hub"), ["hub"], "left_semi")
+    texts = attach(texts, crowd.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    own = (
+        map_texts(texts, lambda rows: _count_holders(rows, similarity), _HOLDERS)
+        .groupBy("shingle")
+        .agg(*named(doc_id="min(doc_id)", n_holders="sum(n_holders)"))
+        .where("n_holders = 1")
+        .groupBy("doc_id")
+        .agg(*named(n_own="count(*)"))
+    )
+    counted = attach(members, own, ["doc_id"]).fillna(0, ["n_own"])
+    least = counted.groupBy("hub").agg(*named(fewest="min(n_shingles)", fewest_own="min(n_own)"))
+    least_union = "greatest(n_shingles + fewest_own, fewest + n_own)"
+    in_reach = f"100 * (n_shingles - n_own) >= {similarity.percent} * {least_union}"
+    bounded = attach(counted, least.join(crowded, "hub", "left_semi"), ["hub"])
+    return compacted(bounded.where(f"fewest IS NULL OR {in_reach}").select(members.columns))
+
+
+def _count_holders(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct shingles, with how many of its documents hold them and one of those."""
+    for batch in filter(len, batches):
+        sets = [similarity.shingles(text) for text in utf8_texts(batch["text"])]
+        holders = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+        found = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        shingles, firsts, counts = found
+        yield pa.record_batch({"shingle": shingles, "doc_id": holders[firsts], "n_holders": counts})
+
+
+def _grids(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Per hub, how many blocks its probes fill and how many all its members do."""
     weight = f"least(n_shingles + {_SHINGLES_PER_DOCUMENT}, {block_shingles}) / {block_shingles}"
-    grids = members.groupBy("hub").agg(
+    return members.groupBy("hub").agg(
         *named(
             n_probe_blocks=f"ceil(sum({weight}) FILTER (WHERE probes))",
             n_blocks=f"ceil(sum({weight}))",
         )
     )
 
+
+def _compare_in_tiles(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """Links between labels, from the members that are ``probes`` to all members of their hub."""
+    grids = _grids(members, block_shingles)
+
     def tiles(count: str, probe_block: str, block: str, as_probe: bool) -> str:
         tile = f"struct({probe_block} AS probe_block, {block} AS block, {as_probe} AS as_probe)"
         return f"transform(sequence(0L, {count} - 1), i -> {tile})"
