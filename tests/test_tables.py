@@ -113,6 +113,20 @@ def test_a_crash_while_publishing_leaves_the_old_table_readable(spark, at, monke
     assert publish_table(spark.range(3), name, at("warehouse")).count() == 3
 
 
+def test_a_table_stays_readable_while_it_gains_a_column(spark, at, monkeypatch):
+    name, sql, seen = "published.widened", SparkSession.sql, []
+
+    def watched(session, statement, **arguments):
+        result = sql(session, statement, **arguments)
+        seen.append(values(spark.table(name)))
+        return result
+
+    publish_table(spark.range(1), name, at("warehouse"))
+    monkeypatch.setattr(SparkSession, "sql", watched)
+    publish_table(spark.range(7, 8).selectExpr("id", "'new' AS note"), name, at("warehouse"))
+    assert seen == [[(0, None)], [(7, "new")]]
+
+
 def test_publishing_never_drops_a_managed_table(spark, at):
     spark.range(1).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="would delete its data"):

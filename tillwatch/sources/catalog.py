@@ -11,7 +11,7 @@ def publish_table(rows: DataFrame, name: str, warehouse: str) -> DataFrame:
 
     The rows become a new version of the ``Table`` at ``warehouse/table``, and the name is pointed
     there in one step, once they are complete. A failed run thus leaves the last table in place.
-    Only a change of columns takes two steps, between which the name is unknown.
+    Columns may be added at the end. Any other change to them drops the name and enters it anew.
     """
     spark, schema = rows.sparkSession, rows.schema.toNullable()
     exists = spark.catalog.tableExists(name)
@@ -20,7 +20,9 @@ def publish_table(rows: DataFrame, name: str, warehouse: str) -> DataFrame:
 
     def point_at(folder: str) -> None:
         columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)] if exists else []
-        if columns == rows.dtypes:
+        if exists and columns == rows.dtypes[: len(columns)]:
+            if added := schema[len(columns) :]:
+                spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({added.toDDL()})")
             spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION :folder", args={"folder": folder})
             return
         _create_database(spark, name, warehouse)
