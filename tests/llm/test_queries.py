@@ -6,7 +6,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import by
+from tests.llm.support import by, frame
 from tillwatch.llm import queries, queries_sql
 
 
@@ -47,6 +47,18 @@ def test_the_secrets_digest_is_that_of_the_base_spans(spark, sample_dir):
         assert row.n_assign + row.n_access + row.n_hex == len(base)
 
 
+def test_every_text_is_scanned_for_secrets_whatever_its_id(spark, tmp_path):
+    # These credentials are made up for the test.
+    leak, spans = f"AKIAEXAMPLE00000 é😀 Token={'ab' * 16}", "access:0:16,assign:26:58,hex:26:58"
+    texts = [(1, leak), (1, "cleaned"), (None, leak), (2, leak), (2, leak), (3, None), (3, "")]
+    rows = frame(spark, texts, "doc_id long, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = (1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    nothing = (0, 0, 0, hashlib.sha256().hexdigest(), "")
+    scanned = Counter(map(tuple, queries.document_secrets(spark, str(tmp_path)).collect()))
+    assert scanned == Counter((n, *(found if text == leak else nothing)) for n, text in texts)
+
+
 def test_all_documents_lie_in_shards_of_near_equal_bytes(spark, sample_dir):
     texts = column_by_id(sample_dir, "documents", "text")
     placed, shards = by("doc_id", queries.document_shards(spark, sample_dir)), defaultdict(list)
