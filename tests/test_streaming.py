@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import START, frame, ledger_rows, message, records, topic_rows, values
 from tillwatch import schemas, settings
 from tillwatch.functions.clock import DAY, HOUR, MICROSECOND
+from tillwatch.queries import streams
 from tillwatch.sources import staging
 from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import read_table
@@ -206,6 +207,54 @@ def test_a_senders_last_hour_is_kept_across_restarts(spark, at, send, crash_and_
     ]
 
 
+@pytest.fixture
+def replay_with_state(spark, at, monkeypatch):
+    """Runs a query over an archive of messages, and gives its result and its rows of state."""
+
+    def replay(query, messages):
+        monkeypatch.setattr(streams, "scratch_location", lambda _, label: at(label))
+        topic_rows(spark, messages).write.parquet(at("data/txn_messages.parquet"))
+        return query(spark, at("data")), spark.read.format("statestore").load(at("checkpoint"))
+
+    return replay
+
+
+def test_the_senders_of_an_archive_share_rows_of_state(replay_with_state):
+    messages = [message(n, 0 * HOUR, nameOrig=f"C{n % 2000}") for n in range(2500)]
+    features, state = replay_with_state(streams.stream_origin_velocity, messages)
+    assert values(features, "msg_id", "recent_count") == [(n, n // 2000) for n in range(2500)]
+    assert state.count() == 3
+
+
+def test_senders_in_one_shard_stay_apart_across_restarts(spark, at, send, crash_and_retry):
+    def job(shards=None):
+        locations = map(at, ("topic", "out", "checkpoint"))
+        return recency.velocity_tracker(spark, *locations, state_shards=shards)
+
+    def pay(*rows):
+        send(*(message(n, hours * HOUR, nameOrig=name, amount=n) for n, hours, name in rows))
+
+    pay((1, 0, "A"), (2, 0, "B"), (3, 0.5, "A"), (4, 0.5, "B"))
+    drain(job(1))
+    pay((5, 1, "A"), (6, 9, "C"))
+    crash_and_retry(job, at("out"))
+    [(kept,)] = values(spark.read.format("statestore").load(at("checkpoint")), "value.groupState")
+    assert (kept["account"], kept["amount"]) == (["A", "B", "C"], [5, 4, 6])
+    pay((7, 10, "B"), (8, 10, "C"))
+    drain(job(7))
+    features = read_table(spark, at("out")).drop("nameorig", "amount")
+    assert sorted(values(features)) == [
+        (1, 0, None, None, None),
+        (2, 0, None, None, None),
+        (3, 1, 1.0, 2.0, 1800.0),
+        (4, 1, 2.0, 2.0, 1800.0),
+        (5, 2, 2.0, 3.0, 1800.0),
+        (6, 0, None, None, None),
+        (7, 0, None, None, 9.5 * 3600),
+        (8, 1, 6.0, 2.0, 3600.0),
+    ]
+
+
 def test_windows_are_updated_and_strays_set_aside(spark, at, send, crash_and_retry):
     def job():
         locations = map(at, ("topic", "hours", "strays", "checkpoint"))

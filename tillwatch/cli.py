@@ -122,6 +122,7 @@ _OPTION_HELP = {
     "limit": "the most messages to send",
     "max_idle": "after how long without a message a count starts over",
     "lookback": "how far back a sender's messages count as recent",
+    "state_shards": "how many rows of state the accounts share; a checkpoint keeps its first",
     "max_wait": "how long after a transaction its verdict may come",
     "duration": "how long to keep sending",
     "waves": "in how many parts the ledger is sent",

@@ -25,6 +25,7 @@ from tillwatch.sources.staging import read_scores
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import counts, intake, monitors, recency, verdicts
 from tillwatch.streaming.ground_truth import ground_truth_keeper
+from tillwatch.streaming.memory import shards_for
 from tillwatch.streaming.playback import Playback, play_archive, session_sized_for
 from tillwatch.streaming.runner import drain
 from tillwatch.streaming.scorer import read_alerts, scorer
@@ -95,7 +96,8 @@ def stream_counts_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_origin_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message against its sender's last hour, and the time since that sender's last one."""
     output = scratch_location(spark, "velocity")
-    _play_topic(spark, data_dir, recency.velocity_tracker, output=output)
+    shards = shards_for(MESSAGES.read(spark, data_dir).count())
+    _play_topic(spark, data_dir, recency.velocity_tracker, output=output, state_shards=shards)
     return Table(spark, output).read()
 
 

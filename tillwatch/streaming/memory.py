@@ -11,23 +11,28 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwatch.functions.clock import MILLISECOND
 from tillwatch.functions.sql import listed
+from tillwatch.sources.folders import Folder
 
 # State outlives its term by this much, since a topic's partitions are not read in lockstep.
 _GRACE = "1 hour"
 
+_MESSAGES_PER_SHARD = 1000
+_SHARDS = "state_shards"
+
 
 @dataclass(frozen=True)
 class Memory:
     """How notes become state. The functions are closures, so executors need no package.
 
     ``thin`` shortens a frame of many accounts' notes. ``merge`` takes an array per column, with
-    one account's old and new notes in order of time, and returns the same of what to remember.
+    old and new notes in order of account and time, and returns the same of what to remember. It
+    sees accounts as numbers, and must leave notes that it has merged before as they are.
     After ``term`` without a note, the state is released; ``keeps_last`` spares its last note.
     """
 
@@ -37,14 +42,33 @@ class Memory:
     keeps_last: bool = False
 
 
-def recall(notes: DataFrame, memory: Memory) -> DataFrame:
+def shards_for(n_messages: int) -> int:
+    """How many rows of state suit a backlog. They grow in number with it, not in size."""
+    return n_messages // _MESSAGES_PER_SHARD + 1
+
+
+def settled_shards(spark: SparkSession, checkpoint: str, wanted: int | None) -> int | None:
+    """The shards of a checkpoint's first run; under any others, its accounts would not be found."""
+    folder = Folder(spark, checkpoint)
+    if wanted and not folder.exists(_SHARDS) and not folder.exists("metadata"):
+        with folder.committing(_SHARDS) as pending:
+            pending.write_text("count", str(wanted))
+    return int(folder.read_text(f"{_SHARDS}/count")) if folder.exists(_SHARDS) else None
+
+
+def recall(notes: DataFrame, memory: Memory, shards: int | None = None) -> DataFrame:
     """Per micro-batch, what was remembered until then of the accounts that it has notes for.
 
     Notes are ``account``, ``time`` in microseconds, and further numbers. None is ever dropped as
     late: the watermark only ends terms, and it follows clock rows that belong to no account.
+
+    Each row of state that a micro-batch touches costs a call into Python. A row per account suits
+    small batches; for large ones, ``shards`` deals the accounts over that many rows.
     """
-    columns, term_ms = notes.columns[1:], memory.term // MILLISECOND + 1
+    columns, term_ms = notes.columns, memory.term // MILLISECOND + 1
     thin, merge, keeps_last = memory.thin, memory.merge, memory.keeps_last
+    # A row of one account has its name as the key.
+    stored = slice(0 if shards else 1, None)
 
     def thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -52,29 +76,43 @@ def recall(notes: DataFrame, memory: Memory) -> DataFrame:
             yield frame.nlargest(1, "time").assign(account=None)
 
     def remember(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        parts = [[frame[name].to_numpy() for name in columns] for frame in frames]
-        if state.hasTimedOut and keeps_last:
-            state.update(tuple(values[-1:] for values in state.get))
-        elif state.hasTimedOut:
+        parts = [[frame[name].to_numpy() for name in columns] for frame in frames if len(frame)]
+        if key[0] is None:
+            return
+        n_new = sum(len(part[0]) for part in parts)
+        if state.exists:
+            owners, *numbers = state.get if shards else (key * len(state.get[0]), *state.get)
+            parts.append([np.array(owners, object), *numbers])
+        owners, *numbers = arrays = [np.concatenate(values) for values in zip(*parts)]
+        names, account = np.unique(owners, return_inverse=True)
+        is_active = np.bincount(account[:n_new], minlength=len(names)) > 0
+        recalled = n_new + np.flatnonzero(is_active[account[n_new:]])
+        if len(recalled):
+            yield pd.DataFrame({name: values[recalled] for name, values in zip(columns, arrays)})
+
+        order = np.lexsort((numbers[0], account))
+        account, *numbers = merge(account[order], *(values[order] for values in numbers))
+        last = np.searchsorted(account, account, "right") - 1
+        due, watermark = numbers[0][last] // 1000 + term_ms, state.getCurrentWatermarkMs()
+        is_spared = keeps_last & (last == np.arange(len(last)))
+        kept = is_active[account] | (due >= watermark) | is_spared
+        if not kept.any():
             state.remove()
-        elif key[0] is not None:
-            if state.exists:
-                parts.append(state.get)
-                yield pd.DataFrame({"account": key[0], **dict(zip(columns, state.get))})
-            arrays = [np.concatenate(values) for values in zip(*parts)]
-            order = np.argsort(arrays[0])
-            kept = merge(*(values[order] for values in arrays))
-            state.update(tuple(values.tolist() for values in kept))
-            if len(kept[0]) > keeps_last:
-                due = int(kept[0][-1]) // 1000 + term_ms
-                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-
-    layout = listed(f"`{name}` array<{kind}>" for name, kind in notes.dtypes[1:])
+            return
+        state.update(tuple(values[kept].tolist() for values in [names[account], *numbers][stored]))
+        pending = due[kept & ~is_spared]
+        if len(pending):
+            state.setTimeoutTimestamp(max(int(pending.min()), watermark + 1))
+
+    layout = listed(f"`{name}` array<{kind}>" for name, kind in notes.dtypes[stored])
     schema, timeout = notes.schema.toNullable(), GroupStateTimeout.EventTimeTimeout
-    return (
+    clocked = (
         notes.mapInPandas(thinned, schema)
         .withColumn("clock", F.expr("if(account IS NULL, timestamp_micros(time), NULL)"))
         .withWatermark("clock", _GRACE)
-        .groupBy("account")
-        .applyInPandasWithState(remember, schema, layout, "update", timeout)
     )
+    if shards:
+        shard = f"if(account IS NULL, NULL, string(pmod(xxhash64(account), {shards})))"
+        clocked = clocked.withColumn("shard", F.expr(shard))
+    grouped = clocked.groupBy("shard" if shards else "account")
+    return grouped.applyInPandasWithState(remember, schema, layout, "update", timeout)

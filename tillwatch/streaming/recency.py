@@ -19,7 +19,7 @@ from tillwatch.operators.windows import accumulate
 from tillwatch.schemas import ARRIVAL_ORDER
 from tillwatch.sources import topic as topics
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.memory import Memory, recall
+from tillwatch.streaming.memory import Memory, recall, settled_shards
 from tillwatch.streaming.runner import computed_once, for_each_load
 
 _TIME = "unix_micros(received_at)"
@@ -59,11 +59,18 @@ def _last_run(max_idle: timedelta) -> Memory:
         stretches = notes.groupby(["account", period])
         return stretches.agg({"time": "max", "start": "min", "n": "sum"}).reset_index("account")
 
-    def merge(time: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-        start_of_rest = np.minimum.accumulate(start[::-1])[::-1]
-        breaks = np.flatnonzero(start_of_rest[1:] - time[:-1] > longest_pause)
-        first = breaks[-1] + 1 if len(breaks) else 0
-        return time[-1:], start_of_rest[[first]], n[first:].sum(keepdims=True)
+    def merge(
+        account: np.ndarray, time: np.ndarray, start: np.ndarray, n: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        # Ranks rise with the account, so their minimum never comes from a later account.
+        by_start = np.lexsort((start, account))
+        start_of_rest = start[by_start][np.minimum.accumulate(np.argsort(by_start)[::-1])[::-1]]
+        breaks = (account[1:] != account[:-1]) | (start_of_rest[1:] - time[:-1] > longest_pause)
+        firsts = np.flatnonzero(np.append(True, breaks))
+        last = np.flatnonzero(np.append(account[1:] != account[:-1], True))
+        run = np.searchsorted(firsts, last, "right") - 1
+        sizes = np.add.reduceat(n, firsts)
+        return account[last], time[last], start_of_rest[firsts[run]], sizes[run]
 
     return Memory(thin, merge, max_idle)
 
@@ -90,7 +97,12 @@ def _count_runs(rows: DataFrame, max_idle: timedelta) -> DataFrame:
 
 
 def velocity_tracker(
-    spark: SparkSession, topic: str, output: str, checkpoint: str, lookback: timedelta = HOUR
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    lookback: timedelta = HOUR,
+    state_shards: int | None = None,
 ) -> DataStreamWriter:
     """Compare each message with those that its sender sent within ``lookback`` before it."""
     table = Table(spark, output)
@@ -98,7 +110,8 @@ def velocity_tracker(
     columns = [*ARRIVAL_ORDER, "nameorig", "amount", "true AS is_new"]
     arrivals = computed_once(transactions.selectExpr(*columns))
     notes = arrivals.select(*named(account="nameorig", time=_TIME), "amount")
-    recent = recall(notes, _recent_amounts(lookback))
+    shards = settled_shards(spark, checkpoint, state_shards)
+    recent = recall(notes, _recent_amounts(lookback), shards)
     return for_each_load(
         stack([arrivals, recent.selectExpr(*_REMEMBERED, "account AS nameorig", "amount")]),
         checkpoint,
@@ -113,9 +126,9 @@ def _recent_amounts(lookback: timedelta) -> Memory:
     def thin(notes: pd.DataFrame) -> pd.DataFrame:
         return notes[notes["time"] >= notes.groupby("account")["time"].transform("max") - reach]
 
-    def merge(time: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, ...]:
-        first = np.searchsorted(time, time[-1] - reach)
-        return time[first:], amount[first:]
+    def merge(account: np.ndarray, time: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, ...]:
+        kept = time >= time[np.searchsorted(account, account, "right") - 1] - reach
+        return account[kept], time[kept], amount[kept]
 
     return Memory(thin, merge, lookback, keeps_last=True)
 
