@@ -255,6 +255,33 @@ def test_senders_in_one_shard_stay_apart_across_restarts(spark, at, send, crash_
     ]
 
 
+def test_the_destinations_of_an_archive_share_rows_of_state(replay_with_state):
+    messages = [message(n, 0 * HOUR, nameDest=f"C{n % 2000}") for n in range(2500)]
+    counted, state = replay_with_state(streams.stream_counts_with_expiry, messages)
+    expected = [(n, n // 2000) for n in range(2500)]
+    assert values(counted, "msg_id", "dest_txn_count_so_far") == expected
+    assert state.count() == 3
+
+
+@pytest.mark.parametrize("shards", [1, 20])
+def test_destinations_that_share_state_expire_one_by_one(spark, at, send, shards):
+    def remembered_after(*rows):
+        send(*(message(n, time, nameDest=name) for n, time, name in rows))
+        locations = map(at, ("topic", "out", "checkpoint"))
+        drain(recency.expiring_counter(spark, *locations, state_shards=shards))
+        state = spark.read.format("statestore").load(at("checkpoint"))
+        return values(state.selectExpr("explode_outer(value.groupState.account)"))
+
+    first = (1, 0 * DAY, "C"), (2, HOUR, "B"), (3, 2 * HOUR, "A"), (4, DAY, "A"), (5, DAY, "C")
+    assert remembered_after(*first) == [("A",), ("B",), ("C",)]
+    assert remembered_after((6, 2 * DAY, "A"), (7, 2 * DAY + MICROSECOND, "C")) == [("A",), ("C",)]
+    assert remembered_after((8, 3 * DAY, "A"), (9, 3 * DAY, "C"), (10, 9 * DAY, "B")) == [("B",)]
+    counted = read_table(spark, at("out"))
+    _, earlier, starts = zip(*values(counted, "msg_id", "dest_txn_count_so_far", "run_started_at"))
+    assert earlier == (0, 0, 0, 1, 1, 2, 0, 3, 1, 0)
+    assert starts[-3:] == (START + 2 * HOUR, START + 2 * DAY + MICROSECOND, START + 9 * DAY)
+
+
 def test_windows_are_updated_and_strays_set_aside(spark, at, send, crash_and_retry):
     def job():
         locations = map(at, ("topic", "hours", "strays", "checkpoint"))

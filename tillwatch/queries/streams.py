@@ -89,7 +89,8 @@ def stream_batch_count_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counts_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running destination counts that forget accounts idle for more than a day."""
     output = scratch_location(spark, "counts")
-    _play_topic(spark, data_dir, recency.expiring_counter, output=output)
+    shards = shards_for(MESSAGES.read(spark, data_dir).count())
+    _play_topic(spark, data_dir, recency.expiring_counter, output=output, state_shards=shards)
     return Table(spark, output).read().drop("received_at")
 
 

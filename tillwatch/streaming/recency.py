@@ -27,7 +27,12 @@ _REMEMBERED = ("timestamp_micros(time) AS received_at", "false AS is_new")
 
 
 def expiring_counter(
-    spark: SparkSession, topic: str, output: str, checkpoint: str, max_idle: timedelta = DAY
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    max_idle: timedelta = DAY,
+    state_shards: int | None = None,
 ) -> DataStreamWriter:
     """Count each destination's scorable messages, starting over after more than ``max_idle``.
 
@@ -37,7 +42,8 @@ def expiring_counter(
     transactions = topics.scorable_transactions(topics.read_stream(spark, topic))
     arrivals = computed_once(transactions.selectExpr(*ARRIVAL_ORDER, "namedest", "true AS is_new"))
     notes = arrivals.select(*named(account="namedest", time=_TIME, start=_TIME, n="1L"))
-    last_runs = recall(notes, _last_run(max_idle)).selectExpr(
+    shards = settled_shards(spark, checkpoint, state_shards)
+    last_runs = recall(notes, _last_run(max_idle), shards).selectExpr(
         *_REMEMBERED,
         "account AS namedest",
         "n - 1 AS dest_txn_count_so_far",
