@@ -12,7 +12,7 @@ from tests.helpers import START, frame, ledger_rows, message, records, roc_auc,
 from tillwatch import schemas
 from tillwatch.jobs.batch_layer import retrain
 from tillwatch.jobs.serving import train_and_serve
-from tillwatch.models import forest
+from tillwatch.models import forest, validation
 from tillwatch.models.forest import Forest, Node
 from tillwatch.models.scoring import with_stream_score
 from tillwatch.models.store import load_model, save_model
@@ -89,6 +89,23 @@ def test_cells_hold_every_labelled_row_and_balance_the_classes(spark):
     assert training.cells.count() < n_legitimate
 
 
+def test_narrowed_cells_are_those_of_fewer_features(spark):
+    rows, fewer = examples(spark, seed=1), ("ratio", "constant")
+    narrowed, direct = prepare(rows, FEATURES).narrowed(fewer), prepare(rows, fewer)
+    assert (narrowed.features, narrowed.edges) == (fewer, direct.edges)
+    assert values(narrowed.cells) == values(direct.cells)
+
+
+def test_a_fold_is_binned_once_for_all_feature_sets(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(validation, "prepare", lambda *args: calls.append(args) or prepare(*args))
+    rows = examples(spark, seed=1).withColumn("step", F.col("row_id"))
+    feature_sets = {"blind": ("constant", "noise"), "informed": ("noise", "ratio")}
+    results = validation.walk_forward(rows, feature_sets, Boosting(trees=1, depth=3))
+    assert values(results.where("auc > 0.9"), "feature_set") == [("informed",)] * 5
+    assert len(calls) == 5
+
+
 def test_the_exported_trees_score_as_spark_does(spark, monkeypatch):
     fitted, fit = [], GBTClassifier.fit
     monkeypatch.setattr(GBTClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])

@@ -78,6 +78,13 @@ class TrainingSet:
         """The value below which a feature is in this bin or a lower one. Nulls are lowest."""
         return -sys.float_info.max if bin_no == _NULL_BIN else self.edges[feature][bin_no]
 
+    def narrowed(self, features: Sequence[str]) -> "TrainingSet":
+        """What ``prepare`` gives for some of the features, without reading the rows again."""
+        if tuple(features) == self.features:
+            return self
+        edges = {name: self.edges[name] for name in features}
+        return _merged(self.cells, edges, self.n_frauds, self.n_legitimate)
+
     def examples(self, inputs: str) -> DataFrame:
         """The cells as Spark ML wants them, in a fixed layout so that fits are repeatable."""
         cell = [*self.features, "isfraud"]
@@ -102,9 +109,15 @@ def prepare(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Traini
     class_sizes = rows.selectExpr("count_if(isfraud = 1)", "count_if(isfraud = 0)")
     n_frauds, n_legitimate = class_sizes.first()
     edges = _bin_edges(rows, features)
-    weight = f"count(*) * if(isfraud = 1, {literal(n_legitimate / max(n_frauds, 1))}, 1)"
-    binned = to_bins(rows, edges).fillna(_NULL_BIN)
-    cells = binned.groupBy("isfraud", *features).agg(*named(weight=weight))
+    binned = to_bins(rows, edges).fillna(_NULL_BIN).withColumn("_n_rows", F.lit(1))
+    return _merged(binned, edges, n_frauds, n_legitimate)
+
+
+def _merged(
+    binned: DataFrame, edges: Mapping[str, Sequence[float]], n_frauds: int, n_legitimate: int
+) -> TrainingSet:
+    weight = f"sum(_n_rows) * if(isfraud = 1, {literal(n_legitimate / max(n_frauds, 1))}, 1)"
+    cells = binned.groupBy("isfraud", *edges).agg(*named(weight=weight, _n_rows="sum(_n_rows)"))
     return TrainingSet(edges, materialize(cells), n_frauds, n_legitimate)
 
 

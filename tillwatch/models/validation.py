@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import product
+from itertools import chain, product
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tillwatch.models.training import (
     LIGHT,
     PRODUCTION,
     Boosting,
+    TrainingSet,
     fit_boosted_trees,
     fit_logistic,
     prepare,
@@ -46,6 +47,8 @@ def walk_forward(
     """
     folds = materialize(walk_forward_folds(rows))
     scores = _out_of_time_scores(rows, folds, feature_sets, settings)
+    # Unless they are written, the filter on scores would run the models a second time.
+    scores = materialize(scores.select("feature_set", "fold", "isfraud", "score"))
     return _fold_results(scores, folds, feature_sets)
 
 
@@ -130,9 +133,15 @@ def _out_of_time_scores(
     rows: DataFrame, folds: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: Boosting
 ) -> DataFrame:
     splits, fitted = _splits(folds), _splits(folds.where("NOT skipped"))
+    features = list(dict.fromkeys(chain(*feature_sets.values())))
+
+    def prepare_fold(fold: int) -> TrainingSet:
+        return prepare(rows.where(splits[fold].train), features)
+
+    prepared = _in_parallel(rows.sparkSession, prepare_fold, product(fitted))
 
     def fit(feature_set: str, fold: int) -> Forest:
-        training = prepare(rows.where(splits[fold].train), feature_sets[feature_set])
+        training = prepared[(fold,)].narrowed(feature_sets[feature_set])
         return fit_boosted_trees(training, settings).model
 
     models = _in_parallel(rows.sparkSession, fit, product(feature_sets, fitted))
