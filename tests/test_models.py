@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.helpers import START, frame, ledger_rows, message, records, roc_auc, topic_rows, values
-from tillwatch import schemas
+from tillwatch import schemas, settings
 from tillwatch.jobs.batch_layer import retrain
 from tillwatch.jobs.serving import train_and_serve
 from tillwatch.models import forest, validation
@@ -106,6 +106,34 @@ def test_a_fold_is_binned_once_for_all_feature_sets(spark, monkeypatch):
     assert len(calls) == 5
 
 
+def test_folds_share_the_scans_for_their_edges(spark, monkeypatch, configure):
+    configure({settings.SMALL_INPUT_BYTES: 0})
+    size, prepared, reads = 3000, [], spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        reads.add(1)
+        return value
+
+    def noting(rows, *args):
+        training = prepare(rows, *args)
+        prepared.append((rows, training))
+        return training
+
+    monkeypatch.setattr(validation, "prepare", noting)
+    rows = examples(spark, seed=1, size=size).withColumn("step", F.col("row_id"))
+    rows = rows.withColumn("ratio", counted("ratio"))
+    validation.backtest(rows, {"all": FEATURES}, Boosting(trees=1, depth=3))
+    # In sixths of the rows: twice five for all edges, fifteen for the cells, five for the scores.
+    assert reads.value <= size * (2 * 5 + 15 + 5) / 6
+
+    assert len(prepared) == 5
+    for training_rows, shared in prepared:
+        alone = prepare(training_rows, FEATURES)
+        assert shared.edges == alone.edges
+        assert values(shared.cells) == values(alone.cells)
+
+
 def test_the_exported_trees_score_as_spark_does(spark, monkeypatch):
     fitted, fit = [], GBTClassifier.fit
     monkeypatch.setattr(GBTClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])

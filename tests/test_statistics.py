@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import assert_same_rows, frame, roc_auc, values
 from tillwatch.operators.binning import to_bins
 from tillwatch.operators.ranking import labelled_scores, ranking_quality
-from tillwatch.operators.statistics import bin_counts, describe, quantiles
+from tillwatch.operators.statistics import bin_counts, describe, expanding_quantiles, quantiles
 
 
 def test_description_equals_numpy(spark, either_way):
@@ -39,6 +39,28 @@ def test_quantiles_of_nothing_are_null(spark, either_way):
     assert values(quantiles(nothing, [], "x", {"median": 0.5})) == [(0, None)]
 
 
+def test_expanding_quantiles_equal_numpy_in_every_period(spark, either_way):
+    draw, periods = np.random.default_rng(4), [1, 2, 4, 5]
+    levels = {"least": 0.0, "tenth": 0.1, "median": 0.5, "most": 1.0}
+    groups = {
+        ("drifting", 1): draw.standard_cauchy(200),
+        ("drifting", 3): np.r_[np.zeros(100), draw.normal(50, 1, 300)],
+        ("drifting", 6): np.full(400, 1e9),
+        ("drifting", None): np.full(400, -1e9),
+        ("within one band", 2): 1e6 + draw.integers(0, 500, 700) / 100,
+        ("within one band", 4): 1e6 + draw.integers(300, 5000, 700) / 100,
+        (None, 4): np.array([7.0]),
+    }
+    rows = [(*key, value) for key, group in groups.items() for value in [*group, None]]
+    rows = frame(spark, "name string, period int, x double", rows)
+    seen = {}
+    for (name, since), group in groups.items():
+        for period in (p for p in periods if since is not None and since <= p):
+            seen.setdefault((period, name), []).extend(group)
+    expected = [(*key, len(x), *np.quantile(x, list(levels.values()))) for key, x in seen.items()]
+    assert_same_rows(values(expanding_quantiles(rows, ["name"], "x", levels, periods)), expected)
+
+
 def test_the_last_bin_includes_its_upper_edge(spark):
     rows = frame(spark, "x double", [(0.0,), (0.9,), (2.0,), (4.0,)])
     assert bin_counts(rows, [], "x", 4).first().asDict() == {"counts": [2, 0, 1, 1], "total": 4}

@@ -9,12 +9,12 @@ work on the cells, whose number stops growing once the bins are filled.
 import math
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import MODEL_FEATURES
@@ -22,12 +22,16 @@ from tillwatch.functions.sql import listed, literal, named
 from tillwatch.models.forest import Forest, Node
 from tillwatch.operators.binning import to_bins
 from tillwatch.operators.reshape import melt
-from tillwatch.operators.statistics import quantiles
+from tillwatch.operators.statistics import expanding_quantiles, quantiles
 from tillwatch.settings import parallelism
 from tillwatch.sources.scratch import materialize
 
 BINS_PER_CLASS = 32
 
+# Each feature's ascending bin edges.
+Edges = Mapping[str, Sequence[float]]
+
+_EDGE_LEVELS = {f"edge_{i}": i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)}
 _NULL_BIN = -1
 _CELLS_PER_TASK = 50_000
 _MAX_LEAF_SHARE = 0.1
@@ -61,7 +65,7 @@ LIGHT = Boosting(trees=20, depth=4, rate=0.3)
 class TrainingSet:
     """Labelled rows merged into ``cells``: a bin per feature, ``isfraud`` and ``weight``."""
 
-    edges: Mapping[str, Sequence[float]]
+    edges: Edges
     cells: DataFrame
     n_frauds: int
     n_legitimate: int
@@ -103,31 +107,56 @@ class BoostedTrees:
     importances: Mapping[str, float]
 
 
-def prepare(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TrainingSet:
-    """Bin and merge the labelled ``rows``. Frauds are weighted to balance the classes."""
+def prepare(
+    rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, edges: Edges | None = None
+) -> TrainingSet:
+    """Bin and merge the labelled ``rows``. Frauds are weighted to balance the classes.
+
+    Pass the ``edges`` of these rows and features if ``expanding_edges`` has found them already.
+    """
     rows = rows.where("isfraud IS NOT NULL").selectExpr("isfraud", *features)
     class_sizes = rows.selectExpr("count_if(isfraud = 1)", "count_if(isfraud = 0)")
     n_frauds, n_legitimate = class_sizes.first()
-    edges = _bin_edges(rows, features)
+    edges = edges or _bin_edges(rows, features)
     binned = to_bins(rows, edges).fillna(_NULL_BIN).withColumn("_n_rows", F.lit(1))
     return _merged(binned, edges, n_frauds, n_legitimate)
 
 
-def _merged(
-    binned: DataFrame, edges: Mapping[str, Sequence[float]], n_frauds: int, n_legitimate: int
-) -> TrainingSet:
+def expanding_edges(
+    rows: DataFrame, features: Sequence[str], periods: Mapping[int, str]
+) -> dict[int, Edges]:
+    """Per period, the edges that ``prepare`` would find for the rows that its condition picks.
+
+    Each condition must pick all rows of the lower periods. The periods then share their scans,
+    though no row has a say in the edges of a period that does not pick it.
+    """
+    if not periods:
+        return {}
+    cases = " ".join(f"WHEN {periods[period]} THEN {period}" for period in sorted(periods))
+    rows = rows.where("isfraud IS NOT NULL").withColumn("period", F.expr(f"CASE {cases} END"))
+    values = melt(rows, ["period", "isfraud"], features, "feature")
+    keys = ["feature", "isfraud"]
+    found = expanding_quantiles(values, keys, "value", _EDGE_LEVELS, list(periods)).collect()
+    return {p: _as_edges((row for row in found if row.period == p), features) for p in periods}
+
+
+def _merged(binned: DataFrame, edges: Edges, n_frauds: int, n_legitimate: int) -> TrainingSet:
     weight = f"sum(_n_rows) * if(isfraud = 1, {literal(n_legitimate / max(n_frauds, 1))}, 1)"
     cells = binned.groupBy("isfraud", *edges).agg(*named(weight=weight, _n_rows="sum(_n_rows)"))
     return TrainingSet(edges, materialize(cells), n_frauds, n_legitimate)
 
 
-def _bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list]:
+def _bin_edges(rows: DataFrame, features: Sequence[str]) -> Edges:
     """Both classes' exact quantiles, so narrow ranges where frauds gather get their own bins."""
-    levels = {f"edge_{i}": i / BINS_PER_CLASS for i in range(1, BINS_PER_CLASS)}
     values = melt(rows, ["isfraud"], features, "feature")
+    found = quantiles(values, ["feature", "isfraud"], "value", _EDGE_LEVELS).collect()
+    return _as_edges(found, features)
+
+
+def _as_edges(class_quantiles: Iterable[Row], features: Sequence[str]) -> Edges:
     edges = {name: set() for name in features}
-    for row in quantiles(values, ["feature", "isfraud"], "value", levels).collect():
-        edges[row.feature].update(row[level] for level in levels)
+    for row in class_quantiles:
+        edges[row.feature].update(row[level] for level in _EDGE_LEVELS)
     return {name: sorted(found or [0.0]) for name, found in edges.items()}
 
 

@@ -7,6 +7,7 @@ from itertools import chain, product
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.features import MODEL_FEATURES
 from tillwatch.functions.sql import literal, named, parsed
 from tillwatch.models.forest import Forest
 from tillwatch.models.scoring import assess
@@ -15,6 +16,7 @@ from tillwatch.models.training import (
     PRODUCTION,
     Boosting,
     TrainingSet,
+    expanding_edges,
     fit_boosted_trees,
     fit_logistic,
     prepare,
@@ -82,9 +84,10 @@ def summarize_folds(results: DataFrame, feature_sets: Mapping[str, Sequence[str]
 def frozen_vs_retrained(rows: DataFrame, settings: Boosting = LIGHT) -> DataFrame:
     """Per fold: a model refitted before it, against the first fold's model left in service."""
     splits = _splits(walk_forward_folds(rows))
+    prepared = _training_sets(rows, splits, MODEL_FEATURES)
 
     def fit(fold: int) -> Forest:
-        return fit_boosted_trees(prepare(rows.where(splits[fold].train)), settings).model
+        return fit_boosted_trees(prepared[fold], settings).model
 
     models = _in_parallel(rows.sparkSession, fit, product(splits))
     tests = {}
@@ -134,14 +137,10 @@ def _out_of_time_scores(
 ) -> DataFrame:
     splits, fitted = _splits(folds), _splits(folds.where("NOT skipped"))
     features = list(dict.fromkeys(chain(*feature_sets.values())))
-
-    def prepare_fold(fold: int) -> TrainingSet:
-        return prepare(rows.where(splits[fold].train), features)
-
-    prepared = _in_parallel(rows.sparkSession, prepare_fold, product(fitted))
+    prepared = _training_sets(rows, fitted, features)
 
     def fit(feature_set: str, fold: int) -> Forest:
-        training = prepared[(fold,)].narrowed(feature_sets[feature_set])
+        training = prepared[fold].narrowed(feature_sets[feature_set])
         return fit_boosted_trees(training, settings).model
 
     models = _in_parallel(rows.sparkSession, fit, product(feature_sets, fitted))
@@ -150,6 +149,19 @@ def _out_of_time_scores(
     return _score_tests(rows, tests, feature_set=feature_sets, fold=FOLDS)
 
 
+def _training_sets(
+    rows: DataFrame, splits: Mapping[int, Split], features: Sequence[str]
+) -> dict[int, TrainingSet]:
+    """Prepare walk-forward folds. Each holds the one before it, so their edges share scans."""
+    edges = expanding_edges(rows, features, {fold: split.train for fold, split in splits.items()})
+
+    def prepare_fold(fold: int) -> TrainingSet:
+        return prepare(rows.where(splits[fold].train), features, edges[fold])
+
+    prepared = _in_parallel(rows.sparkSession, prepare_fold, product(splits))
+    return {fold: prepared[(fold,)] for fold in splits}
+
+
 def _fold_results(scores: DataFrame, folds: DataFrame, feature_sets: Iterable[str]) -> DataFrame:
     scored = scores.where("score IS NOT NULL")
     quality = assess(scored, "score", feature_set=feature_sets, fold=FOLDS)

@@ -7,13 +7,14 @@ in *runs*: ``n`` values that are neighbours in sorted order, from ``low`` to ``h
 a wanted rank, until those are single values. Billions of rows take three scans.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import settings
 from tillwatch.functions.sql import literal, named, parsed
+from tillwatch.operators.reshape import stack
 from tillwatch.operators.sizing import is_small
 from tillwatch.operators.skew import Groups
 from tillwatch.operators.windows import accumulate
@@ -24,6 +25,11 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # The first scan's runs are bands of 1.6 percent: a few thousand cover any sum of money.
 _BAND = "bigint(signum(value) * ceil(log1p(abs(value)) * 64))"
 _MAX_BROADCAST_RUNS = 100_000
+# Every period has runs of its own, and ranking very many of them costs more than another pass.
+_MAX_PARTS_PER_PERIOD = 1000
+
+_EXTENT = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
+_MOMENTS = {"mean": "avg(value)", "squares": "var_pop(value) * count(*)"}
 
 
 def quantiles(
@@ -33,6 +39,49 @@ def quantiles(
     return describe(rows, keys, value, levels).select(*keys, "n_values", *levels)
 
 
+def expanding_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    periods: Sequence[int],
+) -> DataFrame:
+    """For each of one or more ``periods``: the ``quantiles`` of the rows up to that ``period``.
+
+    A row whose ``period`` is null is in none. Large ``rows`` are read twice for all periods
+    together: once for their bands, and once to tally the values in bands that hold a wanted rank.
+    """
+    values = rows.selectExpr("period", *keys, f"double({value}) AS value")
+    values = values.where(f"value IS NOT NULL AND period <= {max(periods)}")
+    groups = ["period", *keys]
+    if is_small(values.drop("period")):
+        found = (quantiles(values.where(f"period <= {p}"), keys, "value", levels) for p in periods)
+        return stack(one.selectExpr(f"{p} AS period", "*") for p, one in zip(periods, found))
+
+    parts = min(_parts(values), _MAX_PARTS_PER_PERIOD)
+    values = values.withColumnRenamed("period", "since").withColumns(parsed(band=_BAND, copies="1"))
+    bands = (
+        _summed_up(values, ["since", *keys, "band"])
+        .selectExpr("*", f"explode({literal(periods)}) AS period")
+        .where("since <= period")
+        .groupBy(*groups, "band")
+        .agg(*named(n="sum(n)", low="min(low)", high="max(high)"))
+    )
+
+    def divide(runs: DataFrame) -> DataFrame:
+        # A settled run never opens again, so the values outside these runs can be let go.
+        nonlocal values
+        wanted = _inside(runs, values, [*keys, "band"], "semi")
+        tallies = wanted.groupBy("since", *keys, "band", "value").agg(*named(copies="sum(copies)"))
+        values = materialize(tallies)
+        inside = _inside(runs, values, [*keys, "band"]).where("since <= period")
+        return _divided(inside, [*keys, "band"], parts, "period", n="sum(copies)")
+
+    runs = _runs_exact_at(bands, groups, levels.values(), divide, parts)
+    figures = {name: _quantile(level) for name, level in levels.items()}
+    return runs.groupBy(*groups).agg(*named(n_values="sum(n)", **figures))
+
+
 def describe(
     rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -46,6 +95,14 @@ def describe(
         figures = named(n_values="count(*)", **description_of("value", levels))
         return values.groupBy(*keys).agg(*figures)
 
+    parts = _parts(values)
+    values = values.withColumns(parsed(band=_BAND))
+    bands = _summed_up(values, [*keys, "band"], **_MOMENTS)
+
+    def divide(runs: DataFrame) -> DataFrame:
+        return _divided(_inside(runs, values, [*keys, "band"]), [*keys, "band"], parts, **_MOMENTS)
+
+    runs = _runs_exact_at(bands, keys, levels.values(), divide, parts, sum="n * mean")
     is_constant = "min(low) = max(high)"
     squares = f"if({is_constant}, 0, sum(squares + n * pow(mean - sum / total, 2)))"
     figures = named(
@@ -56,7 +113,7 @@ def describe(
         **{name: _quantile(level) for name, level in levels.items()},
         max_value="max(high)",
     )
-    return _runs_exact_at(values, keys, levels.values()).groupBy(*keys).agg(*figures)
+    return runs.groupBy(*keys).agg(*figures)
 
 
 def description_of(value: str, levels: Mapping[str, float] = QUARTILES) -> dict[str, str]:
@@ -71,59 +128,73 @@ def description_of(value: str, levels: Mapping[str, float] = QUARTILES) -> dict[
     }
 
 
-def _runs_exact_at(values: DataFrame, keys: Sequence[str], levels: Iterable[float]) -> DataFrame:
+def _parts(values: DataFrame) -> int:
+    """Into how many parts one scan may divide a run."""
+    return 20 * settings.min_slice_rows(values.sparkSession)
+
+
+def _runs_exact_at(
+    bands: DataFrame,
+    keys: Sequence[str],
+    levels: Iterable[float],
+    divide: Callable[[DataFrame], DataFrame],
+    parts: int,
+    **totals: str,
+) -> DataFrame:
     """Ranked runs that cover all values, of which those beside a quantile are single values."""
-    parts = 20 * settings.min_slice_rows(values.sparkSession)
     holds_a_rank = " OR ".join(
         f"(ceil({position}) >= below AND floor({position}) < below + n)"
         for position in map(_position, levels)
     )
-    is_open = f"(low < high AND ({holds_a_rank}))"
+    is_open = parsed(is_open=f"low < high AND ({holds_a_rank})")
 
-    values = values.withColumns(parsed(band=_BAND))
-    runs = _ranked(_summed_up(values, [*keys, "band"]), keys)
+    runs = _ranked(bands, keys, totals)
     while True:
-        runs = materialize(runs)
-        open_runs = runs.where(is_open)
+        runs = materialize(runs.withColumns(is_open))
+        open_runs = runs.where("is_open")
         n_open, longest = open_runs.selectExpr("count(*)", "max(n)").first()
         if n_open == 0:
             return runs
         if n_open <= _MAX_BROADCAST_RUNS:
             open_runs = F.broadcast(open_runs)
-        finer = _divided(open_runs, values, [*keys, "band"], parts)
-        runs = _ranked(runs.where(f"NOT {is_open}").select(*finer.columns).union(finer), keys)
+        finer = divide(open_runs)
+        settled = runs.where("NOT is_open").select(*finer.columns)
+        runs = _ranked(settled.union(finer), keys, totals)
         if longest <= parts:
             return runs
 
 
-def _divided(runs: DataFrame, values: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """A short run's distinct values, and a long run's ``parts`` of equal width."""
+def _inside(
+    runs: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join each value, as ``item``, to the ``run`` in which it lies."""
     same_band = " AND ".join(f"item.{key} <=> run.{key}" for key in keys)
-    inside = values.alias("item").join(
-        runs.alias("run"), F.expr(f"{same_band} AND value BETWEEN low AND high")
+    return values.alias("item").join(
+        runs.alias("run"), F.expr(f"{same_band} AND value BETWEEN low AND high"), how
     )
+
+
+def _divided(
+    inside: DataFrame, keys: Sequence[str], parts: int, *run_keys: str, **figures: str
+) -> DataFrame:
+    """A short run's distinct values, and a long run's ``parts`` of equal width."""
     placed = inside.selectExpr(
         "item.*",
+        *run_keys,
         "low AS parent",
         f"if(n <= {parts}, value, floor((value - low) / (high - low) * {parts})) AS part",
     )
-    return _summed_up(placed, [*keys, "parent", "part"]).drop("parent", "part")
+    finer = _summed_up(placed, [*run_keys, *keys, "parent", "part"], **figures)
+    return finer.drop("parent", "part")
 
 
-def _summed_up(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    run = named(
-        n="count(*)",
-        low="min(value)",
-        high="max(value)",
-        mean="avg(value)",
-        squares="var_pop(value) * count(*)",
-    )
-    return values.groupBy(*keys).agg(*run)
+def _summed_up(values: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    return values.groupBy(*keys).agg(*named(**_EXTENT | figures))
 
 
-def _ranked(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add how many of its group's values lie ``below`` a run, and their ``total`` and ``sum``."""
-    totals = {"total": "n", "sum": "n * mean"}
+def _ranked(runs: DataFrame, keys: Sequence[str], extra: Mapping[str, str]) -> DataFrame:
+    """Add how many of its group's values lie ``below`` a run, their ``total`` and any ``extra``."""
+    totals = {"total": "n", **extra}
     return accumulate(runs, Groups(keys, ["low"]), sums={"below": "n"}, totals=totals)
 
 
