@@ -151,3 +151,27 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path, at):
     ]
     reasons = values(read_table(spark, at("bad")), "line_no", "reason")
     assert reasons == [(4, "wrong_field_count"), (4, "wrong_type"), (5, "bad_quoting")]
+
+
+def test_odd_headers_and_repeated_or_empty_lines_of_exports(spark, tmp_path, at, either_way):
+    files = {
+        "empty.csv": "",
+        "header only.csv": "row_id,amount\n",
+        "blank header.csv": "\n7\n8,9\n",
+        "repeats.csv": "amount,row_id,amount\n1,5,2\n1,5,2\n\n,,\nx,6,\nx,6,\n",
+    }
+    (tmp_path / "exports").mkdir()
+    for name, text in files.items():
+        (tmp_path / "exports" / name).write_text(text, encoding="utf-8")
+    assert ingest_exports(spark, at("exports"), at("table"), at("bad")) == IngestReport(4, 3)
+    assert values(read_table(spark, at("table")), "row_id", "amount", "source_columns") == [
+        (5, 1.0, "amount,row_id,amount"),
+        (5, 1.0, "amount,row_id,amount"),
+        (None, None, ""),
+        (None, None, "amount,row_id,amount"),
+    ]
+    assert values(read_table(spark, at("bad"))) == [
+        ("blank header.csv", 3, "8,9", "wrong_field_count"),
+        ("repeats.csv", 6, "x,6,", "wrong_type"),
+        ("repeats.csv", 7, "x,6,", "wrong_type"),
+    ]

@@ -5,14 +5,16 @@ import re
 import pytest
 
 from tests.helpers import AS_IF_LARGE
+from tillwatch import settings
 from tillwatch.jobs.replay import send_rows
 from tillwatch.models.store import load_model
 from tillwatch.plans.features import batch_features
 from tillwatch.queries import run_query
 from tillwatch.schemas import ARRIVAL_ORDER
-from tillwatch.sources import staging
+from tillwatch.sources import deliveries, staging
 from tillwatch.sources import topic as topics
 from tillwatch.sources.datasets import LEDGER, MESSAGES, STAGED_LINES
+from tillwatch.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -38,6 +40,18 @@ def test_json_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(messages).count("from_json(") == plan_of(records).count("from_json(") == 1
 
 
+def test_exported_lines_are_parsed_in_one_scan(spark, tmp_path, configure, plan_of, monkeypatch):
+    configure({settings.SMALL_INPUT_BYTES: 20_000, settings.MIN_SLICE_ROWS: 1})
+    # A made-up export, long enough to count as a hot file.
+    (tmp_path / "a.csv").write_text("row_id,amount\n" + "".join(f"{n},1\n" for n in range(5000)))
+    written = []
+    monkeypatch.setattr(
+        deliveries, "materialize", lambda rows: written.append(plan_of(rows)) or materialize(rows)
+    )
+    results = deliveries.split_by_header(deliveries.read_files(spark, str(tmp_path)))
+    assert "".join([*written, *map(plan_of, results)]).count("bad_quoting") == 1
+
+
 def test_features_and_scores_take_one_shuffle_and_no_python(spark, sample_dir, models, plan_of):
     features = batch_features(LEDGER.read(spark, sample_dir))
     plan = plan_of(load_model(spark, models, 2).score(features, "p"))

Parse each line once in ingest_exports_by_header

Symptom: Loading exports parsed every line twice, for the table and for the quarantine, and each parse scanned the lines twice.
Evidence: On 1.2 million rows the two parsing stages read 2.4 million rows each and took 21 and 16 task seconds; one more scan only looked for big files.
Fix: Parse once and write the outcome for both tables. Column places are worked out per header and broadcast while that table is small, so big files need no scan of their own.
Effect: at 1 GB of input CPU 1119 -> 758 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 5.07 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4090 -> 2916 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 45.49 -> 30.32 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 963 -> 690 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 4.99 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.sql import named, parsed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.reshape import with_settled_columns
+from tillwatch.operators.sizing import is_small
+from tillwatch.operators.skew import Groups
 from tillwatch.schemas import CSV_FIELDS, EXPORT_FIELDS, Field, schema_of
 from tillwatch.sources.datasets import CSV_LINES, is_archive
 from tillwatch.sources.scratch import materialize
@@ -85,29 +87,43 @@ def split_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Like ``split_lines`` for the lines of ``read_files``, going by each file's own header.
 
     Columns may come in any order. Unknown ones are ignored and absent ones are null. Accepted
-    rows carry their header's names as ``source_columns``.
+    rows carry their header's names as ``source_columns``. The lines are parsed once, and both
+    results read the written outcome.
     """
-    headers = lines.where("line_no = 1").select("path", *named(names=_FIELDS))
-    body = lookup(lines.where("line_no > 1 AND line_text != ''"), materialize(headers), ["path"])
-    texts = {
-        f"_{f.column}": f"nullif(get(fields, int(array_position(names, '{f.name}')) - 1), '')"
-        for f in EXPORT_FIELDS
-    }
+    body = _with_layout(lines)
+    texts = {f"_{f.column}": f"nullif(get(fields, {f.column}_at), '')" for f in EXPORT_FIELDS}
     values = {f.column: _typed(f"_{f.column}", f) for f in EXPORT_FIELDS}
     mistyped = " OR ".join(f"({name} IS NULL AND _{name} IS NOT NULL)" for name in values)
     reason = f"""CASE
         WHEN NOT {_line_matches(f"{_TEXT}(?:,{_TEXT})*+")} THEN 'bad_quoting'
-        WHEN size(fields) != size(names) THEN 'wrong_field_count'
+        WHEN size(fields) != n_fields THEN 'wrong_field_count'
         WHEN {mistyped} THEN 'wrong_type' END"""
     picked = with_settled_columns(body, fields=_FIELDS).withColumns(parsed(**texts))
     judged = with_settled_columns(picked.withColumns(parsed(**values)), reason=reason)
-    header = named(source_columns="array_join(names, ',')")
+    record, origin = [*values, "source_columns"], ["file_name", "line_no", "line_text"]
+    if_rejected = named(**{name: f"if(reason IS NULL, NULL, {name})" for name in origin})
+    outcome = materialize(judged.select(*record, *if_rejected, "reason"))
     return (
-        judged.where("reason IS NULL").select(*values, *header),
-        judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason"),
+        outcome.where("reason IS NULL").select(*record),
+        outcome.where("reason IS NOT NULL").select(*origin, "reason"),
     )
 
 
+def _with_layout(lines: DataFrame) -> DataFrame:
+    """The lines below the headers, each with its header's names and the place of every column."""
+    places = {
+        f"{f.column}_at": f"int(array_position(names, '{f.name}')) - 1" for f in EXPORT_FIELDS
+    }
+    layout = named(**places, n_fields="size(names)", source_columns="array_join(names, ',')")
+    headers = lines.where("line_no = 1").select("path", *named(names=_FIELDS))
+    layouts = materialize(headers.select("path", *layout))
+    body = lines.where("line_no > 1 AND line_text != ''")
+    if not is_small(layouts):
+        return lookup(body, layouts, ["path"])
+    # No line is shuffled, so big files need not be searched for and read apart from the others.
+    return lookup(body, F.broadcast(layouts), ["path"], groups=Groups(["path"]))
+
+
 def _typed(text: str, field: Field) -> str:
     """An unquoted field's value, or null if it does not have the field's type."""
     if field.type == "string":
