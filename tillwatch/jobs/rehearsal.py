@@ -18,7 +18,7 @@ from tillwatch.operators.reshape import stack
 from tillwatch.operators.skew import Groups
 from tillwatch.operators.statistics import quantiles
 from tillwatch.operators.windows import accumulate
-from tillwatch.plans.features import batch_features
+from tillwatch.plans.features import holdout_features
 from tillwatch.plans.monitoring import LATENCY_LEVELS
 from tillwatch.plans.splits import time_split
 from tillwatch.schemas import ARRIVAL_ORDER, TRANSACTION_FIELDS, columns_of
@@ -26,7 +26,7 @@ from tillwatch.sources import topic as topics
 from tillwatch.sources.catalog import publish_table, read_table
 from tillwatch.sources.datasets import MESSAGES
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.scratch import SCRATCH_DATABASE
+from tillwatch.sources.scratch import SCRATCH_DATABASE, materialize
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import lander
 from tillwatch.streaming.playback import play_archive, session_sized_for, write_ranges
@@ -59,14 +59,17 @@ def rehearse(
     topic, staging, speed_table = map(area.path, ("topic", "staging", "speed"))
     is_complete = all_present(*columns_of(TRANSACTION_FIELDS))
     rows = read_table(spark, ledger).where(IS_SCORED_TYPE).where(is_complete)
+    split = time_split(rows)
+    # Both layers make several passes over the later rows, so those are picked out once.
+    later = materialize(rows.where(f"step >= {start_step} OR {split.test}"))
 
-    send_rows(rows.where(f"step >= {start_step}"), topic)
+    send_rows(later.where(f"step >= {start_step}"), topic)
     locations = {"models": models, "checkpoint": area.path("checkpoint"), "staging": staging}
     speed_layer = partial(scorer, model_no=speed_model_no, **locations)
     play_archive(spark, MESSAGES, topic, ARRIVAL_ORDER, speed_layer)
     land(spark, staging, speed_table)
 
-    holdout = batch_features(rows).where(time_split(rows).test)
+    holdout = holdout_features(later.where(split.test), earlier=rows.where(split.train))
     batch_scores = with_batch_score(holdout, load_model(spark, models, batch_model_no))
     publish_table(batch_scores, REHEARSAL_TABLE, area.path("warehouse"))
     return reconcile(spark, speed_table, REHEARSAL_TABLE)

@@ -14,8 +14,9 @@ from tillwatch.functions.features import (
     ROW_FEATURES,
     TXN_KEY,
 )
-from tillwatch.functions.sql import all_present, as_flag, parsed
+from tillwatch.functions.sql import all_present, as_flag, named, parsed
 from tillwatch.operators.reshape import first_per_key, stack
+from tillwatch.operators.sizing import reusable
 from tillwatch.operators.skew import find_hot_groups
 from tillwatch.operators.windows import (
     accumulate,
@@ -57,6 +58,19 @@ def batch_features(ledger: DataFrame) -> DataFrame:
     )
 
 
+def holdout_features(holdout: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``batch_features`` of a ledger's last steps, given the rows of all ``earlier`` steps.
+
+    Those only add to their destination's count, so they are tallied and never sorted. Large
+    tallies are written out, which lets Spark split the join where a destination is hot.
+    """
+    tallies = model_rows(earlier).groupBy("namedest").agg(*named(n_earlier="count(*)"))
+    features = batch_features(holdout)
+    count = parsed(dest_txn_count_so_far="dest_txn_count_so_far + coalesce(n_earlier, 0)")
+    counted = features.join(reusable(tallies), "namedest", "left").withColumns(count)
+    return counted.select(*features.columns)
+
+
 def study_features(ledger: DataFrame) -> DataFrame:
     """The study rows with the model's inputs and the balance features suspected of leaking."""
     rows = with_own_features(ledger.where(all_present("step", "namedest")))
