@@ -86,6 +86,39 @@ def test_proximity_search_finds_the_words_in_order_within_the_slop(spark, at):
     assert {match[:2] for match in found} == {match[:2] for match in possible}
 
 
+@pytest.mark.parametrize("slop", [0, 3])
+def test_a_phrase_is_found_wherever_it_lies_in_a_document(spark, at, slop):
+    texts = {n: "a " * n + "b a " + "x " * slop + "rare a b" + " b" * 3 for n in range(140)}
+    phrase = ["b", "a", "rare", "a", "b"]
+    phrases = [(1, phrase), (2, phrase), (None, phrase), (3, []), (4, None), (5, ["rare", None])]
+    index = build_index(documents(spark, texts | {200: None, 201: ""}), at("index"))
+    found = find_phrases(index, frame(spark, phrases, PHRASES), slop)
+    assert sorted(map(tuple, found.collect())) == [
+        (n, phrase_id, n, n + 5 + slop, slop) for n in texts for phrase_id in (1, 2)
+    ]
+
+
+def rows_shuffled(plan):
+    """How many rows the exchanges of a physical plan wrote when it ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_candidate_is_not_shuffled_once_for_each_of_its_words(spark, at, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    item = invented_words(1, 40)
+    phrases = [(n, item[n : n + 20]) for n in range(21)]
+    index = build_index(documents(spark, dict.fromkeys(range(30), " ".join(item))), at("index"))
+    matches = find_phrases(index, frame(spark, phrases, PHRASES))
+    assert len(matches.collect()) == 30 * 21
+    assert 0 < rows_shuffled(matches._jdf.queryExecution().executedPlan()) < 30 * 21 * 10
+
+
 def test_empty_tables_give_no_rows(spark, at):
     index = build_index(documents(spark, {}), at("index"))
     assert find_contamination(index, frame(spark, [], ITEMS)).isEmpty()
